@@ -1,0 +1,42 @@
+"""Result tables that a job replaces as a whole or one as-of date at a time.
+
+A replacement is complete when Spark has committed it. If a run stops before that, the rerun writes the same
+folder again, so no row is ever stored twice.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from meterline.functions.dates import month_of
+from meterline.sources.catalog import MONTH_PARTITION
+
+
+def date_folder(table: str, as_of: date) -> str:
+    return f"{table}/as_of={as_of.isoformat()}"
+
+
+def replace_table(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
+    """Make ``rows`` the content of ``table`` and return them as read back from it."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(table, "overwrite", list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
+def replace_date(rows: DataFrame, table: str, as_of: date) -> DataFrame:
+    """Make ``rows`` the content of one as-of date, even if there are none, and return them as read back."""
+    return replace_table(rows, date_folder(table, as_of))
+
+
+def replace_dates(rows: DataFrame, table: str) -> None:
+    """Replace every date that occurs in the column ``as_of`` and leave the other dates alone."""
+    sized = rows.hint("rebalance", "as_of")
+    sized.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", ["as_of"])
+
+
+def replace_by_month(rows: DataFrame, table: str, dated_by: str) -> DataFrame:
+    """Like :func:`replace_table`, in the layout by usage month that the readers can prune."""
+    return replace_table(rows.withColumn(MONTH_PARTITION, month_of(dated_by)), table, MONTH_PARTITION).drop(
+        MONTH_PARTITION
+    )
