@@ -17,7 +17,7 @@ MONEY = "decimal(38,2)"
 BYTES_PER_GB = 1073741824
 
 # Six places hold credits times a price in cents.
-_EXACT = "decimal(38,6)"
+EXACT = "decimal(38,6)"
 _SMALL_EXACT = "decimal(17,6)"
 
 
@@ -27,6 +27,16 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
 
 
+def credit_total(amount: Column | str = "credits_used", where: Column | None = None) -> Column:
+    """A :func:`total` in the type that results use for credits."""
+    return total(amount, where).cast(CREDITS)
+
+
+def money_total(amount: Column | str = "usage_in_currency", where: Column | None = None) -> Column:
+    """A :func:`total` in the type that results use for dollars."""
+    return total(amount, where).cast(MONEY)
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Divide as doubles, because decimal division keeps few digits. Null if the divisor is 0."""
     return F.try_divide(dividend.cast("double"), F.lit(divisor).cast("double")) + 0.0
@@ -40,6 +50,10 @@ def change_pct(new: Column, old: Column) -> Column:
     return share_pct(new - old, old)
 
 
+def gigabytes(size: Column) -> Column:
+    return quotient(size, BYTES_PER_GB)
+
+
 @dataclass(frozen=True)
 class Ratio:
     """An exact fraction of two decimal expressions. It is null where the denominator is 0."""
@@ -49,7 +63,7 @@ class Ratio:
 
     @classmethod
     def of(cls, numerator: Column, denominator: Column | int = 1) -> Ratio:
-        return cls(numerator.cast(_EXACT), F.lit(denominator).cast(_EXACT))
+        return cls(numerator.cast(EXACT), F.lit(denominator).cast(EXACT))
 
     @classmethod
     def unpack(cls, packed: Column) -> Ratio:
@@ -62,7 +76,7 @@ class Ratio:
     def __neg__(self) -> Ratio:
         return Ratio(-self.numerator, self.denominator)
 
-    def over(self, divisor: int) -> Ratio:
+    def over(self, divisor: Column | int) -> Ratio:
         return Ratio.of(self.numerator, self.denominator * divisor)
 
     def change_pct_from(self, old: Column) -> Ratio:

@@ -28,20 +28,40 @@ def month_of_index(index: Column) -> Column:
     return (F.floor(index / 12) * 100 + index % 12 + 1).cast("int")
 
 
+def month_after(month: Column) -> Column:
+    """The YYYYMM that follows a YYYYMM."""
+    return F.when(month % 100 == 12, month + 100 - 11).otherwise(month + 1)
+
+
 def days_to_month_end(day: Column | str) -> Column:
     return F.datediff(F.last_day(day), day)
 
 
+def is_workday(day: Column | str) -> Column:
+    return F.weekday(day) < 5
+
+
+def workdays_between(first: Column, last: Column) -> Column:
+    """The number of Mondays to Fridays from ``first`` through ``last``."""
+    days_from_monday = F.weekday(first) + F.datediff(last, first) + 1
+    through_last = F.floor(days_from_monday / 7) * 5 + F.least(days_from_monday % 7, F.lit(5))
+    return through_last - F.least(F.weekday(first), F.lit(5))
+
+
 def hour_start(time: Column) -> Column:
     """The start of the clock hour holding ``time``."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
+def day_bit(day: Column | str) -> Column:
+    """A number with one bit set, that of the day of the month."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+
+
 def days_seen(day: Column | str, where: Column | None = None) -> Column:
     """Aggregate the days of one month that have rows into a bit set, one bit per day.
 
     Sets of several groups merge with ``bit_or`` and ``bit_count`` gives the number of days, so days are counted
     map-side and without the extra shuffle of a distinct count.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
-    return F.coalesce(F.bit_or(bit if where is None else F.when(where, bit)), F.lit(0))
+    return F.coalesce(F.bit_or(day_bit(day) if where is None else F.when(where, day_bit(day))), F.lit(0))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# Spark's JSON reader refuses very long strings unless it is told otherwise.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_STRING_LENGTH}
 # Integers are read as BIGINT, or as whole decimals once they are too long for that.
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 

@@ -10,6 +10,7 @@ from meterline.functions.text import strip
 from meterline.operators.rendering import FENCES, table_line
 
 CHANNELS = tuple(FENCES)
+BATCH_KEY = ("account", "run_id", "batch_no")
 MISSING_FORECAST = "None"
 
 
@@ -39,6 +40,19 @@ def _row_line(row: Column) -> Column:
     return F.when(valid, table_line(name.try_cast("string"), forecast_text, strip(change.try_cast("string"))))
 
 
+def first_valid_attempts(requests: DataFrame) -> DataFrame:
+    """One row per batch of a run, however often it was retried. Works on streams too.
+
+    ``n_attempts`` and ``n_invalid`` count its requests. ``received_at``, ``request_id``, ``n_rows`` and ``lines`` are
+    those of the earliest valid one, and null if there is none.
+    """
+    attempt = F.when(F.col("valid"), F.struct("received_at", "request_id", "n_rows", "lines"))
+    batches = parse_requests(requests).groupBy(*BATCH_KEY)
+    return batches.agg(
+        F.count("*").alias("n_attempts"), F.count_if(~F.col("valid")).alias("n_invalid"), F.min(attempt).alias("first")
+    ).select(*BATCH_KEY, "n_attempts", "n_invalid", "first.*")
+
+
 def with_addresses(settings: DataFrame) -> DataFrame:
     """Replace ``webhooks`` by ``slack_url`` and ``teams_url``, each null unless it is a non-empty string.
 

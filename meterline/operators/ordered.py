@@ -27,32 +27,41 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each entry ``x`` of ``amounts``, its running sum ``x`` and its sum over the whole group ``x_total``.
 
-    ``order`` must be unique within a group. The running sum of the constant 1 is the row number.
+    ``order`` must be unique within a group, and amounts must not be null. The running sum of 1 is the row number.
     """
     # Range bounds are sampled, so both uses below must read one and the same computation.
     ranged = materialize(_into_ranges(rows, group, order))
-
-    whole_group = Window.partitionBy(*group)
-    earlier_ranges = whole_group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    # Only a range's first and last group can reach into other ranges, so this is at most two rows per range.
+    elsewhere = F.broadcast(_sums_in_other_ranges(ranged, group, amounts))
+
+    own_range = Window.partitionBy(*group, _RANGE).orderBy(*order)
+    so_far = own_range.rowsBetween(Window.unboundedPreceding, 0)
+    whole = own_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for name, amount in amounts.items():
+        sums[name] = F.sum(amount).over(so_far) + F.zeroifnull(f"_earlier_{name}")
+        sums[f"{name}_total"] = F.sum(amount).over(whole) + F.zeroifnull(f"_other_{name}")
+    return attach(ranged, elsewhere, [*group, _RANGE]).withColumns(sums).select(*rows.columns, *sums)
+
+
+def _sums_in_other_ranges(ranged: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """For each range of a group that spans several: the group's sums in its earlier ranges, and in all its others."""
+    ranges = Window.partitionBy(*group).orderBy(_RANGE)
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
         ranged.groupBy(*group, _RANGE)
         .agg(*(total(amount).alias(name) for name, amount in amounts.items()))
         .select(
             *group,
             _RANGE,
-            *(F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
+            F.count("*").over(every).alias("_n_ranges"),
+            *(F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in amounts),
+            *((F.sum(name).over(every) - F.col(name)).alias(f"_other_{name}") for name in amounts),
         )
+        .where(F.col("_n_ranges") > 1)
     )
 
-    so_far = Window.partitionBy(*group, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.coalesce(f"_before_{name}", F.lit(0)) + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
-        for name, amount in amounts.items()
-    }
-    with_offsets = attach(ranged, offsets, [*group, _RANGE])
-    return with_offsets.withColumns(running).drop(_RANGE, *(f"_before_{name}" for name in amounts))
-
 
 def joined_text(order: Sequence[Column | str], text: str) -> Column:
     """Aggregate ``text`` into lines by ascending ``order``, skipping nulls. For groups of bounded size only."""

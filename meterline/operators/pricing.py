@@ -14,6 +14,9 @@ from meterline.operators.joins import attach
 STANDARD_LEVEL = "Standard"
 COMPUTE_USAGE = "compute"
 
+_N_PLACES = 3
+_BEFORE_STANDARD, _IS_STANDARD, _AFTER_STANDARD = range(_N_PLACES)
+
 
 @dataclass(frozen=True)
 class PriceList:
@@ -31,30 +34,30 @@ class PriceList:
         """The price at a level, compared exactly. A missing level is not the standard one."""
         return F.when(service_level == STANDARD_LEVEL, self.standard).otherwise(self.other).cast("decimal(4,2)")
 
-    def for_billing(self, latest: Column) -> Column:
-        """The price given an account's :func:`latest_billing`; 0 if it was never billed."""
-        return F.when(latest.isNotNull(), self.at_level(latest["service_level"])).otherwise(0).cast("decimal(4,2)")
+    def at_mark(self, mark: Column) -> Column:
+        """The price given an account's greatest :func:`price_mark`; 0 if it has none because it was never billed."""
+        is_standard = F.pmod(mark, _N_PLACES) == _IS_STANDARD
+        return F.when(mark.isNull(), 0).when(is_standard, self.standard).otherwise(self.other).cast("decimal(4,2)")
 
 
 LIST_PRICES = PriceList()
 
 
-def billing_mark() -> Column:
-    """A billing row's date and level as one value. The greatest mark has the latest date and its greatest level."""
-    return F.struct("usage_date", "service_level")
-
+def price_mark() -> Column:
+    """A billing row's date and level as one number. An account's greatest mark decides its price.
 
-def latest_billing(billing: DataFrame) -> DataFrame:
-    """Per account, the greatest :func:`billing_mark` as ``latest``."""
-    # The maximum of a struct needs a sort. The first step hashes, and leaves only a few rows per account to sort.
-    levels = billing.groupBy("account", "service_level").agg(F.max("usage_date").alias("usage_date"))
-    return levels.groupBy("account").agg(F.max(billing_mark()).alias("latest"))
+    The price follows the greatest level on the latest date, so it is enough to know whether a level sorts before,
+    equal to or after the standard one. The maximum of a number is found by hashing; that of a text needs a sort.
+    """
+    level = F.col("service_level")
+    place = F.when(level > STANDARD_LEVEL, _AFTER_STANDARD).when(level == STANDARD_LEVEL, _IS_STANDARD)
+    return F.unix_date("usage_date").cast("long") * _N_PLACES + place.otherwise(_BEFORE_STANDARD)
 
 
 def with_price(rows: DataFrame, billing: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
-    """Add each account's ``price`` by its latest row in ``billing``; 0 for an account that has none."""
-    priced = attach(rows, latest_billing(billing), ["account"])
-    return priced.withColumn("price", prices.for_billing(F.col("latest"))).drop("latest")
+    """Add each account's ``price`` by its latest date in ``billing``; 0 for an account that has none."""
+    marks = billing.groupBy("account").agg(F.max(price_mark()).alias("mark"))
+    return attach(rows, marks, ["account"]).withColumn("price", prices.at_mark(F.col("mark"))).drop("mark")
 
 
 def compute_charges(billing: DataFrame) -> DataFrame:

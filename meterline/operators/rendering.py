@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.text import amount_text, pad_right, percent_text
-from meterline.operators.ordered import join_lines, joined_text
+from meterline.operators.ordered import join_lines, joined_text, running_totals
 from meterline.operators.trend import exact_figure
 
 # The fixed text and column widths of a message.
@@ -41,18 +43,27 @@ def fenced(text: Column, channel: str) -> Column:
     return F.concat(F.lit(opening), text, F.lit(closing))
 
 
+def per_channel(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Repeat each row with ``channel`` and ``text`` for every channel whose entry in ``texts`` isn't null."""
+    choices = F.array(*(F.struct(F.lit(name).alias("channel"), text.alias("text")) for name, text in texts.items()))
+    return rows.select("*", F.inline(choices)).where(F.col("text").isNotNull())
+
+
 def rendered_lines(report_lines: DataFrame) -> DataFrame:
-    """Each report line as table text ``line``, with ``largest_first``, which sorts by exact forecast descending."""
+    """Each report line as the cells ``label``, ``forecast`` and ``change`` and as their table text ``line``.
+
+    ``largest_first`` sorts by the exact forecast descending.
+    """
     cells = report_lines.select(
         "account",
         "kind",
         "name",
         (-exact_figure("forecast")).sort_key().alias("largest_first"),
+        F.coalesce("name", F.lit("")).alias("label"),
         amount_text(exact_figure("forecast"), F.col("unit")).alias("forecast"),
         percent_text(exact_figure("change_pct")).alias("change"),
     )
-    line = table_line(F.coalesce("name", F.lit("")), F.col("forecast"), F.col("change"))
-    return cells.select("account", *NAME_ORDER, line.alias("line"))
+    return cells.withColumn("line", table_line(F.col("label"), F.col("forecast"), F.col("change")))
 
 
 def short_messages(report_lines: DataFrame) -> DataFrame:
@@ -60,8 +71,7 @@ def short_messages(report_lines: DataFrame) -> DataFrame:
     return (
         rendered_lines(report_lines)
         .groupBy("account")
-        .agg(F.count("*").alias("n_rows"), joined_text(["largest_first", "kind"], "line").alias("line"))
-        .select("account", "n_rows", message(F.col("line")).alias("message"))
+        .agg(F.count("*").alias("n_rows"), message(joined_text(["largest_first", "kind"], "line")).alias("message"))
     )
 
 
@@ -69,3 +79,24 @@ def detailed_messages(report_lines: DataFrame) -> DataFrame:
     """``n_rows`` and ``message`` per account of a name report, where one account can have very many lines."""
     joined = join_lines(rendered_lines(report_lines), ["account"], NAME_ORDER, "line")
     return joined.select("account", F.col("n_lines").alias("n_rows"), message(F.col("line")).alias("message"))
+
+
+def paginate(lines: DataFrame, rows_per_page: int) -> DataFrame:
+    """Give :func:`rendered_lines` their ``position`` and ``page_no`` in the account, both from 1, and its ``n_pages``."""
+    if rows_per_page < 1:
+        raise ValueError(f"A page needs at least one row, not {rows_per_page}")
+
+    def page_of(position: str) -> Column:
+        return F.ceil(F.col(position) / rows_per_page).cast("int")
+
+    numbered = running_totals(lines, ["account"], NAME_ORDER, {"position": F.lit(1)})
+    return numbered.withColumns({"page_no": page_of("position"), "n_pages": page_of("position_total")})
+
+
+def paged_messages(report_lines: DataFrame, rows_per_page: int) -> DataFrame:
+    """``n_rows`` and ``message`` per account and page. No step holds more than a page of one account's text."""
+    return (
+        paginate(rendered_lines(report_lines).select("account", *NAME_ORDER, "line"), rows_per_page)
+        .groupBy("account", "page_no", "n_pages")
+        .agg(F.count("*").alias("n_rows"), message(joined_text(["position"], "line")).alias("message"))
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from meterline.functions.amounts import BYTES_PER_GB, Ratio, total
 from meterline.functions.text import amount_text, percent_text
 from meterline.operators import trend
+from meterline.operators.joins import stack
+from meterline.operators.pricing import PriceList, price_mark
 from meterline.periods import Period
 
 # The names under which storage and the billed total appear in reports.
@@ -29,6 +31,10 @@ class Report:
     name: str
     kinds: tuple[str, ...]
 
+    @property
+    def table(self) -> str:
+        return f"{self.name}_report"
+
     def pick(self, lines: DataFrame) -> DataFrame:
         return lines.where(F.col("kind").isin(*self.kinds))
 
@@ -38,49 +44,79 @@ NAME_REPORT = Report("name", ("total", "name", "storage"))
 REPORTS = (ACCOUNT_REPORT, NAME_REPORT)
 
 
-def _lines(sums: DataFrame, kind: str, name: Column, unit: str, exact: Column, keep: Sequence[str] = ()) -> DataFrame:
+def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.withColumn("kind", F.lit(kind))
+
+
+def usage_lines(
+    sums: DataFrame, remaining_days: Column | int, credit_unit: str = "USD", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Compute, name and storage lines from month sums that are labelled with their ``kind``.
+
+    Storage sums are bytes. Daily sizes are added up, so a storage line's figures are gigabytes times days.
+    """
+    kind = F.col("kind")
+    is_storage = kind == "storage"
+    own_name = F.col("name") if "name" in sums.columns else F.lit(None)
     return sums.select(
-        *keep, "account", F.lit(kind).alias("kind"), name.alias("name"), F.lit(unit).alias("unit"), exact
+        *keep,
+        "account",
+        kind,
+        F.when(is_storage, STORAGE_NAME).when(kind == "compute", F.col("account")).otherwise(own_name).alias("name"),
+        F.when(is_storage, "GB").otherwise(credit_unit).alias("unit"),
+        trend.exact_figures(trend.mean_forecast(remaining_days), F.when(is_storage, BYTES_PER_GB).otherwise(1)),
     )
 
 
-def compute_lines(
-    sums: DataFrame, remaining_days: Column | int, unit: str = "USD", keep: Sequence[str] = ()
-) -> DataFrame:
-    """From month sums per account."""
-    exact = trend.exact_figures(trend.mean_forecast(remaining_days))
-    return _lines(sums, "compute", F.col("account"), unit, exact, keep)
+def account_events(metering: DataFrame, storage: DataFrame, billing: DataFrame) -> DataFrame:
+    """All that bears on the account report, in one frame that needs no join when grouped by ``account`` and ``kind``.
 
+    Every row has a ``usage_date``. Usage rows have an ``amount``, never null; billing rows have a price ``mark``.
+    """
 
-def name_lines(sums: DataFrame, remaining_days: Column | int, unit: str = "USD") -> DataFrame:
-    """From month sums per account and name."""
-    return _lines(sums, "name", F.col("name"), unit, trend.exact_figures(trend.mean_forecast(remaining_days)))
+    def events(rows: DataFrame, kind: str, value: Column) -> DataFrame:
+        return of_kind(rows.select("account", "usage_date", value), kind)
 
+    return stack(
+        events(metering, "compute", F.zeroifnull("credits_used").alias("amount")),
+        events(storage, "storage", F.zeroifnull("average_database_bytes").alias("amount")),
+        events(billing, "compute", price_mark().alias("mark")),
+    )
 
-def storage_lines(sums: DataFrame, remaining_days: Column | int, keep: Sequence[str] = ()) -> DataFrame:
-    """From month sums of bytes per account. Daily sizes are added up, so the figures are gigabytes times days."""
-    exact = trend.exact_figures(trend.mean_forecast(remaining_days), BYTES_PER_GB)
-    return _lines(sums, "storage", F.lit(STORAGE_NAME), "GB", exact, keep)
+
+def account_lines(
+    sums: DataFrame, remaining_days: Column | int, prices: PriceList, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The account report's lines from the month sums and the greatest ``mark`` of :func:`account_events`."""
+    price = F.when(F.col("kind") == "compute", prices.at_mark(F.col("mark"))).otherwise(1)
+    return usage_lines(trend.at_price(sums.withColumn("price", price)), remaining_days, keep=keep)
 
 
 def total_lines(billing: DataFrame, period: Period) -> DataFrame:
     """Billed dollars with a run-rate forecast. The change compares the month to date with the rolling prior month."""
-    recent = billing.where(F.col("usage_date").between(period.rolling_prior[0], period.as_of))
-    sums = recent.groupBy("account").agg(*trend.billed_sums(period)).withColumn("prior_month", F.col("prior_rolling"))
-    exact = trend.exact_figures(trend.run_rate_forecast(period.remaining_days), compared=Ratio.of(F.col("mtd")))
-    return _lines(sums, "total", F.lit(TOTAL_NAME), "USD", exact)
+    sums = billing.groupBy("account").agg(*trend.billed_sums(period)).withColumn("prior_month", F.col("prior_rolling"))
+    forecast = trend.run_rate_forecast(period.remaining_days)
+    return _as_totals(sums, trend.exact_figures(forecast, compared=Ratio.of(F.col("mtd"))))
+
+
+def plain_total_lines(billing: DataFrame) -> DataFrame:
+    """All billed dollars, shown as both month to date and forecast, with no comparison."""
+    sums = billing.groupBy("account").agg(total("usage_in_currency").alias("mtd"), F.lit(None).alias("prior_month"))
+    return _as_totals(sums, trend.exact_figures(Ratio.of(F.col("mtd"))))
+
+
+def _as_totals(sums: DataFrame, exact: Column) -> DataFrame:
+    labels = {"kind": "total", "name": TOTAL_NAME, "unit": "USD"}
+    return sums.select("account", *(F.lit(label).alias(column) for column, label in labels.items()), exact)
 
 
-def trailing_total_lines(billing: DataFrame, period: Period) -> DataFrame:
-    """Dollars billed in the trailing month, shown as both month to date and forecast, with no comparison."""
-    recent = billing.where(F.col("usage_date").between(period.trailing_month_start, period.as_of))
-    sums = recent.groupBy("account").agg(total("usage_in_currency").alias("mtd"), F.lit(None).alias("prior_month"))
-    return _lines(sums, "total", F.lit(TOTAL_NAME), "USD", trend.exact_figures(Ratio.of(F.col("mtd"))))
+def with_doubles(lines: DataFrame) -> DataFrame:
+    """Lines as the report tables hold them: the figures as doubles for queries, and exactly for rendering."""
+    return lines.select(*(column for column in lines.columns if column != "exact"), *trend.figures(), "exact")
 
 
 def as_text(lines: DataFrame) -> DataFrame:
     """The lines with their figures as readable text."""
-    amounts = [
-        amount_text(trend.exact_figure(name), F.col("unit")).alias(name) for name in ("mtd", "forecast", "prior_month")
-    ]
-    return lines.select("account", "kind", "name", *amounts, percent_text(trend.exact_figure("change_pct")).alias("change"))
+    amounts = [amount_text(trend.exact_figure(name), F.col("unit")).alias(name) for name in trend.AMOUNTS]
+    change = percent_text(trend.exact_figure("change_pct")).alias("change")
+    return lines.select("account", "kind", "name", *amounts, change)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import total
+from meterline.functions.amounts import credit_total, total
+from meterline.functions.dates import month_of
 
 
 def daily_credits(metering: DataFrame, *keys: str) -> DataFrame:
@@ -16,6 +16,11 @@ def daily_credits(metering: DataFrame, *keys: str) -> DataFrame:
     return metering.groupBy(*keys, "usage_date").agg(total("credits_used").alias("credits"))
 
 
+def monthly_credits(metering: DataFrame, *keys: str) -> DataFrame:
+    """``credits`` per key and ``month``, for the months that have rows."""
+    return metering.groupBy(*keys, month_of("usage_date").alias("month")).agg(credit_total().alias("credits"))
+
+
 def daily_sizes(storage: DataFrame) -> DataFrame:
     """Each database's size in ``bytes`` per date: that of the last row loaded, the greatest on ties."""
     latest = F.max(F.struct("loaded_at", "average_database_bytes"))["average_database_bytes"]
@@ -48,9 +53,14 @@ def fill_with_zeros(
     return filled.withColumn(amount, F.when(F.col(step) == F.col("observed"), F.col(amount)).otherwise(0))
 
 
-def credit_series(metering: DataFrame, through: date | None = None) -> DataFrame:
-    """Per account: ``first_date`` and ``series``, its credits as doubles on every calendar date from then on."""
-    daily = daily_credits(metering, "account")
-    filled = fill_with_zeros(daily, ["account"], "credits", through=F.lit(through) if through else None)
-    days = F.sort_array(F.collect_list(F.struct("usage_date", F.col("credits").cast("double").alias("credits"))))
-    return filled.groupBy("account").agg(F.min("usage_date").alias("first_date"), days["credits"].alias("series"))
+def complete_grid(cells: DataFrame, keys: Sequence[str], position: str, positions: range, value: str) -> DataFrame:
+    """Give every key one row for each of a fixed range of ``positions``; ``value`` is null where it had none."""
+    gathered = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(position, value))).alias("_cells"))
+    every_position = F.explode(F.sequence(F.lit(positions[0]), F.lit(positions[-1])))
+    grid = gathered.withColumn(position, every_position)
+    return grid.select(*keys, position, F.try_element_at("_cells", F.col(position)).alias(value))
+
+
+def in_date_order(value: Column) -> Column:
+    """Aggregate one ``value`` per ``usage_date`` into an array, oldest first."""
+    return F.sort_array(F.collect_list(F.struct("usage_date", value.alias("value"))))["value"]

@@ -11,11 +11,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import Ratio, total
+from meterline.functions.amounts import EXACT, Ratio, money_total, total
 from meterline.functions.dates import days_seen
 from meterline.periods import RUN_RATE_DAYS, Period
 
-FIGURES = ("mtd", "forecast", "prior_month", "change_pct")
+AMOUNTS = ("mtd", "forecast", "prior_month")
+FIGURES = (*AMOUNTS, "change_pct")
 
 
 def in_open_month(period: Period) -> Column:
@@ -27,10 +28,13 @@ def in_prior_month(period: Period) -> Column:
 
 
 def month_sums(amount: str, period: Period) -> list[Column]:
-    """The aggregates ``mtd``, ``prior_month`` and ``days`` of the column ``amount``."""
+    """The aggregates ``mtd``, ``prior_month`` and ``days`` of the column ``amount``.
+
+    The sums have one type whatever they add up, because a union of wide decimals of different scale loses places.
+    """
     return [
-        total(amount, in_open_month(period)).alias("mtd"),
-        total(amount, in_prior_month(period)).alias("prior_month"),
+        total(amount, in_open_month(period)).cast(EXACT).alias("mtd"),
+        total(amount, in_prior_month(period)).cast(EXACT).alias("prior_month"),
         days_seen("usage_date", in_open_month(period)).alias("days"),
     ]
 
@@ -44,10 +48,10 @@ def billed_sums(period: Period) -> list[Column]:
     """Aggregates of billed dollars: ``mtd``, ``last_30_days``, ``prior_rolling`` and ``prior_month``."""
     day = F.col("usage_date")
     return [
-        total("usage_in_currency", in_open_month(period)).alias("mtd"),
-        total("usage_in_currency", day.between(period.run_rate_start, period.as_of)).alias("last_30_days"),
-        total("usage_in_currency", day.between(*period.rolling_prior)).alias("prior_rolling"),
-        total("usage_in_currency", in_prior_month(period)).alias("prior_month"),
+        money_total(where=in_open_month(period)).alias("mtd"),
+        money_total(where=day.between(period.run_rate_start, period.as_of)).alias("last_30_days"),
+        money_total(where=day.between(*period.rolling_prior)).alias("prior_rolling"),
+        money_total(where=in_prior_month(period)).alias("prior_month"),
     ]
 
 
@@ -90,7 +94,7 @@ def scaled_forecast(period: Period) -> Column:
     return F.col("mtd") * common_denominator(period) + scaled_remainder(period)
 
 
-def exact_figures(forecast: Ratio, unit_size: int = 1, compared: Ratio | None = None) -> Column:
+def exact_figures(forecast: Ratio, unit_size: Column | int = 1, compared: Ratio | None = None) -> Column:
     """The four figures as fractions in one struct column ``exact``, from the columns ``mtd`` and ``prior_month``.
 
     Amounts are divided by ``unit_size``. The change is that of ``compared``, which is normally the forecast.

@@ -79,3 +79,8 @@ class Period:
     def rolling_prior(self) -> tuple[date, date]:
         """The dates strictly between two months and one month before the as-of date."""
         return add_months(self.as_of, -2) + ONE_DAY, add_months(self.as_of, -1) - ONE_DAY
+
+    @property
+    def billing_start(self) -> date:
+        """The first date that any range over billed spend needs."""
+        return min(self.rolling_prior[0], self.prior_start, self.run_rate_start)

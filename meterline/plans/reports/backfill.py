@@ -5,26 +5,27 @@ from __future__ import annotations
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import total
-from meterline.functions.dates import days_seen, days_to_month_end, month_index
+from meterline.functions.dates import day_bit, days_to_month_end, month_index
 from meterline.operators import report_lines, trend
-from meterline.operators.joins import stack
-from meterline.operators.pricing import LIST_PRICES, PriceList, billing_mark
+from meterline.operators.joins import n_shuffle_tasks
+from meterline.operators.pricing import LIST_PRICES, PriceList
 from meterline.operators.report_lines import ACCOUNT_REPORT
 from meterline.operators.series import carry_forward
 from meterline.periods import Period, dates_between, month_start
-from meterline.plans.reports.daily import report_table, stored_form
 from meterline.sources import files
 from meterline.sources.catalog import BILLING, METERING, STORAGE, DataDir
-from meterline.sources.tables import replace_dates
-from meterline.sources.workspace import materialize, output_folder
+from meterline.sources.output import Output
+from meterline.sources.workspace import materialize
 
 DEFAULT_FIRST = date(2023, 12, 1)
 DEFAULT_LAST = date(2024, 3, 31)
 
+_RESULT = "as_of date, account string, name string, unit string, " + ", ".join(f"{n} double" for n in trend.FIGURES)
+_LINE = ("account", "kind")
+
 
 def report_backfill(
     spark: SparkSession,
@@ -42,65 +43,58 @@ def report_backfill(
     """
     if first > last:
         raise ValueError(f"The first date, {first}, is after the last, {last}")
-    table = report_table(output_folder(spark, output_dir), ACCOUNT_REPORT)
-    ledger = f"{table}/_backfills/{backfill_id}"
-    finished = {day for name in files.list_names(spark, ledger) for day in files.read_record(spark, f"{ledger}/{name}")["dates"]}
-    pending = [day for day in dates_between(first, last) if day.isoformat() not in finished]
+    output = Output(spark, output_dir)
+    ledger = f"{output.path(ACCOUNT_REPORT.table)}/_backfills/{backfill_id}"
+    pending = sorted(set(dates_between(first, last)) - _finished_dates(spark, ledger))
 
-    rows = _report_rows(_running_sums(spark, data_dir, min(pending, default=first), last), prices)
     if pending:
-        rows = materialize(rows.where(F.col("as_of").between(pending[0], pending[-1])))
-    for _, dates in groupby(pending, key=month_start):
-        dates = list(dates)
-        replace_dates(rows.where(F.col("as_of").isin(dates)), table)
-        files.create_record(spark, f"{ledger}/{dates[0]}", {"dates": [day.isoformat() for day in dates]})
+        sums = materialize(_sums_on_each_date(spark, data_dir, pending[0], pending[-1]))
+        for _, month in groupby(pending, key=month_start):
+            dates = list(month)
+            _write_dates(output, sums.where(F.col("as_of").isin(dates)), prices)
+            files.create_record(spark, f"{ledger}/{dates[0]}", {"dates": [day.isoformat() for day in dates]})
 
-    stored = spark.read.schema(rows.schema).parquet(table).where(F.col("as_of").between(first, last))
+    stored = output.read(ACCOUNT_REPORT.table, _RESULT).where(F.col("as_of").between(first, last))
     return stored.select("as_of", "account", "name", "unit", *trend.FIGURES)
 
 
-def _daily_totals(spark: SparkSession, data_dir: DataDir, first: date, last: date) -> DataFrame:
-    """One row per account and date: ``credits`` and ``bytes``, null without rows, and its greatest billing mark."""
+def _finished_dates(spark: SparkSession, ledger: str) -> set[date]:
+    records = (files.read_record(spark, f"{ledger}/{name}") for name in files.list_names(spark, ledger))
+    return {date.fromisoformat(day) for record in records for day in record["dates"]}
+
+
+def _sums_on_each_date(spark: SparkSession, data_dir: DataDir, first: date, last: date) -> DataFrame:
+    """The month sums and price ``mark`` of every line that the report has on an ``as_of`` date in the range."""
     start = Period(first).prior_start
-    metering = METERING.read(spark, data_dir, start, last).groupBy("account", "usage_date")
-    storage = STORAGE.read(spark, data_dir, start, last).groupBy("account", "usage_date")
-    # Of older billing only the latest level matters, so it is all folded into the first date.
-    levels = (
-        BILLING.read(spark, data_dir, last=last)
-        .groupBy("account", "service_level", F.greatest("usage_date", F.lit(start)).alias("counts_from"))
-        .agg(F.max("usage_date").alias("usage_date"))
+    events = report_lines.account_events(
+        METERING.read(spark, data_dir, start, last),
+        STORAGE.read(spark, data_dir, start, last),
+        BILLING.read(spark, data_dir, last=last),
     )
-    sources = stack(
-        metering.agg(total("credits_used").alias("credits")),
-        storage.agg(total("average_database_bytes").alias("bytes")),
-        levels.select("account", F.col("counts_from").alias("usage_date"), billing_mark().alias("mark")),
+    # Of older billing only the greatest mark matters, so it is all folded into the first date.
+    daily = events.groupBy(*_LINE, F.greatest("usage_date", F.lit(start)).alias("as_of")).agg(
+        F.sum("amount").alias("amount"), F.max("mark").alias("mark")
     )
-    return sources.groupBy("account", "usage_date").agg(*(F.max(name).alias(name) for name in ("credits", "bytes", "mark")))
-
-
-def _running_sums(spark: SparkSession, data_dir: DataDir, first: date, last: date) -> DataFrame:
-    """Per account and ``as_of``: the month sums of ``credits`` and of ``bytes``, and the ``latest`` billing mark."""
-    filled = carry_forward(_daily_totals(spark, data_dir, first, last), ["account"], through=F.lit(last))
-    own_row = F.col("usage_date") == F.col("observed")
-    daily = filled.withColumns(
-        {"month": month_index("usage_date"), **{name: F.when(own_row, F.col(name)) for name in ("credits", "bytes")}}
+    calendar = carry_forward(daily, _LINE, "as_of", through=F.lit(last)).withColumns(
+        {"month": month_index("as_of"), "amount": F.when(F.col("as_of") == F.col("observed"), F.col("amount"))}
     )
-    so_far = Window.partitionBy("account").orderBy("usage_date")
-    return daily.select(
-        "account",
-        F.col("usage_date").alias("as_of"),
-        _sums_on_each_date("credits"),
-        _sums_on_each_date("bytes"),
-        F.max("mark").over(so_far).alias("latest"),
+
+    month_so_far = Window.partitionBy(*_LINE, "month").orderBy("as_of")
+    month_before = Window.partitionBy(*_LINE).orderBy("month").rangeBetween(-1, -1)
+    sums = calendar.select(
+        *_LINE,
+        "as_of",
+        F.sum("amount").over(month_so_far).alias("mtd"),
+        F.bit_or(F.when(F.col("amount").isNotNull(), day_bit("as_of"))).over(month_so_far).alias("days"),
+        F.sum("amount").over(month_before).alias("prior_month"),
+        F.max("mark").over(Window.partitionBy(*_LINE).orderBy("month", "as_of")).alias("mark"),
     )
+    reported = sums.where((F.col("as_of") >= first) & F.coalesce("mtd", "prior_month").isNotNull())
+    return reported.withColumns({name: F.zeroifnull(name) for name in ("mtd", "prior_month", "days")})
 
 
-def _sums_on_each_date(amount: str) -> Column:
-    """A struct of month sums. ``mtd`` and ``prior_month`` are null where their month has no rows."""
-    month_so_far = Window.partitionBy("account", "month").orderBy("usage_date")
-    month_before = Window.partitionBy("account").orderBy("month").rangeBetween(-1, -1)
-    return F.struct(
-        F.sum(amount).over(month_so_far).alias("mtd"),
-        F.sum(amount).over(month_before).alias("prior_month"),
-        F.bit_or(F.when(F.col(amount).isNotNull(), day_bit("usage_date"))).over(month_so_far).alias("days"),
-    ).alias(amount)
+def _write_dates(output: Output, sums: DataFrame, prices: PriceList) -> None:
+    # By range, a task writes few dates, and a large date is still written by many tasks.
+    spread = sums.repartitionByRange(n_shuffle_tasks(sums), "as_of", "account")
+    lines = report_lines.account_lines(spread, days_to_month_end("as_of"), prices, keep=["as_of"])
+    output.replace_dates(ACCOUNT_REPORT.table, report_lines.with_doubles(lines))

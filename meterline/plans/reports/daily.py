@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,85 +12,11 @@ from pyspark.sql import functions as F
 from meterline.operators import report_lines, trend
 from meterline.operators.joins import stack
 from meterline.operators.pricing import LIST_PRICES, PriceList, with_price
-from meterline.operators.report_lines import ACCOUNT_REPORT, NAME_REPORT, REPORTS, Report
+from meterline.operators.report_lines import ACCOUNT_REPORT, NAME_REPORT, REPORTS, Report, of_kind
 from meterline.periods import DEFAULT_AS_OF, Period
 from meterline.sources.catalog import BILLING, METERING, STORAGE, DataDir
-from meterline.sources.tables import replace_date
-from meterline.sources.workspace import output_folder
-
-
-@dataclass(frozen=True)
-class DailyUsage:
-    """The sources of one run, cut to its as-of date, and the month sums taken from them."""
-
-    spark: SparkSession
-    data_dir: DataDir
-    period: Period
-
-    @cached_property
-    def billing(self) -> DataFrame:
-        return BILLING.read(self.spark, self.data_dir, last=self.period.as_of)
-
-    @cached_property
-    def metering(self) -> DataFrame:
-        return METERING.read(self.spark, self.data_dir, self.period.prior_start, self.period.as_of)
-
-    def credit_sums(self, *keys: str) -> DataFrame:
-        return self.metering.groupBy("account", *keys).agg(*trend.month_sums("credits_used", self.period))
-
-    def storage_lines(self) -> DataFrame:
-        storage = STORAGE.read(self.spark, self.data_dir, self.period.prior_start, self.period.as_of)
-        sums = storage.groupBy("account").agg(*trend.month_sums("average_database_bytes", self.period))
-        return report_lines.storage_lines(sums, self.period.remaining_days)
-
-
-def _credit_lines(usage: DailyUsage, reports: Sequence[Report], prices: PriceList | None) -> list[DataFrame]:
-    """The compute and name lines that ``reports`` need, in dollars, or in credits if there are no ``prices``."""
-    by_name = NAME_REPORT in reports
-    sums = usage.credit_sums("name") if by_name else usage.credit_sums()
-    if prices:
-        sums = trend.at_price(with_price(sums, usage.billing, prices))
-    unit, remaining_days = "USD" if prices else "credits", usage.period.remaining_days
-
-    lines = [report_lines.name_lines(sums, remaining_days, unit)] if by_name else []
-    if ACCOUNT_REPORT in reports:
-        # Rolled up from the sums by name if those are needed anyway, so that metering is scanned once.
-        by_account = sums.groupBy("account").agg(*trend.merged_month_sums()) if by_name else sums
-        lines.append(report_lines.compute_lines(by_account, remaining_days, unit))
-    return lines
-
-
-def priced_lines(usage: DailyUsage, reports: Sequence[Report], prices: PriceList) -> DataFrame:
-    """Every line that one of ``reports`` shows, once."""
-    totals = [report_lines.total_lines(usage.billing, usage.period)] if NAME_REPORT in reports else []
-    return stack(*_credit_lines(usage, reports, prices), usage.storage_lines(), *totals)
-
-
-def stored_form(lines: DataFrame) -> DataFrame:
-    """Lines as the report tables hold them: the figures as doubles for queries, and exactly for rendering."""
-    return lines.select(*(column for column in lines.columns if column != "exact"), *trend.figures(), "exact")
-
-
-def replace_reports(rows: DataFrame, tables: Mapping[Report, str], as_of: date) -> dict[Report, DataFrame]:
-    """Replace the as-of date in each report's table by its share of ``rows``, which are computed only once."""
-    if len(tables) > 1:
-        rows.persist()
-    try:
-        return {report: replace_date(report.pick(rows), table, as_of) for report, table in tables.items()}
-    finally:
-        rows.unpersist()
-
-
-def report_table(folder: str, report: Report) -> str:
-    return f"{folder}/{report.name}_report"
-
-
-def refresh_reports(
-    spark: SparkSession, data_dir: DataDir, as_of: date, folder: str, reports: Sequence[Report], prices: PriceList
-) -> dict[Report, DataFrame]:
-    """Rebuild ``reports`` for one as-of date in ``folder`` and return their stored lines."""
-    lines = priced_lines(DailyUsage(spark, data_dir, Period(as_of)), reports, prices)
-    return replace_reports(stored_form(lines), {report: report_table(folder, report) for report in reports}, as_of)
+from meterline.sources.output import Output, on_date
+from meterline.sources.workspace import cached
 
 
 def account_report(
@@ -106,8 +31,8 @@ def account_report(
     An account gets a line for each source in which it has rows in either month. Credits are priced at its latest
     service level. Replaces the as-of date in the table ``account_report``.
     """
-    stored = refresh_reports(spark, data_dir, as_of, output_folder(spark, output_dir), [ACCOUNT_REPORT], prices)
-    return stored[ACCOUNT_REPORT].select("account", "name", "unit", *trend.FIGURES)
+    stored = refresh_reports(Output(spark, output_dir), data_dir, as_of, [ACCOUNT_REPORT], prices)
+    return stored[ACCOUNT_REPORT].drop("kind", "exact")
 
 
 def name_report(
@@ -121,7 +46,7 @@ def name_report(
 
     Replaces the as-of date in the table ``name_report``.
     """
-    stored = refresh_reports(spark, data_dir, as_of, output_folder(spark, output_dir), [NAME_REPORT], prices)
+    stored = refresh_reports(Output(spark, output_dir), data_dir, as_of, [NAME_REPORT], prices)
     return stored[NAME_REPORT].drop("exact")
 
 
@@ -136,9 +61,8 @@ def refresh_report_tables(
 
     Replaces the as-of date in the tables ``account_report_text`` and ``name_report_text`` and returns their rows.
     """
-    folder = output_folder(spark, output_dir)
-    text = report_lines.as_text(priced_lines(DailyUsage(spark, data_dir, Period(as_of)), REPORTS, prices))
-    stored = replace_reports(text, {report: f"{report_table(folder, report)}_text" for report in REPORTS}, as_of)
+    text = report_lines.as_text(priced_lines(spark, data_dir, Period(as_of), REPORTS, prices))
+    stored = _replace_reports(Output(spark, output_dir), text, as_of, REPORTS, "_text")
     return stack(*(rows.select(F.lit(report.name).alias("report"), "*") for report, rows in stored.items()))
 
 
@@ -148,12 +72,60 @@ def credit_report(
     """Both reports in credits rather than dollars, for accounts whose price is unknown or beside the point.
 
     The total is what was billed in the trailing month. Replaces the as-of date in the tables
-    ``account_credit_report`` and ``name_credit_report``; the storage lines that they share are returned once.
+    ``account_report_credits`` and ``name_report_credits``; the storage lines that they share are returned once.
     """
-    folder = output_folder(spark, output_dir)
-    usage = DailyUsage(spark, data_dir, Period(as_of))
-    totals = report_lines.trailing_total_lines(usage.billing, usage.period)
-    lines = stack(*_credit_lines(usage, REPORTS, prices=None), usage.storage_lines(), totals)
-    tables = {report: f"{folder}/{report.name}_credit_report" for report in REPORTS}
-    stored = replace_reports(stored_form(lines).drop("exact"), tables, as_of)
+    period = Period(as_of)
+    sums = stack(_credit_sums(spark, data_dir, period, REPORTS), _storage_sums(spark, data_dir, period))
+    lines = stack(
+        report_lines.usage_lines(sums, period.remaining_days, credit_unit="credits"),
+        report_lines.plain_total_lines(BILLING.read(spark, data_dir, period.trailing_month_start, as_of)),
+    )
+    rows = report_lines.with_doubles(lines).drop("exact")
+    stored = _replace_reports(Output(spark, output_dir), rows, as_of, REPORTS, "_credits")
     return stack(stored[ACCOUNT_REPORT].where(F.col("kind") == "compute"), stored[NAME_REPORT])
+
+
+def refresh_reports(
+    output: Output, data_dir: DataDir, as_of: date, reports: Sequence[Report], prices: PriceList
+) -> dict[Report, DataFrame]:
+    """Rebuild ``reports`` for one as-of date and return their stored lines."""
+    lines = priced_lines(output.spark, data_dir, Period(as_of), reports, prices)
+    return _replace_reports(output, report_lines.with_doubles(lines), as_of, reports)
+
+
+def priced_lines(
+    spark: SparkSession, data_dir: DataDir, period: Period, reports: Sequence[Report], prices: PriceList
+) -> DataFrame:
+    """Every line that one of ``reports`` shows, once."""
+    credit_sums = _credit_sums(spark, data_dir, period, reports)
+    costs = trend.at_price(with_price(credit_sums, BILLING.read(spark, data_dir, last=period.as_of), prices))
+    lines = report_lines.usage_lines(stack(costs, _storage_sums(spark, data_dir, period)), period.remaining_days)
+    if NAME_REPORT not in reports:
+        return lines
+    recent_billing = BILLING.read(spark, data_dir, period.billing_start, period.as_of)
+    return stack(lines, report_lines.total_lines(recent_billing, period))
+
+
+def _credit_sums(spark: SparkSession, data_dir: DataDir, period: Period, reports: Sequence[Report]) -> DataFrame:
+    """The month sums behind the compute and name lines that ``reports`` need, from one scan of metering."""
+    metering = METERING.read(spark, data_dir, period.prior_start, period.as_of)
+    sums = trend.month_sums("credits_used", period)
+    if NAME_REPORT not in reports:
+        return of_kind(metering.groupBy("account").agg(*sums), "compute")
+    by_name = of_kind(metering.groupBy("account", "name").agg(*sums), "name")
+    if ACCOUNT_REPORT not in reports:
+        return by_name
+    return stack(by_name, of_kind(by_name.groupBy("account").agg(*trend.merged_month_sums()), "compute"))
+
+
+def _storage_sums(spark: SparkSession, data_dir: DataDir, period: Period) -> DataFrame:
+    storage = STORAGE.read(spark, data_dir, period.prior_start, period.as_of)
+    return of_kind(storage.groupBy("account").agg(*trend.month_sums("average_database_bytes", period)), "storage")
+
+
+def _replace_reports(
+    output: Output, rows: DataFrame, as_of: date, reports: Sequence[Report], suffix: str = ""
+) -> dict[Report, DataFrame]:
+    """Replace the as-of date in each report's table by its share of ``rows``, which are computed only once."""
+    with cached(rows) if len(reports) > 1 else nullcontext():
+        return {report: output.replace(on_date(report.table + suffix, as_of), report.pick(rows)) for report in reports}

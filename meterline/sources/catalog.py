@@ -109,6 +109,14 @@ METERING = Source(
     time_column="start_time",
 )
 
+# Metering's credit columns, with the names that results give to their sums.
+CREDIT_SUMS = {
+    "credits_used_compute": "credits_compute",
+    "credits_used_cloud_services": "credits_cloud_services",
+    "credits_used": "credits",
+}
+CREDIT_COLUMNS = tuple(CREDIT_SUMS)
+
 STORAGE = Source(
     "storage_usage",
     {
@@ -161,6 +169,7 @@ REQUESTS = Source(
 )
 
 SOURCES = (METERING, STORAGE, BILLING, RESTATEMENTS, EXPORTS, SETTINGS, REQUESTS)
+USAGE_SOURCES = {"metering": METERING, "storage": STORAGE, "billing": BILLING}
 
 
 def table_paths(data_dir: DataDir) -> dict[str, str]:

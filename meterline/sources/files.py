@@ -19,6 +19,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def overlap(spark: SparkSession, *paths: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    located = (_locate(spark, path) for path in paths)
+    outer, inner = sorted(f"{file_system.makeQualified(location).toString()}/" for file_system, location in located)
+    return inner.startswith(outer)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the visible entries of ``folder``; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.sources import files
+from meterline.sources.catalog import MONTH_PARTITION
 
 _FOLD_EVERY = 8
 
@@ -22,16 +23,28 @@ class KeyedTable:
 
     So that readers open few folders, every 8th version also takes in the 7 before it, every 64th the 63 before it,
     and so on. Nothing is deleted here: folders that :meth:`live_versions` doesn't name can be expired.
+
+    If ``month`` gives a YYYYMM from the key columns, rows are stored by it and single months can be read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str, month: Column | None = None
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        commits = files.list_names(spark, f"{path}/_commits")
-        self.version = int(commits[-1]) if commits else 0
-        self.note: dict[str, Any] = files.read_record(spark, self._commit(self.version)) if commits else {}
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.month = month
+        self.version, commit = _last_commit(spark, path)
+        self.note: dict[str, Any] = commit.get("note", {})
+
+    @classmethod
+    def current_rows(cls, spark: SparkSession, path: str) -> DataFrame:
+        """Read the table that some job keeps at ``path``."""
+        version, commit = _last_commit(spark, path)
+        if not version:
+            raise FileNotFoundError(f"No table has been published at {path}")
+        return cls(spark, path, commit["key"], commit["schema"]).read()
 
     def live_versions(self) -> list[int]:
         """The versions that together make up the table, newest first."""
@@ -41,34 +54,37 @@ class KeyedTable:
             version -= _versions_held(version)
         return versions
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
+    def read(self, months: Column | None = None) -> DataFrame:
+        """The current rows; with ``months``, a condition on ``usage_month``, only those of the matching folders."""
         versions = self.live_versions()
-        rows = self._scan(versions)
+        rows = self._scan(versions) if months is None else self._scan(versions).where(months)
         current = self._newest(rows) if len(versions) > 1 else rows
         return current.where(~F.col("_removed")).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, note: dict[str, Any] | None = None, removed: str | None = None) -> None:
-        """Publish ``rows``, at most one per key, as the current ones of their keys.
+    def last_written(self) -> DataFrame:
+        """The rows of the last update, together with those of any earlier updates that it took in."""
+        return self._scan(self.live_versions()[:1]).where(~F.col("_removed")).select(*self.schema.names)
 
-        Keys for which the boolean column named by ``removed`` is true leave the table instead.
-        """
+    def upsert(self, rows: DataFrame, note: dict[str, Any] | None = None, removed: Column | None = None) -> None:
+        """Publish ``rows``, at most one per key, as the current ones. Where ``removed`` holds, the key leaves instead."""
         version = self.version + 1
+        partitions = {} if self.month is None else {MONTH_PARTITION: self.month}
         changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
-            (F.col(removed) if removed else F.lit(False)).alias("_removed"),
+            (F.lit(False) if removed is None else removed).alias("_removed"),
             F.lit(version).alias("version"),
-        )
+        ).withColumns(partitions)
         folded = [live for live in self.live_versions() if live > version - _versions_held(version)]
         if folded:
             changes = self._newest(changes.unionByName(self._scan(folded)))
-        changes.drop("version").write.parquet(self._folder(version), "overwrite")
-        files.create_record(self.spark, self._commit(version), note or {})
-        self.version, self.note = version, note or {}
+        changes.drop("version").write.parquet(self._folder(version), "overwrite", list(partitions) or None)
+        commit = {"key": self.key, "schema": self.schema.toDDL(), "note": note or {}}
+        files.create_record(self.spark, f"{self.path}/_commits/{version:012d}", commit)
+        self.version, self.note = version, commit["note"]
 
     def _scan(self, versions: list[int]) -> DataFrame:
-        schema = StructType(self.schema.toNullable().fields).add("_removed", "boolean").add("version", "integer")
-        reader = self.spark.read.schema(schema)
+        schema = StructType(list(self.schema)).add("_removed", "boolean").add("version", "integer")
+        reader = self.spark.read.schema(schema if self.month is None else schema.add(MONTH_PARTITION, "integer"))
         if not versions:
             return reader.parquet()
         return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
@@ -81,8 +97,10 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _commit(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:012d}"
+
+def _last_commit(spark: SparkSession, path: str) -> tuple[int, dict[str, Any]]:
+    names = files.list_names(spark, f"{path}/_commits")
+    return (int(names[-1]), files.read_record(spark, f"{path}/_commits/{names[-1]}")) if names else (0, {})
 
 
 def _versions_held(version: int) -> int:

@@ -1,9 +1,10 @@
-"""The folder that all executors share, used for checkpoints and for output that a caller gives no place."""
+"""Keeping intermediate results in ways that survive the loss of an executor."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir``, or a new folder under the shared one. Only a named folder lets a later run resume."""
-    return str(output_dir) if output_dir else f"{shared_dir(spark)}/meterline-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for several actions. Their lineage stays, so lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
