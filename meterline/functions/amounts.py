@@ -50,6 +50,11 @@ def change_pct(new: Column, old: Column) -> Column:
     return share_pct(new - old, old)
 
 
+def damped(value: Column) -> Column:
+    """About ``value`` near 0 and logarithmic far from it. Spark's ``asinh`` alone overflows for large negative values."""
+    return F.signum(value) * F.asinh(F.abs(value))
+
+
 def gigabytes(size: Column) -> Column:
     return quotient(size, BYTES_PER_GB)
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import credit_total, total
+from meterline.functions.amounts import credit_total, damped, total
 from meterline.functions.dates import is_workday, month_index, workdays_between
 
 SERIES = ("account", "name")
@@ -128,7 +128,7 @@ def margins_over_prior_month() -> list[Column]:
     """By how many standard errors each of the :func:`estimates` exceeds the prior month, with large values damped."""
     drift = F.col("recent_rate") * F.col("remaining") * _RATE_DRIFT
     standard_error = F.sqrt(F.col("daily_variance") * F.col("remaining") + drift**2) + 1e-4
-    return [F.asinh((estimate - F.col("prior_month")) / standard_error) for estimate in estimates()]
+    return [damped((estimate - F.col("prior_month")) / standard_error) for estimate in estimates()]
 
 
 def _blended_rate() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.amounts import credit_total, total
@@ -17,6 +17,10 @@ from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
 
 DAILY_ROLLUP = "daily_rollup"
+SCHEMA = (
+    "account string, name string, usage_date date, n_rows bigint, credits_compute decimal(38,4), "
+    "credits_cloud_services decimal(38,4), credits decimal(38,4), last_loaded_at timestamp_ntz"
+)
 
 _KEY = ("account", "name", "usage_date")
 
@@ -41,24 +45,19 @@ def incremental_daily_rollup(
     a calendar month at a time, and only the days that they change are written. Each step is published together
     with the last ``loaded_at`` it covers, so a restart or a later run takes exactly the loads after that.
     """
-    metering = METERING.read(spark, data_dir)
     path = Output(spark, output_dir).path(DAILY_ROLLUP)
-    table = KeyedTable(spark, path, _KEY, _rolled_up(metering).schema, month_of("usage_date"))
+    table = KeyedTable(spark, path, _KEY, SCHEMA, month_of("usage_date"))
+    applied = datetime.fromisoformat(table.note["loaded_through"]) if table.version else None
 
-    for increment in _increments(metering.where(_is_pending(table)), first_build_before):
-        days = _rolled_up(metering.where(_is_pending(table) & (F.col("loaded_at") <= moment(increment.loaded_through))))
-        if table.version:
+    for increment in _increments(METERING.read_loads(spark, data_dir, applied), first_build_before):
+        days = _rolled_up(METERING.read_loads(spark, data_dir, applied, increment.loaded_through))
+        if applied:
             days = _added_to(table.read(F.col(MONTH_PARTITION).isin(increment.months)), days)
-        table.upsert(days, {"loaded_through": increment.loaded_through.isoformat()})
+        applied = increment.loaded_through
+        table.upsert(days, {"loaded_through": applied.isoformat()})
     return table.read()
 
 
-def _is_pending(table: KeyedTable) -> Column:
-    if not table.version:
-        return F.lit(True)
-    return F.col("loaded_at") > moment(datetime.fromisoformat(table.note["loaded_through"]))
-
-
 def _increments(pending: DataFrame, first_build_before: date) -> list[_Increment]:
     """The steps in which to apply ``pending``. There is at most one per calendar month."""
     step = F.when(F.col("loaded_at") >= moment(first_build_before), month_of("loaded_at"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.amounts import EXACT, quotient, share_pct, total
 from meterline.operators import trend
+from meterline.operators.joins import attach
 from meterline.operators.ordered import first_per_group, running_totals
 from meterline.operators.pricing import LIST_PRICES, PriceList, with_price
 from meterline.operators.series import monthly_credits
@@ -33,18 +34,15 @@ def top_cost_movers(spark: SparkSession, data_dir: DataDir, as_of: date = DEFAUL
     )
     size = F.abs("scaled_delta")
     movement = movers.groupBy("account").agg(total(size).alias("movement"))
-    return (
-        first_per_group(movers, ["account"], [size.desc(), "name"], top)
-        .join(movement, "account")
-        .select(
-            "account",
-            "rank_no",
-            "name",
-            trend.mean_forecast(period.remaining_days).double().alias("forecast"),
-            F.col("prior_month").cast("double"),
-            quotient(F.col("scaled_delta"), scale).alias("delta"),
-            share_pct(size, F.col("movement")).alias("share_pct"),
-        )
+    leaders = first_per_group(movers, ["account"], [size.desc(), "name"], top)
+    return attach(leaders, movement, ["account"]).select(
+        "account",
+        "rank_no",
+        "name",
+        trend.mean_forecast(period.remaining_days).double().alias("forecast"),
+        F.col("prior_month").cast("double"),
+        quotient(F.col("scaled_delta"), scale).alias("delta"),
+        share_pct(size, F.col("movement")).alias("share_pct"),
     )
 
 

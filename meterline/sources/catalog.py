@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from meterline.functions.dates import moment
 from meterline.periods import ONE_DAY, month_number
 from meterline.sources import files
+from meterline.sources.skipping import time_range_options
 
 # A folder holding one ``<table>.parquet`` file or folder per table, or the path of each table by name.
 DataDir = str | Mapping[str, str]
@@ -49,7 +50,18 @@ class Source:
         self, spark: SparkSession, data_dir: DataDir, first: date | None = None, last: date | None = None
     ) -> DataFrame:
         """The rows dated ``first`` through ``last``; an omitted end is open."""
-        return self._between(spark.read.schema(self.schema).parquet(self.path(data_dir)), first, last)
+        reader = spark.read.schema(self.schema).options(**self._skipping(spark, first, last))
+        return self._between(reader.parquet(self.path(data_dir)), first, last)
+
+    def read_loads(
+        self, spark: SparkSession, data_dir: DataDir, after: datetime | None, through: datetime = datetime.max
+    ) -> DataFrame:
+        """The rows of any date that were loaded later than ``after``, if given, and no later than ``through``."""
+        skipping = time_range_options(spark, "loaded_at", after or datetime.min, through)
+        rows = spark.read.schema(self.schema).options(**skipping).parquet(self.path(data_dir))
+        if after:
+            rows = rows.where(F.col("loaded_at") > moment(after))
+        return self._between(rows.where(F.col("loaded_at") <= moment(through)), None, None)
 
     def stream(
         self,
@@ -64,7 +76,8 @@ class Source:
         if files.is_file(spark, path):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern matching only it.
             path = re.sub(r"(.)$", r"[\1]", path)
-        return self._between(spark.readStream.schema(self.schema).options(**options).parquet(path), first, last)
+        reader = spark.readStream.schema(self.schema).options(**options, **self._skipping(spark, first, last))
+        return self._between(reader.parquet(path), first, last)
 
     def verify(self, spark: SparkSession, data_dir: DataDir) -> None:
         """Raise :class:`SchemaMismatch` if the stored table departs from its declaration. Extra columns may exist."""
@@ -78,6 +91,12 @@ class Source:
         if faults:
             raise SchemaMismatch(f"{self.name}: " + "; ".join(faults))
 
+    def _skipping(self, spark: SparkSession, first: date | None, last: date | None) -> dict[str, str]:
+        if not self.time_column or not (first or last):
+            return {}
+        earliest, latest = datetime.combine(first or date.min, time.min), datetime.combine(last or date.max, time.max)
+        return time_range_options(spark, self.time_column, earliest, latest)
+
     def _between(self, rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
         if MONTH_PARTITION in rows.columns:
             if first:

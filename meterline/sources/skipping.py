@@ -1,0 +1,37 @@
+"""Letting Parquet skip the row groups and pages that lie outside a range of times.
+
+Spark lists a filter on a ``timestamp_ntz`` column among a scan's pushed filters, but doesn't hand it to Parquet, so
+a report on two months would decode the whole history. Parquet also takes a filter as a read option.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+_EPOCH = datetime(1970, 1, 1)
+_UNITS = (timedelta(microseconds=1), timedelta(milliseconds=1))
+# Smaller numbers would reach the JVM as 32-bit integers, which Parquet can't compare with times.
+_SMALLEST_LONG = 2**31 + 1
+
+
+def time_range_options(spark: SparkSession, column: str, earliest: datetime, latest: datetime) -> dict[str, str]:
+    """Read options that skip no row with ``column`` in the range, but most others. Rows must still be filtered.
+
+    They have no effect on a scan for which Spark has a Parquet filter of its own.
+    """
+    parquet = spark._jvm.org.apache.parquet
+    filters, input_format = parquet.filter2.predicate.FilterApi, parquet.hadoop.ParquetInputFormat
+    stored = filters.longColumn(column)
+
+    def in_range(unit: timedelta):
+        low, high = ((time - _EPOCH) // unit for time in (earliest, latest))
+        low, high = low if abs(low) > _SMALLEST_LONG else -_SMALLEST_LONG, max(high, _SMALLEST_LONG)
+        return getattr(filters, "and")(filters.gtEq(stored, low), filters.ltEq(stored, high))
+
+    settings = spark._jvm.org.apache.hadoop.conf.Configuration(False)
+    # A file may count time in either unit.
+    input_format.setFilterPredicate(settings, getattr(filters, "or")(*map(in_range, _UNITS)))
+    option = input_format.FILTER_PREDICATE
+    return {option: settings.get(option)}
