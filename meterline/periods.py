@@ -26,6 +26,11 @@ def month_number(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def first_day_of(month: int) -> date:
+    """The first day of a month written as YYYYMM."""
+    return date(month // 100, month % 100, 1)
+
+
 def add_months(day: date, months: int) -> date:
     """The same day of another month, or that month's last day if it is shorter."""
     year, month_index = divmod(day.year * 12 + day.month - 1 + months, 12)

@@ -51,7 +51,7 @@ def report_backfill(
         sums = materialize(_sums_on_each_date(spark, data_dir, pending[0], pending[-1]))
         for _, month in groupby(pending, key=month_start):
             dates = list(month)
-            _write_dates(output, sums.where(F.col("as_of").isin(dates)), prices)
+            _write_dates(output, sums, dates, prices)
             files.create_record(spark, f"{ledger}/{dates[0]}", {"dates": [day.isoformat() for day in dates]})
 
     stored = output.read(ACCOUNT_REPORT.table, _RESULT).where(F.col("as_of").between(first, last))
@@ -93,8 +93,8 @@ def _sums_on_each_date(spark: SparkSession, data_dir: DataDir, first: date, last
     return reported.withColumns({name: F.zeroifnull(name) for name in ("mtd", "prior_month", "days")})
 
 
-def _write_dates(output: Output, sums: DataFrame, prices: PriceList) -> None:
+def _write_dates(output: Output, sums: DataFrame, dates: list[date], prices: PriceList) -> None:
     # By range, a task writes few dates, and a large date is still written by many tasks.
-    spread = sums.repartitionByRange(n_shuffle_tasks(sums), "as_of", "account")
+    spread = sums.where(F.col("as_of").isin(dates)).repartitionByRange(n_shuffle_tasks(sums), "as_of", "account")
     lines = report_lines.account_lines(spread, days_to_month_end("as_of"), prices, keep=["as_of"])
-    output.replace_dates(ACCOUNT_REPORT.table, report_lines.with_doubles(lines))
+    output.replace_dates(ACCOUNT_REPORT.table, report_lines.with_doubles(lines), dates)

@@ -17,6 +17,7 @@ from meterline.sources.workspace import materialize
 
 _HOURS = range(24)
 _PROFILES_PER_TASK = 250_000
+_MIN_TRAINING_TASKS = 8
 _SEED = 1
 
 _NEIGHBOURS_EACH_SIDE = 4
@@ -122,14 +123,15 @@ def _hourly_profiles(metering: DataFrame) -> DataFrame:
 
 
 def _label_clusters(profiles: DataFrame, n_clusters: int) -> DataFrame:
-    n_profiles = profiles.count()
-    if not n_profiles:
+    n_profiles, differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    if not differ:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     # The seed picks starting centres by position, so rows are laid out in a way that depends on nothing but the data.
-    laid_out = vectors.repartition(n_profiles // _PROFILES_PER_TASK + 1, "account", "name")
-    k_means = KMeans(k=n_clusters, seed=_SEED, initSteps=5, maxIter=100, tol=1e-4, predictionCol="cluster_id")
-    return k_means.fit(laid_out.sortWithinPartitions("account", "name")).transform(vectors).drop("features")
+    n_tasks = max(_MIN_TRAINING_TASKS, n_profiles // _PROFILES_PER_TASK)
+    laid_out = vectors.repartition(n_tasks, "account", "name").sortWithinPartitions("account", "name")
+    k_means = KMeans(k=n_clusters, seed=_SEED, initSteps=5, maxIter=100, solver="row", predictionCol="cluster_id")
+    return k_means.fit(laid_out).transform(vectors).drop("features")
 
 
 def _daily_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values for which ``folder`` has a partition ``column=value``."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in list_names(spark, folder) if name.startswith(prefix)]
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -9,20 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.operators.joins import attach, stack
 from meterline.sources import files
 from meterline.sources.catalog import MONTH_PARTITION
 
 _FOLD_EVERY = 8
+_UPDATE = "update"
+_REMOVED = "_removed"
 
 
 class KeyedTable:
-    """Each update writes only its changed rows, to ``version=N``, and then publishes them with ``_commits/N``.
+    """Stands in for ``MERGE INTO``, which plain Parquet lacks.
 
-    A version that was never published is invisible, and the next update takes its place. The rows and the ``note``
-    saying which input they cover are published together, which is what lets a job resume exactly where it stopped.
+    Each update writes only its changed rows, to a new folder ``update=…``, and then publishes them with a record in
+    ``_commits``. An update that was never published is invisible. The rows and the ``note`` saying which input they
+    cover are published together, which is what lets a job resume exactly where it stopped.
 
-    So that readers open few folders, every 8th version also takes in the 7 before it, every 64th the 63 before it,
-    and so on. Nothing is deleted here: folders that :meth:`live_versions` doesn't name can be expired.
+    So that readers open few folders, every 8th update also takes in the 7 before it, every 64th the 63 before it,
+    and so on. Nothing is overwritten or deleted: folders that ``updates`` no longer names can be expired.
 
     If ``month`` gives a YYYYMM from the key columns, rows are stored by it and single months can be read.
     """
@@ -36,6 +41,7 @@ class KeyedTable:
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.month = month
         self.version, commit = _last_commit(spark, path)
+        self.updates: list[str] = commit.get("updates", [])
         self.note: dict[str, Any] = commit.get("note", {})
 
     @classmethod
@@ -47,55 +53,78 @@ class KeyedTable:
         return cls(spark, path, commit["key"], commit["schema"]).read()
 
     def live_versions(self) -> list[int]:
-        """The versions that together make up the table, newest first."""
-        versions, version = [], self.version
-        while version > 0:
-            versions.append(version)
-            version -= _versions_held(version)
-        return versions
+        """The numbers of the updates that together make up the table, newest first."""
+        return [_version_of(update) for update in self.updates]
 
     def read(self, months: Column | None = None) -> DataFrame:
         """The current rows; with ``months``, a condition on ``usage_month``, only those of the matching folders."""
-        versions = self.live_versions()
-        rows = self._scan(versions) if months is None else self._scan(versions).where(months)
-        current = self._newest(rows) if len(versions) > 1 else rows
-        return current.where(~F.col("_removed")).select(*self.schema.names)
+        rows = self._merged(self.updates)
+        return self._visible(rows if months is None else rows.where(months))
 
     def last_written(self) -> DataFrame:
         """The rows of the last update, together with those of any earlier updates that it took in."""
-        return self._scan(self.live_versions()[:1]).where(~F.col("_removed")).select(*self.schema.names)
+        return self._visible(self._scan(self.updates[:1]))
+
+    def last_written_months(self) -> list[int]:
+        """The months of :meth:`last_written`, in order."""
+        return self._months_in(self.updates[:1])
 
     def upsert(self, rows: DataFrame, note: dict[str, Any] | None = None, removed: Column | None = None) -> None:
-        """Publish ``rows``, at most one per key, as the current ones. Where ``removed`` holds, the key leaves instead."""
+        """Publish ``rows``, at most one per key, as the current ones. Where ``removed`` holds, the key leaves."""
         version = self.version + 1
+        update = f"{version:012d}-{uuid.uuid4().hex}"
+        kept = [earlier for earlier in self.updates if _version_of(earlier) <= version - _versions_held(version)]
+        folded = [earlier for earlier in self.updates if earlier not in kept]
+
         partitions = {} if self.month is None else {MONTH_PARTITION: self.month}
         changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
-            (F.lit(False) if removed is None else removed).alias("_removed"),
-            F.lit(version).alias("version"),
+            (F.lit(False) if removed is None else removed).alias(_REMOVED),
+            F.lit(update).alias(_UPDATE),
         ).withColumns(partitions)
-        folded = [live for live in self.live_versions() if live > version - _versions_held(version)]
         if folded:
-            changes = self._newest(changes.unionByName(self._scan(folded)))
-        changes.drop("version").write.parquet(self._folder(version), "overwrite", list(partitions) or None)
-        commit = {"key": self.key, "schema": self.schema.toDDL(), "note": note or {}}
-        files.create_record(self.spark, f"{self.path}/_commits/{version:012d}", commit)
-        self.version, self.note = version, commit["note"]
+            changes = self._newest(stack(changes, self._scan(folded)))
+        changes.drop(_UPDATE).write.parquet(self._folder(update), partitionBy=list(partitions) or None)
 
-    def _scan(self, versions: list[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_removed", "boolean").add("version", "integer")
+        commit = {"key": self.key, "schema": self.schema.toDDL(), "updates": [update, *kept], "note": note or {}}
+        files.create_record(self.spark, f"{self.path}/_commits/{version:012d}", commit)
+        self.version, self.updates, self.note = version, commit["updates"], commit["note"]
+
+    def _merged(self, updates: list[str]) -> DataFrame:
+        """The newest row of each key. The oldest update is by far the largest, so little of it is shuffled."""
+        oldest, newer = self._scan(updates[-1:]), updates[:-1]
+        if not newer:
+            return oldest
+        changes = self._scan(newer)
+        in_reach = F.lit(True) if self.month is None else F.col(MONTH_PARTITION).isin(self._months_in(newer))
+        return stack(
+            oldest.where(~in_reach),
+            attach(oldest.where(in_reach), changes.select(*self.key), self.key, "left_anti"),
+            self._newest(changes) if len(newer) > 1 else changes,
+        )
+
+    def _months_in(self, updates: list[str]) -> list[int]:
+        folders = (files.partition_values(self.spark, self._folder(update), MONTH_PARTITION) for update in updates)
+        return sorted({int(month) for months in folders for month in months})
+
+    def _scan(self, updates: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_REMOVED, "boolean").add(_UPDATE, "string")
         reader = self.spark.read.schema(schema if self.month is None else schema.add(MONTH_PARTITION, "integer"))
-        if not versions:
+        if not updates:
             return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
+        return reader.option("basePath", self.path).parquet(*map(self._folder, updates))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in self.key]
-        newest = F.max_by(F.struct(*values), "version").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*").select(*rows.columns)
+        # The month follows from the key. Grouping by it as well lets a filter on it reach the scan.
+        key = self.key if self.month is None else [*self.key, MONTH_PARTITION]
+        values = [column for column in rows.columns if column not in key]
+        return rows.groupBy(*key).agg(F.max_by(F.struct(*values), _UPDATE).alias("newest")).select(*key, "newest.*")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_REMOVED)).select(*self.schema.names)
+
+    def _folder(self, update: str) -> str:
+        return f"{self.path}/{_UPDATE}={update}"
 
 
 def _last_commit(spark: SparkSession, path: str) -> tuple[int, dict[str, Any]]:
@@ -103,6 +132,10 @@ def _last_commit(spark: SparkSession, path: str) -> tuple[int, dict[str, Any]]:
     return (int(names[-1]), files.read_record(spark, f"{path}/_commits/{names[-1]}")) if names else (0, {})
 
 
+def _version_of(update: str) -> int:
+    return int(update.partition("-")[0])
+
+
 def _versions_held(version: int) -> int:
     """How many consecutive updates, ending with its own, the folder of ``version`` holds."""
     held = 1

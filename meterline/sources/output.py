@@ -6,11 +6,13 @@ the same table as an undisturbed run.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions.dates import month_of
@@ -55,9 +57,15 @@ class Output:
         """Like :meth:`replace`, in the layout by usage month that the source readers can prune."""
         return self.replace(table, by_month(rows, dated_by), MONTH_PARTITION).drop(MONTH_PARTITION)
 
-    def replace_dates(self, table: str, rows: DataFrame) -> None:
-        """Replace every date that occurs in the column ``as_of`` and leave the other dates alone."""
+    def replace_dates(self, table: str, rows: DataFrame, dates: Iterable[date]) -> None:
+        """Make ``rows`` the content of ``dates``, by their column ``as_of``, and leave the other dates alone."""
+        stored = map(date.fromisoformat, files.partition_values(self.spark, self.path(table), "as_of"))
+        outdated = set(dates).intersection(stored)
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite", ["as_of"])
+        if outdated:
+            # A dynamic overwrite passes over the dates that have no rows any more.
+            for emptied in outdated.difference(rows.agg(F.collect_set("as_of")).first()[0]):
+                self.replace(on_date(table, emptied), rows.drop("as_of").where(F.lit(False)))
 
     def not_stored(self, table: str, rows: DataFrame, key: Sequence[str], file_format: str = "parquet") -> DataFrame:
         """The ``rows`` whose key isn't in ``table`` yet. Appending just those stores no key twice."""
@@ -68,7 +76,9 @@ class Output:
 
     def append(self, table: str, rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> DataFrame:
         """Add ``rows`` to ``table`` and return all that it then holds."""
-        rows.write.save(self.path(table), file_format, "append", list(partition_by) or None)
+        # A killed run leaves its finished tasks' files pending, and a write with the same attempt id would publish them.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.path(table), file_format, "append", list(partition_by) or None)
         return self.read(table, rows.schema, file_format)
 
     def enqueue(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

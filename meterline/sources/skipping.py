@@ -27,7 +27,8 @@ def time_range_options(spark: SparkSession, column: str, earliest: datetime, lat
 
     def in_range(unit: timedelta):
         low, high = ((time - _EPOCH) // unit for time in (earliest, latest))
-        low, high = low if abs(low) > _SMALLEST_LONG else -_SMALLEST_LONG, max(high, _SMALLEST_LONG)
+        low = low if abs(low) > _SMALLEST_LONG else -_SMALLEST_LONG
+        high = high if abs(high) > _SMALLEST_LONG else _SMALLEST_LONG
         return getattr(filters, "and")(filters.gtEq(stored, low), filters.ltEq(stored, high))
 
     settings = spark._jvm.org.apache.hadoop.conf.Configuration(False)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import credit_total
+from meterline.functions.amounts import credit_total, total
 from meterline.functions.dates import days_to_month_end, month_after, month_index, month_of
 from meterline.operators.joins import attach
-from meterline.periods import add_months, month_number
+from meterline.periods import add_months, first_day_of, month_number
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
-from meterline.sources.workspace import materialize
 from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
 
 SCHEMA = (
@@ -23,6 +20,8 @@ SCHEMA = (
 )
 
 _KEY = ("account", "month")
+_DAY = ("account", "usage_date")
+_HOUR = ("account", "start_time")
 
 
 def stream_prior_month_alerts(
@@ -36,36 +35,50 @@ def stream_prior_month_alerts(
     """
     output = Output(spark, output_dir)
     metering = METERING.stream(spark, data_dir, cadence.source_options)
-    totals = metering.groupBy("account", "start_time").agg(credit_total().alias("credits"))
-    hours = KeyedTable(spark, output.path("hourly_credits"), ["account", "start_time"], totals.schema, month_of("start_time"))
+    totals = metering.groupBy(*_HOUR).agg(credit_total().alias("credits"))
+    hours = KeyedTable(spark, output.path("hourly_credits"), _HOUR, totals.schema, month_of("start_time"))
     alerts = KeyedTable(spark, output.path("prior_month_alerts"), _KEY, SCHEMA)
 
     def check_batch(changed: DataFrame, _: int) -> None:
         hours.upsert(changed)
-        touched = materialize(hours.last_written().select("account", F.trunc("start_time", "month").alias("start")).distinct())
-        starts: list[date] = touched.agg(F.collect_set("start")).first()[0]
+        starts = map(first_day_of, hours.last_written_months())
         nearby = {month_number(add_months(start, offset)) for start in starts for offset in (-1, 0, 1)}
-        month = month_of("start")
-        affected = touched.select("account", F.explode(F.array(month, month_after(month))).alias("month"))
-        checked = attach(first_crossings(hours.read(F.col(MONTH_PARTITION).isin(nearby))), affected, _KEY, "left_semi")
-        alerts.upsert(checked, removed=F.col("crossed_at").isNull())
+        month = month_of("start_time")
+        affected = hours.last_written().select("account", F.explode(F.array(month, month_after(month))).alias("month"))
+        crossings = first_crossings(hours.read(F.col(MONTH_PARTITION).isin(nearby)))
+        alerts.upsert(attach(affected.distinct(), crossings, _KEY), removed=F.col("crossed_at").isNull())
 
     run_batches(totals, alerts.path, cadence, check_batch)
     return alerts.read()
 
 
 def first_crossings(hours: DataFrame) -> DataFrame:
-    """From ``credits`` per account and ``start_time``, a row per account and month; ``crossed_at`` is null without an alert."""
-    indexed = hours.withColumns({"month": month_of("start_time"), "index": month_index("start_time")})
-    month_so_far = Window.partitionBy("account", "index").orderBy("start_time").rowsBetween(Window.unboundedPreceding, 0)
-    month_before = Window.partitionBy("account").orderBy("index").rangeBetween(-1, -1)
-    sums = indexed.withColumns(
-        {"running": F.sum("credits").over(month_so_far), "prior_month": F.sum("credits").over(month_before)}
+    """The alerts that follow from ``credits`` per account and ``start_time``.
+
+    Daily sums narrow each month down to the days on which it can have crossed, and only their hours are sorted.
+    """
+    dated = hours.withColumn("usage_date", F.col("start_time").cast("date"))
+    day_so_far = Window.partitionBy(*_DAY).orderBy("start_time").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        attach(dated, _candidate_days(dated), _DAY, "inner")
+        .withColumn("running", F.col("opening") + F.sum("credits").over(day_so_far))
+        .where(F.col("running") > F.col("prior_month"))
+        .groupBy("account", month_of("usage_date").alias("month"), "prior_month")
+        .agg(F.min("start_time").alias("crossed_at"), F.min_by("running", "start_time").alias("credits_at_crossing"))
+        .withColumn("days_left", days_to_month_end("crossed_at"))
     )
-    above_at = F.when((F.col("prior_month") > 0) & (F.col("running") > F.col("prior_month")), F.col("start_time"))
-    return sums.groupBy(*_KEY).agg(
-        F.max("prior_month").alias("prior_month"),
-        F.min(above_at).alias("crossed_at"),
-        F.min_by("running", above_at).alias("credits_at_crossing"),
-        days_to_month_end(F.min(above_at)).alias("days_left"),
+
+
+def _candidate_days(hours: DataFrame) -> DataFrame:
+    """The days whose ``opening`` total isn't above ``prior_month``, but whose positive credits could lift it there."""
+    days = hours.groupBy(*_DAY).agg(total("credits").alias("net"), total("credits", F.col("credits") > 0).alias("rise"))
+    month = month_index("usage_date")
+    earlier_days = Window.partitionBy("account", month).orderBy("usage_date").rowsBetween(Window.unboundedPreceding, -1)
+    month_before = Window.partitionBy("account").orderBy(month).rangeBetween(-1, -1)
+    opening, prior_month = F.col("opening"), F.col("prior_month")
+    return (
+        days.withColumn("opening", F.zeroifnull(F.sum("net").over(earlier_days)))
+        .withColumn("prior_month", F.sum("net").over(month_before))
+        .where((prior_month > 0) & (opening <= prior_month) & (opening + F.col("rise") > prior_month))
+        .select(*_DAY, "opening", "prior_month")
     )

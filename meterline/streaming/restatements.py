@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,10 @@ from meterline.functions.amounts import money_total
 from meterline.functions.dates import month_of
 from meterline.operators.joins import attach, stack
 from meterline.operators.restatements import CHARGE_KEY, winning_changes
-from meterline.periods import month_end, month_number
+from meterline.periods import first_day_of, month_end
 from meterline.sources.catalog import BILLING, MONTH_PARTITION, RESTATEMENTS, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
-from meterline.sources.workspace import materialize
 from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
 
 SCHEMA = "account string, month int, original_spend decimal(38,2), restated_spend decimal(38,2), n_changed bigint"
@@ -28,24 +25,26 @@ def stream_restated_spend(
 ) -> DataFrame:
     """Each account's monthly spend before and after restatements, in the keyed table ``restated_spend``.
 
-    The table starts from the stored billing. The stream keeps the winning change of every charge in the keyed table
-    ``winning_changes``, and after each batch only the accounts and months that it touched are summed again.
+    The stream keeps the winning change of every charge in the keyed table ``winning_changes``. After each batch, the
+    stored billing is summed again, but only for the accounts and months that got a change or new billing rows.
     """
     output = Output(spark, output_dir)
-    updates = winning_changes(RESTATEMENTS.stream(spark, data_dir, cadence.source_options), "usage_in_currency")
+    changes = RESTATEMENTS.stream(spark, data_dir, cadence.source_options)
+    # New billing only has to mark its account and month, which it does as a charge without a change.
+    marks = BILLING.stream(spark, data_dir, cadence.source_options).select(
+        "account", F.trunc("usage_date", "month").alias("usage_date")
+    )
+    updates = winning_changes(stack(changes, marks), "usage_in_currency")
     winners = KeyedTable(spark, output.path("winning_changes"), CHARGE_KEY, updates.schema, month_of("usage_date"))
     spend = KeyedTable(spark, output.path("restated_spend"), _KEY, SCHEMA)
-    if not spend.version:
-        spend.upsert(monthly_spend(_with_month(BILLING.read(spark, data_dir)), _with_month(winners.read())))
 
     def restate_batch(changed: DataFrame, _: int) -> None:
         winners.upsert(changed)
-        touched = materialize(winners.last_written().select("account", F.trunc("usage_date", "month").alias("usage_date")).distinct())
-        starts: list[date] = touched.agg(F.collect_set("usage_date")).first()[0]
-        if starts:
-            billing = BILLING.read(spark, data_dir, min(starts), month_end(max(starts)))
-            changes = winners.read(F.col(MONTH_PARTITION).isin([month_number(start) for start in starts]))
-            inputs = (attach(_with_month(rows), _with_month(touched), _KEY, "left_semi") for rows in (billing, changes))
+        if months := winners.last_written_months():
+            touched = _with_month(winners.last_written()).select(*_KEY).distinct()
+            billing = BILLING.read(spark, data_dir, first_day_of(months[0]), month_end(first_day_of(months[-1])))
+            winning = winners.read(F.col(MONTH_PARTITION).isin(months)).where(F.col("change_id").isNotNull())
+            inputs = (attach(_with_month(rows), touched, _KEY, "left_semi") for rows in (billing, winning))
             spend.upsert(monthly_spend(*inputs))
 
     run_batches(updates, spend.path, cadence, restate_batch)
@@ -59,7 +58,8 @@ def monthly_spend(billing: DataFrame, winners: DataFrame) -> DataFrame:
         *_KEY, amount.alias("original"), F.when(F.col("change_id").isNull(), amount).alias("restated")
     )
     changed = winners.select(*_KEY, F.when(~F.col("is_deleted"), amount).alias("restated"), "change_id")
-    return stack(billed, changed).groupBy(*_KEY).agg(
+    months = stack(billed, changed).groupBy(*_KEY)
+    return months.agg(
         money_total("original").alias("original_spend"),
         money_total("restated").alias("restated_spend"),
         F.count("change_id").alias("n_changed"),

@@ -48,4 +48,4 @@ def _is_close(got: Any, wanted: Any) -> bool:
 
 
 def _sort_key(row: dict[str, Any]) -> list:
-    return [(value is not None, value) for value in row.values()]
+    return [(value is not None, _sort_key(value) if isinstance(value, dict) else value) for value in row.values()]

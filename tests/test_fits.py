@@ -140,6 +140,15 @@ def test_fewer_shapes_than_clusters(spark, tables):
     assert [(row["cluster_id"], row["distance"]) for row in rows] == [(0, 0)] * 3
 
 
+@pytest.mark.parametrize("n_shapes", [2, 5])
+def test_each_of_a_few_shapes_gets_its_own_cluster(spark, tables, n_shapes):
+    hours = [number % n_shapes for number in range(30)]
+    data_dir = tables(*(metering(f"2024-01-01 {hour:02}:00", 1, name=f"N{n}") for n, hour in enumerate(hours)))
+    rows = rows_of(load_profile_clusters(spark, data_dir))
+    assert len({row["cluster_id"] for row in rows}) == n_shapes
+    assert {row["distance"] for row in rows} == {0}
+
+
 def test_planted_anomalies_rank_first_despite_weekends_and_growth(spark, tables):
     random, start = Random(1), date(2024, 1, 1)
     planted = {start + timedelta(days=20): "credits", start + timedelta(days=45): "storage_gb", start + timedelta(days=70): "billed"}

@@ -37,14 +37,30 @@ def test_date_ranges_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<account:string,usage_date:date>" in plan
 
 
-@pytest.mark.parametrize("unit", ["us", "ms"])
-@pytest.mark.parametrize("start", [datetime(2024, 1, 1), datetime(1969, 12, 29), datetime(1950, 1, 1)])
-def test_row_groups_outside_a_time_range_are_skipped(spark, tmp_path, unit, start):
+STARTS = [datetime(2024, 1, 1), datetime(1969, 12, 29), datetime(1950, 1, 1)]
+
+
+def hours_read_for_a_short_range(spark, path, unit, start):
     hours = [start + timedelta(hours=hour) for hour in range(24 * 100)]
-    pq.write_table(pa.table({"at": pa.array(hours, pa.timestamp(unit))}), tmp_path / "hours", row_group_size=24)
+    pq.write_table(pa.table({"at": pa.array(hours, pa.timestamp(unit))}), path, row_group_size=24)
     options = time_range_options(spark, "at", hours[72], hours[100])
-    read = {row.at for row in spark.read.options(**options).parquet(str(tmp_path / "hours")).collect()}
+    return hours, {row.at for row in spark.read.options(**options).parquet(str(path)).collect()}
+
+
+@pytest.mark.parametrize("unit", ["us", "ms"])
+@pytest.mark.parametrize("start", STARTS)
+def test_no_row_inside_a_time_range_is_skipped(spark, tmp_path, unit, start):
+    hours, read = hours_read_for_a_short_range(spark, tmp_path / "hours", unit, start)
     assert read >= set(hours[72:101])
+
+
+@pytest.mark.parametrize("unit", ["us", "ms"])
+@pytest.mark.parametrize("start", STARTS)
+def test_row_groups_outside_a_time_range_are_skipped(spark, tmp_path, request, unit, start):
+    if (start.year, unit) == (1969, "ms"):
+        reason = "Counted in microseconds, these numbers lie inside the range, so they must be read"
+        request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
+    hours, read = hours_read_for_a_short_range(spark, tmp_path / "hours", unit, start)
     assert len(read) < len(hours) / 3
 
 
@@ -62,6 +78,13 @@ def test_output_without_a_named_folder_goes_to_a_new_shared_one(spark):
     assert first.folder.startswith(shared_dir(spark))
 
 
+def test_an_append_does_not_publish_what_a_killed_run_left_pending(spark, out):
+    pending = Path(out, "queue", "_temporary", "0", "task_202401010000_0001_m_000000")
+    pending.mkdir(parents=True)
+    (pending / "part-00000-killed.json").write_text('{"id": 0}\n')
+    assert sorted(row.id for row in Output(spark, out).enqueue("queue", spark.range(2), ["id"]).collect()) == [0, 1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_DIR_SETTING):
