@@ -49,8 +49,8 @@ def workdays_between(first: Column, last: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
-    """The start of the clock hour holding ``time``."""
-    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+    """The start of the clock hour holding ``time``. Unlike ``date_trunc``, this never goes through a time zone."""
+    return F.window(time, "1 hour")["start"]
 
 
 def day_bit(day: Column | str) -> Column:

@@ -13,7 +13,7 @@ from meterline.plans.messages import chat, delivery, requests
 from meterline.plans.reports import as_written, backfill, daily
 from meterline.plans.storage import databases, growth
 from meterline.plans.usage import behaviour, fleet, patterns, rankings, trends
-from meterline.streaming import alerts, restatements, sessions, totals
+from meterline.streaming import alerts, redelivery, restatements, sessions, totals
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -86,7 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         learned.learned_month_end_forecast,
         learned.forecast_intervals,
         learned.overrun_risk,
-        totals.stream_daily_credits,
+        redelivery.stream_daily_credits,
         totals.stream_sliding_burn,
         totals.stream_account_report,
         totals.stream_effective_price,

@@ -111,9 +111,10 @@ def metering_latest_rows(spark: SparkSession, data_dir: DataDir, output_dir: str
     output.check_apart(CLEANED_METERING, [METERING.path(data_dir)])
     reading = ("account", "service_type", "entity_id", "name", "start_time")
     version = F.struct("loaded_at", "credits_used", "credits_used_compute", "credits_used_cloud_services")
+    # Spark sorts by the grouping columns here, which is much faster if the numbers come before the texts.
     cleaned = (
         METERING.read(spark, data_dir)
-        .groupBy(*reading)
+        .groupBy("start_time", "entity_id", "account", "name", "service_type")
         .agg(F.max(version).alias("kept"), F.count("*").alias("n_versions"), total("credits_used").alias("credits"))
         .select(
             *reading,

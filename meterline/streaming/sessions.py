@@ -1,17 +1,17 @@
 """Unbroken stretches of activity.
 
-Spark's session windows emit a session only after a watermark has closed it, and drop what comes later. Here every
-batch is merged into the stored sessions instead, so open sessions are visible and a late row can join two of them.
+On a stream, Spark emits a session only after a watermark has closed it, and drops what comes later. Here every batch
+is merged with the stored sessions instead, so open sessions are visible and a late row can join two of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import credit_total, total
+from meterline.functions.amounts import total
 from meterline.functions.dates import hour_start, month_of
-from meterline.operators.joins import stack
+from meterline.operators.joins import attach, stack
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
@@ -23,7 +23,7 @@ SCHEMA = (
 )
 
 _SERIES = ("account", "name")
-_SPAN = ("session_start", "session_end")
+_KEY = (*_SERIES, "session_start", "session_end")
 
 
 def stream_activity_sessions(
@@ -34,16 +34,17 @@ def stream_activity_sessions(
     A row with credits covers the hour from its start, and a session is a stretch of such hours without a gap.
     """
     path = Output(spark, output_dir).path("activity_sessions")
-    table = KeyedTable(spark, path, [*_SERIES, *_SPAN], SCHEMA, month_of("session_end"))
+    table = KeyedTable(spark, path, _KEY, SCHEMA, month_of("session_end"))
 
     def merge_batch(rows: DataFrame, batch_id: int) -> None:
+        note = {"batch_id": batch_id}
+        if not table.version:
+            table.upsert(_joined(_stretches(rows)), note)
         # Merging adds to what is stored, so a replayed batch must not be merged again.
-        if batch_id <= table.note.get("batch_id", -1):
-            return
-        first_month = rows.agg(month_of(F.min("start_time"))).first()[0]
-        if first_month is not None:
-            in_reach = table.read(F.col(MONTH_PARTITION) >= first_month)
-            table.upsert(session_changes(in_reach, rows), {"batch_id": batch_id}, removed=F.col("is_superseded"))
+        elif batch_id > table.note["batch_id"]:
+            first_month = rows.agg(month_of(F.min("start_time"))).first()[0]
+            stored = table.read(F.col(MONTH_PARTITION) >= F.lit(first_month))
+            table.upsert(session_changes(stored, rows), note, removed=F.col("n_rows").isNull())
 
     active = METERING.stream(spark, data_dir, cadence.source_options).where(F.col("credits_used") > 0)
     run_batches(active.select(*_SERIES, "start_time", "credits_used"), path, cadence, merge_batch)
@@ -51,37 +52,59 @@ def stream_activity_sessions(
 
 
 def session_changes(stored: DataFrame, metering: DataFrame) -> DataFrame:
-    """The sessions that new ``metering`` rows create or alter, and with ``is_superseded`` the stored ones they absorb."""
-    pieces = stack(stored.withColumn("is_new", F.lit(False)), _hours(metering).withColumn("is_new", F.lit(True)))
-    in_order = Window.partitionBy(*_SERIES).orderBy(*_SPAN, "is_new")
-    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = pieces.withColumn("opens", F.col("session_start") > reach).withColumn(
-        "session_no", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    """The sessions that new ``metering`` rows create or alter, and without amounts the stored ones that they absorb."""
+    start, end = F.col("session_start"), F.col("session_end")
+    reach = metering.groupBy(*_SERIES).agg(
+        F.min("start_time").alias("earliest"), _hour_later(F.max("start_time")).alias("latest")
     )
-    sessions = numbered.groupBy(*_SERIES, "session_no").agg(
-        _span(F.min("session_start"), F.max("session_end")).alias("span"),
-        total("n_rows").alias("n_rows"),
-        credit_total("credits").alias("credits"),
-        F.max("is_new").alias("is_changed"),
-        F.collect_list(F.when(~F.col("is_new"), F.struct(*_SPAN))).alias("absorbed"),
-    )
-    spans = sessions.where("is_changed").withColumn("own", F.explode(F.array_union(F.array("span"), "absorbed")))
-    return spans.select(*_SERIES, "own.*", "n_rows", "credits", (F.col("own") != F.col("span")).alias("is_superseded"))
+    nearby = attach(stored, reach, _SERIES, "inner").where((end >= F.col("earliest")) & (start <= F.col("latest")))
+    reopened = nearby.select(*_SERIES, start.alias("start"), _length(start, end), "n_rows", "credits")
+    sessions = _joined(stack(reopened, _stretches(metering)))
+    return stack(sessions, attach(nearby.select(*_KEY), sessions.select(*_KEY), _KEY, "left_anti"))
+
 
+def _stretches(metering: DataFrame) -> DataFrame:
+    """Metering as short stretches, with a ``start`` and a ``length``, that may still touch each other.
 
-def _hours(metering: DataFrame) -> DataFrame:
-    """Rows of one clock hour always share a session. Summing them first leaves a series 24 rows a day at most."""
-    return (
-        metering.groupBy(*_SERIES, hour_start(F.col("start_time")).alias("hour"))
+    Spark combines equal stretches before it shuffles, which leaves a series 24 a day for its rows on the hour. Rows
+    off the hour may all differ, so they are first summed by clock hour, within which they always share a session.
+    """
+    time = F.col("start_time")
+    rows = metering.withColumn("hour", hour_start(time))
+    on_the_hour = rows.where(time == F.col("hour")).select(
+        *_SERIES,
+        time.alias("start"),
+        F.make_interval(hours=F.lit(1)).alias("length"),
+        F.lit(1).alias("n_rows"),
+        F.col("credits_used").alias("credits"),
+    )
+    off_the_hour = (
+        rows.where(time != F.col("hour"))
+        .groupBy(*_SERIES, "hour")
         .agg(
-            F.min("start_time").alias("session_start"),
-            F.timestamp_add("HOUR", F.lit(1), F.max("start_time")).alias("session_end"),
+            F.min(time).alias("start"),
+            _length(F.min(time), _hour_later(F.max(time))),
             F.count("*").alias("n_rows"),
-            credit_total().alias("credits"),
+            total("credits_used").alias("credits"),
         )
-        .drop("hour")
     )
+    return stack(on_the_hour, off_the_hour.drop("hour"))
+
+
+def _joined(stretches: DataFrame) -> DataFrame:
+    """Join the stretches of a series that overlap or touch."""
+    sessions = stretches.groupBy(*_SERIES, F.session_window("start", F.col("length"))).agg(
+        F.col("session_window.start").alias("session_start"),
+        F.col("session_window.end").alias("session_end"),
+        total("n_rows").alias("n_rows"),
+        total("credits").alias("credits"),
+    )
+    return sessions.drop("session_window")
+
+
+def _length(start: Column, end: Column) -> Column:
+    return F.make_interval(secs=(end - start).cast("decimal(18,6)")).alias("length")
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("session_start"), end.alias("session_end"))
+def _hour_later(time: Column) -> Column:
+    return F.timestamp_add("HOUR", F.lit(1), time)

@@ -19,18 +19,6 @@ from meterline.streaming.runner import CATCH_UP, Cadence, keep_current
 _DAY = ("account", "usage_date")
 
 
-def stream_daily_credits(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, cadence: Cadence = CATCH_UP
-) -> DataFrame:
-    """Daily credits per account in the keyed table ``daily_credits``. A row delivered again counts only once."""
-    content = [column for column in METERING.columns if column != "loaded_at"]
-    distinct = METERING.stream(spark, data_dir, cadence.source_options).dropDuplicates(content)
-    days = distinct.groupBy(*_DAY).agg(
-        F.count("*").alias("n_rows"), credit_total().alias("credits"), F.max("start_time").alias("last_start_time")
-    )
-    return keep_current(days, Output(spark, output_dir).path("daily_credits"), _DAY, cadence)
-
-
 def stream_sliding_burn(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, cadence: Cadence = CATCH_UP
 ) -> DataFrame:
