@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterline.functions.amounts import Ratio
 
 # The code points with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -28,6 +31,19 @@ def percent_text(value: Ratio) -> Column:
     return F.coalesce(F.concat(figure_text(value, 1), F.lit("%")), F.lit("n/a"))
 
 
+def fixed_width_text(value: Column, picture: str) -> Column:
+    """A double printed by a picture such as ``999,999.00``, right-aligned with room for a sign, or ``#`` if too large.
+
+    Spark's ``to_char`` would drop the sign, and takes surplus decimals for an overflow instead of rounding them.
+    """
+    places = len(picture.partition(".")[2])
+    # Going through eight places removes the noise of binary fractions, so that half a cent always rounds away from 0.
+    rounded = F.round(value.try_cast("decimal(30,8)"), places)
+    text = F.lpad(F.format_number(rounded, places), len(picture) + 1, " ")
+    fits = F.abs(rounded) < 10 ** picture.count("9")
+    return F.when(fits, text).when(value.isNotNull(), " " + re.sub(r"\d", "#", picture))
+
+
 def pad_right(text: Column, width: int) -> Column:
     """Fill with spaces to ``width`` code points. Unlike ``rpad`` this never cuts a longer text."""
     return F.rpad(text, F.greatest(F.length(text), F.lit(width)), " ")

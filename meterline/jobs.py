@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from meterline.plans.billing import prices, reconciliation, spend
 from meterline.plans.forecasts import accuracy, formulas, learned
 from meterline.plans.ingest import loading, quality, rollup
-from meterline.plans.messages import chat, delivery, requests
-from meterline.plans.reports import as_written, backfill, daily
+from meterline.plans.messages import chat, delivery, diagnosis, requests
+from meterline.plans.reports import as_written, backfill, daily, migration, revisions
 from meterline.plans.storage import databases, growth
 from meterline.plans.usage import behaviour, fleet, patterns, rankings, trends
 from meterline.streaming import alerts, redelivery, restatements, sessions, totals
@@ -23,9 +23,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         daily.refresh_report_tables,
         daily.credit_report,
         backfill.report_backfill,
+        revisions.report_revisions,
         as_written.account_trend_as_written,
         as_written.name_trend_as_written,
         as_written.storage_trend_as_written,
+        migration.report_tables_as_written,
+        migration.messages_as_written,
+        migration.legacy_report_differences,
         chat.account_messages,
         chat.name_messages,
         chat.paged_name_messages,
@@ -34,8 +38,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         requests.request_messages,
         requests.handle_requests,
         requests.reassemble_run_messages,
-        requests.missed_report_days,
         requests.report_request_bodies,
+        diagnosis.missed_report_days,
+        diagnosis.request_failure_reasons,
+        diagnosis.unserved_accounts,
         loading.load_metering_exports,
         loading.merge_metering_exports,
         loading.merge_billing_restatements,

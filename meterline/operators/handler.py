@@ -18,26 +18,35 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by ``valid``, ``n_rows`` and ``lines``, the table lines of its rows joined by line feeds.
 
     A valid body is a JSON object whose ``data`` is an array of rows ``[anything, name, forecast, change]``. Name and
-    change are strings; the forecast is a string, an integer or null. Other bodies give nulls and never an error.
+    change are strings; the forecast is a string, an integer or null. Other bodies never raise an error. They give
+    nulls and a ``fault``: ``not_an_object``, ``no_data`` or ``bad_row``.
     """
-    data = object_members(F.col("body"), "data")["data"].try_cast("array<array<variant>>")
-    lines = F.transform(data, _row_line)
-    parsed = requests.withColumn("lines", lines).drop("body")
-    valid = F.coalesce(F.forall("lines", lambda line: line.isNotNull()), F.lit(False))
-    return parsed.withColumn("valid", valid).withColumns(
-        {
-            "n_rows": F.when(F.col("valid"), F.size("lines")),
-            "lines": F.when(F.col("valid"), F.array_join("lines", "\n")),
-        }
+    fault = (
+        F.when(F.isnull("body"), "not_an_object")
+        .when(F.isnull("rows"), "no_data")
+        .when(F.exists("rows", lambda row: row.isNull()), "bad_row")
+    )
+    valid = F.isnull("fault")
+    lines = F.array_join(F.transform("rows", lambda row: table_line(row["name"], row["forecast"], row["change"])), "\n")
+    return (
+        requests.withColumn("body", object_members(F.col("body"), "data"))
+        .withColumn("rows", F.transform(F.col("body.data").try_cast("array<array<variant>>"), _cells))
+        .withColumn("fault", fault)
+        .withColumns({"valid": valid, "n_rows": F.when(valid, F.size("rows")), "lines": F.when(valid, lines)})
+        .drop("body", "rows")
     )
 
 
-def _row_line(row: Column) -> Column:
+def _cells(row: Column) -> Column:
+    """The texts ``name``, ``forecast`` and ``change`` of a row of JSON values, or null if it is no valid row."""
     name, forecast, change = (F.get(row, position) for position in (1, 2, 3))
     usable_forecast = is_string(forecast) | F.is_variant_null(forecast) | is_integer(forecast)
-    valid = (F.size(row) == 4) & is_string(name) & usable_forecast & is_string(change)
-    forecast_text = F.coalesce(forecast.try_cast("string"), F.lit(MISSING_FORECAST))
-    return F.when(valid, table_line(name.try_cast("string"), forecast_text, strip(change.try_cast("string"))))
+    cells = F.struct(
+        name.try_cast("string").alias("name"),
+        F.coalesce(forecast.try_cast("string"), F.lit(MISSING_FORECAST)).alias("forecast"),
+        strip(change.try_cast("string")).alias("change"),
+    )
+    return F.when((F.size(row) == 4) & is_string(name) & usable_forecast & is_string(change), cells)
 
 
 def first_valid_attempts(requests: DataFrame) -> DataFrame:

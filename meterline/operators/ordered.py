@@ -63,22 +63,22 @@ def _sums_in_other_ranges(ranged: DataFrame, group: Sequence[str], amounts: Mapp
     )
 
 
-def joined_text(order: Sequence[Column | str], text: str) -> Column:
-    """Aggregate ``text`` into lines by ascending ``order``, skipping nulls. For groups of bounded size only."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "\n")
+def joined_text(order: Sequence[Column | str], text: str, descending: bool = False) -> Column:
+    """Aggregate ``text`` into lines by ``order``, skipping nulls. For groups of bounded size only."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)), asc=not descending)[text], "\n")
 
 
-def join_lines(rows: DataFrame, group: Sequence[str], order: Sequence[str], text: str) -> DataFrame:
-    """One row per group with ``n_lines`` and its ``text`` joined by line feeds, in ascending ``order``.
+def join_lines(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], text: str, descending: bool = False
+) -> DataFrame:
+    """One row per group with ``n_lines`` and its ``text`` joined by line feeds, by ``order``.
 
     Sorting and joining happen per range. The last step sees a group only as a few finished pieces of text.
     """
-    pieces = (
-        _into_ranges(rows, group, order)
-        .groupBy(*group, _RANGE)
-        .agg(F.count("*").alias("n_lines"), joined_text(order, text).alias(text))
-    )
-    return pieces.groupBy(*group).agg(total("n_lines").alias("n_lines"), joined_text([_RANGE], text).alias(text))
+    ranges = _into_ranges(rows, group, order).groupBy(*group, _RANGE)
+    pieces = ranges.agg(F.count("*").alias("n_lines"), joined_text(order, text, descending).alias(text))
+    whole = joined_text([_RANGE], text, descending)
+    return pieces.groupBy(*group).agg(total("n_lines").alias("n_lines"), whole.alias(text))
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

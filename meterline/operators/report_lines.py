@@ -48,6 +48,12 @@ def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.withColumn("kind", F.lit(kind))
 
 
+def in_each_report(lines: DataFrame) -> DataFrame:
+    """Repeat each line for every ``report`` that shows it."""
+    shown_in = (F.when(F.col("kind").isin(*report.kinds), report.name) for report in REPORTS)
+    return lines.withColumn("report", F.explode(F.array_compact(F.array(*shown_in))))
+
+
 def usage_lines(
     sums: DataFrame, remaining_days: Column | int, credit_unit: str = "USD", keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,11 +77,11 @@ def usage_lines(
 def account_events(metering: DataFrame, storage: DataFrame, billing: DataFrame) -> DataFrame:
     """All that bears on the account report, in one frame that needs no join when grouped by ``account`` and ``kind``.
 
-    Every row has a ``usage_date``. Usage rows have an ``amount``, never null; billing rows have a price ``mark``.
+    Every row has ``usage_date`` and ``loaded_at``. Usage has an ``amount``, never null, and billing a price ``mark``.
     """
 
     def events(rows: DataFrame, kind: str, value: Column) -> DataFrame:
-        return of_kind(rows.select("account", "usage_date", value), kind)
+        return of_kind(rows.select("account", "usage_date", "loaded_at", value), kind)
 
     return stack(
         events(metering, "compute", F.zeroifnull("credits_used").alias("amount")),
@@ -84,10 +90,20 @@ def account_events(metering: DataFrame, storage: DataFrame, billing: DataFrame)
     )
 
 
+def account_sums(events: DataFrame, period: Period, *keys: str) -> DataFrame:
+    """Month sums and the greatest ``mark`` of :func:`account_events`, for the lines that have usage. Also streams."""
+    # The date of a billing row is in its mark and must not count as a day with usage.
+    dated = events.withColumn("usage_date", F.when(F.col("amount").isNotNull(), F.col("usage_date")))
+    sums = dated.groupBy(*keys, "account", "kind").agg(
+        *trend.month_sums("amount", period), F.max("mark").alias("mark"), F.count("amount").alias("n_usage_rows")
+    )
+    return sums.where(F.col("n_usage_rows") > 0)
+
+
 def account_lines(
     sums: DataFrame, remaining_days: Column | int, prices: PriceList, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The account report's lines from the month sums and the greatest ``mark`` of :func:`account_events`."""
+    """The account report's lines from :func:`account_sums`."""
     price = F.when(F.col("kind") == "compute", prices.at_mark(F.col("mark"))).otherwise(1)
     return usage_lines(trend.at_price(sums.withColumn("price", price)), remaining_days, keep=keep)
 

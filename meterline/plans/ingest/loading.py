@@ -68,7 +68,7 @@ def merge_metering_exports(
     exported date. Only the exported dates of the history are joined; all others are copied without a shuffle.
     """
     output = Output(spark, output_dir)
-    output.check_apart(MERGED_METERING, [METERING.path(data_dir), EXPORTS.path(data_dir)])
+    output.check_apart(MERGED_METERING, data_dir, METERING, EXPORTS)
     incoming = materialize(exports.latest_exports(exports.parse_lines(EXPORTS.read(spark, data_dir))))
     dates = sorted(incoming.agg(F.collect_set(F.col("start_time").cast("date"))).first()[0])
 
@@ -95,7 +95,7 @@ def merge_billing_restatements(spark: SparkSession, data_dir: DataDir, output_di
     Replaces the table ``billing_restated``, in which a restated row counts as loaded when it was changed.
     """
     output = Output(spark, output_dir)
-    output.check_apart(RESTATED_BILLING, [BILLING.path(data_dir), RESTATEMENTS.path(data_dir)])
+    output.check_apart(RESTATED_BILLING, data_dir, BILLING, RESTATEMENTS)
     values = [column for column in CHARGE_TYPES if column not in CHARGE_KEY]
     changes = RESTATEMENTS.read(spark, data_dir).withColumnRenamed("changed_at", "loaded_at")
     merged = apply_changes(BILLING.read(spark, data_dir), winning_changes(changes, *values, "loaded_at"))
@@ -108,7 +108,7 @@ def metering_latest_rows(spark: SparkSession, data_dir: DataDir, output_dir: str
     ``overcount`` is what a report on the raw table counts too much. Replaces the table ``metering_cleaned``.
     """
     output = Output(spark, output_dir)
-    output.check_apart(CLEANED_METERING, [METERING.path(data_dir)])
+    output.check_apart(CLEANED_METERING, data_dir, METERING)
     reading = ("account", "service_type", "entity_id", "name", "start_time")
     version = F.struct("loaded_at", "credits_used", "credits_used_compute", "credits_used_cloud_services")
     # Spark sorts by the grouping columns here, which is much faster if the numbers come before the texts.

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from meterline.functions.dates import moment
 from meterline.periods import ONE_DAY, month_number
 from meterline.sources import files
 from meterline.sources.skipping import time_range_options
 
-# A folder holding one ``<table>.parquet`` file or folder per table, or the path of each table by name.
+# A folder holding one ``<table>.parquet`` file or folder per table, or the location of each table by name.
+# A location is a Parquet path, or ``table:NAME`` for a table or view of any format in the session's catalog.
 DataDir = str | Mapping[str, str]
+CATALOG_PREFIX = "table:"
 
 # Tables may be laid out in folders ``usage_month=YYYYMM``. Reads of a date range then skip the other months.
 MONTH_PARTITION = "usage_month"
@@ -44,21 +46,21 @@ class Source:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.types.items())
 
     def path(self, data_dir: DataDir) -> str:
-        return data_dir[self.name] if isinstance(data_dir, Mapping) else f"{data_dir}/{self.name}.parquet"
+        return str(data_dir[self.name]) if isinstance(data_dir, Mapping) else f"{data_dir}/{self.name}.parquet"
 
     def read(
         self, spark: SparkSession, data_dir: DataDir, first: date | None = None, last: date | None = None
     ) -> DataFrame:
         """The rows dated ``first`` through ``last``; an omitted end is open."""
-        reader = spark.read.schema(self.schema).options(**self._skipping(spark, first, last))
-        return self._between(reader.parquet(self.path(data_dir)), first, last)
+        reader = spark.read.options(**self._skipping(spark, first, last))
+        return self._between(self._load(reader, self.path(data_dir)), first, last)
 
     def read_loads(
         self, spark: SparkSession, data_dir: DataDir, after: datetime | None, through: datetime = datetime.max
     ) -> DataFrame:
         """The rows of any date that were loaded later than ``after``, if given, and no later than ``through``."""
-        skipping = time_range_options(spark, "loaded_at", after or datetime.min, through)
-        rows = spark.read.schema(self.schema).options(**skipping).parquet(self.path(data_dir))
+        reader = spark.read.options(**time_range_options(spark, "loaded_at", after or datetime.min, through))
+        rows = self._load(reader, self.path(data_dir))
         if after:
             rows = rows.where(F.col("loaded_at") > moment(after))
         return self._between(rows.where(F.col("loaded_at") <= moment(through)), None, None)
@@ -72,25 +74,39 @@ class Source:
         last: date | None = None,
     ) -> DataFrame:
         """The same rows as :meth:`read`, as a stream of the files that are there now or arrive later."""
-        path = self.path(data_dir)
-        if files.is_file(spark, path):
+        location = self.path(data_dir)
+        if not location.startswith(CATALOG_PREFIX) and files.is_file(spark, location):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern matching only it.
-            path = re.sub(r"(.)$", r"[\1]", path)
-        reader = spark.readStream.schema(self.schema).options(**options, **self._skipping(spark, first, last))
-        return self._between(reader.parquet(path), first, last)
+            location = f"{location[:-1]}[{location[-1]}]"
+        reader = spark.readStream.options(**options, **self._skipping(spark, first, last))
+        return self._between(self._load(reader, location), first, last)
 
     def verify(self, spark: SparkSession, data_dir: DataDir) -> None:
         """Raise :class:`SchemaMismatch` if the stored table departs from its declaration. Extra columns may exist."""
-        stored = {field.name: field.dataType for field in spark.read.parquet(self.path(data_dir)).schema}
+        location = self.path(data_dir)
+        table = _catalog_name(location)
+        stored = dict((spark.table(table) if table else spark.read.parquet(location)).dtypes)
         faults = [
-            f"{field.name} should be {field.dataType.simpleString()} but is "
-            + (stored[field.name].simpleString() if field.name in stored else "missing")
-            for field in StructType.fromDDL(self.schema)
-            if stored.get(field.name) != field.dataType
+            f"{column} should be {data_type} but is {stored.get(column, 'missing')}"
+            for column, data_type in self.types.items()
+            if stored.get(column) != data_type
         ]
         if faults:
             raise SchemaMismatch(f"{self.name}: " + "; ".join(faults))
 
+    def stored_at(self, spark: SparkSession, data_dir: DataDir) -> set[str]:
+        """The paths that hold the table's files."""
+        location = self.path(data_dir)
+        table = _catalog_name(location)
+        return {unquote(file).rpartition("/")[0] for file in spark.table(table).inputFiles()} if table else {location}
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+        if not (table := _catalog_name(location)):
+            return reader.schema(self.schema).parquet(location)
+        rows = reader.table(table)
+        declared = [F.col(column).cast(data_type).alias(column) for column, data_type in self.types.items()]
+        return rows.select(*declared, *{MONTH_PARTITION}.intersection(rows.columns))
+
     def _skipping(self, spark: SparkSession, first: date | None, last: date | None) -> dict[str, str]:
         if not self.time_column or not (first or last):
             return {}
@@ -112,6 +128,10 @@ class Source:
         return rows.withColumn("usage_date", dated_by.cast("date")) if self.time_column else rows
 
 
+def _catalog_name(location: str) -> str | None:
+    return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
+
+
 METERING = Source(
     "metering_history",
     {

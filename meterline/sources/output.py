@@ -19,7 +19,7 @@ from meterline.functions.dates import month_of
 from meterline.functions.json_text import ANY_STRING_LENGTH
 from meterline.operators.joins import attach
 from meterline.sources import files
-from meterline.sources.catalog import MONTH_PARTITION
+from meterline.sources.catalog import MONTH_PARTITION, DataDir, Source
 from meterline.sources.workspace import shared_dir
 
 
@@ -41,9 +41,9 @@ class Output:
     def read(self, table: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         return self.spark.read.load(self.path(table), file_format, schema, **ANY_STRING_LENGTH)
 
-    def check_apart(self, table: str, inputs: Iterable[str]) -> None:
-        """Refuse to go on if replacing ``table`` would touch one of the paths that the job reads."""
-        for path in inputs:
+    def check_apart(self, table: str, data_dir: DataDir, *sources: Source) -> None:
+        """Refuse to go on if replacing ``table`` would touch one of the ``sources`` that the job reads."""
+        for path in set().union(*(source.stored_at(self.spark, data_dir) for source in sources)):
             if files.overlap(self.spark, self.path(table), path):
                 raise ValueError(f"Writing {self.path(table)} would change the input {path}")
 

@@ -41,11 +41,16 @@ def stream_restated_spend(
     def restate_batch(changed: DataFrame, _: int) -> None:
         winners.upsert(changed)
         if months := winners.last_written_months():
-            touched = _with_month(winners.last_written()).select(*_KEY).distinct()
             billing = BILLING.read(spark, data_dir, first_day_of(months[0]), month_end(first_day_of(months[-1])))
             winning = winners.read(F.col(MONTH_PARTITION).isin(months)).where(F.col("change_id").isNotNull())
-            inputs = (attach(_with_month(rows), touched, _KEY, "left_semi") for rows in (billing, winning))
-            spend.upsert(monthly_spend(*inputs))
+            spend.upsert(monthly_spend(touched_part(billing), touched_part(winning)))
+
+    def touched_part(charges: DataFrame) -> DataFrame:
+        """All of it in the first batch, which normally brings the whole history."""
+        if not spend.version:
+            return _with_month(charges)
+        touched = _with_month(winners.last_written()).select(*_KEY).distinct()
+        return attach(_with_month(charges), touched, _KEY, "left_semi")
 
     run_batches(updates, spend.path, cadence, restate_batch)
     return spend.read()

@@ -33,7 +33,9 @@ class Cadence:
 
     @property
     def source_options(self) -> dict[str, str]:
-        return {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
+        limit = {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
+        # By default Spark ignores a file that turns up with a date a week older than the newest one's.
+        return {"maxFileAge": "36500d", **limit}
 
     @property
     def trigger(self) -> dict[str, str | bool]:

@@ -54,12 +54,7 @@ def stream_account_report(
         STORAGE.stream(spark, data_dir, options, period.prior_start, as_of),
         BILLING.stream(spark, data_dir, options, last=as_of),
     )
-    # The date of a billing row is in its mark and must not count as a day with usage.
-    dated = events.withColumn("usage_date", F.when(F.col("amount").isNotNull(), F.col("usage_date")))
-    sums = dated.groupBy("account", "kind").agg(
-        *trend.month_sums("amount", period), F.max("mark").alias("mark"), F.count("amount").alias("n_usage_rows")
-    )
-    lines = report_lines.account_lines(sums.where(F.col("n_usage_rows") > 0), period.remaining_days, prices)
+    lines = report_lines.account_lines(report_lines.account_sums(events, period), period.remaining_days, prices)
     path = Output(spark, output_dir).path(on_date("live_account_report", as_of))
     return keep_current(lines.select("account", "name", "unit", *trend.figures()), path, ["account", "unit"], cadence)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterline.functions.amounts import Ratio, damped
 from meterline.functions.dates import month_after, month_index, month_of, month_of_index, workdays_between
 from meterline.functions.json_text import object_members, string_value
-from meterline.functions.text import figure_text, pad_right, percent_text, strip
+from meterline.functions.text import figure_text, fixed_width_text, pad_right, percent_text, strip
 from meterline.periods import add_months, dates_between, month_number
 
 RATIO = "above decimal(30,6), below decimal(30,6)"
@@ -48,6 +48,13 @@ def test_percent_is_not_available_without_a_base(spark):
     assert values(frame, percent_text(ratio())) == ["-9.6%", "n/a"]
 
 
+def test_fixed_width_figures_keep_their_sign_and_overflow_visibly(spark):
+    texts = {1204.5: "   1,204.50", -3.505: "      -3.51", -0.004: "       0.00", -999999.99: "-999,999.99"}
+    texts |= {999999.995: " ###,###.##", -1e300: " ###,###.##", None: None}
+    frame = spark.createDataFrame([(number,) for number in texts], "x double")
+    assert values(frame, fixed_width_text(F.col("x"), "999,999.00")) == list(texts.values())
+
+
 def test_fractions_sort_exactly_where_doubles_tie(spark):
     random = Random(1)
     pairs = []

@@ -12,6 +12,8 @@ from meterline.operators.trend import FIGURES
 from meterline.plans.reports.as_written import account_trend_as_written, storage_trend_as_written
 from meterline.plans.reports.backfill import report_backfill
 from meterline.plans.reports.daily import account_report, credit_report, name_report, refresh_report_tables
+from meterline.plans.reports.migration import messages_as_written
+from meterline.plans.reports.revisions import report_revisions
 from meterline.sources.output import Output
 from tests.support.compare import assert_same_rows, keyed, rows_of
 from tests.support.faults import stopped_at
@@ -146,3 +148,28 @@ def test_legacy_storage_row_takes_the_open_month_as_prior_on_the_31st(spark, tab
     data_dir = tables(storage("2024-02-10", 7 * GB), storage("2024-03-31", GB))
     [row] = rows_of(storage_trend_as_written(spark, data_dir, date(2024, 3, 31)))
     assert figures(row) == [1, 2, 1, 100]
+
+
+def test_legacy_message_sorts_by_text_and_keeps_the_padding(spark, tables):
+    data_dir = tables(
+        *(metering(day, 500) for day in ("2024-01-31", "2024-02-29")),
+        storage("2024-02-29", 5000 * GB),
+        charge("2023-01-01"),
+    )
+    messages = keyed(messages_as_written(spark, data_dir), "report")
+    assert messages["account"]["message"].split("\n")[2:-1] == [
+        "A                   | $   1,000.00 | 0.0%",
+        "DATABASE_BYTES(GB)  |        5,000.000 | 0.0%",
+    ]
+
+
+def test_a_report_as_sent_knows_neither_late_usage_nor_a_late_price(spark, tables):
+    data_dir = tables(
+        metering("2024-03-14", 1),
+        metering("2024-03-15", 9, loaded_at="2024-03-16"),
+        storage("2024-03-15", GB),
+        charge("2024-03-01"),
+        charge("2024-03-15", level="Premium"),
+    )
+    lines = keyed(report_revisions(spark, data_dir), "unit")
+    assert {unit: (row["sent_mtd"], row["final_mtd"]) for unit, row in lines.items()} == {"USD": (2, 37), "GB": (None, 1)}

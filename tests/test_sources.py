@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.plans.ingest.loading import CLEANED_METERING, metering_latest_rows
 from meterline.sources import files
-from meterline.sources.catalog import METERING, MONTH_PARTITION, STORAGE
+from meterline.sources.catalog import METERING, MONTH_PARTITION, STORAGE, SchemaMismatch
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
 from meterline.sources.skipping import time_range_options
 from meterline.sources.workspace import SHARED_DIR_SETTING, shared_dir
+from meterline.streaming.redelivery import stream_daily_credits
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_at
 from tests.support.plans import final_plan
@@ -72,6 +74,27 @@ def test_a_table_stored_by_month_is_pruned(spark, awkward_dir, out):
     assert_same_rows(rows, METERING.read(spark, awkward_dir, FIRST, LAST))
 
 
+def test_a_catalog_view_of_another_format_is_read_with_the_declared_types(spark, tables, out):
+    data_dir = tables(metering("2024-01-31", 1), metering("2024-02-01", "2.5"))
+    METERING.read(spark, data_dir).write.csv(out, header=True)
+    spark.read.csv(out, header=True).createOrReplaceTempView("metering_as_text")
+    view = {METERING.name: "table:metering_as_text"}
+    assert_same_rows(METERING.read(spark, view, FIRST, LAST), METERING.read(spark, data_dir, FIRST, LAST))
+    with pytest.raises(SchemaMismatch, match="start_time should be timestamp_ntz but is string"):
+        METERING.verify(spark, view)
+
+
+def test_a_catalog_table_can_be_streamed_and_is_never_overwritten(spark, awkward_dir, out):
+    metering_latest_rows(spark, awkward_dir, out)
+    stored = f"{out}/{CLEANED_METERING}"
+    spark.catalog.createTable("cleaned_metering", stored, "parquet")
+    spark.catalog.recoverPartitions("cleaned_metering")
+    table = {METERING.name: "table:cleaned_metering"}
+    assert_same_rows(stream_daily_credits(spark, table), stream_daily_credits(spark, {METERING.name: stored}))
+    with pytest.raises(ValueError, match="would change the input"):
+        metering_latest_rows(spark, table, out)
+
+
 def test_output_without_a_named_folder_goes_to_a_new_shared_one(spark):
     first, second = Output(spark, None), Output(spark, None)
     assert first.folder != second.folder

@@ -1,6 +1,8 @@
 """A stream's result must not depend on how its rows are cut into batches, or on where it was stopped."""
 
+import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,7 @@ from meterline.sources import files
 from meterline.sources.keyed_table import KeyedTable
 from meterline.statements import statement
 from meterline.streaming.alerts import stream_prior_month_alerts
+from meterline.streaming.redelivery import stream_daily_credits
 from meterline.streaming.restatements import stream_restated_spend
 from meterline.streaming.runner import Cadence
 from meterline.streaming.sessions import stream_activity_sessions
@@ -48,6 +51,21 @@ def test_a_new_service_level_reprices_earlier_metering(spark, tables, out):
     assert costs == [0, 20, 37]
 
 
+def test_a_row_delivered_again_in_a_later_run_counts_once(spark, tables, out):
+    stream_daily_credits(spark, tables(metering("2023-01-01", 1)), out)
+    again, revised = (metering("2023-01-01", credits, loaded_at="2024-03-01") for credits in (1, 2))
+    [day] = rows_of(stream_daily_credits(spark, tables(again, revised), out))
+    assert (day["n_rows"], day["credits"]) == (2, 3)
+
+
+def test_a_file_is_taken_in_however_old_its_date(spark, tables, out):
+    stream_daily_credits(spark, tables(metering("2024-03-01", 1)), out)
+    data_dir = tables(metering("2024-03-02", 1))
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(max(Path(data_dir, "metering_history.parquet").iterdir()), (long_ago, long_ago))
+    assert stream_daily_credits(spark, data_dir, out).count() == 2
+
+
 def test_a_late_row_joins_two_sessions_across_a_month_end(spark, tables, out):
     data_dir = tables(metering("2024-02-29 22:30", 1), metering("2024-03-01 00:30", 2))
     assert stream_activity_sessions(spark, data_dir, out).count() == 2
