@@ -28,6 +28,11 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_reach_the_job(spark, tables, out, tmp_path):
     data_dir = tables(metering("2024-01-31", 10), charge("2024-01-01"))
     options = ["--as-of", "2024-01-31", "--standard-price", "2.5", "--output-dir", out]
