@@ -51,7 +51,7 @@ def change_pct(new: Column, old: Column) -> Column:
 
 
 def damped(value: Column) -> Column:
-    """About ``value`` near 0 and logarithmic far from it. Spark's ``asinh`` alone overflows for large negative values."""
+    """About ``value`` near 0 and logarithmic far from it. Spark's ``asinh`` alone overflows far below 0."""
     return F.signum(value) * F.asinh(F.abs(value))
 
 

@@ -20,7 +20,8 @@ def allocate(rows: DataFrame, group: Sequence[str], tie_break: str) -> DataFrame
     all_cents = F.abs("amount") * 100
     exact = Ratio.of(all_cents * F.col("weight"), F.col("total_weight"))
     floored = rows.withColumns({"_cents": exact.truncated().cast("decimal(38,0)"), "_rest": exact.remainder()})
-    ranked = running_totals(floored, group, [F.desc("_rest"), tie_break], {"_rank": F.lit(1), "_given": F.col("_cents")})
+    order = [F.desc("_rest"), tie_break]
+    ranked = running_totals(floored, group, order, {"_rank": F.lit(1), "_given": F.col("_cents")})
     cents = F.col("_cents") + (F.col("_rank") <= all_cents - F.col("_given_total")).cast("int")
     share = F.when(F.col("amount") < 0, -cents).otherwise(cents) / 100
     return ranked.select(*rows.columns, share.cast(MONEY).alias("share"))

@@ -18,10 +18,11 @@ _HALVINGS = 60
 
 
 def robust_line(days: Column, values: Column) -> Column:
-    """The least-absolute-deviations line through an ordered series: its ``intercept``, ``slope`` and summed ``error``."""
+    """The least-absolute-deviations line through an ordered series: ``intercept``, ``slope`` and summed ``error``."""
 
     def fit_each(all_days: pd.Series, all_values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(least_absolute_line, all_days, all_values)), columns=["intercept", "slope", "error"])
+        lines = list(map(least_absolute_line, all_days, all_values))
+        return pd.DataFrame(lines, columns=["intercept", "slope", "error"])
 
     return F.pandas_udf(fit_each, "intercept double, slope double, error double")(days, values)
 

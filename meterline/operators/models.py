@@ -22,7 +22,8 @@ def fit_linear(
 
     Gives None if there is too little to learn from: few examples, or one label for all.
     """
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    vector = array_to_vector(F.array(*features))
+    training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
     n_examples, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if n_examples < MIN_EXAMPLES or highest - lowest < 1e-6:
         return None

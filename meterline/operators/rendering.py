@@ -82,7 +82,7 @@ def detailed_messages(report_lines: DataFrame) -> DataFrame:
 
 
 def paginate(lines: DataFrame, rows_per_page: int) -> DataFrame:
-    """Give :func:`rendered_lines` their ``position`` and ``page_no`` in the account, both from 1, and its ``n_pages``."""
+    """Give :func:`rendered_lines` their ``position`` and ``page_no``, both from 1, and the account's ``n_pages``."""
     if rows_per_page < 1:
         raise ValueError(f"A page needs at least one row, not {rows_per_page}")
 

@@ -1,4 +1,4 @@
-"""Daily series. They are aggregated to one row per key and date first, so the calendar bounds every window over them."""
+"""Daily series. They have one row per key and date, so the calendar bounds every window over them."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ WITH latest AS (
     SELECT DISTINCT account FROM metering_history WHERE start_time < '2024-03-16'
 )
 SELECT account, level_date, service_level,
-       (CASE WHEN level_date IS NULL THEN 0 WHEN service_level = 'Standard' THEN 2 ELSE 3.7 END)::DECIMAL(4, 2) AS price,
+       (CASE WHEN level_date IS NULL THEN 0 WHEN service_level = 'Standard' THEN 2 ELSE 3.7 END)::DECIMAL(4, 2)
+           AS price,
        level_date IS NULL AS rate_missing
 FROM latest FULL JOIN metered USING (account)

@@ -7,7 +7,8 @@ WITH billed AS (
     FROM billed
     GROUP BY account
 ), filled AS (
-    SELECT account, month_start, coalesce(amount, 0) AS spend FROM calendar LEFT JOIN billed USING (account, month_start)
+    SELECT account, month_start, coalesce(amount, 0) AS spend
+    FROM calendar LEFT JOIN billed USING (account, month_start)
 )
 SELECT account, strftime(month_start, '%Y%m')::INTEGER AS month, spend,
        100 * (spend - lag(spend) OVER w) / nullif(lag(spend) OVER w, 0) AS change_pct,

@@ -28,14 +28,15 @@ def credit_price(
     billing = BILLING.read(spark, data_dir, last=as_of)
     levels = billing.groupBy("account", "service_level").agg(F.max("usage_date").alias("level_date"))
     metered = METERING.read(spark, data_dir, last=as_of).select("account").distinct()
-    latest = stack(levels, metered).groupBy("account").agg(F.max(F.struct("level_date", "service_level")).alias("latest"))
+    accounts = stack(levels, metered).groupBy("account")
+    latest = accounts.agg(F.max(F.struct("level_date", "service_level")).alias("latest"))
     rate_missing = F.col("level_date").isNull()
     price = F.when(rate_missing, 0).otherwise(prices.at_level(F.col("service_level"))).cast("decimal(4,2)")
     return latest.select("account", "latest.*").withColumns({"price": price, "rate_missing": rate_missing})
 
 
 def service_level_history(spark: SparkSession, data_dir: DataDir, prices: PriceList = LIST_PRICES) -> DataFrame:
-    """Each account's periods at one service level, with their price. ``valid_to`` is exclusive, and null for the last."""
+    """Each account's periods at one service level, with their price. ``valid_to`` is exclusive or null."""
     by_date = Window.partitionBy("account").orderBy("valid_from")
     all_dates = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     daily = (

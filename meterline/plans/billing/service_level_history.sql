@@ -13,6 +13,7 @@ WITH daily AS (
     GROUP BY account, service_level, stretch
 )
 SELECT account, valid_from, lead(valid_from) OVER w AS valid_to, service_level,
-       lag(service_level) OVER w AS previous_level, if(service_level = 'Standard', 2, 3.7)::DECIMAL(4, 2) AS price, n_days
+       lag(service_level) OVER w AS previous_level,
+       if(service_level = 'Standard', 2, 3.7)::DECIMAL(4, 2) AS price, n_days
 FROM periods
 WINDOW w AS (PARTITION BY account ORDER BY valid_from)

@@ -31,7 +31,11 @@ def forecast_backtest(spark: SparkSession, data_dir: DataDir, as_of: date = DEFA
     so_far = Window.partitionBy(*series_month).orderBy("usage_date")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = days.withColumn("month_end", F.last_day("usage_date")).withColumns(
-        {"mtd": F.sum("credits").over(so_far), "n_days": F.row_number().over(so_far), "actual": F.sum("credits").over(whole)}
+        {
+            "mtd": F.sum("credits").over(so_far),
+            "n_days": F.row_number().over(so_far),
+            "actual": F.sum("credits").over(whole),
+        }
     )
     cases = carry_forward(sums, series_month, through=F.col("month_end")).where(F.col("actual") > 0)
 
@@ -57,8 +61,8 @@ def forecast_method_errors(spark: SparkSession, data_dir: DataDir, as_of: date =
 
     ``daily_mean`` is the reports' forecast, ``row_mean`` the legacy one and ``run_rate`` that of the billed total.
     """
-    metering = METERING.read(spark, data_dir, last=Period(as_of).prior_end)
-    daily = metering.groupBy("account", "usage_date").agg(total("credits_used").alias("credits"), F.count("*").alias("n"))
+    dates = METERING.read(spark, data_dir, last=Period(as_of).prior_end).groupBy("account", "usage_date")
+    daily = dates.agg(total("credits_used").alias("credits"), F.count("*").alias("n"))
 
     def forecast_day(months_later: int) -> Column:
         start = F.add_months(F.trunc("usage_date", "month"), months_later)

@@ -26,10 +26,11 @@ def reconciled_name_forecast(spark: SparkSession, data_dir: DataDir, as_of: date
     metering = METERING.read(spark, data_dir, period.month_start, as_of)
     names = metering.groupBy("account", "name").agg(*trend.month_sums("credits_used", period))
     remainder = trend.scaled_remainder(period)
+    to_come = quotient(remainder, trend.common_denominator(period)).alias("to_come")
     accounts = (
         names.groupBy("account")
         .agg(F.count("*").alias("n_names"), total(remainder).alias("names_remainder"), *trend.merged_month_sums())
-        .select("account", "n_names", "names_remainder", quotient(remainder, trend.common_denominator(period)).alias("to_come"))
+        .select("account", "n_names", "names_remainder", to_come)
     )
     share = F.coalesce(quotient(remainder, F.col("names_remainder")), 1 / F.col("n_names"))
     return attach(names, accounts, ["account"]).select(

@@ -13,7 +13,8 @@ WITH daily AS (
     SELECT *, unnest(generate_series(since, DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS usage_date FROM active
 ), expected AS (
     SELECT calendar.*, if(usage_date <= '2024-03-15', coalesce(credits, 0), NULL) AS past,
-           coalesce(avg(past) OVER (PARTITION BY series, isodow(usage_date)), avg(past) OVER (PARTITION BY series)) AS usual
+           coalesce(avg(past) OVER (PARTITION BY series, isodow(usage_date)), avg(past) OVER (PARTITION BY series))
+               AS usual
     FROM calendar LEFT JOIN daily USING (series, usage_date)
 )
 SELECT account, name, mtd, count(past)::INTEGER AS n_history_days, mtd + sum(usual) FILTER (past IS NULL) AS forecast

@@ -8,8 +8,10 @@ WITH split AS (
     SELECT line_id,
            CASE WHEN has_shape IS NOT TRUE THEN 'shape'
                 WHEN f[1] IS NULL THEN 'account'
-                WHEN (strftime(try_strptime(f[3], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = f[3]) IS NOT TRUE THEN 'time'
-                WHEN list_bool_or([NOT regexp_full_match(n, '-?[0-9]{1,14}(\.[0-9]{1,4})?') FOR n IN f[4:6]]) THEN 'number'
+                WHEN (strftime(try_strptime(f[3], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = f[3]) IS NOT TRUE
+                    THEN 'time'
+                WHEN list_bool_or([NOT regexp_full_match(n, '-?[0-9]{1,14}(\.[0-9]{1,4})?') FOR n IN f[4:6]])
+                    THEN 'number'
                 ELSE 'ok'
            END AS status,
            if(status = 'ok', f, NULL) AS good

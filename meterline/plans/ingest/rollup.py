@@ -25,7 +25,7 @@ SCHEMA = (
 _KEY = ("account", "name", "usage_date")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class _Increment:
     """The loads up to ``loaded_through`` that follow the previous increment, and the usage months they touch."""
 
@@ -61,8 +61,8 @@ def incremental_daily_rollup(
 def _increments(pending: DataFrame, first_build_before: date) -> list[_Increment]:
     """The steps in which to apply ``pending``. There is at most one per calendar month."""
     step = F.when(F.col("loaded_at") >= moment(first_build_before), month_of("loaded_at"))
-    steps = pending.groupBy(step).agg(F.max("loaded_at").alias("through"), F.collect_set(month_of("usage_date")).alias("months"))
-    return sorted((_Increment(row.through, row.months) for row in steps.collect()), key=lambda step: step.loaded_through)
+    steps = pending.groupBy(step).agg(F.max("loaded_at"), F.collect_set(month_of("usage_date")))
+    return sorted(_Increment(loaded_through, months) for _, loaded_through, months in steps.collect())
 
 
 def _rolled_up(metering: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ WITH rules AS (
     SELECT 'metering' AS source, account, [
                if(credits_used IS NULL, 'null_amount', ''),
                if(credits_used < 0, 'negative_amount', ''),
-               if(credits_used != credits_used_compute::DECIMAL(38, 4) + credits_used_cloud_services, 'sum_mismatch', ''),
+               if(credits_used != credits_used_compute::DECIMAL(38, 4) + credits_used_cloud_services,
+                  'sum_mismatch', ''),
                if(start_time != date_trunc('hour', start_time), 'off_hour', ''),
                if(coalesce(name, '') = '', 'unnamed', ''),
                if(row_number() OVER (
@@ -30,7 +31,8 @@ WITH rules AS (
     UNION ALL
     SELECT 'billing', account, [
                if(usage_in_currency IS NULL, 'null_amount', ''),
-               if(service_level IS NULL OR (service_level != 'Standard' AND lower(trim(service_level, ' ')) = 'standard'),
+               if(service_level IS NULL
+                      OR (service_level != 'Standard' AND lower(trim(service_level, ' ')) = 'standard'),
                   'odd_level', ''),
                if(row_number() OVER (
                    PARTITION BY account, usage_date, organization, contract_number, region, service_level, usage_type,

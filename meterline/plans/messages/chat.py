@@ -84,9 +84,8 @@ def daily_notification_run(
     """
     output = Output(spark, output_dir)
     reports = refresh_reports(output, data_dir, as_of, REPORTS, prices)
-    messages = stack(
-        *(_RENDERERS[report](lines).withColumn("report_format", F.lit(report.name)) for report, lines in reports.items())
-    )
+    by_format = {report.name: _RENDERERS[report](lines) for report, lines in reports.items()}
+    messages = stack(*(rows.withColumn("report_format", F.lit(name)) for name, rows in by_format.items()))
     installed = with_channel_flags(SETTINGS.read(spark, data_dir).where(F.col("installed_on") <= as_of))
     texts = {name: F.when(F.col(f"has_{name}"), rendering.fenced(F.col("message"), name)) for name in CHANNELS}
     payloads = rendering.per_channel(messages.join(installed, ["account", "report_format"]), texts)

@@ -16,6 +16,8 @@ from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output, on_date
 from meterline.sources.webhooks import POSTED, RECEIPT_SCHEMA, Poster
 
+SCHEMA = f"account string, channel string, {RECEIPT_SCHEMA}"
+
 
 def post_chat_messages(
     spark: SparkSession,
@@ -33,9 +35,7 @@ def post_chat_messages(
     """
     output = Output(spark, output_dir)
     queued = daily_notification_run(spark, data_dir, as_of, output.folder, prices)
-    receipts = KeyedTable(
-        spark, output.path(on_date("deliveries", as_of)), OUTBOX_KEY, f"account string, channel string, {RECEIPT_SCHEMA}"
-    )
+    receipts = KeyedTable(spark, output.path(on_date("deliveries", as_of)), OUTBOX_KEY, SCHEMA)
     unsent = queued.join(receipts.read().where(F.col("outcome") == POSTED), list(OUTBOX_KEY), "left_anti")
 
     addresses = with_addresses(SETTINGS.read(spark, data_dir).select("account", "webhooks"))

@@ -1,6 +1,7 @@
 WITH expected AS (
     SELECT account,
-           unnest(generate_series(greatest(installed_on, DATE '2024-03-01'), DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS d
+           unnest(generate_series(greatest(installed_on, DATE '2024-03-01'), DATE '2024-03-31', INTERVAL 1 DAY))::DATE
+               AS d
     FROM account_settings
 ), missed AS (
     SELECT *, d - (row_number() OVER (PARTITION BY account ORDER BY d))::INTEGER AS stretch

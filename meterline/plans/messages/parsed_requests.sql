@@ -7,7 +7,8 @@ WITH bodies AS (
 ), cells AS (
     SELECT request_id, place, json_extract_string(item, '$[1]') AS label,
            if(ends_with(label, '(GB)'), '', '$') || coalesce(json_extract_string(item, '$[2]'), 'None') AS shown,
-           regexp_replace(json_extract_string(item, '$[3]'), '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS change,
+           regexp_replace(json_extract_string(item, '$[3]'), '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')
+               AS change,
            json_array_length(item) = 4 AND json_type(item, '$[1]') = 'VARCHAR' AND json_type(item, '$[3]') = 'VARCHAR'
                AND json_type(item, '$[2]') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'NULL') AS is_row
     FROM elements
@@ -20,7 +21,8 @@ WITH bodies AS (
     FROM cells
     GROUP BY request_id
 )
-SELECT bodies.* EXCLUDE (body), coalesce(json_type(body, '$.data') = 'ARRAY', false) AND coalesce(all_rows, true) AS valid,
+SELECT bodies.* EXCLUDE (body),
+       coalesce(json_type(body, '$.data') = 'ARRAY', false) AND coalesce(all_rows, true) AS valid,
        coalesce(rendered, []) AS lines,
        CASE WHEN valid THEN array_to_string(
            if(len(lines) > 0, ['Account             | Forecast*    | Change', repeat('-', 43)], []) || lines

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.amounts import total
@@ -97,8 +97,11 @@ def report_request_bodies(
     lines = refresh_reports(Output(spark, output_dir), data_dir, as_of, [NAME_REPORT], prices)[NAME_REPORT]
     paged = rendering.paginate(rendering.rendered_lines(lines).drop("line"), rows_per_batch)
     cells = ("label", "forecast", "change")
-    rows = F.sort_array(F.collect_list(F.struct("position", *cells)))
-    data = F.transform(rows, lambda row, number: F.array(*(v.cast("variant") for v in (number, *(row[c] for c in cells)))))
+
+    def as_json_array(row: Column, number: Column) -> Column:
+        return F.array(number.cast("variant"), *(row[cell].cast("variant") for cell in cells))
+
+    data = F.transform(F.sort_array(F.collect_list(F.struct("position", *cells))), as_json_array)
     return paged.groupBy("account", (F.col("page_no") - 1).alias("batch_no")).agg(
         F.count("*").alias("n_rows"), F.to_json(F.struct(data.alias("data"))).alias("body")
     )

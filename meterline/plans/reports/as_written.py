@@ -70,7 +70,9 @@ def name_trend_as_written(
     eligible = _metered(spark, data_dir, as_of).where(_is_eligible(as_of))
     months = _months(eligible, as_of, "account", "name", month_of("usage_date").alias("month"))
     a_month = F.struct("month", "credits", "forecast")
-    names = materialize(months.groupBy("account", "name").agg(F.max(a_month).alias("newest"), F.min(a_month).alias("oldest")))
+    names = materialize(
+        months.groupBy("account", "name").agg(F.max(a_month).alias("newest"), F.min(a_month).alias("oldest"))
+    )
     spans = names.groupBy("account").agg(F.max("newest.month").alias("current"), F.min("oldest.month").alias("prior"))
     accounts = with_price(spans, BILLING.read(spark, data_dir, last=as_of), prices)
 

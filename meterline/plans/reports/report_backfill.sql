@@ -2,7 +2,8 @@ WITH dates AS (
     SELECT unnest(generate_series(DATE '2023-12-01', DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS as_of,
            date_trunc('month', as_of)::DATE AS month_start
 ), usage AS (
-    SELECT account, 'USD' AS unit, usage_date, sum(amount)::DECIMAL(32, 4) AS amount FROM {{dated_metering}} GROUP BY ALL
+    SELECT account, 'USD' AS unit, usage_date, sum(amount)::DECIMAL(32, 4) AS amount
+    FROM {{dated_metering}} GROUP BY ALL
     UNION ALL
     SELECT account, 'GB', usage_date, sum(coalesce(average_database_bytes, 0))::DECIMAL(32, 4) FROM storage_usage
     GROUP BY ALL

@@ -6,7 +6,8 @@ WITH recent AS (
     FROM storage_usage
     WHERE usage_date BETWEEN '2024-02-01' AND '2024-03-15'
 ), sums AS (
-    SELECT account, database_id, latest_name, sum(if(in_march, size, 0)) AS march, sum(if(in_march, 0, size)) AS february,
+    SELECT account, database_id, latest_name,
+           sum(if(in_march, size, 0)) AS march, sum(if(in_march, 0, size)) AS february,
            greatest(count(DISTINCT usage_date) FILTER (in_march), 1) AS n
     FROM recent
     GROUP BY ALL

@@ -26,7 +26,8 @@ def database_storage_trend(spark: SparkSession, data_dir: DataDir, as_of: date =
     latest_name = F.max(F.struct("until", "database_name"))["database_name"].alias("database_name")
     databases = materialize(names.groupBy("account", "database_id").agg(latest_name, *trend.merged_month_sums()))
     accounts = databases.groupBy("account").agg(total("mtd").alias("account_mtd"))
-    shares = attach(databases, accounts, ["account"]).withColumn("share_pct", share_pct(F.col("mtd"), F.col("account_mtd")))
+    share = share_pct(F.col("mtd"), F.col("account_mtd"))
+    shares = attach(databases, accounts, ["account"]).withColumn("share_pct", share)
     return trend.with_figures(shares, period, BYTES_PER_GB).select(
         "account", "database_id", "database_name", *trend.FIGURES, "share_pct"
     )

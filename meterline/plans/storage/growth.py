@@ -22,8 +22,8 @@ def storage_daily_filled(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     A missing date takes the latest earlier reading, whose age is ``days_stale``.
     """
-    by_date = Window.partitionBy(*_DATABASE).orderBy("usage_date")
-    readings = daily_sizes(STORAGE.read(spark, data_dir)).withColumn("step", F.col("bytes") - F.lag("bytes").over(by_date))
+    previous = F.lag("bytes").over(Window.partitionBy(*_DATABASE).orderBy("usage_date"))
+    readings = daily_sizes(STORAGE.read(spark, data_dir)).withColumn("step", F.col("bytes") - previous)
     days_stale = F.datediff("usage_date", "observed")
     return carry_forward(readings, _DATABASE).select(
         *_DATABASE,

@@ -5,6 +5,7 @@ WITH daily AS (
     GROUP BY ALL
 )
 SELECT account, count(*)::INTEGER AS n_days, arg_max(gb, x) AS latest_gb,
-       if(min(gb) = max(gb), 0, regr_slope(gb, x)) AS gb_per_day, greatest(avg(gb) - gb_per_day * avg(x), 0) AS month_end_gb
+       if(min(gb) = max(gb), 0, regr_slope(gb, x)) AS gb_per_day,
+       greatest(avg(gb) - gb_per_day * avg(x), 0) AS month_end_gb
 FROM daily
 GROUP BY account

@@ -84,7 +84,7 @@ def usage_anomaly_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     z = {name: F.col(f"z_{name}") for name in measures}
 
     def departure(name: str) -> Column:
-        """Relative to the account's mean size and damped, so that one huge day doesn't hide all others. 0 if unknown."""
+        """Relative to the account's mean and damped, so that one huge day doesn't hide all others. 0 if unknown."""
         usual = F.get(F.sort_array(f"near_{name}"), F.shiftright(F.size(f"near_{name}") - 1, 1))
         return F.zeroifnull(F.asinh(quotient(F.col(name) - usual, F.avg(F.abs(name).cast("double")).over(account))))
 

@@ -1,7 +1,8 @@
 WITH sums AS (
     SELECT account, month, name, sum(amount) AS used FROM {{dated_metering}} GROUP BY ALL HAVING used > 0
 ), ranked AS (
-    SELECT *, row_number() OVER w AS place, sum(used) OVER w >= 0.8 * sum(used) OVER (PARTITION BY account, month) AS reached
+    SELECT *, row_number() OVER w AS place,
+           sum(used) OVER w >= 0.8 * sum(used) OVER (PARTITION BY account, month) AS reached
     FROM sums
     WINDOW w AS (PARTITION BY account, month ORDER BY used DESC, name NULLS FIRST)
 )

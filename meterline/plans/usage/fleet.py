@@ -37,10 +37,9 @@ def approx_active_names(spark: SparkSession, data_dir: DataDir, window_days: int
     sketches, these give the same estimate however the rows are ordered or repeated.
     """
     counted = {"n_accounts": F.xxhash64("account"), "n_names": F.xxhash64("account", F.isnull("name"), "name")}
-    days = _active(spark, data_dir).groupBy("usage_date").agg(
-        F.count("*").alias("n_rows"), *(F.theta_sketch_agg(item, _SKETCH_BITS).alias(name) for name, item in counted.items())
-    )
-    # Dates are windowed in parallel blocks. Each is also copied to the next block, whose first windows reach back to it.
+    sketches = (F.theta_sketch_agg(item, _SKETCH_BITS).alias(name) for name, item in counted.items())
+    days = _active(spark, data_dir).groupBy("usage_date").agg(F.count("*").alias("n_rows"), *sketches)
+    # Dates are windowed in parallel blocks. Each is also copied to the next block, whose first windows need it.
     day_no = F.unix_date("usage_date")
     own_block = F.floor(day_no / window_days)
     trailing = Window.partitionBy("block").orderBy(day_no).rangeBetween(1 - window_days, 0)

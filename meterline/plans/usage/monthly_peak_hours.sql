@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT account, month, date_trunc('hour', start_time) AS peak_hour, name AS top_name, sum(amount) AS top_name_credits
+    SELECT account, month, date_trunc('hour', start_time) AS peak_hour,
+           name AS top_name, sum(amount) AS top_name_credits
     FROM {{dated_metering}}
     GROUP BY ALL
 ), hourly AS (

@@ -5,7 +5,8 @@ WITH sums AS (
     WHERE usage_date <= '2024-03-15'
     GROUP BY ALL
 )
-SELECT account, name, CASE WHEN mtd = 0 THEN 'stopped' WHEN first_used < '2024-02-01' THEN 'resumed' ELSE 'new' END AS status,
+SELECT account, name,
+       CASE WHEN mtd = 0 THEN 'stopped' WHEN first_used < '2024-02-01' THEN 'resumed' ELSE 'new' END AS status,
        mtd, prior_month, first_used, last_used
 FROM sums
 WHERE (mtd = 0) != (prior_month = 0)

@@ -19,7 +19,9 @@ def hour_of_week_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     ``mean_credits`` is per occurrence of that weekday between the account's first and last usage, idle ones included.
     """
     hour = (F.weekday("usage_date") * 24 + F.hour("start_time")).alias("hour")
-    cell = F.struct(credit_total().alias("credits"), F.min("usage_date").alias("first"), F.max("usage_date").alias("last"))
+    cell = F.struct(
+        credit_total().alias("credits"), F.min("usage_date").alias("first"), F.max("usage_date").alias("last")
+    )
     cells = METERING.read(spark, data_dir).groupBy("account", hour).agg(cell.alias("cell"))
 
     week = Window.partitionBy("account")

@@ -58,10 +58,11 @@ def top_accounts_by_forecast(
     overall = accounts.agg(total("scaled")).scalar()
 
     entry = F.struct((-F.col("scaled")).alias("largest_first"), "account", "mtd", "scaled")
-    leaders = accounts.orderBy(F.desc("scaled"), "account").limit(top).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    highest = accounts.orderBy(F.desc("scaled"), "account").limit(top)
+    leaders = highest.agg(F.sort_array(F.collect_list(entry)).alias("all"))
     ranked = leaders.select("all", F.posexplode("all").alias("index", "leader"), overall.alias("overall"))
     rank_no = F.col("index") + 1
-    through_here = F.aggregate(F.slice("all.scaled", 1, rank_no), F.lit(0).cast(EXACT), lambda so_far, one: so_far + one)
+    through_here = F.aggregate(F.slice("all.scaled", 1, rank_no), F.lit(0).cast(EXACT), lambda a, b: a + b)
     return ranked.select(
         rank_no.alias("rank_no"),
         "leader.account",

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT *, first_value(name) OVER (PARTITION BY account, entity_id ORDER BY start_time DESC, name DESC) AS current_name
+    SELECT *, first_value(name) OVER (PARTITION BY account, entity_id ORDER BY start_time DESC, name DESC)
+               AS current_name
     FROM metering_history
     WHERE start_time < '2024-03-16' AND name IS NOT NULL
 ), renamed AS (

@@ -1,6 +1,7 @@
 -- Every possible number of days divides 360360, so `scaled` is exact.
 WITH sums AS (
-    SELECT account, sum(march * price) AS cost, count(DISTINCT march_date) AS n, cost * (n + 16) * (360360 // n) AS scaled
+    SELECT account, sum(march * price) AS cost, count(DISTINCT march_date) AS n,
+           cost * (n + 16) * (360360 // n) AS scaled
     FROM {{two_month_metering}} JOIN {{credit_price}} USING (account)
     WHERE month = 202403
     GROUP BY account

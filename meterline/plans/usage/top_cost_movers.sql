@@ -6,7 +6,8 @@ WITH sums AS (
     GROUP BY account, name
     HAVING scaled != 0
 )
-SELECT account, (row_number() OVER (PARTITION BY account ORDER BY abs(scaled) DESC, name NULLS FIRST))::INTEGER AS rank_no,
+SELECT account,
+       (row_number() OVER (PARTITION BY account ORDER BY abs(scaled) DESC, name NULLS FIRST))::INTEGER AS rank_no,
        name, mtd + 16 * mtd / n AS forecast, prior::DOUBLE AS prior_month, scaled / 360360 AS delta,
        100 * abs(scaled) / sum(abs(scaled)) OVER (PARTITION BY account) AS share_pct
 FROM sums

@@ -19,8 +19,8 @@ from meterline.sources.catalog import BILLING, CREDIT_SUMS, METERING, DataDir
 
 def monthly_usage(spark: SparkSession, data_dir: DataDir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The credits of every month per account and per warehouse or service, with a forecast for the open month."""
-    months = METERING.read(spark, data_dir, last=as_of).groupBy("account", "name", month_of("usage_date").alias("month"))
-    by_name = months.agg(
+    metering = METERING.read(spark, data_dir, last=as_of)
+    by_name = metering.groupBy("account", "name", month_of("usage_date").alias("month")).agg(
         *(credit_total(column).alias(name) for column, name in CREDIT_SUMS.items()),
         days_seen("usage_date").alias("days"),
         F.max("start_time").alias("last_start_time"),
@@ -83,7 +83,9 @@ def renamed_entity_trend(spark: SparkSession, data_dir: DataDir, as_of: date = D
     period = Period(as_of)
     metering = METERING.read(spark, data_dir, last=as_of).where(F.col("entity_id").isNotNull())
     names = metering.groupBy("account", "entity_id", "name").agg(
-        F.min("start_time").alias("since"), F.max("start_time").alias("until"), *trend.month_sums("credits_used", period)
+        F.min("start_time").alias("since"),
+        F.max("start_time").alias("until"),
+        *trend.month_sums("credits_used", period),
     )
     current = F.max(F.when(F.col("name").isNotNull(), F.struct("until", "name", "since")))
     entities = names.groupBy("account", "entity_id").agg(

@@ -29,7 +29,7 @@ def on_date(table: str, as_of: date) -> str:
 
 
 class Output:
-    """Tables by name under ``output_dir``, or under a new shared folder. Only a named folder lets a later run resume."""
+    """Tables by name under ``output_dir``, or else under a new shared folder, from which no later run resumes."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self.spark = spark
@@ -76,7 +76,7 @@ class Output:
 
     def append(self, table: str, rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> DataFrame:
         """Add ``rows`` to ``table`` and return all that it then holds."""
-        # A killed run leaves its finished tasks' files pending, and a write with the same attempt id would publish them.
+        # A killed run leaves files pending, which a later write with the same attempt id would publish.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self.path(table), file_format, "append", list(partition_by) or None)
         return self.read(table, rows.schema, file_format)

@@ -84,7 +84,7 @@ class Poster:
         return messages.mapInPandas(post_batches, f"{kept.toDDL()}, {RECEIPT_SCHEMA}")
 
     def post(self, address: str | None, text: str, message_id: str) -> tuple[str, int | None, int]:
-        """The outcome, last HTTP status and number of attempts. Errors are never passed on: they can quote the address."""
+        """The outcome, last HTTP status and number of attempts. Errors can quote the address, so they end here."""
         if not address:
             return BAD_ADDRESS, None, 0
         body = json.dumps({"text": text}).encode()

@@ -46,7 +46,7 @@ CATCH_UP = Cadence()
 
 
 def run_batches(stream: DataFrame, path: str, cadence: Cadence, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` with the new or changed rows and the id of each batch, saving progress beside the table at ``path``.
+    """Call ``apply`` with the new or changed rows and the id of each batch, saving progress under ``path``.
 
     After a stop Spark replays the unfinished batch under the same id, so ``apply`` must be safe to repeat.
     """

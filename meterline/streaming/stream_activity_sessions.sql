@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, start_time > lag(start_time) OVER (PARTITION BY account, name ORDER BY start_time) + INTERVAL 1 HOUR AS opens
+    SELECT *, start_time > lag(start_time) OVER (PARTITION BY account, name ORDER BY start_time) + INTERVAL 1 HOUR
+               AS opens
     FROM metering_history
     WHERE credits_used > 0
 ), numbered AS (

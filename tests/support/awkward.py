@@ -126,7 +126,8 @@ def _changes(random: Random, charges: list[Row]) -> Iterator[Row]:
 
 def _exports(random: Random, history: list[Row]) -> Iterator[Row]:
     hours = random.sample(history, 60) + [_metering(random) for _ in range(40)]
-    bad_fields = ["", " 1", "+1", "1.", ".5", "1e3", "1.00001", "١", "9" * 15, "2023-02-29 00:00:00", "2024-03-01 24:00:00"]
+    bad_fields = ["", " 1", "+1", "1.", ".5", "1e3", "1.00001", "١", "9" * 15]
+    bad_fields += ["2023-02-29 00:00:00", "2024-03-01 24:00:00"]
     for line_id in range(400):
         values = random.choice(hours).values | {"credits_used": random.choice(CREDITS)}
         fields = [values[name] for name in FIELDS]
@@ -147,7 +148,7 @@ def _settings(random: Random, account: str) -> Row:
 def _request(random: Random, request_id: int) -> Row:
     forecasts = ["   1,204.50", "0.00", "", "9" * 14, 7, -7, None] * 4 + [1.5, True, [1]]
     changes = [" -3.5%", "\t1%\N{NO-BREAK SPACE}", "", "\N{IDEOGRAPHIC SPACE}n/a\n"] * 5 + [None, 12]
-    rows = [(random.choice(NAMES), random.choice(forecasts), random.choice(changes)) for _ in range(random.randrange(4))]
+    rows = [[random.choice(cells) for cells in (NAMES, forecasts, changes)] for _ in range(random.randrange(4))]
     body = tables.batch(*rows)
     damaged = [None, "", "{}", "null", body[:-2], f"[{body}]", f"{body} x", '{"data": 1}', '{"data": [null]}']
     damaged += [tables.batch(("a", "1")), tables.batch(("a", "1", "2%", "more")), '{"data": "[]"}']

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Makes small tables behave like large ones: nothing is broadcast, and every shuffle keeps all its tasks.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Makes a few thousand rows of one key count as skew.
+AS_IF_SKEWED = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": "50",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @contextmanager
@@ -30,3 +37,25 @@ def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def planned(rows: DataFrame) -> str:
+    """The physical plan before anything has run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the plan of everything that the block writes or checkpoints."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(method):
+        def record_and_call(rows, *args):
+            plans.append(planned(rows))
+            return method(rows, *args)
+
+        return record_and_call
+
+    recorders = {"write": property(recording(frame_type.write.fget)), "checkpoint": recording(frame_type.checkpoint)}
+    with patch.multiple(frame_type, **recorders):
+        yield plans

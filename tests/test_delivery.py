@@ -37,11 +37,13 @@ def test_a_rerun_posts_only_what_failed(spark, tables, out, tmp_path):
     data_dir = tables(*usage_of("A"), settings("A"))
 
     def run(name, statuses):
-        receipts = post_chat_messages(spark, data_dir, output_dir=out, poster=recording_poster(tmp_path / name, statuses))
+        poster = recording_poster(tmp_path / name, statuses)
+        receipts = post_chat_messages(spark, data_dir, output_dir=out, poster=poster)
         return {row["channel"]: (row["outcome"], row["http_status"], row["succeeded"]) for row in rows_of(receipts)}
 
-    assert run("first", {SLACK_URL: 404, TEAMS_URL: 200}) == {"slack": ("refused", 404, False), "teams": ("posted", 200, True)}
-    assert run("second", {SLACK_URL: 200}) == {"slack": ("posted", 200, True), "teams": ("posted", 200, True)}
+    posted = ("posted", 200, True)
+    assert run("first", {SLACK_URL: 404, TEAMS_URL: 200}) == {"slack": ("refused", 404, False), "teams": posted}
+    assert run("second", {SLACK_URL: 200}) == {"slack": posted, "teams": posted}
 
     first, second = posts_in(tmp_path / "first"), posts_in(tmp_path / "second")
     assert first[TEAMS_URL]["text"] == f"```\n{SHORT_MESSAGE}\n```"
@@ -52,7 +54,8 @@ def test_a_rerun_posts_only_what_failed(spark, tables, out, tmp_path):
 
 def test_unusable_addresses_are_recorded_without_failing_the_job(spark, tables):
     receipts = rows_of(post_chat_messages(spark, tables(*usage_of("A"), settings("A"))))
-    assert [(row["outcome"], row["http_status"], row["succeeded"]) for row in receipts] == [("bad_address", None, False)] * 2
+    outcomes = [(row["outcome"], row["http_status"], row["succeeded"]) for row in receipts]
+    assert outcomes == [("bad_address", None, False)] * 2
 
 
 @pytest.mark.parametrize(

@@ -48,7 +48,8 @@ def test_peer_percentiles_are_close_and_ordered(spark, data_dir):
 
     for group, peers in sums.items():
         values = sorted(peers.values())
-        rows = sorted((result.pop((*group, *peer)) for peer in peers), key=lambda row: (row["credits"], -row["percentile"]))
+        rows = [result.pop((*group, *peer)) for peer in peers]
+        rows.sort(key=lambda row: (row["credits"], -row["percentile"]))
         assert [row["percentile"] for row in rows] == sorted(row["percentile"] for row in rows)
         for row in rows:
             assert (row["credits"], row["n_peers"]) == (peers[row["account"], row["name"]], len(peers))

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 from functools import cache
 from itertools import pairwise
 from random import Random
@@ -119,11 +119,14 @@ def test_clusters_are_settled(spark, data_dir):
         if row["amount"] > 0:
             hours[row["account"], row["name"]][row["start_time"].hour] += float(row["amount"])
     result = keyed(load_profile_clusters(spark, data_dir), "account", "name")
-    profiles, labels, distances = (np.array([result[key][name] for key in hours]) for name in ("profile", "cluster_id", "distance"))
+    profiles, labels, distances = (
+        np.array([result[key][name] for key in hours]) for name in ("profile", "cluster_id", "distance")
+    )
 
     assert result.keys() == hours.keys() and set(labels) <= set(range(8))
     assert profiles == pytest.approx(np.array([credits / credits.sum() for credits in hours.values()]))
-    to_centre = {label: np.linalg.norm(profiles - profiles[labels == label].mean(axis=0), axis=1) for label in set(labels)}
+    centres = {label: profiles[labels == label].mean(axis=0) for label in set(labels)}
+    to_centre = {label: np.linalg.norm(profiles - centre, axis=1) for label, centre in centres.items()}
     assert distances == pytest.approx([to_centre[label][index] for index, label in enumerate(labels)], abs=1e-9)
     assert np.mean(distances <= np.min(list(to_centre.values()), axis=0) + 1e-9) >= 0.98
     assert (distances**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
@@ -151,7 +154,7 @@ def test_each_of_a_few_shapes_gets_its_own_cluster(spark, tables, n_shapes):
 
 def test_planted_anomalies_rank_first_despite_weekends_and_growth(spark, tables):
     random, start = Random(1), date(2024, 1, 1)
-    planted = {start + timedelta(days=20): "credits", start + timedelta(days=45): "storage_gb", start + timedelta(days=70): "billed"}
+    planted = {date(2024, 1, 21): "credits", date(2024, 2, 15): "storage_gb", date(2024, 3, 11): "billed"}
     rows = []
     for age, day in enumerate(dates_between(start, date(2024, 3, 31))):
         credits = random.randint(90, 110) // (1 if day.weekday() < 5 else 10)
@@ -172,6 +175,7 @@ def test_every_day_gets_a_finite_score_and_a_rank(spark, awkward_dir):
     """
     rows = rows_of(usage_anomaly_scores(spark, awkward_dir))
     by_rank = keyed(rows, "account", "rank_no")
-    assert keyed(rows, "account", "usage_date").keys() == keyed(run_sql(days, awkward_dir), "account", "usage_date").keys()
+    day = ("account", "usage_date")
+    assert keyed(rows, *day).keys() == keyed(run_sql(days, awkward_dir), *day).keys()
     assert all(0 <= row["score"] < math.inf for row in rows)
     assert all(row["score"] <= by_rank[account, max(rank - 1, 1)]["score"] for (account, rank), row in by_rank.items())

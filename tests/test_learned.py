@@ -35,7 +35,7 @@ def against_truth(result, data_dir, condition="true"):
     """Check the columns that aren't learned, and return all numeric ones as arrays together with ``actual``."""
     truth = keyed(run_sql(f"{MARCH_TOTALS} AND {condition}", data_dir), "account", "name")
     rows = keyed(result, "account", "name")
-    fixed = [column for column in result.columns if column in ("account", "name", "mtd", "prior_month", "plain_forecast")]
+    fixed = [name for name in result.columns if name in ("account", "name", "mtd", "prior_month", "plain_forecast")]
     assert_same_rows(*([{column: row[column] for column in fixed} for row in side.values()] for side in (rows, truth)))
     merged = [truth[key] | row for key, row in rows.items()]
     return {column: np.array([float(row[column]) for row in merged]) for column in list(merged[0])[2:]}
@@ -47,7 +47,8 @@ def log_scale(credits):
 
 def test_learned_forecast_errs_much_less_than_the_plain_one(spark, data_dir):
     got = against_truth(learned_month_end_forecast(spark, data_dir), data_dir)
-    learned, plain = (np.abs(log_scale(got[name]) - log_scale(got["actual"])) for name in ("forecast", "plain_forecast"))
+    actual = log_scale(got["actual"])
+    learned, plain = (np.abs(log_scale(got[name]) - actual) for name in ("forecast", "plain_forecast"))
     assert learned.mean() <= 0.7 * plain.mean()
 
 

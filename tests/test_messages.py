@@ -52,7 +52,8 @@ def test_pages_hold_the_whole_message(spark, awkward_dir):
     for account, whole in keyed(name_messages(spark, awkward_dir), "account").items():
         own = [pages.pop((account, number + 1)) for number in range(pages[account, 1]["n_pages"])]
         assert all(page["n_rows"] == 3 for page in own[:-1])
-        assert [line for page in own for line in page["message"].split("\n")[2:-1]] == whole["message"].split("\n")[2:-1]
+        lines = [line for page in own for line in page["message"].split("\n")[2:-1]]
+        assert lines == whole["message"].split("\n")[2:-1]
     assert not pages
 
 

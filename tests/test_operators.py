@@ -12,7 +12,7 @@ from meterline.operators.joins import attach
 from meterline.operators.ordered import first_per_group, join_lines, running_totals
 from meterline.operators.pricing import PriceList
 from tests.support.compare import assert_same_rows
-from tests.support.plans import AS_IF_LARGE, configured, final_plan
+from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, configured, final_plan
 
 
 @pytest.fixture
@@ -42,7 +42,8 @@ def test_running_totals_continue_across_tasks(rows, groups):
 
 def test_lines_are_joined_in_order_across_tasks(rows, groups):
     expected = [
-        {"group": group, "n_lines": len(amounts), "text": "\n".join(map(str, amounts))} for group, amounts in groups.items()
+        {"group": group, "n_lines": len(amounts), "text": "\n".join(map(str, amounts))}
+        for group, amounts in groups.items()
     ]
     lines = rows.withColumn("text", F.col("amount").cast("string"))
     assert_same_rows(join_lines(lines, ["group"], ["place"], "text"), expected)
@@ -56,12 +57,7 @@ def test_top_rows_are_cut_before_the_shuffle(rows):
 def test_a_hot_key_is_split_when_joined_with_its_own_total(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("key")
     facts = spark.range(0, 90_000, numPartitions=8).select(key, "id")
-    small_skew = {
-        "spark.sql.shuffle.partitions": "50",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(spark, AS_IF_LARGE | small_skew):
+    with configured(spark, AS_IF_SKEWED):
         assert "skew=true" in final_plan(attach(facts, facts.groupBy("key").count(), ["key"]))
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from meterline.operators.pricing import PriceList
-from meterline.operators.trend import FIGURES
+from meterline.operators.trend import AMOUNTS, FIGURES
 from meterline.plans.reports.as_written import account_trend_as_written, storage_trend_as_written
 from meterline.plans.reports.backfill import report_backfill
 from meterline.plans.reports.daily import account_report, credit_report, name_report, refresh_report_tables
@@ -75,7 +75,7 @@ def test_prices_scale_amounts_but_not_the_change(spark, sample_dir):
         for price in (Decimal("1.01"), Decimal("3.03"))
     )
     for account, row in plain.items():
-        assert figures(tripled[account]) == [3 * row["mtd"], 3 * row["forecast"], 3 * row["prior_month"], row["change_pct"]]
+        assert figures(tripled[account]) == [*(3 * row[name] for name in AMOUNTS), row["change_pct"]]
 
 
 def test_name_lines_add_up_to_the_compute_line(spark, awkward_dir):
@@ -138,7 +138,9 @@ def test_backfill_with_a_new_id_rebuilds_finished_dates(spark, awkward_dir, tabl
 
 
 def test_legacy_account_row_compares_the_two_oldest_months_and_squares_the_price(spark, tables):
-    data_dir = tables(metering("2023-01-05", 10), metering("2023-02-05", 15), metering("2024-03-05", 999), charge("2024-01-01"))
+    data_dir = tables(
+        metering("2023-01-05", 10), metering("2023-02-05", 15), metering("2024-03-05", 999), charge("2024-01-01")
+    )
     [row] = rows_of(account_trend_as_written(spark, data_dir))
     assert (row["prior_key"], row["current_key"]) == (202301, 202302)
     assert figures(row) == [30, 30, 20, 50 * 2**2]
@@ -171,5 +173,5 @@ def test_a_report_as_sent_knows_neither_late_usage_nor_a_late_price(spark, table
         charge("2024-03-01"),
         charge("2024-03-15", level="Premium"),
     )
-    lines = keyed(report_revisions(spark, data_dir), "unit")
-    assert {unit: (row["sent_mtd"], row["final_mtd"]) for unit, row in lines.items()} == {"USD": (2, 37), "GB": (None, 1)}
+    mtd = {row["unit"]: (row["sent_mtd"], row["final_mtd"]) for row in rows_of(report_revisions(spark, data_dir))}
+    assert mtd == {"USD": (2, 37), "GB": (None, 1)}

@@ -47,7 +47,8 @@ def test_a_new_service_level_reprices_earlier_metering(spark, tables, out):
     costs = []
     for row in (metering("2024-03-01", 10), charge("2024-03-01"), charge("2024-03-02", level="Premium")):
         stream_account_report(spark, tables(row), output_dir=out)
-        costs += [row.mtd for row in KeyedTable.current_rows(spark, f"{out}/live_account_report/as_of=2024-03-15").collect()]
+        stored = KeyedTable.current_rows(spark, f"{out}/live_account_report/as_of=2024-03-15")
+        costs += [line.mtd for line in stored.collect()]
     assert costs == [0, 20, 37]
 
 
