@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.json_text import is_integer, is_string, object_members, string_value
 from meterline.functions.text import strip
+from meterline.operators.partitioning import for_parsing
 from meterline.operators.rendering import FENCES, table_line
 
 CHANNELS = tuple(FENCES)
@@ -29,7 +30,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     valid = F.isnull("fault")
     lines = F.array_join(F.transform("rows", lambda row: table_line(row["name"], row["forecast"], row["change"])), "\n")
     return (
-        requests.withColumn("body", object_members(F.col("body"), "data"))
+        for_parsing(requests, "request_id")
+        .withColumn("body", object_members(F.col("body"), "data"))
         .withColumn("rows", F.transform(F.col("body.data").try_cast("array<array<variant>>"), _cells))
         .withColumn("fault", fault)
         .withColumns({"valid": valid, "n_rows": F.when(valid, F.size("rows")), "lines": F.when(valid, lines)})

@@ -29,15 +29,3 @@ def stack(*frames: DataFrame) -> DataFrame:
     Grouping the stack lines up several sources like a full outer join, but sums each of them before the shuffle.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def n_shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the session's full number of tasks, for a grouping by them that does heavy work.
-
-    Adaptive execution merges partitions by their bytes, which is too few tasks when each byte costs much time.
-    """
-    return rows.repartition(n_shuffle_tasks(rows), *keys)

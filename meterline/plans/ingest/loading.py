@@ -14,6 +14,7 @@ from meterline.functions.amounts import CREDITS, total
 from meterline.functions.dates import moment
 from meterline.operators import exports
 from meterline.operators.joins import stack
+from meterline.operators.partitioning import for_parsing
 from meterline.operators.restatements import CHARGE_KEY, apply_changes, winning_changes
 from meterline.periods import ONE_DAY
 from meterline.sources.catalog import (
@@ -43,7 +44,7 @@ def load_metering_exports(spark: SparkSession, data_dir: DataDir, output_dir: st
     their file, raw text and fault. Lines that are already stored are skipped. Returns the content of both tables.
     """
     output = Output(spark, output_dir)
-    lines = EXPORTS.read(spark, data_dir)
+    lines = _exported_lines(spark, data_dir)
     for table in (LOADED_EXPORTS, QUARANTINE):
         lines = output.not_stored(table, lines, ["line_id"])
     # Not cached: appending to a table makes Spark recompute every cache that reads it.
@@ -69,7 +70,7 @@ def merge_metering_exports(
     """
     output = Output(spark, output_dir)
     output.check_apart(MERGED_METERING, data_dir, METERING, EXPORTS)
-    incoming = materialize(exports.latest_exports(exports.parse_lines(EXPORTS.read(spark, data_dir))))
+    incoming = materialize(exports.latest_exports(exports.parse_lines(_exported_lines(spark, data_dir))))
     dates = sorted(incoming.agg(F.collect_set(F.col("start_time").cast("date"))).first()[0])
 
     is_exported = F.col("usage_date").isin(dates)
@@ -124,3 +125,7 @@ def metering_latest_rows(spark: SparkSession, data_dir: DataDir, output_dir: str
         )
     )
     return output.replace_by_month(CLEANED_METERING, cleaned, "start_time")
+
+
+def _exported_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return for_parsing(EXPORTS.read(spark, data_dir), "line_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.handler import CHANNELS, with_addresses
+from meterline.operators.partitioning import spread_by
 from meterline.operators.pricing import LIST_PRICES, PriceList
 from meterline.periods import DEFAULT_AS_OF
 from meterline.plans.messages.chat import OUTBOX_KEY, daily_notification_run
@@ -45,6 +46,6 @@ def post_chat_messages(
         "text",
         F.sha2(F.concat_ws("/", "as_of", "channel", "account"), 256).alias("message_id"),
     )
-    # Posting waits on the network, so it is spread over all cores however few bytes the messages have.
-    receipts.upsert(poster.post_all(messages.repartition(spark.sparkContext.defaultParallelism, *OUTBOX_KEY)))
+    # Posting waits on the network, so it is spread over many tasks however few bytes the messages have.
+    receipts.upsert(poster.post_all(spread_by(messages, *OUTBOX_KEY)))
     return receipts.read().select(F.lit(as_of).alias("as_of"), "*", (F.col("outcome") == POSTED).alias("succeeded"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.dates import day_bit, days_to_month_end, month_index
 from meterline.operators import report_lines, trend
-from meterline.operators.joins import n_shuffle_tasks
+from meterline.operators.partitioning import n_shuffle_tasks
 from meterline.operators.pricing import LIST_PRICES, PriceList
 from meterline.operators.report_lines import ACCOUNT_REPORT
 from meterline.operators.series import carry_forward
@@ -95,6 +95,7 @@ def _sums_on_each_date(spark: SparkSession, data_dir: DataDir, first: date, last
 
 def _write_dates(output: Output, sums: DataFrame, dates: list[date], prices: PriceList) -> None:
     # By range, a task writes few dates, and a large date is still written by many tasks.
-    spread = sums.where(F.col("as_of").isin(dates)).repartitionByRange(n_shuffle_tasks(sums), "as_of", "account")
+    n_tasks = n_shuffle_tasks(output.spark)
+    spread = sums.where(F.col("as_of").isin(dates)).repartitionByRange(n_tasks, "as_of", "account")
     lines = report_lines.account_lines(spread, days_to_month_end("as_of"), prices, keep=["as_of"])
     output.replace_dates(ACCOUNT_REPORT.table, report_lines.with_doubles(lines), dates)

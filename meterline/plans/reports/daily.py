@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import report_lines, trend
 from meterline.operators.joins import stack
+from meterline.operators.partitioning import spread_by
 from meterline.operators.pricing import LIST_PRICES, PriceList, with_price
 from meterline.operators.report_lines import ACCOUNT_REPORT, NAME_REPORT, REPORTS, Report, of_kind
 from meterline.periods import DEFAULT_AS_OF, Period
@@ -127,5 +128,6 @@ def _replace_reports(
     output: Output, rows: DataFrame, as_of: date, reports: Sequence[Report], suffix: str = ""
 ) -> dict[Report, DataFrame]:
     """Replace the as-of date in each report's table by its share of ``rows``, which are computed only once."""
-    with cached(rows) if len(reports) > 1 else nullcontext():
-        return {report: output.replace(on_date(report.table + suffix, as_of), report.pick(rows)) for report in reports}
+    # A cache keeps the partitions of every source in the stack, and each of them would become a file.
+    with cached(spread_by(rows, "account", "name")) if len(reports) > 1 else nullcontext(rows) as lines:
+        return {report: output.replace(on_date(report.table + suffix, as_of), report.pick(lines)) for report in reports}

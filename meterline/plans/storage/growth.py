@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.amounts import gigabytes, quotient, total
 from meterline.operators.fitting import robust_line
-from meterline.operators.joins import spread_by
+from meterline.operators.partitioning import spread_by
 from meterline.operators.series import carry_forward, daily_sizes
 from meterline.periods import DEFAULT_AS_OF, Period
 from meterline.sources.catalog import STORAGE, DataDir

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meterline.functions.amounts import CREDITS, credit_total, gigabytes, money_total, quotient, total
 from meterline.functions.dates import is_workday
 from meterline.operators.fitting import steady_segments
-from meterline.operators.joins import attach, spread_by, stack
+from meterline.operators.joins import attach, stack
+from meterline.operators.partitioning import spread_by
 from meterline.operators.series import daily_credits, daily_sizes, fill_with_zeros, in_date_order
 from meterline.sources.catalog import BILLING, METERING, STORAGE, DataDir
 from meterline.sources.workspace import materialize

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.operators.partitioning import SHUFFLE_TASKS_SETTING, n_shuffle_tasks
+from meterline.session import configured
 from meterline.sources.keyed_table import KeyedTable
 
 # State grows with the data because no row is ever too late, so it is kept on disk rather than on the heap.
@@ -51,7 +52,7 @@ def run_batches(stream: DataFrame, path: str, cadence: Cadence, apply: Callable[
     After a stop Spark replays the unfinished batch under the same id, so ``apply`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/_progress")
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
         query = writer.trigger(**cadence.trigger).foreachBatch(apply).start()
     try:
         query.awaitTermination()
@@ -69,14 +70,7 @@ def keep_current(updates: DataFrame, path: str, key: Sequence[str], cadence: Cad
     return table.read()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the ``settings`` that the session leaves unset. A stream keeps those that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream copies when it starts: its number of tasks, and the state settings that the session leaves open."""
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    return unset | {SHUFFLE_TASKS_SETTING: str(n_shuffle_tasks(spark))}

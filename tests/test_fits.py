@@ -16,9 +16,10 @@ from meterline.operators.fitting import least_absolute_line, segment_bounds
 from meterline.periods import dates_between
 from meterline.plans.storage.growth import robust_database_growth
 from meterline.plans.usage.behaviour import load_profile_clusters, usage_anomaly_scores, usage_level_shifts
+from meterline.session import configured
 from meterline.statements import statement
 from tests.support.compare import assert_same_rows, keyed, rows_of, run_sql
-from tests.support.plans import AS_IF_LARGE, configured
+from tests.support.plans import AS_IF_LARGE
 from tests.support.tables import charge, metering, storage
 
 VALUES = st.sampled_from([0.0, 1.0, 1.0, 2.0, -3.0, 1e6]) | st.integers(-50, 50).map(float)

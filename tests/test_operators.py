@@ -11,8 +11,9 @@ from meterline.operators.allocation import allocate
 from meterline.operators.joins import attach
 from meterline.operators.ordered import first_per_group, join_lines, running_totals
 from meterline.operators.pricing import PriceList
+from meterline.session import configured
 from tests.support.compare import assert_same_rows
-from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, configured, final_plan
+from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, final_plan
 
 
 @pytest.fixture

@@ -12,8 +12,9 @@ from meterline.operators.report_lines import REPORTS
 from meterline.operators.restatements import apply_changes, winning_changes
 from meterline.periods import DEFAULT_AS_OF, Period
 from meterline.plans.reports.daily import priced_lines
+from meterline.session import configured
 from meterline.sources.catalog import BILLING, EXPORTS, METERING, RESTATEMENTS
-from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, configured, final_plan, planned, stored_plans
+from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, final_plan, planned, stored_plans
 
 NEVER_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "FlatMapGroupsInPandas")
 
@@ -35,7 +36,8 @@ def test_both_reports_share_one_scan_of_metering(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["monthly_usage", "top_cost_movers", "reconciled_name_forecast", "forecast_backtest", "approx_heavy_accounts"]
+    "name",
+    ["monthly_usage", "top_cost_movers", "reconciled_name_forecast", "forecast_backtest", "approx_heavy_accounts"],
 )
 def test_sums_that_are_used_twice_come_from_one_scan(spark, sample_dir, name):
     with configured(spark, AS_IF_LARGE):
