@@ -5,23 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 from typing import Any
 
 from meterline.jobs import JOBS
 from meterline.operators.pricing import LIST_PRICES, PriceList
+from meterline.periods import ONE_DAY
 from meterline.session import build_session
 from meterline.sources.catalog import SOURCES, table_paths
 from meterline.streaming.runner import Cadence
 
-_PARSERS: dict[str, Callable[[str], Any]] = {
-    "date": date.fromisoformat,
-    "datetime": datetime.fromisoformat,
-    "float": float,
-    "int": int,
-    "str": str,
-}
+_PARSERS: dict[str, Callable[[str], Any]] = {"datetime": datetime.fromisoformat, "float": float, "int": int, "str": str}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _job_options(job, arguments)
     result = job(build_session(arguments.master), tables, **options)
     if arguments.save:
-        result.write.save(arguments.save, arguments.format)
+        result.write.save(arguments.save, arguments.format, header=True)
     else:
         result.show(arguments.show, truncate=False)
 
@@ -49,6 +44,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def calendar_date(text: str) -> date:
+    """A date written YYYY-MM-DD, or ``yesterday`` in UTC. This is the only place that reads the clock."""
+    return datetime.now(timezone.utc).date() - ONE_DAY if text == "yesterday" else date.fromisoformat(text)
+
+
 def _add_common_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("data_dir", help="folder with one TABLE.parquet per input table")
@@ -60,9 +60,12 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    add = command.add_argument
-    if parse := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
-        add("--" + parameter.name.replace("_", "-"), type=parse, default=parameter.default, help="default: %(default)s")
+    add, flag = command.add_argument, "--" + parameter.name.replace("_", "-")
+    if parameter.annotation == "date":
+        # A scheduled run that fell back on the functions' fixed default would send the same old report every day.
+        add(flag, type=calendar_date, required=True, metavar="DATE", help="YYYY-MM-DD or 'yesterday'")
+    elif parse := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
+        add(flag, type=parse, default=parameter.default, help="default: %(default)s")
     elif parameter.name == "prices":
         add("--standard-price", type=Decimal, default=LIST_PRICES.standard, help="dollars per credit at level Standard")
         add("--other-price", type=Decimal, default=LIST_PRICES.other, help="dollars per credit at any other level")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from meterline.plans.billing import prices, reconciliation, spend
 from meterline.plans.forecasts import accuracy, formulas, learned
-from meterline.plans.ingest import loading, quality, rollup
+from meterline.plans.ingest import arrivals, loading, quality, rollup
 from meterline.plans.messages import chat, delivery, diagnosis, requests
 from meterline.plans.reports import as_written, backfill, daily, migration, revisions
 from meterline.plans.storage import databases, growth
-from meterline.plans.usage import behaviour, fleet, patterns, rankings, trends
+from meterline.plans.usage import behaviour, fleet, patterns, rankings, savings, trends
 from meterline.streaming import alerts, redelivery, restatements, sessions, totals
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -50,6 +50,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.source_quality_checks,
         quality.source_freshness,
         quality.late_row_revisions,
+        arrivals.completeness_by_run_hour,
+        arrivals.source_daily_volume,
         prices.credit_price,
         prices.service_level_history,
         prices.cost_at_daily_price,
@@ -72,6 +74,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         patterns.hour_of_week_profile,
         patterns.monthly_peak_hours,
         patterns.daily_credit_spikes,
+        savings.cloud_services_overhead,
+        savings.dormant_storage_accounts,
         fleet.approx_credit_quantiles,
         fleet.approx_active_names,
         fleet.approx_heavy_accounts,

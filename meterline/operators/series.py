@@ -64,3 +64,8 @@ def complete_grid(cells: DataFrame, keys: Sequence[str], position: str, position
 def in_date_order(value: Column) -> Column:
     """Aggregate one ``value`` per ``usage_date`` into an array, oldest first."""
     return F.sort_array(F.collect_list(F.struct("usage_date", value.alias("value"))))["value"]
+
+
+def lower_median(values: str) -> Column:
+    """The middle value of an array, or the lower of the middle two."""
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

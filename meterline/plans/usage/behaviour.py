@@ -12,7 +12,7 @@ from meterline.functions.dates import is_workday
 from meterline.operators.fitting import steady_segments
 from meterline.operators.joins import attach, stack
 from meterline.operators.partitioning import spread_by
-from meterline.operators.series import daily_credits, daily_sizes, fill_with_zeros, in_date_order
+from meterline.operators.series import daily_credits, daily_sizes, fill_with_zeros, in_date_order, lower_median
 from meterline.sources.catalog import BILLING, METERING, STORAGE, DataDir
 from meterline.sources.workspace import materialize
 
@@ -86,7 +86,7 @@ def usage_anomaly_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     def departure(name: str) -> Column:
         """Relative to the account's mean and damped, so that one huge day doesn't hide all others. 0 if unknown."""
-        usual = F.get(F.sort_array(f"near_{name}"), F.shiftright(F.size(f"near_{name}") - 1, 1))
+        usual = lower_median(f"near_{name}")
         return F.zeroifnull(F.asinh(quotient(F.col(name) - usual, F.avg(F.abs(name).cast("double")).over(account))))
 
     def standardized(name: str) -> Column:

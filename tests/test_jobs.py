@@ -1,6 +1,7 @@
 """What holds for every job, and the command line that starts them."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,14 @@ def test_options_reach_the_job(spark, tables, out, tmp_path):
     assert Path(out, "account_report", "as_of=2024-01-31").is_dir()
 
 
+def test_the_command_line_insists_on_a_date(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["account_report", "folder"])
+    assert "required: --as-of" in capsys.readouterr().err
+    as_of = build_parser().parse_args(["account_report", "folder", "--as-of", "yesterday"]).as_of
+    assert 0 <= (date.today() - as_of).days <= 2
+
+
 def test_a_table_can_be_read_from_elsewhere(spark, tables, capsys):
     table = f"metering_history={tables(metering('2024-03-01', 1, 'ELSEWHERE'))}/metering_history.parquet"
     main(["stream_daily_credits", "no-such-folder", "--table", table, "--max-files-per-batch", "1"])
