@@ -7,7 +7,7 @@ from meterline.session import build_session
 from tests.support.awkward import awkward_rows
 from tests.support.tables import write_tables
 
-pytest.register_assert_rewrite("tests.support.compare")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.plans")
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        # On tables this small, the optimizing compiler and large memory pages cost more time than they save.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", settings)

@@ -1,13 +1,17 @@
-"""Looking at how Spark ran a query."""
+"""Looking at how Spark runs a query."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.session import configured
+from tests.support.compare import Rows, rows_of
+
 # Makes small tables behave like large ones: nothing is broadcast, and every shuffle keeps all its tasks.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # Makes a few thousand rows of one key count as skew.
@@ -17,26 +21,40 @@ AS_IF_SKEWED = AS_IF_LARGE | {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
 
+_NEVER_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "FlatMapGroupsInPandas")
+
 
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return _plan(result).split("== Initial Plan ==")[0]
+
+
+def run_as_if_large(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> tuple[Rows, str]:
+    """A job's rows, and the plans of its result and of everything that it stored on the way."""
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "2"}), _stored_plans(spark) as plans:
+        result = job(spark, data_dir)
+        plans.append(_plan(result))
+        return rows_of(result), "\n".join(plans)
+
+
+def assert_scalable(plans: str) -> None:
+    """No step pairs all rows, runs Python row by row, or gathers more than partial aggregates in a single task."""
+    assert [step for step in _NEVER_AT_SCALE if step in plans] == []
+    assert all("partial_" in source for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plans))
 
 
-def planned(rows: DataFrame) -> str:
-    """The physical plan before anything has run."""
+def _plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
-def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """Collect the plan of everything that the block writes or checkpoints."""
+def _stored_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans, frame_type = [], type(spark.range(0))
 
     def recording(method):
         def record_and_call(rows, *args):
-            plans.append(planned(rows))
+            plans.append(_plan(rows))
             return method(rows, *args)
 
         return record_and_call

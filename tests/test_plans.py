@@ -14,19 +14,15 @@ from meterline.periods import DEFAULT_AS_OF, Period
 from meterline.plans.reports.daily import priced_lines
 from meterline.session import configured
 from meterline.sources.catalog import BILLING, EXPORTS, METERING, RESTATEMENTS
-from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, final_plan, planned, stored_plans
+from meterline.statements import statement_files
+from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, assert_scalable, final_plan, run_as_if_large
 
-NEVER_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "FlatMapGroupsInPandas")
 
-
-@pytest.mark.parametrize("name", JOBS)
-def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward_dir, name):
-    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "2"}), stored_plans(spark) as plans:
-        plans.append(planned(JOBS[name](spark, awkward_dir)))
-    text = "\n".join(plans)
-    assert [step for step in NEVER_AT_SCALE if step in text] == []
-    # Only partial aggregates, one row per task, may meet in a single task.
-    assert all("partial_" in source for source in re.findall(r"Exchange SinglePartition.*\n(.*)", text))
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in statement_files()])
+def test_jobs_without_a_statement_have_scalable_plans(spark, awkward_dir, name):
+    """The other jobs' plans are checked where they are compared with their statements."""
+    _, plans = run_as_if_large(spark, JOBS[name], awkward_dir)
+    assert_scalable(plans)
 
 
 def test_both_reports_share_one_scan_of_metering(spark, sample_dir):

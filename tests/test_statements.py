@@ -5,17 +5,27 @@ import pytest
 from meterline.jobs import JOBS
 from meterline.statements import statement, statement_files
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import assert_scalable, run_as_if_large
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 
 
+def expected_rows(name, data_dir):
+    rows = run_sql(statement(name), data_dir)
+    assert rows
+    return rows
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement_on_sample_tables(spark, sample_dir, name):
+    assert_same_rows(JOBS[name](spark, sample_dir), expected_rows(name, sample_dir))
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(statement(name), data_dir)
-    assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_job_matches_its_statement_on_awkward_tables_with_a_scalable_plan(spark, awkward_dir, name):
+    rows, plans = run_as_if_large(spark, JOBS[name], awkward_dir)
+    assert_same_rows(rows, expected_rows(name, awkward_dir))
+    assert_scalable(plans)
 
 
 def test_every_statement_belongs_to_a_job_or_is_part_of_another():
