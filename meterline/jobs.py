@@ -1,4 +1,18 @@
-"""Every job by name. A job takes a session and a data folder, has defaults for all else, and returns a DataFrame."""
+"""Every job by name. A job takes a session and a data folder, has defaults for all else, and returns a DataFrame.
+
+These parameters mean the same in every job that has them:
+
+``data_dir``
+    The folder of the input tables, or the location of each table by name.
+``as_of``
+    The last date that counts. Its month is the *open* one, and later usage and billing are ignored.
+``output_dir``
+    The folder of the job's result tables. A later run with the same folder replaces or continues them.
+``prices``
+    The dollars per credit at each service level.
+``cadence``
+    Whether a stream catches up and returns or keeps running, and how large its batches are.
+"""
 
 from __future__ import annotations
 

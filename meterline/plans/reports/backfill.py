@@ -94,8 +94,10 @@ def _sums_on_each_date(spark: SparkSession, data_dir: DataDir, first: date, last
 
 
 def _write_dates(output: Output, sums: DataFrame, dates: list[date], prices: PriceList) -> None:
-    # By range, a task writes few dates, and a large date is still written by many tasks.
+    # Each date has tasks of its own, so that a task writes few files and a large date is still written by many.
     n_tasks = n_shuffle_tasks(output.spark)
-    spread = sums.where(F.col("as_of").isin(dates)).repartitionByRange(n_tasks, "as_of", "account")
+    tasks_per_date = max(n_tasks // len(dates), 1)
+    task = F.dayofmonth("as_of") * tasks_per_date + F.pmod(F.hash("account"), tasks_per_date)
+    spread = sums.where(F.col("as_of").isin(dates)).repartitionById(n_tasks, task % n_tasks)
     lines = report_lines.account_lines(spread, days_to_month_end("as_of"), prices, keep=["as_of"])
     output.replace_dates(ACCOUNT_REPORT.table, report_lines.with_doubles(lines), dates)

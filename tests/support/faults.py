@@ -1,4 +1,4 @@
-"""Stopping a job in the middle, as a crash would."""
+"""Stopping a job in the middle, or taking away its intermediate data, as a crash would."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 class SimulatedStop(Exception):
@@ -28,3 +29,11 @@ def stopped_at(owner: object, name: str, call_no: int, after: bool = False) -> I
 
     with patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="simulated stop"):
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, which is what goes down with an executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)

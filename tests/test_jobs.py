@@ -8,6 +8,10 @@ import pytest
 
 from meterline.cli import build_parser, main
 from meterline.jobs import JOBS
+from meterline.session import configured
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import lose_executor_data
+from tests.support.plans import AS_IF_LARGE
 from tests.support.tables import charge, metering
 
 
@@ -20,6 +24,17 @@ def test_empty_tables_give_an_empty_result(spark, tables, name):
         assert rows == []
 
 
+@pytest.mark.parametrize(
+    "name", ["billed_cost_allocation", "credit_concentration", "approx_peer_percentile", "load_profile_clusters"]
+)
+def test_results_built_on_sampled_steps_survive_the_loss_of_executors(spark, awkward_dir, name):
+    with configured(spark, AS_IF_LARGE):
+        result = JOBS[name](spark, awkward_dir)
+        before = rows_of(result)
+        lose_executor_data(spark)
+        assert_same_rows(result, before)
+
+
 def test_every_job_explains_itself(capsys):
     parser = build_parser()
     for name, job in JOBS.items():
