@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Ways of combining frames that stay balanced when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,9 @@ def stack(*frames: DataFrame) -> DataFrame:
     Grouping the stack lines up several sources like a full outer join, but sums each of them before the shuffle.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def added_to(stored: DataFrame, new: DataFrame, keys: Sequence[str], *merges: Column) -> DataFrame:
+    """One row per key in ``new``, which the aggregates ``merges`` combine from its new and its ``stored`` rows."""
+    both = stack(stored, new.withColumn("_is_new", F.lit(True))).groupBy(*keys)
+    return both.agg(*merges, F.max("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.amounts import credit_total, total
 from meterline.functions.dates import moment, month_of
-from meterline.operators.joins import stack
+from meterline.operators.joins import added_to
 from meterline.periods import DEFAULT_AS_OF, month_start
 from meterline.sources.catalog import CREDIT_SUMS, METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
@@ -52,7 +52,7 @@ def incremental_daily_rollup(
     for increment in _increments(METERING.read_loads(spark, data_dir, applied), first_build_before):
         days = _rolled_up(METERING.read_loads(spark, data_dir, applied, increment.loaded_through))
         if applied:
-            days = _added_to(table.read(F.col(MONTH_PARTITION).isin(increment.months)), days)
+            days = _merged(table.read(F.col(MONTH_PARTITION).isin(increment.months)), days)
         applied = increment.loaded_through
         table.upsert(days, {"loaded_through": applied.isoformat()})
     return table.read()
@@ -73,15 +73,6 @@ def _rolled_up(metering: DataFrame) -> DataFrame:
     )
 
 
-def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``new`` days, each with what is ``stored`` for it added."""
-    return (
-        stack(stored, new.withColumn("is_changed", F.lit(True)))
-        .groupBy(*_KEY)
-        .agg(
-            *(total(name).alias(name) for name in ("n_rows", *CREDIT_SUMS.values())),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-            F.max("is_changed").alias("is_changed"),
-        )
-        .where("is_changed")
-    )
+def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in ("n_rows", *CREDIT_SUMS.values()))
+    return added_to(stored, new, _KEY, *sums, F.max("last_loaded_at").alias("last_loaded_at"))

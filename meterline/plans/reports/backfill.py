@@ -75,7 +75,8 @@ def _sums_on_each_date(spark: SparkSession, data_dir: DataDir, first: date, last
     daily = events.groupBy(*_LINE, F.greatest("usage_date", F.lit(start)).alias("as_of")).agg(
         F.sum("amount").alias("amount"), F.max("mark").alias("mark")
     )
-    calendar = carry_forward(daily, _LINE, "as_of", through=F.lit(last)).withColumns(
+    priced = daily.withColumn("mark", F.max("mark").over(Window.partitionBy(*_LINE).orderBy("as_of")))
+    calendar = carry_forward(priced, _LINE, "as_of", through=F.lit(last)).withColumns(
         {"month": month_index("as_of"), "amount": F.when(F.col("as_of") == F.col("observed"), F.col("amount"))}
     )
 
@@ -87,7 +88,7 @@ def _sums_on_each_date(spark: SparkSession, data_dir: DataDir, first: date, last
         F.sum("amount").over(month_so_far).alias("mtd"),
         F.bit_or(F.when(F.col("amount").isNotNull(), day_bit("as_of"))).over(month_so_far).alias("days"),
         F.sum("amount").over(month_before).alias("prior_month"),
-        F.max("mark").over(Window.partitionBy(*_LINE).orderBy("month", "as_of")).alias("mark"),
+        "mark",
     )
     reported = sums.where((F.col("as_of") >= first) & F.coalesce("mtd", "prior_month").isNotNull())
     return reported.withColumns({name: F.zeroifnull(name) for name in ("mtd", "prior_month", "days")})

@@ -27,7 +27,7 @@ class KeyedTable:
     cover are published together, which is what lets a job resume exactly where it stopped.
 
     So that readers open few folders, every 8th update also takes in the 7 before it, every 64th the 63 before it,
-    and so on. Nothing is overwritten or deleted: folders that ``updates`` no longer names can be expired.
+    and so on. Nothing is overwritten or deleted: it is up to you to expire :meth:`unused_folders`.
 
     If ``month`` gives a YYYYMM from the key columns, rows are stored by it and single months can be read.
     """
@@ -52,6 +52,13 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been published at {path}")
         return cls(spark, path, commit["key"], commit["schema"]).read()
 
+    @staticmethod
+    def unused_folders(spark: SparkSession, path: str) -> list[str]:
+        """The folders under ``path`` whose updates were taken in by later ones, or failed and were made again."""
+        version, commit = _last_commit(spark, path)
+        finished = (update for update in files.partition_values(spark, path, _UPDATE) if _version_of(update) <= version)
+        return [f"{path}/{_UPDATE}={update}" for update in finished if update not in commit["updates"]]
+
     def live_versions(self) -> list[int]:
         """The numbers of the updates that together make up the table, newest first."""
         return [_version_of(update) for update in self.updates]

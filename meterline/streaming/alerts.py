@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import credit_total, total
+from meterline.functions.amounts import total
 from meterline.functions.dates import days_to_month_end, month_after, month_index, month_of
-from meterline.operators.joins import attach
+from meterline.operators.joins import added_to, attach
 from meterline.periods import add_months, first_day_of, month_number
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
@@ -18,6 +18,7 @@ SCHEMA = (
     "account string, month int, prior_month decimal(38,4), crossed_at timestamp_ntz, "
     "credits_at_crossing decimal(38,4), days_left int"
 )
+HOURS_SCHEMA = "account string, start_time timestamp_ntz, credits decimal(38,4)"
 
 _KEY = ("account", "month")
 _DAY = ("account", "usage_date")
@@ -29,18 +30,16 @@ def stream_prior_month_alerts(
 ) -> DataFrame:
     """One alert per account and month, at the hour when its credits first passed the prior month's total.
 
-    The stream keeps credits per account and start time in the keyed table ``hourly_credits``. After each batch, the
-    months that it touched and the ones after them are checked again, so a late row can move or withdraw an alert in
-    the keyed table ``prior_month_alerts``.
+    Each batch is added to the keyed table ``hourly_credits``, which is too large to be kept as stream state as well.
+    The months that it touched and the ones after them are then checked again, so a late row can move or withdraw an
+    alert in the keyed table ``prior_month_alerts``.
     """
     output = Output(spark, output_dir)
-    metering = METERING.stream(spark, data_dir, cadence.source_options)
-    totals = metering.groupBy(*_HOUR).agg(credit_total().alias("credits"))
-    hours = KeyedTable(spark, output.path("hourly_credits"), _HOUR, totals.schema, month_of("start_time"))
+    hours = KeyedTable(spark, output.path("hourly_credits"), _HOUR, HOURS_SCHEMA, month_of("start_time"))
     alerts = KeyedTable(spark, output.path("prior_month_alerts"), _KEY, SCHEMA)
 
-    def check_batch(changed: DataFrame, _: int) -> None:
-        hours.upsert(changed)
+    def check_batch(rows: DataFrame, batch_id: int) -> None:
+        _add_batch(hours, rows, batch_id)
         starts = map(first_day_of, hours.last_written_months())
         nearby = {month_number(add_months(start, offset)) for start in starts for offset in (-1, 0, 1)}
         month = month_of("start_time")
@@ -48,10 +47,21 @@ def stream_prior_month_alerts(
         crossings = first_crossings(hours.read(F.col(MONTH_PARTITION).isin(nearby)))
         alerts.upsert(attach(affected.distinct(), crossings, _KEY), removed=F.col("crossed_at").isNull())
 
-    run_batches(totals, alerts.path, cadence, check_batch)
+    metering = METERING.stream(spark, data_dir, cadence.source_options)
+    run_batches(metering.select(*_HOUR, F.col("credits_used").alias("credits")), alerts.path, cadence, check_batch)
     return alerts.read()
 
 
+def _add_batch(hours: KeyedTable, rows: DataFrame, batch_id: int) -> None:
+    """Add the credits of ``rows`` to the stored ones, unless this is a replay of a batch that was added already."""
+    credits, note = total("credits").alias("credits"), {"batch_id": batch_id}
+    if not hours.version:
+        hours.upsert(rows.groupBy(*_HOUR).agg(credits), note)
+    elif batch_id > hours.note["batch_id"]:
+        months = rows.agg(F.collect_set(month_of("start_time"))).first()[0]
+        hours.upsert(added_to(hours.read(F.col(MONTH_PARTITION).isin(months)), rows, _HOUR, credits), note)
+
+
 def first_crossings(hours: DataFrame) -> DataFrame:
     """The alerts that follow from ``credits`` per account and ``start_time``.
 

@@ -131,6 +131,9 @@ class TestKeyedTable:
 
         reopened = self.open(spark, out)
         assert (reopened.note, reopened.live_versions()) == ({"step": 9}, [10, 9, 8])
+        unused = KeyedTable.unused_folders(spark, out)
+        assert len(unused) == 7
+        assert not [folder for folder in unused for file in reopened.read().inputFiles() if folder in file]
         assert dict(KeyedTable.current_rows(spark, out).collect()) == expected
         odd_keys = {key: value for key, value in expected.items() if key and key % 2}
         assert dict(reopened.read(F.col(MONTH_PARTITION) == 202402).collect()) == odd_keys
