@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has at most one row per key, null keys matching each other.
 
-    The lookup grows with the data, so it gets no broadcast hint. Adaptive execution broadcasts it if its measured
+    A lookup may grow with the data, so none is hinted here. Adaptive execution broadcasts it if its measured
     size is small, and otherwise splits a hot key's rows over many tasks. Spark can do the latter only if both sides
     come straight from a shuffle, which an aggregate joined on its own grouping key does not. Null-safe keys differ
     from the grouping key, so here it always can.

@@ -10,7 +10,7 @@ from meterline.functions.dates import month_of
 from meterline.operators.joins import attach
 from meterline.operators.series import daily_credits, monthly_credits
 from meterline.sources.catalog import METERING, DataDir
-from meterline.sources.workspace import materialize
+from meterline.sources.workspace import broadcast_if_small, materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -58,7 +58,8 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: DataDir, min_share_pct:
     Credits sum map-side to one row per account and date, which is cheap enough for the answer to be exact.
     """
     accounts = daily_credits(_active(spark, data_dir), "account")
-    days = accounts.groupBy("usage_date").agg(credit_total("credits").alias("day_credits"))
+    # There is one row per date, however large the data.
+    days = F.broadcast(accounts.groupBy("usage_date").agg(credit_total("credits").alias("day_credits")))
     heavy = attach(accounts, days, ["usage_date"]).where(F.col("credits") * 100 >= F.col("day_credits") * min_share_pct)
     return heavy.select("usage_date", "account", F.col("credits").cast(CREDITS), "day_credits")
 
@@ -74,7 +75,7 @@ def approx_peer_percentile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     credits = F.col("credits").cast("double")
     levels = [(index + 0.5) / _N_CUT_POINTS for index in range(_N_CUT_POINTS)]
     # Cut points depend on the order of merging, so they are fixed once: a repeated task must see the same ones.
-    groups = materialize(
+    groups = broadcast_if_small(
         names.groupBy(*peers).agg(
             F.count("*").alias("n_peers"), F.percentile_approx(credits, levels, _QUANTILE_ACCURACY).alias("cuts")
         )

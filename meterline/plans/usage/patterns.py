@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import CREDITS, credit_total, quotient, share_pct, total
+from meterline.functions.amounts import CREDITS, credit_total, quotient, share_pct
 from meterline.functions.dates import hour_start, month_of
+from meterline.operators.joins import attach
 from meterline.operators.series import complete_grid, daily_credits
 from meterline.sources.catalog import METERING, DataDir
+from meterline.sources.workspace import broadcast_if_small
 
 _HOURS_OF_WEEK = range(7 * 24)
 
@@ -48,29 +50,27 @@ def hour_of_week_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def monthly_peak_hours(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each account's most expensive clock hour of every month, and the warehouse or service that drove it."""
-    largest_first = (-F.col("credits")).alias("largest_first")
+    rows = METERING.read(spark, data_dir).withColumn("hour", hour_start(F.col("start_time")))
+
+    def largest(tie_break: str) -> Column:
+        return F.min(F.struct((-F.col("credits")).alias("negated"), tie_break))
+
+    peaks = (
+        rows.groupBy("account", "hour")
+        .agg(credit_total().alias("credits"))
+        .groupBy("account", month_of("hour").alias("month"))
+        .agg(F.count("*").alias("n_hours"), largest("hour")["hour"].alias("hour"))
+    )
     names = (
-        METERING.read(spark, data_dir)
-        .groupBy("account", hour_start(F.col("start_time")).alias("hour"), "name")
+        attach(rows, broadcast_if_small(peaks), ["account", "hour"], "inner")
+        .groupBy(*peaks.columns, "name")
         .agg(credit_total().alias("credits"))
     )
-    hours = names.groupBy("account", "hour").agg(
-        total("credits").alias("credits"),
+    return names.groupBy("account", "month", "n_hours", F.col("hour").alias("peak_hour")).agg(
+        credit_total("credits").alias("peak_credits"),
         F.count("*").alias("n_names"),
-        F.min(F.struct(largest_first, "name")).alias("top"),
-    )
-    months = hours.groupBy("account", month_of("hour").alias("month")).agg(
-        F.count("*").alias("n_hours"), F.min(F.struct(largest_first, "hour", "n_names", "top")).alias("peak")
-    )
-    return months.select(
-        "account",
-        "month",
-        "n_hours",
-        F.col("peak.hour").alias("peak_hour"),
-        (-F.col("peak.largest_first")).alias("peak_credits"),
-        "peak.n_names",
-        F.col("peak.top.name").alias("top_name"),
-        (-F.col("peak.top.largest_first")).alias("top_name_credits"),
+        largest("name")["name"].alias("top_name"),
+        (-largest("name")["negated"]).alias("top_name_credits"),
     )
 
 

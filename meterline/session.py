@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints: adaptive execution broadcasts a side whose measured size is small
-    # and otherwise splits the partitions of hot keys.
+    # Adaptive execution broadcasts a side whose measured size is small, and otherwise splits the rows of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

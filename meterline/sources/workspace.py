@@ -7,8 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterline.functions.amounts import total
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,6 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Materialize ``lookup`` and mark it for broadcast if its measured size allows, unless the session forbids that.
+
+    Adaptive execution makes the same choice, but only after it has shuffled the other side of the join.
+    """
+    stored = materialize(lookup)
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        return stored
+    # Rows as JSON, with their column names, are about as large as rows in memory, whatever their types.
+    size = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Their lineage stays, so lost parts are computed again."""

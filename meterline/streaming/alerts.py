@@ -12,6 +12,7 @@ from meterline.periods import add_months, first_day_of, month_number
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
+from meterline.sources.workspace import broadcast_if_small
 from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
 
 SCHEMA = (
@@ -70,7 +71,7 @@ def first_crossings(hours: DataFrame) -> DataFrame:
     dated = hours.withColumn("usage_date", F.col("start_time").cast("date"))
     day_so_far = Window.partitionBy(*_DAY).orderBy("start_time").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        attach(dated, _candidate_days(dated), _DAY, "inner")
+        attach(dated, broadcast_if_small(_candidate_days(dated)), _DAY, "inner")
         .withColumn("running", F.col("opening") + F.sum("credits").over(day_so_far))
         .where(F.col("running") > F.col("prior_month"))
         .groupBy("account", month_of("usage_date").alias("month"), "prior_month")

@@ -16,6 +16,7 @@ from meterline.periods import month_number
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
+from meterline.sources.workspace import broadcast_if_small
 from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
 
 SCHEMA = "account string, usage_date date, n_rows bigint, credits decimal(38,4), last_start_time timestamp_ntz"
@@ -38,7 +39,7 @@ def stream_daily_credits(
         if first is None:
             return batch
         stored = table.read(F.col(MONTH_PARTITION).between(month_number(first), month_number(last)))
-        reopened = attach(batch.select(*_DAY).distinct(), stored.select(*_DAY), _DAY, "left_semi")
+        reopened = broadcast_if_small(attach(batch.select(*_DAY).distinct(), stored.select(*_DAY), _DAY, "left_semi"))
         return stack(batch, attach(METERING.read(spark, data_dir, first, last), reopened, _DAY, "left_semi"))
 
     def total_batch(batch: DataFrame, _: int) -> None:

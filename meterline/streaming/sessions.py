@@ -15,6 +15,7 @@ from meterline.operators.joins import attach, stack
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
+from meterline.sources.workspace import broadcast_if_small
 from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
 
 SCHEMA = (
@@ -57,7 +58,8 @@ def session_changes(stored: DataFrame, metering: DataFrame) -> DataFrame:
     reach = metering.groupBy(*_SERIES).agg(
         F.min("start_time").alias("earliest"), _hour_later(F.max("start_time")).alias("latest")
     )
-    nearby = attach(stored, reach, _SERIES, "inner").where((end >= F.col("earliest")) & (start <= F.col("latest")))
+    in_reach = (end >= F.col("earliest")) & (start <= F.col("latest"))
+    nearby = attach(stored, broadcast_if_small(reach), _SERIES, "inner").where(in_reach)
     reopened = nearby.select(*_SERIES, start.alias("start"), _length(start, end), "n_rows", "credits")
     sessions = _joined(stack(reopened, _stretches(metering)))
     return stack(sessions, attach(nearby.select(*_KEY), sessions.select(*_KEY), _KEY, "left_anti"))

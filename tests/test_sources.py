@@ -16,7 +16,7 @@ from meterline.sources.catalog import METERING, MONTH_PARTITION, STORAGE, Schema
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
 from meterline.sources.skipping import time_range_options
-from meterline.sources.workspace import SHARED_DIR_SETTING, shared_dir
+from meterline.sources.workspace import MAX_BROADCAST_BYTES, SHARED_DIR_SETTING, broadcast_if_small, shared_dir
 from meterline.streaming.redelivery import stream_daily_credits
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_at
@@ -114,6 +114,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_dir(cluster)
 
 
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (MAX_BROADCAST_BYTES // 100, False)])
+def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark, text_length, is_broadcast):
+    lookup = broadcast_if_small(spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_length)))
+    assert ("strategy=broadcast" in lookup._jdf.queryExecution().analyzed().toString()) == is_broadcast
+
+
 class TestKeyedTable:
     SCHEMA = "key int, value int"
 
