@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same to every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def overlap(spark: SparkSession, *paths: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
     located = (_locate(spark, path) for path in paths)
