@@ -46,11 +46,14 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def slices_by_size(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
+    """Consecutive slices. All items of a slice but its last are smaller than ``max_size`` together."""
+    cuts = np.flatnonzero(starts_run(offsets_of(sizes)[:-1] // max_size)).tolist()
+    return map(slice, cuts, [*cuts[1:], len(sizes)])
+
+
 def portions(texts: pa.Array, max_bytes: int = SHARD_BYTES) -> Iterator[slice]:
-    """Slices of whole texts. All texts of a slice but its last hold less than ``max_bytes`` together."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(starts_run(offsets_of(sizes)[:-1] // max_bytes)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
 def shards(batches: Iterable[pa.RecordBatch], max_bytes: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
@@ -78,3 +81,17 @@ def from_tuples(rows: Iterable[tuple], row_type: pa.StructType) -> Iterator[pa.R
             held, size = [], 0
     if held:
         yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 2**16) -> Iterator[pa.Table]:
+    """Rows that are sorted by the number ``key``, in tables that never part the rows of one key."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group and sum(map(len, held)) + last_group >= min_rows:
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held, batch = [], batch[last_group:]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)

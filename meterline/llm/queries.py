@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.decontamination import contamination
 from meterline.llm.frames import on_all_cores, read_table
 from meterline.llm.html_text import main_text
+from meterline.llm.jaccard_join import similar_groups
+from meterline.llm.language_id import LanguageIdentifier
+from meterline.llm.lm_scoring import score_documents
+from meterline.llm.piece_coding import decoded_text, encode_documents
+from meterline.llm.piece_model import PieceModel
 from meterline.llm.secret_scan import RULES, secret_spans
+from meterline.llm.spot_signatures import duplicate_classes, fingerprint, likeness, spot_signatures
+from meterline.llm.token_files import read_token_files, write_token_files
+from meterline.sources.output import Output
+
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +57,53 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", *map(n_plain, RULES), digest, listed(F.col("found")).alias("spans"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    return similar_groups(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and spans, by a model that hasn't seen the quarter marked ``held_out``."""
+    docs, held_out = _documents(spark, data_dir), _fold(4) == 2
+    model = LanguageIdentifier.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("found"))
+    spans = F.transform("found.spans", lambda span: F.concat_ws(":", span.lang, span.start, span.end))
+    lang = F.col("found.lang").alias("lang_pred")
+    return found.select("doc_id", "held_out", lang, "found.score", F.array_join(spans, ",").alias("spans"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return checked_pieces(_documents(spark, data_dir), tokenizer_dir)
+
+
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode ``docs`` and decode them again: ``doc_id``, ``n_pieces``, ``ids`` and ``round_trip``."""
+    model = PieceModel.load(_tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE))
+    is_same = F.xxhash64(decoded_text("ids", model)) == F.col("text_hash")
+    encoded = encode_documents(docs, model)
+    return encoded.select("doc_id", _n_elements("ids").alias("n_pieces"), "ids", is_same.alias("round_trip"))
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and CRC-32 of its 32-bit ids."""
+
+    def checksums(rows: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in rows], pa.int64())
+
+    folder = Output(spark, output_dir).path("tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, _tokenizer_file(tokenizer_dir, BYTE_PAIR_FILE))
+    checksum = F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32")
+    return read_token_files(spark, folder).select("doc_id", "start", _n_elements("ids").alias("n_tokens"), checksum)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of the corpus without the tenth marked ``held_out``."""
+    return score_documents(_documents(spark, data_dir), _fold(10) != 0)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     pages = on_all_cores(read_table(spark, data_dir, "pages"), "page_id")
@@ -49,9 +111,43 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def compare_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprint each row's ``text`` and ``edited_text``, and liken the former to the latter and to ``next_text``."""
+    signed = versions.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        spot_signatures("text").alias("own"),
+        spot_signatures("edited_text").alias("edited"),
+        spot_signatures("next_text").alias("next"),
+    )
+    return signed.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprint("own").alias("fingerprint"),
+        fingerprint("edited").alias("edited_fingerprint"),
+        likeness("own", "edited").alias("near_edited"),
+        likeness("own", "next").alias("near_next"),
+    )
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents whose spot signatures agree to 80% or more."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 
 
 def _n_elements(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -29,6 +29,14 @@ class Words:
         numbered = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         return cls(numbered.dictionary, numbered.indices.to_numpy(), offsets)
 
+    @classmethod
+    def cut_where(cls, data: bytes, is_start: np.ndarray, text_offsets: np.ndarray) -> Words:
+        """Cut the texts in ``data`` before each byte that ``is_start`` marks, so that their words add up to them."""
+        is_cut = np.append(is_start, True)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return cls.cut(data, cuts, np.searchsorted(cuts, text_offsets))
+
     @property
     def n_words(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -41,6 +49,17 @@ class Words:
         """A 64-bit hash for each word of the vocabulary, the same in every task."""
         return hash_words(self.vocabulary)
 
+    def joined(self, replacements: pa.Array) -> pa.Array:
+        """Each text with its words replaced by the bytes that ``replacements`` has for the vocabulary."""
+        return concatenated(replacements.take(self.ids), self.offsets)
+
+
+def concatenated(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The binary ``values`` between consecutive ``offsets`` as one value each, without copying them."""
+    _, starts, data = values.cast(pa.large_binary()).buffers()
+    cuts = np.frombuffer(starts, np.int64)[values.offset + offsets]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+
 
 def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
