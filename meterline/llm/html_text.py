@@ -8,6 +8,7 @@ threshold that further parts of the article must reach, and below which link lis
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -60,13 +61,16 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 
 def _mark_furniture(nodes: list[Node]) -> None:
-    """Pass furniture marks down the tree, except those of wrappers around the headline and most of the text."""
+    """Pass furniture marks down the tree, except from wrappers that hold the headline and outweigh all unmarked text."""
     wrappers: set[Node] = set()
-    for node in reversed(nodes):
+    unmarked_chars = Counter({node: _plain_chars(node) for node in nodes if node.text})
+    for node in nodes[:0:-1]:
         if node.tag in ("h1", "main") or node in wrappers:
             wrappers.update([node, node.parent])
+        if not node.is_furniture:
+            unmarked_chars[node.parent] += unmarked_chars[node]
     for node in nodes[1:]:
-        is_wrapper = node in wrappers and node.tag != "header" and 2 * _plain_chars(node) > _plain_chars(nodes[0])
+        is_wrapper = node in wrappers and node.tag != "header" and _plain_chars(node) > unmarked_chars[nodes[0]]
         node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_wrapper)
 
 

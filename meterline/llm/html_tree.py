@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-sidebar say what an element comes with, not what it is.
+_STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{32,};?")
 
@@ -160,5 +162,5 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
         return True
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     return not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and not in_article)
