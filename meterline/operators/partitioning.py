@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.session import is_one_process
+
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -17,7 +19,7 @@ def n_shuffle_tasks(spark: SparkSession) -> int:
     That is the session's setting, except that a single machine gains nothing from more tasks than it has cores.
     """
     configured = int(spark.conf.get(SHUFFLE_TASKS_SETTING))
-    return min(configured, n_cores(spark)) if spark.sparkContext.master.startswith("local") else configured
+    return min(configured, n_cores(spark)) if is_one_process(spark) else configured
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -28,8 +30,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 def for_parsing(scan: DataFrame, row_id: str) -> DataFrame:
     """Spread a table of texts, unless it is large enough to keep all cores busy without a shuffle.
 
-    Text compresses so well that a few row groups, each read by a single task, can hold minutes of parsing. The
-    batches of a stream are taken to be small.
+    Text compresses so well that a few row groups, each read by a single task, can hold minutes of parsing.
     """
-    is_large = not scan.isStreaming and scan.rdd.getNumPartitions() > n_cores(scan.sparkSession)
+    is_large = scan.rdd.getNumPartitions() > n_cores(scan.sparkSession)
     return scan if is_large else spread_by(scan, row_id)

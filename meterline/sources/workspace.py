@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.amounts import total
+from meterline.session import is_one_process
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -20,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_one_process(spark):
             raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="meterline-")
     if context.getCheckpointDir() is None:
