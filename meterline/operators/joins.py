@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of a prefilter has at most this many words of 64 bits, however many keys it stands for.
+FILTER_WORDS = 2**20
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has at most one row per key, null keys matching each other.
@@ -31,7 +34,22 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and a few others, picked without shuffling ``rows``.
+
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Keys need one type on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def added_to(stored: DataFrame, new: DataFrame, keys: Sequence[str], *merges: Column) -> DataFrame:
-    """One row per key in ``new``, which the aggregates ``merges`` combine from its new and its ``stored`` rows."""
-    both = stack(stored, new.withColumn("_is_new", F.lit(True))).groupBy(*keys)
+    """One row per key in ``new``, which the aggregates ``merges`` combine from its new and its ``stored`` rows.
+
+    Hardly any stored row of another key is shuffled.
+    """
+    both = stack(prefiltered(stored, new, keys), new.withColumn("_is_new", F.lit(True))).groupBy(*keys)
     return both.agg(*merges, F.max("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")

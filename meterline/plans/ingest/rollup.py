@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import credit_total, total
+from meterline.functions.amounts import total
 from meterline.functions.dates import moment, month_of
-from meterline.operators.joins import added_to
 from meterline.periods import DEFAULT_AS_OF, month_start
-from meterline.sources.catalog import CREDIT_SUMS, METERING, MONTH_PARTITION, DataDir
+from meterline.sources.catalog import CREDIT_SUMS, METERING, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
+from meterline.sources.workspace import materialize
+from meterline.streaming.runner import CATCH_UP, merge_once, run_batches
 
 DAILY_ROLLUP = "daily_rollup"
 SCHEMA = (
@@ -23,14 +23,7 @@ SCHEMA = (
 )
 
 _KEY = ("account", "name", "usage_date")
-
-
-@dataclass(frozen=True, order=True)
-class _Increment:
-    """The loads up to ``loaded_through`` that follow the previous increment, and the usage months they touch."""
-
-    loaded_through: datetime
-    months: list[int]
+_FIRST_BUILD = 0
 
 
 def incremental_daily_rollup(
@@ -42,37 +35,19 @@ def incremental_daily_rollup(
     """Keep daily credits per warehouse or service up to date, late rows included, and return them.
 
     The keyed table ``daily_rollup`` is built from the loads before ``first_build_before``. Later ones are merged in
-    a calendar month at a time, and only the days that they change are written. Each step is published together
-    with the last ``loaded_at`` it covers, so a restart or a later run takes exactly the loads after that.
+    a calendar month at a time, and only the days that they change are written. Spark's file source records which
+    files are applied, so a restart or a later run takes exactly the others, whatever ``loaded_at`` their rows have.
     """
-    path = Output(spark, output_dir).path(DAILY_ROLLUP)
-    table = KeyedTable(spark, path, _KEY, SCHEMA, month_of("usage_date"))
-    applied = datetime.fromisoformat(table.note["loaded_through"]) if table.version else None
-
-    for increment in _increments(METERING.read_loads(spark, data_dir, applied), first_build_before):
-        days = _rolled_up(METERING.read_loads(spark, data_dir, applied, increment.loaded_through))
-        if applied:
-            days = _merged(table.read(F.col(MONTH_PARTITION).isin(increment.months)), days)
-        applied = increment.loaded_through
-        table.upsert(days, {"loaded_through": applied.isoformat()})
+    table = KeyedTable(spark, Output(spark, output_dir).path(DAILY_ROLLUP), _KEY, SCHEMA, month_of("usage_date"))
+    sums = [total(name).alias(name) for name in ("n_rows", *CREDIT_SUMS.values())]
+    merges = [*sums, F.max("last_loaded_at").alias("last_loaded_at")]
+    step = F.when(F.col("loaded_at") >= moment(first_build_before), month_of("loaded_at")).otherwise(_FIRST_BUILD)
+
+    def merge_files(metering: DataFrame, batch_id: int) -> None:
+        rows = metering.withColumns({"step": step, "n_rows": F.lit(1), "last_loaded_at": F.col("loaded_at")})
+        days = materialize(rows.withColumnsRenamed(CREDIT_SUMS).groupBy(*_KEY, "step").agg(*merges))
+        for number in sorted(days.agg(F.collect_set("step")).first()[0]):
+            merge_once(table, days.where(F.col("step") == number), [batch_id, number], *merges)
+
+    run_batches(METERING.stream(spark, data_dir, CATCH_UP.source_options), table.path, CATCH_UP, merge_files)
     return table.read()
-
-
-def _increments(pending: DataFrame, first_build_before: date) -> list[_Increment]:
-    """The steps in which to apply ``pending``. There is at most one per calendar month."""
-    step = F.when(F.col("loaded_at") >= moment(first_build_before), month_of("loaded_at"))
-    steps = pending.groupBy(step).agg(F.max("loaded_at"), F.collect_set(month_of("usage_date")))
-    return sorted(_Increment(loaded_through, months) for _, loaded_through, months in steps.collect())
-
-
-def _rolled_up(metering: DataFrame) -> DataFrame:
-    return metering.groupBy(*_KEY).agg(
-        F.count("*").alias("n_rows"),
-        *(credit_total(column).alias(name) for column, name in CREDIT_SUMS.items()),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-
-
-def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-    sums = (total(name).alias(name) for name in ("n_rows", *CREDIT_SUMS.values()))
-    return added_to(stored, new, _KEY, *sums, F.max("last_loaded_at").alias("last_loaded_at"))

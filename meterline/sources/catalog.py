@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from meterline.functions.dates import moment
-from meterline.periods import ONE_DAY, month_number
+from meterline.periods import month_number
 from meterline.sources import files
-from meterline.sources.skipping import time_range_options
 
 # A folder holding one ``<table>.parquet`` file or folder per table, or the location of each table by name.
 # A location is a Parquet path, or ``table:NAME`` for a table or view of any format in the session's catalog.
@@ -52,18 +51,7 @@ class Source:
         self, spark: SparkSession, data_dir: DataDir, first: date | None = None, last: date | None = None
     ) -> DataFrame:
         """The rows dated ``first`` through ``last``; an omitted end is open."""
-        reader = spark.read.options(**self._skipping(spark, first, last))
-        return self._between(self._load(reader, self.path(data_dir)), first, last)
-
-    def read_loads(
-        self, spark: SparkSession, data_dir: DataDir, after: datetime | None, through: datetime = datetime.max
-    ) -> DataFrame:
-        """The rows of any date that were loaded later than ``after``, if given, and no later than ``through``."""
-        reader = spark.read.options(**time_range_options(spark, "loaded_at", after or datetime.min, through))
-        rows = self._load(reader, self.path(data_dir))
-        if after:
-            rows = rows.where(F.col("loaded_at") > moment(after))
-        return self._between(rows.where(F.col("loaded_at") <= moment(through)), None, None)
+        return self._between(self._load(spark.read, self.path(data_dir)), first, last)
 
     def stream(
         self,
@@ -78,8 +66,7 @@ class Source:
         if not location.startswith(CATALOG_PREFIX) and files.is_file(spark, location):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern matching only it.
             location = f"{location[:-1]}[{location[-1]}]"
-        reader = spark.readStream.options(**options, **self._skipping(spark, first, last))
-        return self._between(self._load(reader, location), first, last)
+        return self._between(self._load(spark.readStream.options(**options), location), first, last)
 
     def verify(self, spark: SparkSession, data_dir: DataDir) -> None:
         """Raise :class:`SchemaMismatch` if the stored table departs from its declaration. Extra columns may exist."""
@@ -107,12 +94,6 @@ class Source:
         declared = [F.col(column).cast(data_type).alias(column) for column, data_type in self.types.items()]
         return rows.select(*declared, *{MONTH_PARTITION}.intersection(rows.columns))
 
-    def _skipping(self, spark: SparkSession, first: date | None, last: date | None) -> dict[str, str]:
-        if not self.time_column or not (first or last):
-            return {}
-        earliest, latest = datetime.combine(first or date.min, time.min), datetime.combine(last or date.max, time.max)
-        return time_range_options(spark, self.time_column, earliest, latest)
-
     def _between(self, rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
         if MONTH_PARTITION in rows.columns:
             if first:
@@ -120,11 +101,11 @@ class Source:
             if last:
                 rows = rows.where(F.col(MONTH_PARTITION) <= month_number(last))
             rows = rows.drop(MONTH_PARTITION)
-        dated_by, bound = (F.col(self.time_column), moment) if self.time_column else (F.col("usage_date"), F.lit)
+        dated_by = F.col(self.time_column or "usage_date")
         if first:
-            rows = rows.where(dated_by >= bound(first))
+            rows = rows.where(dated_by >= (moment(first) if self.time_column else first))
         if last:
-            rows = rows.where(dated_by < bound(last + ONE_DAY))
+            rows = rows.where(dated_by <= (moment(datetime.combine(last, time.max)) if self.time_column else last))
         return rows.withColumn("usage_date", dated_by.cast("date")) if self.time_column else rows
 
 
@@ -207,7 +188,12 @@ REQUESTS = Source(
     time_column="received_at",
 )
 
-SOURCES = (METERING, STORAGE, BILLING, RESTATEMENTS, EXPORTS, SETTINGS, REQUESTS)
+REPLIES = Source(
+    "webhook_responses",
+    {"response_id": "bigint", "url": "string", "attempt": "int", "status_code": "int", "body": "string"},
+)
+
+SOURCES = (METERING, STORAGE, BILLING, RESTATEMENTS, EXPORTS, SETTINGS, REQUESTS, REPLIES)
 USAGE_SOURCES = {"metering": METERING, "storage": STORAGE, "billing": BILLING}
 
 

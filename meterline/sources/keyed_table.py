@@ -72,10 +72,6 @@ class KeyedTable:
         """The rows of the last update, together with those of any earlier updates that it took in."""
         return self._visible(self._scan(self.updates[:1]))
 
-    def last_written_months(self) -> list[int]:
-        """The months of :meth:`last_written`, in order."""
-        return self._months_in(self.updates[:1])
-
     def upsert(self, rows: DataFrame, note: dict[str, Any] | None = None, removed: Column | None = None) -> None:
         """Publish ``rows``, at most one per key, as the current ones. Where ``removed`` holds, the key leaves."""
         version = self.version + 1

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.amounts import total
-from meterline.functions.dates import days_to_month_end, month_after, month_index, month_of
-from meterline.operators.joins import added_to, attach
-from meterline.periods import add_months, first_day_of, month_number
-from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
+from meterline.functions.dates import days_to_month_end, month_index, month_of
+from meterline.operators.joins import attach, prefiltered
+from meterline.sources.catalog import METERING, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
-from meterline.sources.workspace import broadcast_if_small
-from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
+from meterline.sources.workspace import materialize
+from meterline.streaming.runner import CATCH_UP, Cadence, in_months_of, merge_once, run_batches
 
 SCHEMA = (
     "account string, month int, prior_month decimal(38,4), crossed_at timestamp_ntz, "
@@ -32,20 +31,23 @@ def stream_prior_month_alerts(
     """One alert per account and month, at the hour when its credits first passed the prior month's total.
 
     Each batch is added to the keyed table ``hourly_credits``, which is too large to be kept as stream state as well.
-    The months that it touched and the ones after them are then checked again, so a late row can move or withdraw an
-    alert in the keyed table ``prior_month_alerts``.
+    Its accounts are then checked again in the months that it touched and the ones after them, so a late row can move
+    or withdraw an alert in the keyed table ``prior_month_alerts``.
     """
     output = Output(spark, output_dir)
     hours = KeyedTable(spark, output.path("hourly_credits"), _HOUR, HOURS_SCHEMA, month_of("start_time"))
     alerts = KeyedTable(spark, output.path("prior_month_alerts"), _KEY, SCHEMA)
 
     def check_batch(rows: DataFrame, batch_id: int) -> None:
-        _add_batch(hours, rows, batch_id)
-        starts = map(first_day_of, hours.last_written_months())
-        nearby = {month_number(add_months(start, offset)) for start in starts for offset in (-1, 0, 1)}
-        month = month_of("start_time")
-        affected = hours.last_written().select("account", F.explode(F.array(month, month_after(month))).alias("month"))
-        crossings = first_crossings(hours.read(F.col(MONTH_PARTITION).isin(nearby)))
+        merge_once(hours, rows, [batch_id], total("credits").alias("credits"))
+        if not alerts.version:
+            alerts.upsert(first_crossings(hours.read()))
+            return
+        first_day = F.trunc(F.to_date("start_time"), "month")
+        touched = materialize(rows.select("account", first_day.alias("first")).distinct())
+        affected, needed = _months_around(touched, 0, 1), _months_around(touched, -1, 0, 1)
+        nearby = hours.read(in_months_of(needed, "month")).withColumn("month", month_of("start_time"))
+        crossings = first_crossings(materialize(prefiltered(nearby, needed, _KEY).drop("month")))
         alerts.upsert(attach(affected.distinct(), crossings, _KEY), removed=F.col("crossed_at").isNull())
 
     metering = METERING.stream(spark, data_dir, cadence.source_options)
@@ -53,14 +55,9 @@ def stream_prior_month_alerts(
     return alerts.read()
 
 
-def _add_batch(hours: KeyedTable, rows: DataFrame, batch_id: int) -> None:
-    """Add the credits of ``rows`` to the stored ones, unless this is a replay of a batch that was added already."""
-    credits, note = total("credits").alias("credits"), {"batch_id": batch_id}
-    if not hours.version:
-        hours.upsert(rows.groupBy(*_HOUR).agg(credits), note)
-    elif batch_id > hours.note["batch_id"]:
-        months = rows.agg(F.collect_set(month_of("start_time"))).first()[0]
-        hours.upsert(added_to(hours.read(F.col(MONTH_PARTITION).isin(months)), rows, _HOUR, credits), note)
+def _months_around(touched: DataFrame, *offsets: int) -> DataFrame:
+    months = F.array(*(month_of(F.add_months("first", offset)) for offset in offsets))
+    return touched.select("account", F.explode(months).alias("month"))
 
 
 def first_crossings(hours: DataFrame) -> DataFrame:
@@ -70,8 +67,9 @@ def first_crossings(hours: DataFrame) -> DataFrame:
     """
     dated = hours.withColumn("usage_date", F.col("start_time").cast("date"))
     day_so_far = Window.partitionBy(*_DAY).orderBy("start_time").rowsBetween(Window.unboundedPreceding, 0)
+    candidates = materialize(_candidate_days(dated))
     return (
-        attach(dated, broadcast_if_small(_candidate_days(dated)), _DAY, "inner")
+        attach(prefiltered(dated, candidates, _DAY), candidates, _DAY, "inner")
         .withColumn("running", F.col("opening") + F.sum("credits").over(day_so_far))
         .where(F.col("running") > F.col("prior_month"))
         .groupBy("account", month_of("usage_date").alias("month"), "prior_month")

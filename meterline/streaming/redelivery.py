@@ -1,7 +1,7 @@
 """Daily totals of a stream that may deliver the same row again, any time later.
 
-Spark's streaming ``dropDuplicates`` would hold every row ever seen as state, a second copy of the history, and would
-send all copies of a row to one task. Here the history itself serves as the record of what has been seen.
+Spark's streaming ``dropDuplicates`` would hold every row ever seen as state, and would send all copies of a row to one
+task. Here the seen rows lie in Parquet by date, so a batch looks only at the dates that it has rows for.
 """
 
 from __future__ import annotations
@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import credit_total
+from meterline.functions.amounts import total
 from meterline.functions.dates import month_of
-from meterline.operators.joins import attach, stack
+from meterline.operators.joins import attach, prefiltered
 from meterline.periods import month_number
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
-from meterline.sources.workspace import broadcast_if_small
-from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
+from meterline.streaming.runner import CATCH_UP, Cadence, is_pending, merge_once, run_batches
 
 SCHEMA = "account string, usage_date date, n_rows bigint, credits decimal(38,4), last_start_time timestamp_ntz"
 
@@ -29,29 +28,30 @@ def stream_daily_credits(
 ) -> DataFrame:
     """Daily credits per account in the keyed table ``daily_credits``. A row delivered again counts only once.
 
-    A day that is new to the table is summed from the batch. A day that is stored already is summed again from its
-    rows in the history, because the batch may repeat some of them. Replaying a batch therefore does no harm.
+    Rows are the same if they differ in nothing but ``loaded_at``. Those that a batch brings for the first time are
+    stored under its id in the keyed table ``seen_rows``, and from there added to the totals.
     """
-    table = KeyedTable(spark, Output(spark, output_dir).path("daily_credits"), _DAY, SCHEMA, month_of("usage_date"))
-
-    def with_earlier_rows(batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min("usage_date"), F.max("usage_date")).first()
-        if first is None:
-            return batch
-        stored = table.read(F.col(MONTH_PARTITION).between(month_number(first), month_number(last)))
-        reopened = broadcast_if_small(attach(batch.select(*_DAY).distinct(), stored.select(*_DAY), _DAY, "left_semi"))
-        return stack(batch, attach(METERING.read(spark, data_dir, first, last), reopened, _DAY, "left_semi"))
-
-    def total_batch(batch: DataFrame, _: int) -> None:
-        table.upsert(distinct_daily_totals(with_earlier_rows(batch) if table.version else batch))
-
-    run_batches(METERING.stream(spark, data_dir, cadence.source_options), table.path, cadence, total_batch)
-    return table.read()
-
-
-def distinct_daily_totals(metering: DataFrame) -> DataFrame:
-    """Rows and credits per account and date, counting once the rows that differ in nothing but ``loaded_at``."""
-    days = metering.drop("loaded_at").distinct().groupBy(*_DAY)
-    return days.agg(
-        F.count("*").alias("n_rows"), credit_total().alias("credits"), F.max("start_time").alias("last_start_time")
-    )
+    output, month = Output(spark, output_dir), month_of("usage_date")
+    metering = METERING.stream(spark, data_dir, cadence.source_options).drop("loaded_at")
+    seen_schema = f"{metering.schema.toDDL()}, batch bigint"
+    seen = KeyedTable(spark, output.path("seen_rows"), metering.columns, seen_schema, month)
+    totals = KeyedTable(spark, output.path("daily_credits"), _DAY, SCHEMA, month)
+
+    def add_batch(rows: DataFrame, batch_id: int) -> None:
+        if is_pending(seen, [batch_id]):
+            new = (_unseen(rows, seen) if seen.version else rows).distinct().sortWithinPartitions(month, "usage_date")
+            seen.upsert(new.withColumn("batch", F.lit(batch_id)), {"position": [batch_id]})
+        added = seen.last_written().where(F.col("batch") == batch_id).withColumn("n_rows", F.lit(1))
+        added = added.withColumnsRenamed({"credits_used": "credits", "start_time": "last_start_time"})
+        sums = (total(name).alias(name) for name in ("n_rows", "credits"))
+        merge_once(totals, added, [batch_id], *sums, F.max("last_start_time").alias("last_start_time"))
+
+    run_batches(metering, totals.path, cadence, add_batch)
+    return totals.read()
+
+
+def _unseen(rows: DataFrame, seen: KeyedTable) -> DataFrame:
+    dates = rows.agg(F.collect_set("usage_date")).first()[0]
+    months = set(map(month_number, dates))
+    earlier = seen.read(F.col(MONTH_PARTITION).isin(months)).where(F.col("usage_date").isin(dates))
+    return attach(rows, prefiltered(earlier.select(*seen.key), rows, seen.key), seen.key, "left_anti")

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import money_total
+from meterline.functions.amounts import MONEY, total
 from meterline.functions.dates import month_of
-from meterline.operators.joins import attach, stack
-from meterline.operators.restatements import CHARGE_KEY, winning_changes
-from meterline.periods import first_day_of, month_end
-from meterline.sources.catalog import BILLING, MONTH_PARTITION, RESTATEMENTS, DataDir
+from meterline.operators.joins import stack
+from meterline.operators.restatements import CHARGE_KEY
+from meterline.sources.catalog import BILLING, RESTATEMENTS, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
-from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
+from meterline.streaming.runner import CATCH_UP, Cadence, merge_once, run_batches
 
 SCHEMA = "account string, month int, original_spend decimal(38,2), restated_spend decimal(38,2), n_changed bigint"
 
 _KEY = ("account", "month")
+_CHANGE = "struct<change_id: bigint, amount: decimal(18,2)>"
+# A charge as it is, and as it was before the last batch that touched it.
+_CHARGES_SCHEMA = (
+    ", ".join(f"{name} {BILLING.types[name]}" for name in CHARGE_KEY)
+    + f", billed {MONEY}, change {_CHANGE}, old_billed {MONEY}, old_change {_CHANGE}, batch bigint"
+)
 
 
 def stream_restated_spend(
@@ -25,51 +30,46 @@ def stream_restated_spend(
 ) -> DataFrame:
     """Each account's monthly spend before and after restatements, in the keyed table ``restated_spend``.
 
-    The stream keeps the winning change of every charge in the keyed table ``winning_changes``. After each batch, the
-    stored billing is summed again, but only for the accounts and months that got a change or new billing rows.
+    The keyed table ``charges`` holds the billed sum and the winning change of every charge. A batch updates the
+    charges that it has changes or new billing rows for, and the months take the differences. No billing is read twice.
     """
     output = Output(spark, output_dir)
-    changes = RESTATEMENTS.stream(spark, data_dir, cadence.source_options)
-    # New billing only has to mark its account and month, which it does as a charge without a change.
-    marks = BILLING.stream(spark, data_dir, cadence.source_options).select(
-        "account", F.trunc("usage_date", "month").alias("usage_date")
-    )
-    updates = winning_changes(stack(changes, marks), "usage_in_currency")
-    winners = KeyedTable(spark, output.path("winning_changes"), CHARGE_KEY, updates.schema, month_of("usage_date"))
+    charges = KeyedTable(spark, output.path("charges"), CHARGE_KEY, _CHARGES_SCHEMA, month_of("usage_date"))
     spend = KeyedTable(spark, output.path("restated_spend"), _KEY, SCHEMA)
+    amount = F.col("usage_in_currency")
+    change = F.struct("change_id", F.when(~F.col("is_deleted"), amount).alias("amount"))
+    events = stack(
+        BILLING.stream(spark, data_dir, cadence.source_options).select(*CHARGE_KEY, amount.alias("billed")),
+        RESTATEMENTS.stream(spark, data_dir, cadence.source_options).select(*CHARGE_KEY, change.alias("change")),
+    )
 
-    def restate_batch(changed: DataFrame, _: int) -> None:
-        winners.upsert(changed)
-        if months := winners.last_written_months():
-            billing = BILLING.read(spark, data_dir, first_day_of(months[0]), month_end(first_day_of(months[-1])))
-            winning = winners.read(F.col(MONTH_PARTITION).isin(months)).where(F.col("change_id").isNotNull())
-            spend.upsert(monthly_spend(touched_part(billing), touched_part(winning)))
-
-    def touched_part(charges: DataFrame) -> DataFrame:
-        """All of it in the first batch, which normally brings the whole history."""
-        if not spend.version:
-            return _with_month(charges)
-        touched = _with_month(winners.last_written()).select(*_KEY).distinct()
-        return attach(_with_month(charges), touched, _KEY, "left_semi")
+    def restate_batch(rows: DataFrame, batch_id: int) -> None:
+        merge_once(charges, rows.withColumn("batch", F.lit(batch_id)), [batch_id], *_merged_charge(batch_id))
+        new, old = _figures("billed", "change"), _figures("old_billed", "old_change")
+        touched = charges.last_written().where(F.col("batch") == batch_id).withColumn("month", month_of("usage_date"))
+        differences = touched.select(*_KEY, *((new[name] - old[name]).alias(name) for name in new))
+        merge_once(spend, differences, [batch_id], *(total(name).alias(name) for name in new))
 
-    run_batches(updates, spend.path, cadence, restate_batch)
+    run_batches(events, spend.path, cadence, restate_batch)
     return spend.read()
 
 
-def monthly_spend(billing: DataFrame, winners: DataFrame) -> DataFrame:
-    """Spend per ``account`` and ``month`` as billed, and with each winning change in place of its charge."""
-    amount = F.col("usage_in_currency")
-    billed = attach(billing, winners.select(*CHARGE_KEY, "change_id"), CHARGE_KEY).select(
-        *_KEY, amount.alias("original"), F.when(F.col("change_id").isNull(), amount).alias("restated")
-    )
-    changed = winners.select(*_KEY, F.when(~F.col("is_deleted"), amount).alias("restated"), "change_id")
-    months = stack(billed, changed).groupBy(*_KEY)
-    return months.agg(
-        money_total("original").alias("original_spend"),
-        money_total("restated").alias("restated_spend"),
-        F.count("change_id").alias("n_changed"),
-    )
+def _merged_charge(batch_id: int) -> list[Column]:
+    is_old = F.col("batch") < batch_id
+    return [
+        total("billed").alias("billed"),
+        F.max("change").alias("change"),
+        total("billed", is_old).alias("old_billed"),
+        F.max(F.when(is_old, F.col("change"))).alias("old_change"),
+        F.max("batch").alias("batch"),
+    ]
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month", month_of("usage_date"))
+def _figures(billed: str, change: str) -> dict[str, Column]:
+    """What one charge adds to its month."""
+    is_changed = F.col(change).isNotNull()
+    return {
+        "original_spend": F.col(billed),
+        "restated_spend": F.when(is_changed, F.zeroifnull(f"{change}.amount")).otherwise(F.col(billed)),
+        "n_changed": is_changed.cast("long"),
+    }

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterline.operators.joins import added_to
 from meterline.operators.partitioning import SHUFFLE_TASKS_SETTING, n_shuffle_tasks
 from meterline.session import configured
+from meterline.sources.catalog import MONTH_PARTITION
 from meterline.sources.keyed_table import KeyedTable
 
-# State grows with the data because no row is ever too late, so it is kept on disk rather than on the heap.
+# State grows with the number of accounts, so it is kept on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,6 +73,28 @@ def keep_current(updates: DataFrame, path: str, key: Sequence[str], cadence: Cad
     return table.read()
 
 
+def merge_once(table: KeyedTable, rows: DataFrame, position: list[int], *merges: Column) -> None:
+    """Combine ``rows`` with the stored rows of their keys by the aggregates ``merges``, unless that was done before.
+
+    ``position`` starts with the batch id and is published together with the rows, so a replay changes nothing. The
+    table is all the state there is: only the months that ``rows`` touch are read, and only their keys are shuffled.
+    """
+    if not table.version:
+        table.upsert(rows.groupBy(*table.key).agg(*merges), {"position": position})
+    elif is_pending(table, position):
+        stored = table.read() if table.month is None else table.read(in_months_of(rows, table.month))
+        table.upsert(added_to(stored, rows, table.key, *merges), {"position": position})
+
+
+def is_pending(table: KeyedTable, position: list[int]) -> bool:
+    return not table.version or position > table.note["position"]
+
+
+def in_months_of(rows: DataFrame, month: Column | str) -> Column:
+    """The condition on ``usage_month`` that picks the months which occur in ``rows``."""
+    return F.col(MONTH_PARTITION).isin(rows.agg(F.collect_set(month)).first()[0])
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """What a stream copies when it starts: its number of tasks, and the state settings that the session leaves open."""
     unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}

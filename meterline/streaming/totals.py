@@ -1,4 +1,8 @@
-"""Results that are plain streaming aggregates: Spark holds the running sums, and changed keys are stored."""
+"""Results that are aggregates of a stream.
+
+No row is ever too late, so no key can be expired. Spark holds the sums as stream state only where the accounts bound
+their number. Sums whose keys grow with time are kept in their table alone, into which each batch is merged.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import CREDITS, MONEY, credit_total, quotient
+from meterline.functions.amounts import credit_total, quotient, total
+from meterline.functions.dates import month_of
 from meterline.operators import handler, rendering, report_lines, trend
 from meterline.operators.joins import stack
 from meterline.operators.pricing import LIST_PRICES, PriceList, compute_charges, price_mark
 from meterline.periods import DEFAULT_AS_OF, Period
 from meterline.sources.catalog import BILLING, METERING, REQUESTS, STORAGE, DataDir
+from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output, on_date
-from meterline.streaming.runner import CATCH_UP, Cadence, keep_current
+from meterline.streaming.runner import CATCH_UP, Cadence, keep_current, merge_once, run_batches
+
+BURN_SCHEMA = (
+    "account string, window_start timestamp_ntz, window_end timestamp_ntz, n_rows bigint, credits decimal(38,4), "
+    "cloud_services_credits decimal(38,4)"
+)
+_DAY_SUMS = "account string, usage_date date, credits decimal(38,4), billed decimal(38,2)"
+PRICE_SCHEMA = f"{_DAY_SUMS}, effective_price double, list_price decimal(4,2)"
+MESSAGES_SCHEMA = (
+    "account string, run_id bigint, batch_no int, n_attempts bigint, n_invalid bigint, request_id bigint, "
+    "received_at timestamp_ntz, message string"
+)
 
 _DAY = ("account", "usage_date")
 
@@ -23,16 +40,23 @@ def stream_sliding_burn(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, cadence: Cadence = CATCH_UP
 ) -> DataFrame:
     """Each account's credits in 24-hour windows that start every six hours, in the keyed table ``sliding_burn``."""
-    metering = METERING.stream(spark, data_dir, cadence.source_options)
-    windows = metering.groupBy("account", F.window("start_time", "24 hours", "6 hours")).agg(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.count("*").alias("n_rows"),
-        credit_total().alias("credits"),
-        credit_total("credits_used_cloud_services").alias("cloud_services_credits"),
-    )
-    path = Output(spark, output_dir).path("sliding_burn")
-    return keep_current(windows.drop("window"), path, ["account", "window_start"], cadence)
+    path, key = Output(spark, output_dir).path("sliding_burn"), ("account", "window_start", "window_end")
+    table = KeyedTable(spark, path, key, BURN_SCHEMA, month_of("window_start"))
+
+    def add_batch(rows: DataFrame, batch_id: int) -> None:
+        # Summing quarters of days first leaves few rows to be copied into four windows each.
+        quarters = rows.groupBy("account", F.window("start_time", "6 hours")["start"].alias("quarter")).agg(
+            F.count("*").alias("n_rows"),
+            credit_total().alias("credits"),
+            credit_total("credits_used_cloud_services").alias("cloud_services_credits"),
+        )
+        windows = quarters.withColumn("window", F.window("quarter", "24 hours", "6 hours"))
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        sums = (total(name).alias(name) for name in ("n_rows", "credits", "cloud_services_credits"))
+        merge_once(table, windows.withColumns(bounds), [batch_id], *sums)
+
+    run_batches(METERING.stream(spark, data_dir, cadence.source_options), path, cadence, add_batch)
+    return table.read()
 
 
 def stream_account_report(
@@ -68,8 +92,8 @@ def stream_effective_price(
 ) -> DataFrame:
     """What each account paid per metered credit on each day, in the keyed table ``effective_price``.
 
-    A day appears once both its metering and its billing have come. Summing both streams in one aggregate keeps one
-    row of state per day, where a join of the streams would keep every row of both.
+    A day appears once both its metering and its billing have come. Until then its sums wait in the keyed table
+    ``metered_and_billed``, which has one row per day where a join of the streams would keep every row of both.
     """
     metering = METERING.stream(spark, data_dir, cadence.source_options)
     billing = compute_charges(BILLING.stream(spark, data_dir, cadence.source_options))
@@ -77,26 +101,33 @@ def stream_effective_price(
         metering.select(*_DAY, F.zeroifnull("credits_used").alias("credits")),
         billing.select(*_DAY, F.zeroifnull("usage_in_currency").alias("billed"), price_mark().alias("mark")),
     )
-    days = events.groupBy(*_DAY).agg(
-        F.sum("credits").cast(CREDITS).alias("credits"),
-        F.sum("billed").cast(MONEY).alias("billed"),
-        quotient(F.sum("billed"), F.sum("credits")).alias("effective_price"),
-        prices.at_mark(F.max("mark")).alias("list_price"),
-    )
-    matched = days.where(F.col("credits").isNotNull() & F.col("billed").isNotNull())
-    return keep_current(matched, Output(spark, output_dir).path("effective_price"), _DAY, cadence)
+    output = Output(spark, output_dir)
+    days = KeyedTable(spark, output.path("metered_and_billed"), _DAY, f"{_DAY_SUMS}, mark long", month_of("usage_date"))
+    matched = KeyedTable(spark, output.path("effective_price"), _DAY, PRICE_SCHEMA)
+    credits, billed = F.col("credits"), F.col("billed")
+    unit_prices = {"effective_price": quotient(billed, credits), "list_price": prices.at_mark(F.col("mark"))}
+
+    def add_batch(rows: DataFrame, batch_id: int) -> None:
+        sums = F.sum(credits).alias("credits"), F.sum(billed).alias("billed"), F.max("mark").alias("mark")
+        merge_once(days, rows, [batch_id], *sums)
+        matched.upsert(days.last_written().where(credits.isNotNull() & billed.isNotNull()).withColumns(unit_prices))
+
+    run_batches(events, matched.path, cadence, add_batch)
+    return matched.read()
 
 
 def stream_request_messages(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, cadence: Cadence = CATCH_UP
 ) -> DataFrame:
     """One message per batch of a run, from its earliest valid request, in the keyed table ``batch_outbox``."""
-    batches = handler.first_valid_attempts(REQUESTS.stream(spark, data_dir, cadence.source_options)).select(
-        *handler.BATCH_KEY,
-        "n_attempts",
-        "n_invalid",
-        "request_id",
-        "received_at",
-        rendering.message(F.col("lines")).alias("message"),
-    )
-    return keep_current(batches, Output(spark, output_dir).path("batch_outbox"), handler.BATCH_KEY, cadence)
+    table = KeyedTable(spark, Output(spark, output_dir).path("batch_outbox"), handler.BATCH_KEY, MESSAGES_SCHEMA)
+    chosen = ("received_at", "request_id", "message")
+    earliest = F.min(F.when(F.col("request_id").isNotNull(), F.struct(*chosen)))
+
+    def add_batch(requests: DataFrame, batch_id: int) -> None:
+        batches = handler.first_valid_attempts(requests).withColumn("message", rendering.message(F.col("lines")))
+        counts = (total(name).alias(name) for name in ("n_attempts", "n_invalid"))
+        merge_once(table, batches, [batch_id], *counts, *(earliest[name].alias(name) for name in chosen))
+
+    run_batches(REQUESTS.stream(spark, data_dir, cadence.source_options), table.path, cadence, add_batch)
+    return table.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -31,6 +32,19 @@ def stopped_at(owner: object, name: str, call_no: int, after: bool = False) -> I
         yield
 
 
+@contextmanager
+def unreadable(paths: list[Path]) -> Iterator[None]:
+    """Deliberately corrupt these files for the length of the block, so that reading one of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Drop all shuffle output and cached blocks, which is what goes down with an executor."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -84,6 +84,11 @@ def request(request_id, body, account="A", run_id=1, batch_no=0, received_at="20
     return Row(catalog.REQUESTS, {"request_id": request_id, "body": body, **values})
 
 
+def reply(response_id, url, attempt, status_code, body=None) -> Row:
+    values = {"response_id": response_id, "url": url, "attempt": attempt, "status_code": status_code, "body": body}
+    return Row(catalog.REPLIES, values)
+
+
 def batch(*rows) -> str:
     """A request body with the given name, forecast and change of each row."""
     return json.dumps({"data": [[number, *row] for number, row in enumerate(rows)]})

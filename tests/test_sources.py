@@ -1,6 +1,6 @@
 """Reading the input tables, and keeping results."""
 
-from datetime import date, datetime, timedelta
+from datetime import date
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -15,7 +15,6 @@ from meterline.sources import files
 from meterline.sources.catalog import METERING, MONTH_PARTITION, STORAGE, SchemaMismatch
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
-from meterline.sources.skipping import time_range_options
 from meterline.sources.workspace import MAX_BROADCAST_BYTES, SHARED_DIR_SETTING, broadcast_if_small, shared_dir
 from meterline.streaming.redelivery import stream_daily_credits
 from tests.support.compare import assert_same_rows
@@ -39,31 +38,26 @@ def test_date_ranges_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<account:string,usage_date:date>" in plan
 
 
-STARTS = [datetime(2024, 1, 1), datetime(1969, 12, 29), datetime(1950, 1, 1)]
+def metering_in_unit(tables, unit, **options):
+    """A table of three rows whose times are stored in another form than usual."""
+    data_dir = tables(metering("1969-12-31", 1), metering("2024-02-01", 2), metering("2024-03-16", 4))
+    [path] = Path(METERING.path(data_dir)).iterdir()
+    rows = pq.read_table(path)
+    types = dict(zip(rows.schema.names, rows.schema.types)) | {"start_time": pa.timestamp(unit)}
+    pq.write_table(rows.cast(pa.schema(types)), path, **options)
+    return data_dir
 
 
-def hours_read_for_a_short_range(spark, path, unit, start):
-    hours = [start + timedelta(hours=hour) for hour in range(24 * 100)]
-    pq.write_table(pa.table({"at": pa.array(hours, pa.timestamp(unit))}), path, row_group_size=24)
-    options = time_range_options(spark, "at", hours[72], hours[100])
-    return hours, {row.at for row in spark.read.options(**options).parquet(str(path)).collect()}
+@pytest.mark.parametrize(("unit", "as_int96"), [("ms", False), ("us", False), ("ns", True)])
+def test_a_date_range_finds_its_rows_however_times_are_stored(spark, tables, unit, as_int96):
+    data_dir = metering_in_unit(tables, unit, use_deprecated_int96_timestamps=as_int96)
+    for first, last, credits in ((FIRST, LAST, [2]), (date(1969, 12, 31), FIRST, [1, 2]), (LAST, date.max, [4])):
+        assert [row.credits_used for row in METERING.read(spark, data_dir, first, last).collect()] == credits
 
 
-@pytest.mark.parametrize("unit", ["us", "ms"])
-@pytest.mark.parametrize("start", STARTS)
-def test_no_row_inside_a_time_range_is_skipped(spark, tmp_path, unit, start):
-    hours, read = hours_read_for_a_short_range(spark, tmp_path / "hours", unit, start)
-    assert read >= set(hours[72:101])
-
-
-@pytest.mark.parametrize("unit", ["us", "ms"])
-@pytest.mark.parametrize("start", STARTS)
-def test_row_groups_outside_a_time_range_are_skipped(spark, tmp_path, request, unit, start):
-    if (start.year, unit) == (1969, "ms"):
-        reason = "Counted in microseconds, these numbers lie inside the range, so they must be read"
-        request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
-    hours, read = hours_read_for_a_short_range(spark, tmp_path / "hours", unit, start)
-    assert len(read) < len(hours) / 3
+def test_times_that_spark_cannot_read_raise_an_error_instead_of_losing_rows(spark, tables):
+    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH|PARQUET_TYPE_ILLEGAL"):
+        METERING.read(spark, metering_in_unit(tables, "ns"), FIRST, LAST).collect()
 
 
 def test_a_table_stored_by_month_is_pruned(spark, awkward_dir, out):

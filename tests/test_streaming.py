@@ -18,7 +18,7 @@ from meterline.streaming.sessions import stream_activity_sessions
 from meterline.streaming.totals import stream_account_report
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.faults import stopped_at
+from tests.support.faults import stopped_at, unreadable
 from tests.support.tables import change, charge, metering
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -88,3 +88,20 @@ def test_an_older_change_never_undoes_a_withdrawal(spark, tables, out):
     stream_restated_spend(spark, tables(billed, charge("2024-01-11", 1), change(9, billed, is_deleted=True)), out)
     [month] = rows_of(stream_restated_spend(spark, tables(change(3, charge("2024-01-10", 70))), out))
     assert (month["original_spend"], month["restated_spend"], month["n_changed"]) == (101, 1, 1)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_daily_credits", "stream_prior_month_alerts", "stream_restated_spend", "incremental_daily_rollup"]
+)
+def test_a_very_late_row_reads_neither_old_input_nor_the_months_in_between(spark, tables, out, name):
+    def usage_on(*days):
+        return [row for day in days for row in (metering(day, 1, name=str(days)), charge(day))]
+
+    data_dir = tables(*usage_on("2023-01-02", "2023-07-01", "2024-03-30"))
+    JOBS[name](spark, data_dir, output_dir=out)
+    off_limits = [*Path(data_dir).glob("*/*.parquet"), *Path(out).rglob("usage_month=202307/*.parquet")]
+    assert any(out in str(path) for path in off_limits)
+    tables(*usage_on("2023-01-02", "2024-03-30"), change(1, charge("2023-01-02", 5)))
+    with unreadable(off_limits):
+        result = JOBS[name](spark, data_dir, output_dir=out)
+    assert_same_rows(result, run_sql(statement(name), data_dir))
