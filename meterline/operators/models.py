@@ -1,31 +1,76 @@
-"""Linear models that Spark trains on all examples and that come back as plain column expressions."""
+"""Ridge regressions that Spark sums up over all examples and that come back as plain column expressions.
+
+The penalty draws the weights toward a rule of thumb: ``first_weight`` for the first feature and 0 for the others. It
+doesn't grow with the examples and isn't scaled by a feature's spread, so one method serves from no example upwards, and
+a feature that hardly varies can't get a huge weight. MLlib's regressions can only draw toward 0.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_EXAMPLES = 50
+from meterline.sources.workspace import cached
 
 # Sums of doubles differ in their last digits from run to run. Rounding the weights keeps that out of the results.
 _WEIGHT_PLACES = 5
+_MAX_STEPS = 25
+# Newton's method squares its error, so after a step this small the next would be lost in the rounding.
+_LAST_STEP = 3e-3
 
 
 def fit_linear(
-    examples: DataFrame, features: Sequence[Column], label: Column, family: str, ridge: float
-) -> Column | None:
-    """The weighted sum of ``features`` that best predicts ``label``; for the binomial family, its log odds.
-
-    Gives None if there is too little to learn from: few examples, or one label for all.
-    """
-    vector = array_to_vector(F.array(*features))
-    training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
-    n_examples, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if n_examples < MIN_EXAMPLES or highest - lowest < 1e-6:
-        return None
-    model = GeneralizedLinearRegression(family=family, regParam=ridge, fitIntercept=False, tol=1e-4).fit(training)
-    return sum(feature * round(float(weight), _WEIGHT_PLACES) for feature, weight in zip(features, model.coefficients))
+    examples: DataFrame, features: Sequence[Column], label: Column, ridge: float, first_weight: float = 0
+) -> Column:
+    """The weighted sum of ``features`` with the least squared error against ``label``."""
+    prior = _prior(features, first_weight)
+    slope, curvature = _derivatives(_training(examples, features, label), prior, lambda score: (score, F.lit(1.0)))
+    return _weighted(features, prior + np.linalg.solve(curvature + ridge * np.eye(len(prior)), slope))
+
+
+def fit_logistic(
+    examples: DataFrame, features: Sequence[Column], label: Column, ridge: float, first_weight: float = 0
+) -> Column:
+    """The weighted sum of ``features`` that best gives the log odds of ``label``, by Newton's method."""
+
+    def response(score: Column) -> tuple[Column, Column]:
+        probability = 1 / (1 + F.exp(-score))
+        return probability, probability * (1 - probability)
+
+    prior, weights = _prior(features, first_weight), np.zeros(len(features))
+    with cached(_training(examples, features, label)) as training:
+        for _ in range(_MAX_STEPS):
+            slope, curvature = _derivatives(training, weights, response)
+            step = np.linalg.solve(curvature + ridge * np.eye(len(prior)), slope + ridge * (prior - weights))
+            weights = weights + step
+            if np.abs(step).max() < _LAST_STEP:
+                break
+    return _weighted(features, weights)
+
+
+def _prior(features: Sequence[Column], first_weight: float) -> np.ndarray:
+    return first_weight * np.eye(len(features))[0]
+
+
+def _training(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    named = (feature.alias(f"x{number}") for number, feature in enumerate(features))
+    return examples.select(*named, label.cast("double").alias("label"))
+
+
+def _derivatives(
+    training: DataFrame, weights: np.ndarray, response: Callable[[Column], tuple[Column, Column]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope and curvature of the log likelihood. ``response`` gives the mean and variance that a score predicts."""
+    names = training.columns[:-1]
+    mean, variance = response(_weighted(list(map(F.col, names)), weights))
+    factors = ["(label - mean)", *(f"variance * {name}" for name in names)]
+    products = (f"coalesce(sum({factor} * {name}), 0D)" for factor in factors for name in names)
+    sums = training.withColumns({"mean": mean, "variance": variance}).selectExpr(*products).first()
+    return np.array(sums[: len(names)]), np.reshape(sums[len(names) :], (len(names), -1))
+
+
+def _weighted(features: Sequence[Column], weights: np.ndarray) -> Column:
+    return sum(feature * round(float(weight), _WEIGHT_PLACES) for feature, weight in zip(features, weights))

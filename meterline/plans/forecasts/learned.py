@@ -1,18 +1,20 @@
 """Forecasts for each warehouse or service, learned from the closed months of all accounts.
 
-Usage after the as-of date is never read. With too little history, each job falls back on its first rule of thumb.
+Usage after the as-of date is never read. Every fit is drawn toward a rule of thumb by a fixed amount, so a short
+history moves it a little and a long one decides it.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import quotient
-from meterline.operators.models import MIN_EXAMPLES, fit_linear
+from meterline.functions.amounts import damped, quotient
+from meterline.operators.models import fit_linear, fit_logistic
 from meterline.operators.month_cases import (
     SERIES,
     estimates,
@@ -25,8 +27,11 @@ from meterline.periods import DEFAULT_AS_OF, month_start
 from meterline.sources.catalog import METERING, DataDir
 from meterline.sources.workspace import materialize
 
-_RIDGE = 1e-4
-_ODDS_RIDGE = 1e-2
+# What moving a weight by 1 from its rule of thumb costs, in the units of each fit's summed loss.
+_RIDGE = 1.0
+_ODDS_RIDGE = 10.0
+# The quantiles of the normal distribution count as much as those of this many cases.
+_PRIOR_CASES = 10
 _MIN_EXPECTED_MISS = 0.003
 
 
@@ -52,8 +57,8 @@ def forecast_intervals(
     closed, current = _cases(spark, data_dir, as_of)
     centre = _fit_total(closed)
     miss = log_scale(F.col("actual")) - centre
-    learned_miss = fit_linear(closed, uncertainties(), F.abs(miss), "gaussian", _RIDGE)
-    expected_miss = F.greatest(uncertainties()[0] if learned_miss is None else learned_miss, F.lit(_MIN_EXPECTED_MISS))
+    learned_miss = fit_linear(closed, uncertainties(), F.abs(miss), _RIDGE, first_weight=1)
+    expected_miss = F.greatest(learned_miss, F.lit(_MIN_EXPECTED_MISS))
 
     multiples = _quantiles(closed, miss / expected_miss, [(1 - coverage) / 2, (1 + coverage) / 2])
     low, high = (_in_credits(centre + multiple * expected_miss) for multiple in multiples)
@@ -63,10 +68,8 @@ def forecast_intervals(
 def overrun_risk(spark: SparkSession, data_dir: DataDir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The probability, by logistic regression, that the month ends above the prior month's credits."""
     closed, current = (cases.where(F.col("prior_month") > 0) for cases in _cases(spark, data_dir, as_of))
-    margins = margins_over_prior_month()
     overran = F.col("actual") > F.col("prior_month")
-    learned = fit_linear(closed, margins, overran, "binomial", _ODDS_RIDGE)
-    log_odds = 2 * margins[0] if learned is None else learned
+    log_odds = fit_logistic(closed, margins_over_prior_month(), overran, _ODDS_RIDGE, first_weight=2)
     return current.select(*SERIES, "mtd", "prior_month", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
 
 
@@ -80,16 +83,16 @@ def _cases(spark: SparkSession, data_dir: DataDir, as_of: date) -> tuple[DataFra
 def _fit_total(closed: DataFrame) -> Column:
     """The learned total on the log scale: the first estimate, moved toward or away from each of the others."""
     base, *others = map(log_scale, estimates())
-    move = fit_linear(closed, [other - base for other in others], log_scale(F.col("actual")) - base, "gaussian", _RIDGE)
-    return base if move is None else base + move
+    return base + fit_linear(closed, [other - base for other in others], log_scale(F.col("actual")) - base, _RIDGE)
 
 
 def _quantiles(cases: DataFrame, score: Column, levels: list[float]) -> list[float]:
-    """Quantiles of a score of about unit size; those of the normal distribution if there are few cases."""
-    # On a fixed grid of values the exact percentile needs little memory and is the same in every run.
-    on_grid = F.round(F.greatest(F.least(score, F.lit(50.0)), F.lit(-50.0)), 2)
-    n_cases, quantiles = cases.agg(F.count("*"), F.percentile(on_grid, levels)).first()
-    return quantiles if n_cases >= MIN_EXAMPLES else [NormalDist().inv_cdf(level) for level in levels]
+    """Quantiles of a score of about unit size, drawn toward those of the normal distribution."""
+    # On a grid that widens with the score, the exact percentile needs little memory and is the same in every run.
+    n_cases, seen = cases.agg(F.count("*"), F.percentile(F.round(damped(score), 3), levels)).first()
+    normal = [math.asinh(NormalDist().inv_cdf(level)) for level in levels]
+    trust = n_cases / (n_cases + _PRIOR_CASES)
+    return [math.sinh(prior + trust * (value - prior)) for prior, value in zip(normal, seen or normal)]
 
 
 def _in_credits(on_log_scale: Column) -> Column:

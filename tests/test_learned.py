@@ -92,9 +92,32 @@ def test_awkward_rows_give_sane_figures(spark, awkward_dir, as_of):
     assert risks and all(0 <= row["probability"] <= 1 for row in risks)
 
 
-def test_with_little_history_the_rule_of_thumb_applies(spark, tables):
+def test_one_closed_case_hardly_moves_the_rule_of_thumb(spark, tables):
     data_dir = tables(metering("2024-02-29", 10), *(metering(date(2024, 3, day), 10) for day in range(1, 16)))
     [forecast], [interval], [risk] = (rows_of(job(spark, data_dir)) for job in JOBS)
     assert forecast["forecast"] == pytest.approx(310, rel=0.02)
     assert interval["low"] < forecast["forecast"] < interval["high"]
     assert risk["probability"] > 0.9
+
+
+@pytest.mark.parametrize("first", [date(2024, 2, 1), date(2024, 1, 1), date(2023, 12, 1)])
+def test_one_to_three_closed_months_give_finite_and_useful_figures(spark, sample_dir, out, first):
+    METERING.read(spark, sample_dir, first).select(*METERING.columns).write.parquet(out)
+    forecasts, intervals, risks = (job(spark, {METERING.name: out}) for job in JOBS)
+    got = against_truth(forecasts, sample_dir)
+    actual = log_scale(got["actual"])
+    learned, plain = (np.abs(log_scale(got[name]) - actual) for name in ("forecast", "plain_forecast"))
+    assert learned.mean() <= 0.7 * plain.mean()
+    assert all(0 <= row.low <= row.high < 100 * (1 + row.plain_forecast) for row in intervals.collect())
+    assert all(0 <= row.probability <= 1 for row in risks.collect())
+
+
+def test_one_more_case_changes_a_forecast_only_a_little(spark, tables):
+    def closed_case(number):
+        return [metering(date(2024, 2, day), 1 + (number + day) % 5, name=f"W{number}") for day in range(1, 30, 2)]
+
+    data_dir = tables(*(row for number in range(49) for row in closed_case(number)), metering("2024-03-14", 9))
+    [before] = learned_month_end_forecast(spark, data_dir).collect()
+    [after] = learned_month_end_forecast(spark, tables(*closed_case(49))).collect()
+    assert after.forecast != before.forecast
+    assert after.forecast == pytest.approx(before.forecast, rel=0.02)
