@@ -1,39 +1,88 @@
-"""Strict JSON parsing that keeps the type of every value and turns bad text into null."""
+"""Strict JSON parsing that keeps the type of every value and turns bad text into null.
+
+Values are handled as text, so that none has to fit a Spark type. Spark's reader gives a string without its quotes and
+anything else as JSON. To tell the two apart, every string gets a tag as its first character before it is parsed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNLIMITED = str(2**31 - 1)
 # Spark's JSON reader refuses very long strings unless it is told otherwise.
-ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_STRING_LENGTH}
-# Integers are read as BIGINT, or as whole decimals once they are too long for that.
-_INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
+ANY_STRING_LENGTH = {"maxStringLen": _UNLIMITED}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
+    **ANY_STRING_LENGTH,
+}
+_TAG = "s"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_UP_TO_A_BRACKET = r'(?s)\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
+_SAFE_BRACKETS = 900
+_KEPT_DEPTH = 100
 
 
 def object_members(text: Column, *names: str) -> Column:
-    """A struct with the named members of the JSON object ``text`` as variants; null if it is no such object.
+    """A struct with the named members of the JSON object ``text`` as tagged values; null if it is no such object.
 
-    Spark's parsers stop after the first value and overlook anything behind it. The text is therefore parsed as the
-    first element of an array whose second element holds the text's hash, which is reached only if nothing is left over.
+    Spark can check a value of any depth, but can't hand on one that is nested a thousand deep. A text with enough
+    brackets for that is checked whole, and then read with its deep containers emptied.
     """
-    seal = F.xxhash64(text)
-    fields = ", ".join(f"`{name}` variant" for name in names)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal long>>", _STRICT)
-    whole = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal))
-    return F.get(F.get(whole, 0), 0)
+    is_flat_enough = F.regexp_count(text, F.lit(r"[\[{]")) < _SAFE_BRACKETS
+    return _members(F.when(is_flat_enough, text).when(_members(text).isNotNull(), _shallow(text)), *names)
+
 
+def elements(value: Column) -> Column:
+    """The tagged values in a tagged array, with null for JSON's null. Null if the value is no array."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>", _STRICT))
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
 
+def string_value(value: Column) -> Column:
+    """The text of a tagged value if it is a JSON string, otherwise null."""
+    return F.when(value.startswith(_TAG), F.substring(value, len(_TAG) + 1, 2**31 - 1))
 
-def is_integer(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike(_INTEGER_TYPE)
 
+def integer_text(value: Column) -> Column:
+    """The digits of a tagged value if it is an integer of any length, otherwise null."""
+    return F.when(value == "-0", "0").when(value.rlike(r"^-?[0-9]+\z"), value)
 
-def string_value(value: Column) -> Column:
-    """The variant's text if it is a JSON string, otherwise null."""
-    return F.when(is_string(value), value.cast("string"))
+
+def _members(text: Column, *names: str) -> Column:
+    """Spark's parsers stop after the first value and overlook anything behind it.
+
+    The text is therefore parsed as the first element of an array whose second element holds a seal, which is reached
+    only if nothing is left over. The text can't forge the seal, since all its own keys are tagged.
+    """
+
+    def fields(prefix: str) -> str:
+        return ", ".join([*(f"`{prefix}{name}` string" for name in names), "_seal boolean"])
+
+    sealed = F.concat(F.lit("["), F.regexp_replace(text, _STRING, f'"{_TAG}$1'), F.lit(',{"_seal":true}]'))
+    parsed = F.from_json(sealed, f"array<struct<{fields(_TAG)}>>", _STRICT)
+    whole = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & F.get(values, 1)["_seal"])
+    return F.get(F.get(whole, 0), 0).cast(f"struct<{fields('')}>")
+
+
+def _shallow(text: Column) -> Column:
+    """Valid JSON with nothing left inside its containers of ``_KEPT_DEPTH``."""
+
+    def kept(pieces: Column) -> Column:
+        placed = F.transform(pieces, lambda piece, place: F.struct(place.alias("place"), piece.alias("piece")))
+        opening, closing = (F.filter(placed, lambda entry: entry.piece.rlike(end)) for end in (r"[\[{]\z", r"[\]}]\z"))
+        # A bracket's depth follows from its place among all brackets and its number among those of its kind.
+        entries = F.concat(
+            F.transform(opening, lambda entry, number: F.when(2 * number - entry.place < _KEPT_DEPTH, entry)),
+            F.transform(closing, lambda entry, number: _closing_at(entry, entry.place - 2 * number)),
+        )
+        return F.array_join(F.sort_array(F.array_compact(entries)).piece, "")
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(_UP_TO_A_BRACKET), 0)), kept)[0]
+
+
+def _closing_at(entry: Column, depth: Column) -> Column:
+    bare = entry.withField("piece", F.right(entry.piece, F.lit(1)))
+    return F.when(depth < _KEPT_DEPTH, entry).when(depth == _KEPT_DEPTH, bare)

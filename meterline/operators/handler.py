@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.json_text import is_integer, is_string, object_members, string_value
+from meterline.functions.json_text import elements, integer_text, object_members, string_value
 from meterline.functions.text import strip
 from meterline.operators.partitioning import for_parsing
 from meterline.operators.rendering import FENCES, table_line
@@ -32,7 +32,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return (
         for_parsing(requests, "request_id")
         .withColumn("body", object_members(F.col("body"), "data"))
-        .withColumn("rows", F.transform(F.col("body.data").try_cast("array<array<variant>>"), _cells))
+        .withColumn("rows", F.transform(F.transform(elements(F.col("body.data")), elements), _cells))
         .withColumn("fault", fault)
         .withColumns({"valid": valid, "n_rows": F.when(valid, F.size("rows")), "lines": F.when(valid, lines)})
         .drop("body", "rows")
@@ -42,17 +42,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def _cells(row: Column) -> Column:
     """The texts ``name``, ``forecast`` and ``change`` of a row of JSON values, or null if it is no valid row."""
     name, forecast, change = (F.get(row, position) for position in (1, 2, 3))
-    usable_forecast = is_string(forecast) | F.is_variant_null(forecast) | is_integer(forecast)
-    cells = F.struct(
-        name.try_cast("string").alias("name"),
-        F.coalesce(forecast.try_cast("string"), F.lit(MISSING_FORECAST)).alias("forecast"),
-        strip(change.try_cast("string")).alias("change"),
-    )
-    return F.when((F.size(row) == 4) & is_string(name) & usable_forecast & is_string(change), cells)
+    shown = F.when(forecast.isNull(), MISSING_FORECAST).otherwise(F.nvl(string_value(forecast), integer_text(forecast)))
+    cells = {"name": string_value(name), "forecast": shown, "change": strip(string_value(change))}
+    is_valid = (F.size(row) == 4) & F.isnotnull(cells["name"]) & F.isnotnull(shown) & F.isnotnull(string_value(change))
+    return F.when(is_valid, F.struct(*(cell.alias(label) for label, cell in cells.items())))
 
 
 def first_valid_attempts(requests: DataFrame) -> DataFrame:
-    """One row per batch of a run, however often it was retried. Works on streams too.
+    """One row per batch of a run, however often it was retried.
 
     ``n_attempts`` and ``n_invalid`` count its requests. ``received_at``, ``request_id``, ``n_rows`` and ``lines`` are
     those of the earliest valid one, and null if there is none.

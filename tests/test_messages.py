@@ -7,8 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from meterline.plans.messages.chat import account_messages, daily_notification_run, name_messages, paged_name_messages
-from meterline.plans.messages.requests import handle_requests, report_request_bodies, request_messages
+from meterline.plans.messages.diagnosis import request_failure_reasons
+from meterline.plans.messages.requests import (
+    handle_requests,
+    reassemble_run_messages,
+    report_request_bodies,
+    request_messages,
+)
 from meterline.sources.output import Output
+from meterline.streaming.totals import stream_request_messages
 from tests.support.compare import keyed, rows_of
 from tests.support.faults import stopped_at
 from tests.support.tables import SLACK_URL, batch, charge, metering, request, settings, storage
@@ -125,6 +132,24 @@ def test_rows_keep_their_json_types(spark, tables):
     assert [text and text.split("\n")[2].split(" | ")[1].rstrip() for text in messages] == list(shown.values())
 
 
+def test_unusual_bodies_get_the_same_answer_in_every_job(spark, tables):
+    valid = ['{"a": 1, "a": 2}, "a", 1', "[" * 1100 + "]" * 1100 + ', "a", 1']
+    valid += [f'0, "a", {"9" * n_digits}' for n_digits in (39, 5000)]
+    rows = [*valid, '0, "a", 1234567890123456789.0', "[" * 1100 + "]" * 1099 + '}, "a", 1']
+    bodies = (f'{{"data": [[{row}, "b"]]}}' for row in rows)
+    data_dir = tables(settings(), *(request(number, body, run_id=number) for number, body in enumerate(bodies)))
+
+    def answered(job, key, text):
+        return sorted(row[key] for row in job(spark, data_dir).collect() if row[text] is not None)
+
+    assert answered(request_messages, "request_id", "message") == [0, 1, 2, 3]
+    assert answered(handle_requests, "request_id", "teams_text") == [0, 1, 2, 3]
+    assert answered(reassemble_run_messages, "run_id", "message") == [0, 1, 2, 3]
+    assert answered(stream_request_messages, "run_id", "message") == [0, 1, 2, 3]
+    faults = request_failure_reasons(spark, data_dir).select("reason", "n_requests")
+    assert dict(faults.collect()) == {"bad_row": 1, "not_an_object": 1}
+
+
 def test_a_very_long_batch_is_rendered_whole(spark, tables):
     rows = [(f"name {number}", "1.00", "0.0%") for number in range(50_000)]
     [row] = rows_of(request_messages(spark, tables(request(1, batch(*rows)))))
