@@ -17,6 +17,8 @@ from meterline.sources.catalog import SOURCES, table_paths
 from meterline.streaming.runner import Cadence
 
 _PARSERS: dict[str, Callable[[str], Any]] = {"datetime": datetime.fromisoformat, "float": float, "int": int, "str": str}
+# Without its output folder, a rerun of these would repeat what others can see.
+_MUST_RESUME = {"post_chat_messages"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _add_common_options(command)
         for parameter in inspect.signature(job).parameters.values():
-            _add_job_option(command, parameter)
+            _add_job_option(command, parameter, name in _MUST_RESUME)
     return parser
 
 
@@ -59,11 +61,13 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     add("--show", type=int, default=20, metavar="N", help="number of rows to show")
 
 
-def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, must_resume: bool) -> None:
     add, flag = command.add_argument, "--" + parameter.name.replace("_", "-")
     if parameter.annotation == "date":
         # A scheduled run that fell back on the functions' fixed default would send the same old report every day.
         add(flag, type=calendar_date, required=True, metavar="DATE", help="YYYY-MM-DD or 'yesterday'")
+    elif parameter.name == "output_dir" and must_resume:
+        add(flag, required=True, help="folder that remembers what earlier runs have done")
     elif parse := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
         add(flag, type=parse, default=parameter.default, help="default: %(default)s")
     elif parameter.name == "prices":

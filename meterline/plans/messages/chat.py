@@ -16,6 +16,7 @@ from meterline.periods import DEFAULT_AS_OF
 from meterline.plans.reports.daily import refresh_reports
 from meterline.sources.catalog import SETTINGS, DataDir
 from meterline.sources.output import Output, on_date
+from meterline.sources.workspace import materialize
 
 OUTBOX = "outbox"
 OUTBOX_KEY = ("account", "channel")
@@ -83,16 +84,35 @@ def daily_notification_run(
     ``outbox`` as JSON objects, without the addresses. A rerun adds only those that aren't queued yet.
     """
     output = Output(spark, output_dir)
-    reports = refresh_reports(output, data_dir, as_of, REPORTS, prices)
-    by_format = {report.name: _RENDERERS[report](lines) for report, lines in reports.items()}
-    messages = stack(*(rows.withColumn("report_format", F.lit(name)) for name, rows in by_format.items()))
-    installed = with_channel_flags(SETTINGS.read(spark, data_dir).where(F.col("installed_on") <= as_of))
-    texts = {name: F.when(F.col(f"has_{name}"), rendering.fenced(F.col("message"), name)) for name in CHANNELS}
-    payloads = rendering.per_channel(messages.join(installed, ["account", "report_format"]), texts)
+    served = served_accounts(spark, data_dir, as_of)
+    reports = served_lines(output, data_dir, as_of, prices, served)
+    payloads = for_each_channel(stack(*(_RENDERERS[report](lines) for report, lines in reports.items())), served)
     queued = output.enqueue(on_date(OUTBOX, as_of), payloads.select(*OUTBOX_KEY, "report_format", "text"), OUTBOX_KEY)
     return queued.select(F.lit(as_of).alias("as_of"), "*")
 
 
+def served_accounts(spark: SparkSession, data_dir: DataDir, as_of: date) -> DataFrame:
+    """The installed accounts that have an address, with their ``report_format`` and a flag for each channel."""
+    installed = with_channel_flags(SETTINGS.read(spark, data_dir).where(F.col("installed_on") <= as_of))
+    return materialize(installed).where(F.greatest(*(f"has_{name}" for name in CHANNELS)))
+
+
+def served_lines(
+    output: Output, data_dir: DataDir, as_of: date, prices: PriceList, served: DataFrame
+) -> dict[Report, DataFrame]:
+    """Refresh both reports, and give of each only the lines of the ``served`` accounts that chose it."""
+    return {
+        report: lines.join(served.where(F.col("report_format") == report.name), "account", "left_semi")
+        for report, lines in refresh_reports(output, data_dir, as_of, REPORTS, prices).items()
+    }
+
+
+def for_each_channel(messages: DataFrame, served: DataFrame) -> DataFrame:
+    """Each ``message`` as the ``text`` for every ``channel`` that its account has an address for."""
+    texts = {name: F.when(F.col(f"has_{name}"), rendering.fenced(F.col("message"), name)) for name in CHANNELS}
+    return rendering.per_channel(messages.join(served, "account"), texts)
+
+
 def _refresh_messages(output: Output, data_dir: DataDir, as_of: date, report: Report, prices: PriceList) -> DataFrame:
     lines = refresh_reports(output, data_dir, as_of, [report], prices)[report]
     return output.replace(on_date(f"{report.name}_messages", as_of), _RENDERERS[report](lines))

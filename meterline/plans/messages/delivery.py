@@ -1,23 +1,29 @@
-"""Posting the queued daily messages."""
+"""Posting the daily messages."""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.operators import rendering
 from meterline.operators.handler import CHANNELS, with_addresses
+from meterline.operators.joins import attach
 from meterline.operators.partitioning import spread_by
 from meterline.operators.pricing import LIST_PRICES, PriceList
 from meterline.periods import DEFAULT_AS_OF
-from meterline.plans.messages.chat import OUTBOX_KEY, daily_notification_run
-from meterline.sources.catalog import SETTINGS, DataDir
+from meterline.plans.messages.chat import OUTBOX_KEY, ROWS_PER_PAGE, for_each_channel, served_accounts, served_lines
+from meterline.sources.catalog import REPLIES, SETTINGS, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output, on_date
 from meterline.sources.webhooks import POSTED, RECEIPT_SCHEMA, Poster
 
-SCHEMA = f"account string, channel string, {RECEIPT_SCHEMA}"
+SCHEMA = f"account string, channel string, page_no int, n_pages int, {RECEIPT_SCHEMA}"
+POSTS_PER_BUCKET = 10_000
+
+_PAGE = (*OUTBOX_KEY, "page_no")
 
 
 def post_chat_messages(
@@ -27,25 +33,70 @@ def post_chat_messages(
     output_dir: str | None = None,
     prices: PriceList = LIST_PRICES,
     poster: Poster = Poster(),
+    rows_per_page: int = ROWS_PER_PAGE,
+    posts_per_bucket: int = POSTS_PER_BUCKET,
 ) -> DataFrame:
     """Queue the day's messages, post them to each account's webhooks and record how every post went.
 
-    The ``outcome`` is ``posted``, ``refused``, ``unreachable`` or ``bad_address``, and one failure affects no other
-    post. Receipts are kept in the keyed table ``deliveries``, so a rerun sends only what hasn't been posted yet.
-    Addresses are looked up just before posting and never stored.
+    A long message goes out as several pages, in order, from ``page_outbox``. The ``outcome`` of each is ``posted``,
+    ``refused``, ``unreachable`` or ``bad_address``, with the service's ``reason``, and affects no other post.
+
+    Accounts are served in buckets of about ``posts_per_bucket`` posts, whose receipts are published in the keyed table
+    ``deliveries`` before the next bucket starts. A rerun with the same ``output_dir`` sends only what hasn't been
+    posted, so a stop repeats at most one bucket. Addresses are looked up just before posting and never stored.
     """
     output = Output(spark, output_dir)
-    queued = daily_notification_run(spark, data_dir, as_of, output.folder, prices)
-    receipts = KeyedTable(spark, output.path(on_date("deliveries", as_of)), OUTBOX_KEY, SCHEMA)
-    unsent = queued.join(receipts.read().where(F.col("outcome") == POSTED), list(OUTBOX_KEY), "left_anti")
-
-    addresses = with_addresses(SETTINGS.read(spark, data_dir).select("account", "webhooks"))
-    messages = unsent.join(addresses, "account", "left").select(
-        *OUTBOX_KEY,
-        F.coalesce(*(F.when(F.col("channel") == name, F.col(f"{name}_url")) for name in CHANNELS)).alias("address"),
-        "text",
-        F.sha2(F.concat_ws("/", "as_of", "channel", "account"), 256).alias("message_id"),
+    pages = _queue_pages(output, data_dir, as_of, prices, rows_per_page)
+    return _deliver(output, as_of, pages, _addresses(spark, data_dir), poster, posts_per_bucket)
+
+
+def rehearse_chat_posts(
+    spark: SparkSession, data_dir: DataDir, as_of: date = DEFAULT_AS_OF, max_attempts: int = Poster.max_attempts
+) -> DataFrame:
+    """The receipts that posting would leave if the services answered as ``webhook_responses`` has it.
+
+    Nothing is sent, and the real receipts aren't touched. It shows which addresses are dead and what more attempts
+    would gain. Of two replies to one attempt the later holds, and an attempt without one gets no answer.
+    """
+    output = Output(spark, None)
+    reply = F.max_by(F.struct("status_code", "body"), "response_id").alias("reply")
+    attempts = REPLIES.read(spark, data_dir).where(F.col("attempt").between(1, max_attempts))
+    replies = (
+        attempts.groupBy(F.col("url").alias("address"), "attempt")
+        .agg(reply)
+        .groupBy("address")
+        .agg(F.map_from_entries(F.collect_list(F.struct("attempt", "reply"))).alias("replies"))
     )
-    # Posting waits on the network, so it is spread over many tasks however few bytes the messages have.
-    receipts.upsert(poster.post_all(spread_by(messages, *OUTBOX_KEY)))
+    pages = _queue_pages(output, data_dir, as_of, LIST_PRICES, ROWS_PER_PAGE)
+    addresses = attach(_addresses(spark, data_dir), replies, ["address"])
+    return _deliver(output, as_of, pages, addresses, Poster(max_attempts=max_attempts), POSTS_PER_BUCKET)
+
+
+def _queue_pages(output: Output, data_dir: DataDir, as_of: date, prices: PriceList, rows_per_page: int) -> DataFrame:
+    """A message is queued whole and once, so its pages still fit together if the report changes before a rerun."""
+    served = served_accounts(output.spark, data_dir, as_of)
+    short, detailed = served_lines(output, data_dir, as_of, prices, served).values()
+    pages = for_each_channel(rendering.paged_messages(short.unionByName(detailed), rows_per_page), served)
+    return output.enqueue(on_date("page_outbox", as_of), pages.select(*_PAGE, "n_pages", "text"), OUTBOX_KEY)
+
+
+def _addresses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    settings = with_addresses(SETTINGS.read(spark, data_dir).select("account", "webhooks"))
+    return settings.unpivot("account", [F.col(f"{name}_url").alias(name) for name in CHANNELS], "channel", "address")
+
+
+def _deliver(
+    output: Output, as_of: date, pages: DataFrame, addresses: DataFrame, poster: Poster, posts_per_bucket: int
+) -> DataFrame:
+    receipts = KeyedTable(output.spark, output.path(on_date("deliveries", as_of)), _PAGE, SCHEMA)
+    unsent = pages.join(receipts.read().where(F.col("outcome") == POSTED), list(_PAGE), "left_anti")
+    n_buckets = math.ceil(unsent.count() / posts_per_bucket)
+    bucket = F.pmod(F.xxhash64("account"), max(n_buckets, 1))
+    staged = Output(output.spark, None).replace("unsent", unsent.withColumn("bucket", bucket), "bucket")
+    message_id = F.sha2(F.concat_ws("/", F.lit(as_of), "channel", "page_no", "account"), 256)
+    for number in range(n_buckets):
+        posts = staged.where(F.col("bucket") == number).drop("bucket").join(addresses, list(OUTBOX_KEY), "left")
+        # Posting waits on the network, so it is spread over many tasks however few bytes the messages have.
+        in_order = spread_by(posts.withColumn("message_id", message_id), *OUTBOX_KEY).sortWithinPartitions(*_PAGE)
+        receipts.upsert(poster.post_all(in_order))
     return receipts.read().select(F.lit(as_of).alias("as_of"), "*", (F.col("outcome") == POSTED).alias("succeeded"))

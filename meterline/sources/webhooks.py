@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import http.client
 import json
+import re
 import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, count, groupby
+from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -21,13 +25,28 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POSTED, REFUSED, UNREACHABLE, BAD_ADDRESS = "posted", "refused", "unreachable", "bad_address"
-RECEIPT_SCHEMA = "outcome string, http_status int, n_attempts int"
+RECEIPT_SCHEMA = "outcome string, http_status int, n_attempts int, reason string"
+HIDDEN = "[address]"
 
 _TOO_MANY_REQUESTS = 429
+_REPLY_BYTES = 2**16
+_REASON_CHARS = 500
+# Shorter pieces of an address, such as "com", tell nothing about it.
+_SHORTEST_TELLING_PIECE = 6
+_USED_UP = ("address", "text", "message_id", "replies")
 
-# Takes the address, the body and the headers and returns the HTTP status. Raises ValueError for an address that can
-# never work, and OSError if there was no answer.
-Transport = Callable[[str, bytes, dict[str, str]], int]
+# Takes the address, the body and the headers and returns the HTTP status and the text of the reply. Raises ValueError
+# for an address that can never work, and OSError if there was no answer.
+Transport = Callable[[str, bytes, dict[str, str]], tuple[int, str | None]]
+
+
+class Receipt(NamedTuple):
+    """``reason`` is the start of the last reply or error of a post that failed, without the address."""
+
+    outcome: str
+    http_status: int | None
+    n_attempts: int
+    reason: str | None = None
 
 
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
@@ -37,24 +56,38 @@ class _NoRedirects(urllib.request.HTTPRedirectHandler):
         return None
 
 
-def https_post(address: str, body: bytes, headers: dict[str, str], timeout: float = 10) -> int:
+def https_post(address: str, body: bytes, headers: dict[str, str], timeout: float = 10) -> tuple[int, str]:
     """The standard transport. Hosts under the reserved domain ``invalid`` are refused without a lookup (RFC 6761)."""
     parts = urlsplit(address)
     if parts.scheme != "https" or not parts.hostname or parts.hostname.rstrip(".").split(".")[-1] == "invalid":
         raise ValueError("Not a usable HTTPS address")
     request = urllib.request.Request(address, body, headers, method="POST")
     try:
-        with urllib.request.build_opener(_NoRedirects).open(request, timeout=timeout) as answer:
-            return answer.status
-    except urllib.error.HTTPError as refusal:
-        refusal.close()
-        return refusal.code
+        try:
+            with urllib.request.build_opener(_NoRedirects).open(request, timeout=timeout) as answer:
+                return answer.status, ""
+        except urllib.error.HTTPError as refusal:
+            with refusal:
+                return refusal.code, refusal.read(_REPLY_BYTES).decode(errors="replace")
     except http.client.InvalidURL:
         raise ValueError("Not a usable HTTPS address") from None
     except http.client.HTTPException:
         raise OSError("The answer wasn't HTTP") from None
 
 
+def replaying(replies: dict[int, dict]) -> Transport:
+    """A transport for one post that sends nothing and gives each attempt its recorded ``status_code`` and ``body``."""
+    attempts = count(1)
+
+    def reply(*_) -> tuple[int, str | None]:
+        recorded = replies.get(next(attempts), {"status_code": None, "body": "No reply is recorded"})
+        if recorded["status_code"] is None:
+            raise OSError(recorded["body"] or "")
+        return recorded["status_code"], recorded["body"]
+
+    return reply
+
+
 @dataclass(frozen=True)
 class Poster:
     """How texts are posted. A post without an answer, or with a server error, is tried again after a growing pause."""
@@ -67,38 +100,60 @@ class Poster:
     def post_all(self, messages: DataFrame) -> DataFrame:
         """Post each row's ``text`` to its ``address`` and replace both and ``message_id`` by a receipt.
 
+        Consecutive rows for one address are posted in their order. If there is a column ``replies``, nothing is sent
+        and :func:`replaying` answers instead.
+
         Posting happens whenever the result is computed, so store it with one action. A task that Spark has to
         repeat posts again; ``message_id`` is sent as the idempotency key, so that a receiver can tell.
         """
-        kept = messages.drop("address", "text", "message_id").schema
+        kept = messages.drop(*_USED_UP).schema
         kept_names = kept.names
 
-        def post_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def post_in_order(rows: list[dict]) -> list[Receipt]:
+            return [self._for(row).post(row["address"], row["text"], row["message_id"]) for row in rows]
+
+        def post_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            receipt_type = pa.struct(zip(Receipt._fields, [pa.string(), pa.int32(), pa.int32(), pa.string()]))
             with ThreadPoolExecutor(self.posts_at_once_per_task) as pool:
                 for batch in batches:
-                    receipts = list(pool.map(self.post, batch["address"], batch["text"], batch["message_id"]))
-                    yield batch[kept_names].join(
-                        pd.DataFrame(receipts, batch.index, ["outcome", "http_status", "n_attempts"])
-                    )
+                    by_address = [list(rows) for _, rows in groupby(batch.to_pylist(), itemgetter("address"))]
+                    receipts = pa.array(list(chain.from_iterable(pool.map(post_in_order, by_address))), receipt_type)
+                    columns = [*batch.select(kept_names).columns, *receipts.flatten()]
+                    yield pa.record_batch(columns, [*kept_names, *Receipt._fields])
 
-        return messages.mapInPandas(post_batches, f"{kept.toDDL()}, {RECEIPT_SCHEMA}")
+        return messages.mapInArrow(post_batches, f"{kept.toDDL()}, {RECEIPT_SCHEMA}")
 
-    def post(self, address: str | None, text: str, message_id: str) -> tuple[str, int | None, int]:
-        """The outcome, last HTTP status and number of attempts. Errors can quote the address, so they end here."""
+    def post(self, address: str | None, text: str, message_id: str) -> Receipt:
+        """Errors can quote the address, so they end here."""
         if not address:
-            return BAD_ADDRESS, None, 0
+            return Receipt(BAD_ADDRESS, None, 0)
         body = json.dumps({"text": text}).encode()
         headers = {"Content-Type": "application/json", "Idempotency-Key": message_id}
-        status = None
+        status = reply = None
         for attempt in range(1, self.max_attempts + 1):
             if attempt > 1:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 2))
             try:
-                status = self.transport(address, body, headers)
-            except OSError:
+                status, reply = self.transport(address, body, headers)
+            except OSError as error:
+                reply = str(error)
                 continue
             except ValueError:
-                return BAD_ADDRESS, None, 0
+                return Receipt(BAD_ADDRESS, None, 0)
+            if 200 <= status < 300:
+                return Receipt(POSTED, status, attempt)
             if status < 500 and status != _TOO_MANY_REQUESTS:
-                return POSTED if 200 <= status < 300 else REFUSED, status, attempt
-        return UNREACHABLE if status is None else REFUSED, status, self.max_attempts
+                return Receipt(REFUSED, status, attempt, _reason(reply, address))
+        return Receipt(UNREACHABLE if status is None else REFUSED, status, self.max_attempts, _reason(reply, address))
+
+    def _for(self, row: dict) -> Poster:
+        if "replies" not in row:
+            return self
+        return replace(self, transport=replaying(dict(row["replies"] or ())), first_pause_seconds=0)
+
+
+def _reason(reply: str | None, address: str) -> str | None:
+    """The reply on one line. Single pieces of the address are hidden too, since it may be quoted in part or escaped."""
+    pieces = [piece for piece in re.findall(r"\w+", address) if len(piece) >= _SHORTEST_TELLING_PIECE]
+    secret = "|".join(map(re.escape, sorted([address, *pieces], key=len, reverse=True)))
+    return " ".join(re.sub(secret, HIDDEN, reply or "", flags=re.IGNORECASE).split())[:_REASON_CHARS] or None

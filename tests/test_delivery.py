@@ -2,19 +2,21 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
-import uuid
 from contextlib import nullcontext
 from types import SimpleNamespace
 from unittest.mock import Mock, patch
 
 import pytest
 
-from meterline.plans.messages.delivery import post_chat_messages
+from meterline.plans.messages.delivery import post_chat_messages, rehearse_chat_posts
+from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.webhooks import Poster, https_post
 from tests.support.compare import keyed, rows_of
-from tests.support.tables import SLACK_URL, TEAMS_URL, settings
+from tests.support.faults import stopped_at
+from tests.support.tables import SLACK_URL, TEAMS_URL, charge, metering, reply, settings
 from tests.test_messages import SHORT_MESSAGE, all_stored_text, usage_of
 
 
@@ -23,14 +25,15 @@ def recording_poster(folder, statuses):
     folder.mkdir()
 
     def transport(address, body, headers):
-        (folder / uuid.uuid4().hex).write_text(json.dumps({"address": address, **json.loads(body), **headers}))
-        return statuses[address]
+        name = f"{time.time_ns()}-{headers['Idempotency-Key']}"
+        (folder / name).write_text(json.dumps({"address": address, **json.loads(body), **headers}))
+        return statuses[address], f"said {address}"
 
     return Poster(transport, max_attempts=1)
 
 
 def posts_in(folder):
-    return keyed([json.loads(path.read_text()) for path in folder.iterdir()], "address")
+    return [json.loads(path.read_text()) for path in sorted(folder.iterdir())]
 
 
 def test_a_rerun_posts_only_what_failed(spark, tables, out, tmp_path):
@@ -45,7 +48,7 @@ def test_a_rerun_posts_only_what_failed(spark, tables, out, tmp_path):
     assert run("first", {SLACK_URL: 404, TEAMS_URL: 200}) == {"slack": ("refused", 404, False), "teams": posted}
     assert run("second", {SLACK_URL: 200}) == {"slack": posted, "teams": posted}
 
-    first, second = posts_in(tmp_path / "first"), posts_in(tmp_path / "second")
+    first, second = (keyed(posts_in(tmp_path / name), "address") for name in ("first", "second"))
     assert first[TEAMS_URL]["text"] == f"```\n{SHORT_MESSAGE}\n```"
     assert first[TEAMS_URL]["Idempotency-Key"] != first[SLACK_URL]["Idempotency-Key"]
     assert second == {SLACK_URL: first[SLACK_URL]}
@@ -58,21 +61,59 @@ def test_unusable_addresses_are_recorded_without_failing_the_job(spark, tables):
     assert outcomes == [("bad_address", None, False)] * 2
 
 
+def test_a_stop_halfway_resends_no_finished_bucket(spark, tables, out, tmp_path):
+    accounts = [f"A{number}" for number in range(12)]
+    data_dir = tables(*(row for account in accounts for row in (*usage_of(account), settings(account))))
+    poster = recording_poster(tmp_path / "posts", {SLACK_URL: 200, TEAMS_URL: 200})
+    with stopped_at(KeyedTable, "upsert", 2):
+        post_chat_messages(spark, data_dir, output_dir=out, poster=poster, posts_per_bucket=12)
+    assert 0 < len(posts_in(tmp_path / "posts")) < 24
+    assert post_chat_messages(spark, data_dir, output_dir=out, poster=poster).where("succeeded").count() == 24
+    assert len(keyed(posts_in(tmp_path / "posts"), "Idempotency-Key")) == 24
+
+
+def test_a_long_message_is_posted_page_by_page_in_order(spark, tables, tmp_path):
+    names = [metering("2024-03-01", 100 - number, name=f"W{number}") for number in range(7)]
+    data_dir = tables(*names, charge("2023-01-01"), settings("A", "name", json.dumps({"slack_url": SLACK_URL})))
+    post_chat_messages(spark, data_dir, poster=recording_poster(tmp_path / "posts", {SLACK_URL: 200}), rows_per_page=3)
+    pages = [[line[:2] for line in post["text"].split("\n")[2:-1]] for post in posts_in(tmp_path / "posts")]
+    assert pages == [["W0", "W1", "W2"], ["W3", "W4", "W5"], ["W6"]]
+
+
+def test_a_rehearsal_follows_the_recorded_replies(spark, tables):
+    replies = [
+        reply(1, SLACK_URL, 1, None, "timed out"),
+        reply(2, SLACK_URL, 3, 200),
+        reply(4, TEAMS_URL, 1, 410, f"{TEAMS_URL}\nwas withdrawn"),
+        reply(3, TEAMS_URL, 1, 200),
+    ]
+    receipts = rehearse_chat_posts(spark, tables(*usage_of("A"), settings("A"), *replies)).orderBy("channel")
+    assert receipts.select("outcome", "http_status", "n_attempts", "reason").collect() == [
+        ("posted", 200, 3, None),
+        ("refused", 410, 1, "[address] was withdrawn"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("answers", "receipt"),
     [
-        ([202], ("posted", 202, 1)),
-        ([TimeoutError(), 429, 200], ("posted", 200, 3)),
-        ([403], ("refused", 403, 1)),
-        ([302], ("refused", 302, 1)),
-        ([500, 502, 503], ("refused", 503, 3)),
-        ([OSError()] * 3, ("unreachable", None, 3)),
+        ([(202, "ok")], ("posted", 202, 1, None)),
+        ([TimeoutError(), (429, ""), (200, "")], ("posted", 200, 3, None)),
+        ([(403, f"no {SLACK_URL}; see {SLACK_URL}")], ("refused", 403, 1, "no [address]; see [address]")),
+        ([(302, None)], ("refused", 302, 1, None)),
+        ([(500, ""), (502, ""), (503, "busy")], ("refused", 503, 3, "busy")),
+        ([OSError(f"{SLACK_URL} was reset")] * 3, ("unreachable", None, 3, "[address] was reset")),
     ],
 )
 def test_only_passing_faults_are_retried(answers, receipt):
     assert Poster(Mock(side_effect=answers), first_pause_seconds=0).post(SLACK_URL, "text", "id") == receipt
 
 
+def test_an_address_is_hidden_also_where_it_is_quoted_in_part():
+    poster = Poster(Mock(return_value=(404, r"no route \/hooks\/MadeUp123")))
+    assert poster.post("https://chat.invalid/hooks/madeup123", "text", "id").reason == r"no route \/hooks\/[address]"
+
+
 @pytest.mark.parametrize("address", ["file:///etc/hosts", "http://chat.example/x", "https:///x", "nonsense", SLACK_URL])
 def test_the_standard_transport_opens_only_real_https_addresses(address):
     with patch.object(urllib.request.OpenerDirector, "open") as opened, pytest.raises(ValueError):
@@ -82,8 +123,9 @@ def test_the_standard_transport_opens_only_real_https_addresses(address):
 
 def test_the_standard_transport_returns_any_http_status():
     address = "https://chat.example/made-up"
-    answers = [nullcontext(SimpleNamespace(status=200)), urllib.error.HTTPError(address, 410, "Gone", {}, io.BytesIO())]
+    refusal = urllib.error.HTTPError(address, 410, "Gone", {}, io.BytesIO(b"archived"))
+    answers = [nullcontext(SimpleNamespace(status=200)), refusal]
     with patch.object(urllib.request.OpenerDirector, "open", side_effect=answers) as opened:
-        assert [https_post(address, b"{}", {}) for _ in answers] == [200, 410]
+        assert [https_post(address, b"{}", {}) for _ in answers] == [(200, ""), (410, "archived")]
     sent = opened.call_args.args[0]
     assert (sent.method, sent.full_url, sent.data) == ("POST", address, b"{}")

@@ -66,6 +66,12 @@ def test_the_command_line_insists_on_a_date(capsys):
     assert 0 <= (date.today() - as_of).days <= 2
 
 
+def test_posting_needs_a_folder_to_resume_from(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["post_chat_messages", "folder", "--as-of", "yesterday"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_a_table_can_be_read_from_elsewhere(spark, tables, capsys):
     table = f"metering_history={tables(metering('2024-03-01', 1, 'ELSEWHERE'))}/metering_history.parquet"
     main(["stream_daily_credits", "no-such-folder", "--table", table, "--max-files-per-batch", "1"])
