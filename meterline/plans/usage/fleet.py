@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.amounts import CREDITS, credit_total
 from meterline.functions.dates import month_of
 from meterline.operators.joins import attach
+from meterline.operators.ordered import running_totals
 from meterline.operators.series import daily_credits, monthly_credits
 from meterline.sources.catalog import METERING, DataDir
 from meterline.sources.workspace import broadcast_if_small, materialize
@@ -16,18 +17,50 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1000
+# Spark's quantile summaries hold doubles, which give back all four decimals only of values below this.
+_SAFE_AS_DOUBLE = 10**11
 # Distinct counts are exact up to two to this power, and beyond that have a standard error of 0.8%.
 _SKETCH_BITS = 14
 _N_CUT_POINTS = 100
 
 
 def approx_credit_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The median and high quantiles of hourly credits per service type and month, each within 0.1% in rank."""
-    metered = METERING.read(spark, data_dir).where(F.col("credits_used").isNotNull())
-    quantiles = F.percentile_approx("credits_used", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return metered.groupBy("service_type", month_of("usage_date").alias("month")).agg(
-        F.count("*").alias("n_rows"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
+    """The median and high quantiles of hourly credits per service type and month, each within 0.1% in rank.
+
+    Every quantile is one of the stored values.
+    """
+    credits, group = F.col("credits_used"), ["service_type", "month"]
+    metered = METERING.read(spark, data_dir).where(credits.isNotNull()).withColumn("month", month_of("usage_date"))
+    estimates = F.percentile_approx(credits.cast("double"), list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    groups = metered.groupBy(*group).agg(
+        F.count("*").alias("n_rows"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES))
     )
+    as_stored = {name: F.col(name).try_cast(METERING.types["credits_used"]) for name in QUANTILES}
+    # Parquet's statistics answer this without reading a row.
+    huge = metered.where((credits >= _SAFE_AS_DOUBLE) | (credits <= -_SAFE_AS_DOUBLE))
+    if huge.isEmpty():
+        return groups.withColumns(as_stored)
+    groups = materialize(groups)
+    exact = {
+        name: F.when(F.abs(name) < _SAFE_AS_DOUBLE, as_stored[name]).otherwise(F.col("nearest")[name])
+        for name in QUANTILES
+    }
+    return attach(groups, _nearest_in_rank(huge, groups, group), group).withColumns(exact).drop("nearest")
+
+
+def _nearest_in_rank(huge: DataFrame, groups: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, the ``huge`` value whose rank is ``nearest`` to each quantile's. Such values lie at the two ends."""
+    values = huge.groupBy(*group, "credits_used").count()
+    ranked = running_totals(values, group, ["credits_used"], {"n_up_to": F.col("count")})
+    n_ordinary = F.when(F.col("credits_used") > 0, F.col("n_rows") - F.col("n_up_to_total")).otherwise(0)
+    last_rank = F.col("n_up_to") + n_ordinary
+
+    def nearest(name: str) -> Column:
+        wanted = F.ceil(F.col("n_rows") * QUANTILES[name])
+        distance = F.greatest(wanted - last_rank, last_rank - F.col("count") + 1 - wanted)
+        return F.min(F.struct(distance, "credits_used"))["credits_used"].alias(name)
+
+    return attach(ranked, groups, group).groupBy(*group).agg(F.struct(*map(nearest, QUANTILES)).alias("nearest"))
 
 
 def approx_active_names(spark: SparkSession, data_dir: DataDir, window_days: int = 30) -> DataFrame:

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -84,3 +85,11 @@ def test_active_counts_beyond_the_sketch_size_are_close_and_ignore_repeats(spark
 
     repeated = approx_active_names(spark, tables(*rows[::-3])).drop("n_rows")
     assert_same_rows(repeated, [{name: row[name] for name in repeated.columns} for row in once])
+
+
+def test_quantiles_of_huge_values_keep_all_their_decimals(spark, tables):
+    close_together = [Decimal("999999999999999.9999") - Decimal(steps).scaleb(-4) for steps in range(50, -1, -1)]
+    groups = {"A": [Decimal("12345678901234.5678")], "B": [-close_together[0], *range(48), *close_together]}
+    rows = (metering("2024-01-01", 0, service_type=kind, credits_used=x) for kind, own in groups.items() for x in own)
+    found = approx_credit_quantiles(spark, tables(*rows)).orderBy("service_type").collect()
+    assert [row[3:] for row in found] == [(groups["A"][0],) * 3, tuple(groups["B"][rank - 1] for rank in (50, 90, 99))]
