@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import operator
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.csv_text import csv_fields, parse_credits, parse_time
+from meterline.functions.dates import moment
 from meterline.operators.joins import attach, stack
 from meterline.sources.catalog import CREDIT_COLUMNS, METERING
+from meterline.sources.workspace import materialize
 
 FIELDS = ("account", "name", "start_time", *CREDIT_COLUMNS)
 HEADER = ",".join(FIELDS)
@@ -55,6 +58,20 @@ def latest_exports(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == ACCEPTED).groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
+def merge_into(history: DataFrame, parsed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Upsert the accepted lines. Only the exported dates of ``history`` are joined; the others pass through.
+
+    New rows count as loaded at ``loaded_at``, or else at the end of their own date.
+    """
+    incoming, day = materialize(latest_exports(parsed)), F.col("start_time").cast("date")
+    is_exported = F.unix_date(day).isin(incoming.agg(F.collect_set(F.unix_date(day))).first()[0])
+    end_of_day = F.least(F.date_add(day, 1).cast("timestamp_ntz"), moment(datetime.max))
+    return stack(
+        history.where(~is_exported).select(*METERING.columns),
+        upsert_hours(history.where(is_exported), incoming, moment(loaded_at) if loaded_at else end_of_day),
+    )
+
+
 def upsert_hours(history: DataFrame, incoming: DataFrame, loaded_at: Column) -> DataFrame:
     """Let each of the :func:`latest_exports` replace all history rows of its hour, or add it if there are none.
 

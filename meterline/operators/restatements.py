@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import attach, stack
+from meterline.sources.catalog import CHARGE_TYPES
 
 CHARGE_KEY = ("account", "usage_date", "contract_number", "usage_type")
 
 
 def winning_changes(changes: DataFrame, *values: str) -> DataFrame:
-    """Per charge: ``change_id``, ``is_deleted`` and the ``values`` of its last change. Works on streams too."""
+    """Per charge: ``change_id``, ``is_deleted`` and the ``values`` of its last change."""
     last = F.max(F.struct("change_id", "is_deleted", *values)).alias("last")
     return changes.groupBy(*CHARGE_KEY).agg(last).select(*CHARGE_KEY, "last.*")
 
@@ -20,3 +21,10 @@ def apply_changes(billing: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace all rows of each changed charge by its winning change, or by nothing if that withdraws it."""
     untouched = attach(billing, winners.select(*CHARGE_KEY), CHARGE_KEY, "left_anti")
     return stack(untouched, winners.where(~F.col("is_deleted")).drop("is_deleted"))
+
+
+def restated(billing: DataFrame, changes: DataFrame) -> DataFrame:
+    """``billing`` with all ``changes`` applied. A restated row counts as loaded when it was changed."""
+    values = [column for column in CHARGE_TYPES if column not in CHARGE_KEY]
+    winners = winning_changes(changes.withColumnRenamed("changed_at", "loaded_at"), *values, "loaded_at")
+    return apply_changes(billing, winners)

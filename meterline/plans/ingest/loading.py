@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.amounts import CREDITS, total
-from meterline.functions.dates import moment
 from meterline.operators import exports
 from meterline.operators.joins import stack
 from meterline.operators.partitioning import for_parsing
-from meterline.operators.restatements import CHARGE_KEY, apply_changes, winning_changes
-from meterline.periods import ONE_DAY
+from meterline.operators.restatements import restated
 from meterline.sources.catalog import (
     BILLING,
     CHARGE_TYPES,
@@ -44,7 +42,7 @@ def load_metering_exports(spark: SparkSession, data_dir: DataDir, output_dir: st
     their file, raw text and fault. Lines that are already stored are skipped. Returns the content of both tables.
     """
     output = Output(spark, output_dir)
-    lines = _exported_lines(spark, data_dir)
+    lines = exported_lines(spark, data_dir)
     for table in (LOADED_EXPORTS, QUARANTINE):
         lines = output.not_stored(table, lines, ["line_id"])
     # Not cached: appending to a table makes Spark recompute every cache that reads it.
@@ -65,22 +63,13 @@ def merge_metering_exports(
 ) -> DataFrame:
     """Upsert exported hours into the metering history, and describe the result per account and date.
 
-    Replaces the table ``metering_merged``. New rows count as loaded at ``loaded_at``, by default the end of the last
-    exported date. Only the exported dates of the history are joined; all others are copied without a shuffle.
+    Replaces the table ``metering_merged``. New rows count as loaded at ``loaded_at``, by default the end of their own
+    date. Only the exported dates of the history are joined; all others are copied without a shuffle.
     """
     output = Output(spark, output_dir)
     output.check_apart(MERGED_METERING, data_dir, METERING, EXPORTS)
-    incoming = materialize(exports.latest_exports(exports.parse_lines(_exported_lines(spark, data_dir))))
-    dates = sorted(incoming.agg(F.collect_set(F.col("start_time").cast("date"))).first()[0])
-
-    is_exported = F.col("usage_date").isin(dates)
-    overlap = METERING.read(spark, data_dir, min(dates, default=None), max(dates, default=None)).where(is_exported)
-    arrival = moment(loaded_at or dates[-1] + ONE_DAY) if dates else F.lit(None).cast("timestamp_ntz")
-    merged = stack(
-        METERING.read(spark, data_dir).where(~is_exported).select(*METERING.columns),
-        exports.upsert_hours(overlap, incoming, arrival),
-    )
-
+    parsed = exports.parse_lines(exported_lines(spark, data_dir))
+    merged = exports.merge_into(METERING.read(spark, data_dir), parsed, loaded_at)
     stored = output.replace_by_month(MERGED_METERING, merged, "start_time")
     return stored.groupBy("account", F.col("start_time").cast("date").alias("usage_date")).agg(
         F.count("*").alias("n_rows"),
@@ -97,9 +86,7 @@ def merge_billing_restatements(spark: SparkSession, data_dir: DataDir, output_di
     """
     output = Output(spark, output_dir)
     output.check_apart(RESTATED_BILLING, data_dir, BILLING, RESTATEMENTS)
-    values = [column for column in CHARGE_TYPES if column not in CHARGE_KEY]
-    changes = RESTATEMENTS.read(spark, data_dir).withColumnRenamed("changed_at", "loaded_at")
-    merged = apply_changes(BILLING.read(spark, data_dir), winning_changes(changes, *values, "loaded_at"))
+    merged = restated(BILLING.read(spark, data_dir), RESTATEMENTS.read(spark, data_dir))
     return output.replace_by_month(RESTATED_BILLING, merged, "usage_date").select(*CHARGE_TYPES, "change_id")
 
 
@@ -110,12 +97,15 @@ def metering_latest_rows(spark: SparkSession, data_dir: DataDir, output_dir: str
     """
     output = Output(spark, output_dir)
     output.check_apart(CLEANED_METERING, data_dir, METERING)
+    return output.replace_by_month(CLEANED_METERING, latest_readings(METERING.read(spark, data_dir)), "start_time")
+
+
+def latest_readings(metering: DataFrame) -> DataFrame:
     reading = ("account", "service_type", "entity_id", "name", "start_time")
     version = F.struct("loaded_at", "credits_used", "credits_used_compute", "credits_used_cloud_services")
     # Spark sorts by the grouping columns here, which is much faster if the numbers come before the texts.
-    cleaned = (
-        METERING.read(spark, data_dir)
-        .groupBy("start_time", "entity_id", "account", "name", "service_type")
+    return (
+        metering.groupBy("start_time", "entity_id", "account", "name", "service_type")
         .agg(F.max(version).alias("kept"), F.count("*").alias("n_versions"), total("credits_used").alias("credits"))
         .select(
             *reading,
@@ -124,8 +114,7 @@ def metering_latest_rows(spark: SparkSession, data_dir: DataDir, output_dir: str
             (F.col("credits") - F.zeroifnull("kept.credits_used")).cast(CREDITS).alias("overcount"),
         )
     )
-    return output.replace_by_month(CLEANED_METERING, cleaned, "start_time")
 
 
-def _exported_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def exported_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return for_parsing(EXPORTS.read(spark, data_dir), "line_id")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.exports import HEADER
+from meterline.plans.billing.close import month_end_close
 from meterline.plans.ingest import loading
 from meterline.plans.ingest.quality import source_quality_checks
 from meterline.plans.ingest.rollup import incremental_daily_rollup
@@ -104,6 +105,32 @@ def test_rollup_writes_only_the_days_that_a_new_load_changes(spark, tables, out)
     assert spark.read.parquet(*map(str, set(Path(out).rglob("*.parquet")) - before)).count() == 1
 
 
+def test_rollup_counts_a_load_that_arrives_in_two_files_and_one_from_the_past(spark, tables, out):
+    incremental_daily_rollup(spark, tables(metering("2024-03-10", 1)), out)
+    data_dir = tables(metering("2024-03-10", 10), metering("2024-03-10", 100, loaded_at="2023-01-01"))
+    [day] = incremental_daily_rollup(spark, data_dir, out).collect()
+    assert (day.n_rows, day.credits) == (3, 111)
+
+
+def test_an_export_with_a_stray_date_merges_and_changes_no_other_row(spark, tables, out):
+    days = ("0001-01-01", "2024-04-01", "2042-04-01", "9999-12-31")
+    data_dir = tables(*(export(number, f"A,WH,{day} 23:00:00,1,0,1") for number, day in enumerate(days)))
+    merged = loading.merge_metering_exports(spark, data_dir, out)
+    assert sorted(str(row.usage_date) for row in merged.collect()) == [*days]
+    stored = spark.read.parquet(f"{out}/{loading.MERGED_METERING}").orderBy("line_id")
+    ends = [datetime(1, 1, 2), datetime(2024, 4, 2), datetime(2042, 4, 2), datetime.max]
+    assert stored.toArrow()["loaded_at"].to_pylist() == ends
+
+
+def test_a_close_that_was_stopped_leaves_the_same_tables(spark, awkward_dir, out):
+    with stopped_at(Output, "replace", 1):
+        month_end_close(spark, awkward_dir, output_dir=out)
+    statements = month_end_close(spark, awkward_dir, output_dir=out)
+    assert_same_rows(statements, run_sql(statement("month_end_close"), awkward_dir))
+    refused = f"SELECT line_id FROM ({statement('load_metering_exports')}) WHERE status != 'ok'"
+    assert_same_rows(spark.read.parquet(f"{out}/{loading.QUARANTINE}").select("line_id"), run_sql(refused, awkward_dir))
+
+
 def test_quality_checks_refuse_a_source_with_another_schema(spark, awkward_dir, out):
     altered = STORAGE.read(spark, awkward_dir).drop("database_name").withColumn("database_id", F.lit("one"))
     altered.write.parquet(out)
