@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterline.plans.billing import prices, reconciliation, spend
+from meterline.plans.billing import close, prices, reconciliation, spend
 from meterline.plans.forecasts import accuracy, formulas, learned
 from meterline.plans.ingest import arrivals, loading, quality, rollup
 from meterline.plans.messages import chat, delivery, diagnosis, requests
@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         chat.paged_name_messages,
         chat.daily_notification_run,
         delivery.post_chat_messages,
+        delivery.rehearse_chat_posts,
         requests.request_messages,
         requests.handle_requests,
         requests.reassemble_run_messages,
@@ -77,6 +78,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         spend.rolling_run_rate,
         reconciliation.metered_vs_billed,
         reconciliation.billed_cost_allocation,
+        close.month_end_close,
         trends.monthly_usage,
         trends.service_type_trend,
         trends.new_and_stopped_names,
@@ -90,6 +92,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         patterns.daily_credit_spikes,
         savings.cloud_services_overhead,
         savings.dormant_storage_accounts,
+        savings.warehouse_merge_candidates,
         fleet.approx_credit_quantiles,
         fleet.approx_active_names,
         fleet.approx_heavy_accounts,

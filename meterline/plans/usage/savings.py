@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from meterline.functions.amounts import EXACT, credit_total, gigabytes, share_pct, total
 from meterline.functions.dates import month_of
+from meterline.operators.joins import attach, stack
+from meterline.operators.overlap import SETS_PER_TILE, nearest_sets
 from meterline.operators.series import daily_sizes
-from meterline.periods import DEFAULT_AS_OF
+from meterline.periods import DEFAULT_AS_OF, RUN_RATE_DAYS, Period
 from meterline.sources.catalog import METERING, STORAGE, DataDir
+from meterline.sources.workspace import materialize
+
+# The service type of warehouses.
+WAREHOUSE = "WAREHOUSE"
 
 
 def cloud_services_overhead(spark: SparkSession, data_dir: DataDir, allowance_pct: int = 10) -> DataFrame:
@@ -49,3 +55,54 @@ def dormant_storage_accounts(
     active = METERING.read(spark, data_dir, last=as_of).where(F.col("credits_used") > 0)
     accounts = stored.join(active.groupBy("account").agg(F.max("usage_date").alias("last_used")), "account", "left")
     return accounts.where((F.col("size_gb") > 0) & (F.isnull("last_used") | (F.col("last_used") < idle_from)))
+
+
+def warehouse_merge_candidates(
+    spark: SparkSession, data_dir: DataDir, as_of: date = DEFAULT_AS_OF, sets_per_tile: int = SETS_PER_TILE
+) -> DataFrame:
+    """For each warehouse, the one of its account that ran most nearly in the same hours of the last 30 days.
+
+    Two such warehouses could be merged to save credits. ``overlap_pct`` is the share of the hours in which either was
+    active that both were. The lowest id wins a tie, and a warehouse that shares no hour has no partner.
+    """
+    warehouses = materialize(_active_hours(spark, data_dir, as_of))
+    # Warehouses with the very same hours are each other's partners, and only the first of them enters the search.
+    same_hours, entity_id = ["account", "hours"], F.col("entity_id")
+    firsts = warehouses.groupBy(*same_hours, "n_hours").agg(F.min(entity_id).alias("entity_id"))
+    grouped = attach(warehouses, firsts.select(*same_hours, entity_id.alias("first")), same_hours)
+    twins = grouped.where("entity_id != first").withColumns({"shared_hours": F.col("n_hours"), "overlap": F.lit(1.0)})
+    partners = stack(
+        twins.withColumn("partner_id", F.col("first")),
+        twins.withColumns({"partner_id": entity_id, "entity_id": F.col("first")}),
+        nearest_sets(firsts, sets_per_tile),
+    )
+    best = F.min(F.struct((-F.col("overlap")).alias("negated"), "partner_id", "shared_hours"))
+    chosen = partners.groupBy("account", "entity_id").agg(best.alias("best"))
+    return warehouses.join(chosen, ["account", "entity_id"], "left").select(
+        *warehouses.drop("hours").columns,
+        "best.partner_id",
+        F.zeroifnull("best.shared_hours").alias("shared_hours"),
+        F.zeroifnull(-100 * F.col("best.negated")).alias("overlap_pct"),
+    )
+
+
+def _active_hours(spark: SparkSession, data_dir: DataDir, as_of: date) -> DataFrame:
+    """Each warehouse's latest ``name``, its ``credits``, and its ``hours`` as a bitmap."""
+    first = Period(as_of).run_rate_start
+    used = METERING.read(spark, data_dir, first, as_of).where(
+        (F.col("service_type") == WAREHOUSE) & F.col("entity_id").isNotNull() & (F.col("credits_used") > 0)
+    )
+    days = used.groupBy("account", "entity_id", "name", F.datediff("usage_date", F.lit(first)).alias("day")).agg(
+        F.max("start_time").alias("latest"),
+        total("credits_used").alias("credits"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("start_time"))).alias("hours"),
+    )
+    by_day = [F.zeroifnull(F.bit_or(F.when(F.col("day") == day, F.col("hours")))) for day in range(RUN_RATE_DAYS)]
+    warehouses = days.groupBy("account", "entity_id").agg(
+        F.max(F.struct("latest", "name"))["name"].alias("name"),
+        credit_total("credits").alias("credits"),
+        F.array(*by_day).alias("hours"),
+    )
+    n_hours = F.aggregate("hours", F.lit(0), lambda count, of_day: count + F.bit_count(of_day))
+    bitmap = F.unhex(F.array_join(F.transform("hours", lambda of_day: F.lpad(F.hex(of_day), 6, "0")), ""))
+    return warehouses.withColumns({"n_hours": n_hours, "hours": bitmap})
