@@ -54,10 +54,16 @@ def price_mark() -> Column:
     return F.unix_date("usage_date").cast("long") * _N_PLACES + place.otherwise(_BEFORE_STANDARD)
 
 
-def with_price(rows: DataFrame, billing: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
-    """Add each account's ``price`` by its latest date in ``billing``; 0 for an account that has none."""
+def with_price(
+    rows: DataFrame, billing: DataFrame, prices: PriceList = LIST_PRICES, one_per_account: bool = False
+) -> DataFrame:
+    """Add each account's ``price`` by its latest date in ``billing``; 0 for an account that has none.
+
+    If ``rows`` are sums ``one_per_account``, no key is hot, and the join reuses the shuffles that made both sides.
+    """
     marks = billing.groupBy("account").agg(F.max(price_mark()).alias("mark"))
-    return attach(rows, marks, ["account"]).withColumn("price", prices.at_mark(F.col("mark"))).drop("mark")
+    joined = rows.join(marks, "account", "left") if one_per_account else attach(rows, marks, ["account"])
+    return joined.withColumn("price", prices.at_mark(F.col("mark"))).drop("mark")
 
 
 def compute_charges(billing: DataFrame) -> DataFrame:

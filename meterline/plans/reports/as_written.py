@@ -52,7 +52,7 @@ def account_trend_as_written(
     oldest_first = F.concat(F.sort_array(eligible), F.array(placeholder, placeholder))
     pairs = months.groupBy("account").agg(oldest_first[1].alias("current"), oldest_first[0].alias("prior"))
 
-    return with_price(pairs, BILLING.read(spark, data_dir, last=as_of), prices).select(
+    return with_price(pairs, BILLING.read(spark, data_dir, last=as_of), prices, one_per_account=True).select(
         "account",
         F.col("current.month").alias("current_key"),
         F.col("prior.month").alias("prior_key"),
@@ -74,7 +74,7 @@ def name_trend_as_written(
         months.groupBy("account", "name").agg(F.max(a_month).alias("newest"), F.min(a_month).alias("oldest"))
     )
     spans = names.groupBy("account").agg(F.max("newest.month").alias("current"), F.min("oldest.month").alias("prior"))
-    accounts = with_price(spans, BILLING.read(spark, data_dir, last=as_of), prices)
+    accounts = with_price(spans, BILLING.read(spark, data_dir, last=as_of), prices, one_per_account=True)
 
     in_current, in_prior = F.col("newest.month") == F.col("current"), F.col("oldest.month") == F.col("prior")
     forecast = F.when(in_current, F.col("newest.forecast")).otherwise(Ratio.of(F.lit(0)).pack())

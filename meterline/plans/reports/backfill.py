@@ -8,17 +8,16 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.dates import day_bit, days_to_month_end, month_index
+from meterline.functions.dates import day_bit, days_to_month_end, month_index, month_of
 from meterline.operators import report_lines, trend
 from meterline.operators.partitioning import n_shuffle_tasks
 from meterline.operators.pricing import LIST_PRICES, PriceList
 from meterline.operators.report_lines import ACCOUNT_REPORT
 from meterline.operators.series import carry_forward
-from meterline.periods import Period, dates_between, month_start
+from meterline.periods import Period, dates_between, month_number
 from meterline.sources import files
 from meterline.sources.catalog import BILLING, METERING, STORAGE, DataDir
 from meterline.sources.output import Output
-from meterline.sources.workspace import materialize
 
 DEFAULT_FIRST = date(2023, 12, 1)
 DEFAULT_LAST = date(2024, 3, 31)
@@ -48,10 +47,12 @@ def report_backfill(
     pending = sorted(set(dates_between(first, last)) - _finished_dates(spark, ledger))
 
     if pending:
-        sums = materialize(_sums_on_each_date(spark, data_dir, pending[0], pending[-1]))
-        for _, month in groupby(pending, key=month_start):
-            dates = list(month)
-            _write_dates(output, sums, dates, prices)
+        sums = _sums_on_each_date(spark, data_dir, pending[0], pending[-1]).withColumn("month", month_of("as_of"))
+        # Staged by month in the shared folder, so that writing a month reads only that month.
+        staged = Output(spark, None).replace("backfill_sums", sums, "month")
+        for month, of_month in groupby(pending, key=month_number):
+            dates = list(of_month)
+            _write_dates(output, staged.where(F.col("month") == month), dates, prices)
             files.create_record(spark, f"{ledger}/{dates[0]}", {"dates": [day.isoformat() for day in dates]})
 
     stored = output.read(ACCOUNT_REPORT.table, _RESULT).where(F.col("as_of").between(first, last))

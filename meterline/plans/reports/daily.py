@@ -99,7 +99,8 @@ def priced_lines(
 ) -> DataFrame:
     """Every line that one of ``reports`` shows, once."""
     credit_sums = _credit_sums(spark, data_dir, period, reports)
-    costs = trend.at_price(with_price(credit_sums, BILLING.read(spark, data_dir, last=period.as_of), prices))
+    billing = BILLING.read(spark, data_dir, last=period.as_of)
+    costs = trend.at_price(with_price(credit_sums, billing, prices, one_per_account=NAME_REPORT not in reports))
     lines = report_lines.usage_lines(stack(costs, _storage_sums(spark, data_dir, period)), period.remaining_days)
     if NAME_REPORT not in reports:
         return lines

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from meterline.functions.amounts import CREDITS, credit_total, quotient, share_pct
 from meterline.functions.dates import hour_start, month_of
-from meterline.operators.joins import attach
+from meterline.operators.joins import attach, prefiltered
 from meterline.operators.series import complete_grid, daily_credits
 from meterline.sources.catalog import METERING, DataDir
-from meterline.sources.workspace import broadcast_if_small
+from meterline.sources.workspace import materialize
 
 _HOURS_OF_WEEK = range(7 * 24)
 
@@ -55,14 +55,15 @@ def monthly_peak_hours(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     def largest(tie_break: str) -> Column:
         return F.min(F.struct((-F.col("credits")).alias("negated"), tie_break))
 
-    peaks = (
+    peaks = materialize(
         rows.groupBy("account", "hour")
         .agg(credit_total().alias("credits"))
         .groupBy("account", month_of("hour").alias("month"))
         .agg(F.count("*").alias("n_hours"), largest("hour")["hour"].alias("hour"))
     )
+    # Names are most of a row's bytes. A second scan that keeps little more than the peaks spares shuffling them.
     names = (
-        attach(rows, broadcast_if_small(peaks), ["account", "hour"], "inner")
+        attach(prefiltered(rows, peaks, ["account", "hour"]), peaks, ["account", "hour"], "inner")
         .groupBy(*peaks.columns, "name")
         .agg(credit_total().alias("credits"))
     )

@@ -53,7 +53,7 @@ def top_accounts_by_forecast(
     period = Period(as_of)
     metering = METERING.read(spark, data_dir, period.month_start, as_of)
     sums = metering.groupBy("account").agg(*trend.month_sums("credits_used", period))
-    costs = trend.at_price(with_price(sums, BILLING.read(spark, data_dir, last=as_of), prices))
+    costs = trend.at_price(with_price(sums, BILLING.read(spark, data_dir, last=as_of), prices, one_per_account=True))
     accounts = materialize(costs.select("account", "mtd", trend.scaled_forecast(period).alias("scaled")))
     overall = accounts.agg(total("scaled")).scalar()
 

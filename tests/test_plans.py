@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from meterline.jobs import JOBS
 from meterline.operators.exports import latest_exports, parse_lines, upsert_hours
+from meterline.operators.joins import prefiltered
 from meterline.operators.pricing import LIST_PRICES
-from meterline.operators.report_lines import REPORTS
+from meterline.operators.report_lines import ACCOUNT_REPORT, REPORTS
 from meterline.operators.restatements import apply_changes, winning_changes
 from meterline.periods import DEFAULT_AS_OF, Period
 from meterline.plans.reports.daily import priced_lines
 from meterline.session import configured
 from meterline.sources.catalog import BILLING, EXPORTS, METERING, RESTATEMENTS
-from meterline.statements import statement_files
+from meterline.statements import statement, statement_files
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import AS_IF_LARGE, AS_IF_SKEWED, assert_scalable, final_plan, run_as_if_large
 
 
@@ -40,6 +42,31 @@ def test_sums_that_are_used_twice_come_from_one_scan(spark, sample_dir, name):
         assert final_plan(JOBS[name](spark, sample_dir)).count("FileScan") == 1
 
 
+def test_the_account_report_shuffles_each_source_once(spark, sample_dir):
+    with configured(spark, AS_IF_LARGE):
+        plan = final_plan(priced_lines(spark, sample_dir, Period(DEFAULT_AS_OF), [ACCOUNT_REPORT], LIST_PRICES))
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_a_backfill_reads_only_its_own_staged_sums_for_each_month(spark, awkward_dir):
+    _, plans = run_as_if_large(spark, JOBS["report_backfill"], awkward_dir)
+    assert re.findall(r"PartitionFilters: \[[^\]]*month#\d+ = (\d+)", plans) == ["202312", "202401", "202402", "202403"]
+
+
+def test_a_prefilter_keeps_all_wanted_rows_and_few_others_without_shuffling_them(spark):
+    rows = spark.range(100_000).withColumn("key", F.nullif("id", F.lit(0)))
+    with configured(spark, AS_IF_LARGE):
+        kept = prefiltered(rows, rows.where("id % 100 = 0"), ["key"])
+        assert final_plan(kept).count("Exchange hashpartitioning") == 1
+    assert set(range(0, 100_000, 100)) <= {row.id for row in kept.collect()}
+    assert kept.count() < 1020
+
+
+def test_merge_candidates_are_the_same_when_an_account_spans_many_tiles(spark, sample_dir):
+    candidates = JOBS["warehouse_merge_candidates"](spark, sample_dir, sets_per_tile=2)
+    assert_same_rows(candidates, run_sql(statement("warehouse_merge_candidates"), sample_dir))
+
+
 def with_copies_of_one_row(rows):
     model = rows.select(*(F.col(name).cast("string") for name in rows.columns)).first()
     same = (F.lit(model[name]).cast(kind).alias(name) for name, kind in rows.dtypes)
