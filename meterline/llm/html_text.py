@@ -19,6 +19,8 @@ from meterline.llm.html_tree import HEADINGS, Node, parse
 
 # Blocks that hold running text themselves. None stands for text that lies directly in a container.
 PROSE = HEADINGS | {None, "p", "pre", "blockquote"}
+# The container of the first paragraph after the headline counts this many times, so long discussions don't outweigh it.
+LEAD_WEIGHT = 4
 
 
 def main_text(html: Column | str) -> Column:
@@ -40,7 +42,8 @@ def extract(page: str) -> str:
     _mark_furniture(nodes)
     link_share = max(nodes[0].n_link_chars, 1) / max(nodes[0].n_chars, 1)
     density = {node: 0.0 if node.is_furniture else composite_density(node, link_share) for node in nodes}
-    core = max(_candidates(nodes), key=lambda node: sum(density[child] for child in node.children))
+    weights = _candidates(nodes)
+    core = max(weights, key=lambda node: weights[node] * sum(density[child] for child in node.children))
     path = list(_outwards(core))
     threshold = min(density[node] for node in path)
     kept = set(_article_parts(path, density, threshold))
@@ -61,7 +64,7 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 
 def _mark_furniture(nodes: list[Node]) -> None:
-    """Pass furniture marks down the tree, except from wrappers that hold the headline and outweigh all unmarked text."""
+    """Pass furniture marks down, except from wrappers that hold the headline and outweigh all unmarked text."""
     wrappers: set[Node] = set()
     unmarked_chars = Counter({node: _plain_chars(node) for node in nodes if node.text})
     for node in nodes[:0:-1]:
@@ -74,15 +77,18 @@ def _mark_furniture(nodes: list[Node]) -> None:
         node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_wrapper)
 
 
-def _candidates(nodes: list[Node]) -> list[Node]:
-    """The containers that may be the core: those in the article or main part with the headline, or else all."""
+def _candidates(nodes: list[Node]) -> dict[Node, int]:
+    """The containers that may be the core, with their weights: those in the article with the headline, or else all."""
     headline = next((node for node in nodes if node.tag == "h1" and not node.is_furniture), nodes[0])
-    scopes = (node for node in _outwards(headline) if node.tag in ("article", "main"))
-    inside = {next(scopes, nodes[0]): None}
+    scope = next((node for node in _outwards(headline) if node.tag in ("article", "main")), nodes[0])
+    weights = {scope: 1}
     for node in nodes:
-        if node.parent in inside and node.tag not in PROSE and not node.is_furniture:
-            inside[node] = None
-    return list(inside)
+        if node.parent in weights and node.tag not in PROSE and not node.is_furniture:
+            weights[node] = 1
+    following = (node for node in nodes[nodes.index(headline) :] if node.tag == "p" and node.parent in weights)
+    if headline.parent and (lead := next(following, None)):
+        weights[lead.parent] = LEAD_WEIGHT
+    return weights
 
 
 def _article_parts(path: list[Node], density: dict[Node, float], threshold: float) -> Iterator[Node]:

@@ -132,8 +132,8 @@ def _common_counters(texts: DataFrame, width: int) -> np.ndarray:
 
     schema = "slice bigint, counts binary"
     counters = np.zeros((_COUNTER_SLICES, N_COUNTERS // _COUNTER_SLICES), np.int64)
-    partial_counts = texts.select("text").mapInArrow(count, schema).repartitionById(_COUNTER_SLICES, F.expr("int(slice)"))
-    for number, counts in map_rows(partial_counts, add_up, schema).collect():
+    by_slice = texts.select("text").mapInArrow(count, schema).repartitionById(_COUNTER_SLICES, F.expr("int(slice)"))
+    for number, counts in map_rows(by_slice, add_up, schema).collect():
         counters[number] = np.frombuffer(counts, np.int64)
     return counters.ravel() > 1.5 * counters.mean() + 16
 
@@ -146,7 +146,8 @@ def _cell_members(signed: DataFrame, originals: DataFrame, tile_weight: int) ->
     postings = signed.select("doc_id", F.explode("signatures").alias("signature"))
     blocks = postings.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
     in_blocks = postings.join(staged(blocks.where("n > 1").drop("n")), "signature").select("doc_id", "pivot").distinct()
-    weights = originals.select(F.col("original").alias("doc_id"), (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
+    weight = F.col("n_shingles") + DOCUMENT_WEIGHT
+    weights = originals.select(F.col("original").alias("doc_id"), weight.alias("weight"))
     near = staged(in_blocks.join(weights, "doc_id"))
     cells = near.groupBy("doc_id").agg(F.min("pivot").alias("cell")).withColumnRenamed("doc_id", "pivot")
     members = staged(attach(near, cells, ["pivot"], "inner").select("cell", "doc_id", "weight").distinct())

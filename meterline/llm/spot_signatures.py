@@ -115,7 +115,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     shared = F.least("rest", "other.rest")
     may_reach = shared / (F.col("size") + F.col("other.size") - shared) >= threshold
     pairs = staged(loose).join(others, block).where((F.col("label") != F.col("other.label")) & may_reach)
-    classes = connected_components(classes.union(verified(pairs.select("doc_id", F.col("other.doc_id").alias("other")))))
+    further_links = verified(pairs.select("doc_id", F.col("other.doc_id").alias("other")))
+    classes = connected_components(classes.union(further_links))
     sizes = signed.select("doc_id", F.size("signatures").cast("bigint").alias("n_signatures"))
     return with_component(sizes, classes, "class_id")
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, with_clashes
 TEMPLATE = ChatTemplate()
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
-fragments = st.sampled_from(["</s>", "<s>", "[INST]", "[/INST]", "[ROLE]", "[/TURN]", "<", "[", "\\", "/s>", "INST]", "é"])
+fragments = st.sampled_from("</s> <s> [INST] [/INST] [ROLE] [/TURN] < [ \\ /s> INST] é".split())
 tricky_texts = st.lists(fragments).map("".join)
 tricky_turns = st.builds(Turn, st.sampled_from(["system", "user", "assistant"]) | tricky_texts, tricky_texts)
 

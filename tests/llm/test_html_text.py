@@ -17,8 +17,10 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for num
 NOTICE = "This site keeps small files on your device to learn how it is used."
 COMMENTS = "".join(f"<article><a href=/u>reader</a><p>{'I have an opinion. ' * 30}</p></article>" for _ in range(5))
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+SOUP = ["<a href=/>", *'</a> <p> </p> <nav> <h1> <li> <b> </b> <div> </div> < > <!-- & " x'.split()]
 
 LAYOUTS = {
+    "a long discussion without hints": f"<div><h1>Title</h1>{STORY}</div><div>{f'<div>{NOTICE * 3}</div>' * 8}</div>",
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>
         <p>{FIRST}<aside>{NOTICE}</aside><p>{SECOND}<form><label>Your mail</label></form><p>{THIRD}
         <section id=comments>{COMMENTS}</section></article></main><footer>{NOTICE}</footer>""",
@@ -28,8 +30,8 @@ LAYOUTS = {
     "no hints at all": f"""<div class=q1>{LINKS}</div><div class=q2>{NOTICE}</div>
         <div class=q3><h2>Title</h2><div class=q4>{STORY}<div class=q5>{LINKS}</div></div></div>
         <div class=q6><div><a href=/u>reader</a><p>{NOTICE}</p></div></div>""",
-    "a story in sections": f"""<div>{LINKS * 3}</div><div><h1>Title</h1><div class=part><p>{FIRST}</p><p>{SECOND}</p></div>
-        <div>{LINKS}</div><div class=part><p>{THIRD}</p></div></div>""",
+    "a story in sections": f"""<div>{LINKS * 3}</div><div><h1>Title</h1>
+        <div class=part><p>{FIRST}</p><p>{SECOND}</p></div><div>{LINKS}</div><div class=part><p>{THIRD}</p></div></div>""",
     "a table with line breaks": f"""<TABLE><TR><TD>{LINKS}<TD><B>Title</B><BR>{FIRST}<BR><BR>{SECOND}<BR><BR>{THIRD}
         <TR><TD><A HREF=/>Home</A></TABLE>""",
     "a form around the page": f"<form><div>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>",
@@ -56,7 +58,7 @@ def test_links_lower_the_density():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <a\thref=> </a> <nav> <h1> <li> <b> </b> </div> <div> < > <!-- & \" x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = extract("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -79,7 +79,7 @@ def test_a_very_long_text_is_judged_whole(spark, model):
 
 
 def test_only_identified_documents_are_kept(spark, model):
-    docs = documents(spark, [(1, SENTENCES["ru"]), (1, SENTENCES["ru"]), (None, "the town"), (2, "§ 1"), (3, "καλημέρα")])
+    docs = documents(spark, [*[(1, SENTENCES["ru"])] * 2, (None, "the town"), (2, "§ 1"), (3, "καλημέρα")])
     kept = model.keep_identified(docs)
     assert (kept.columns, [row.doc_id for row in kept.collect()]) == (docs.columns, [1, 1, None])
 

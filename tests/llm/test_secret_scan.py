@@ -22,6 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, sample_rows
 
 SECRET = b"password = 'made-up-value'"
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
+FRAGMENTS = ["Token", "api_KEY", "to\u212aen", "=", ":", " ", '"', "AKIA", "AB12CD", "0a" * 8, "😀"]
 
 
 def packed_by(compress):
@@ -54,7 +55,7 @@ def plain_spans(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["Token", "api_KEY", "to\u212aen", "=", ":", " ", '"', "AKIA", "AB12CD", "0a" * 8, "😀"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_secrets_in_plain_sight_follow_the_rules(parts):
     text = "".join(parts)
     assert [finding[:3] for finding in scan(text) if not finding.encodings] == plain_spans(text)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.queries import compare_fingerprints, fingerprint_classes
 from meterline.llm.spot_signatures import COMMON_WORDS, duplicate_classes, likeness, spot_signatures
-from tests.llm.corpus import components_by_all_pairs, documents, edited, sample_rows, with_odd_rows
+from tests.llm.corpus import components_by_all_pairs, documents, edited, random_words, sample_rows, with_odd_rows
 from tests.support.plans import final_plan
 
 
@@ -33,7 +33,7 @@ def expected_classes(rows):
 
 
 def prose(random, n_words):
-    return [random.choice(["The", "of,", "is", *(f"w{random.randrange(300)}" for _ in range(5))]) for _ in range(n_words)]
+    return [random.choice(["The", "of,", "is", *random_words(random, 5, 300)]) for _ in range(n_words)]
 
 
 @pytest.mark.parametrize(("chain_words", "distance"), [(3, 1), (2, 2)])
@@ -52,7 +52,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, chain_words, di
 
 def test_fingerprints_tell_edits_from_other_texts_without_python(spark):
     long, other = (" ".join(prose(Random(seed), 200_000)) for seed in (1, 2))
-    rows = [(1, long, long[: len(long) * 2 // 3] + other[: len(long) // 3], other), (2, None, "", "?"), (3, "a", "A", "b")]
+    mixed = long[: len(long) * 2 // 3] + other[: len(long) // 3]
+    rows = [(1, long, mixed, other), (2, None, "", "?"), (3, "a", "A", "b")]
     compared = compare_fingerprints(spark.createDataFrame(rows, ["doc_id", "text", "edited_text", "next_text"]))
     changed, empty, tiny = compared.collect()
     assert 0.45 < changed.near_edited < 0.55 and changed.near_next < 0.01
