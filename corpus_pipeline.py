@@ -19,7 +19,7 @@ from meterline.sources.output import Output
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those in none of them, such as texts without letters."""
+    """Learn the languages of the labelled documents, and drop texts in none of them, such as those without letters."""
     docs = on_all_cores(docs)
     return LanguageIdentifier.train(docs).keep_identified(docs)
 
