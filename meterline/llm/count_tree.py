@@ -49,11 +49,18 @@ class CountTree:
         labels = labels.copy()
         for member, candidates in self._candidates(self.root, self.root.members, labels):
             for other in candidates[labels[candidates] != labels[member]].tolist():
-                if labels[other] != labels[member] and self._is_similar(member, other):
+                if labels[other] != labels[member] and self._similarity(member, other):
                     kept, dropped = sorted((labels[member], labels[other]))
                     labels[labels == dropped] = kept
         return labels
 
+    def similar_pairs(self, labels: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every two similar sets whose labels differ, with their Jaccard similarity."""
+        for member, candidates in self._candidates(self.root, self.root.members, labels):
+            for other in candidates.tolist():
+                if jaccard := self._similarity(member, other):
+                    yield member, other, jaccard
+
     def _pack(self, members: np.ndarray) -> Box:
         """Bulk-load from the top, slicing the points along the axis on which they spread most, size included."""
         points, sizes = self.points[members], self.sizes[members]
@@ -80,9 +87,11 @@ class CountTree:
             bounds = np.minimum(self.points[others], self.points[member]).sum(axis=1, dtype=np.int64)
             yield member, others[self._reaches(bounds, self.sizes[others], self.sizes[member])]
 
-    def _is_similar(self, one: int, other: int) -> bool:
+    def _similarity(self, one: int, other: int) -> float:
+        """The Jaccard similarity if it reaches the threshold, otherwise 0."""
+        sizes = len(self.sets[one]), len(self.sets[other])
         shared = len(np.intersect1d(self.sets[one], self.sets[other], assume_unique=True))
-        return self._reaches(shared, self.sizes[one], self.sizes[other])
+        return shared / (sum(sizes) - shared) if self._reaches(shared, *sizes) else 0.0
 
     def _reaches(self, shared: np.ndarray | int, size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray:
         return shared * self.threshold.denominator >= (size + other_size - shared) * self.threshold.numerator

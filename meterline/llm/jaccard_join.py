@@ -13,10 +13,11 @@ module decides which documents must meet in a tile:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ DOCUMENT_WEIGHT = 256
 N_COUNTERS = 2**20
 
 _COUNTER_SLICES = 64
+_TASKS_PER_SUM = 256
+_LINKS_SCHEMA = "node bigint, root bigint"
 
 
 def similar_groups(
@@ -56,23 +59,32 @@ def similar_groups(
     A text that is null or has no words is linked with nothing. Rows that share an id are in one component, and a row
     without id has a null ``component_id``. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    signed = staged(_sign(texts, shingle_words, ratio))
-    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = staged(linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("original")))
-    copies = linkable.join(originals, "digest").select("doc_id", "original")
-
-    members = _cell_members(linkable, originals, tile_weight)
-    member_ids = broadcast_if_small(members.select("doc_id").distinct())
-    sets = staged(_sets(texts.join(member_ids, "doc_id", "left_semi"), shingle_words))
-    components = connected_components(copies.union(_join_tiles(_first_tiles(members), sets, ratio)))
-    remaining = staged(_remaining_tiles(members, components, tile_weight))
+    corpus = _prepare(docs, shingle_words, threshold, tile_weight)
+    first_links = corpus.join_tiles(_first_tiles(corpus.members), _spanning_links, _LINKS_SCHEMA)
+    components = connected_components(corpus.copies.union(first_links))
+    remaining = staged(_remaining_tiles(corpus.members, components, tile_weight))
     if not remaining.isEmpty():
-        components = connected_components(components.union(_join_tiles(remaining, sets, ratio)))
-    return with_component(signed.select("doc_id", "n_shingles"), components, "component_id")
+        further_links = corpus.join_tiles(remaining, _spanning_links, _LINKS_SCHEMA)
+        components = connected_components(components.union(further_links))
+    return with_component(corpus.sizes, components, "component_id")
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile_weight: int = TILE_WEIGHT
+) -> DataFrame:
+    """The links behind :func:`similar_groups`: ``doc_id``, the lesser ``other_id``, and their ``jaccard`` similarity.
+
+    Of documents with the same set, each is paired with the first, and only the first with other sets. Every link
+    between different sets is listed once, so for a large group of near copies the groups are far cheaper to get.
+    """
+    corpus, n_tiles = _prepare(docs, shingle_words, threshold, tile_weight), F.col("n_tiles")
+    own = _one_of(n_tiles, F.lit(0))
+    paired = corpus.members.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    # Where two slices of a cell meet, the slice is the label, so that the pairs within each aren't compared again.
+    label = F.when(own == F.col("other"), F.col("doc_id")).otherwise(own)
+    tiles = paired.select(_meeting(own, F.col("other")), "doc_id", label.alias("label"))
+    pairs = corpus.join_tiles(tiles, _all_links, "doc_id bigint, other_id bigint, jaccard double")
+    return pairs.union(corpus.copies.withColumn("jaccard", F.lit(1.0))).where("doc_id != other_id").distinct()
 
 
 def drop_near_duplicates(
@@ -93,6 +105,44 @@ def drop_near_duplicates(
     return firsts.unionByName(untouched)
 
 
+class _Corpus(NamedTuple):
+    """Every row's set size, each document's first copy, the members of the cells, and the sets of those members."""
+
+    sizes: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    sets: DataFrame
+    threshold: Fraction
+
+    def join_tiles(self, tiles: DataFrame, search: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+        """Call ``search`` with the tree, the ids and the labels of each ``tile``."""
+        threshold = self.threshold
+
+        def join(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for _, members in groupby(rows, itemgetter(0)):
+                _, doc_ids, labels, packed = zip(*members)
+                tree = CountTree([np.frombuffer(shingles, np.uint64) for shingles in packed], threshold)
+                yield from search(tree, doc_ids, labels)
+
+        ordered = spread_by(tiles.join(self.sets, "doc_id"), "tile").sortWithinPartitions("tile")
+        return map_rows(ordered.select("tile", "doc_id", "label", "shingles"), join, schema)
+
+
+def _prepare(docs: DataFrame, width: int, threshold: float, tile_weight: int) -> _Corpus:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
+    signed = staged(_sign(texts, width, ratio))
+    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    originals = staged(linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("original")))
+    copies = linkable.join(originals, "digest").select("doc_id", "original")
+    members = _cell_members(linkable, originals, tile_weight)
+    member_ids = broadcast_if_small(members.select("doc_id").distinct())
+    sets = staged(_sets(texts.join(member_ids, "doc_id", "left_semi"), width))
+    return _Corpus(signed.select("doc_id", "n_shingles"), copies, members, sets, ratio)
+
+
 def _sign(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     common = texts.sparkSession.sparkContext.broadcast(_common_counters(texts, width))
 
@@ -121,19 +171,21 @@ def _common_counters(texts: DataFrame, width: int) -> np.ndarray:
         counters = np.zeros(N_COUNTERS, np.int64)
         for shard in shards(batches):
             np.add.at(counters, _counter_of(shingle_sets(shard["text"], width).values), 1)
-        slices = [part.tobytes() for part in np.split(counters.astype(np.uint32), _COUNTER_SLICES)]
+        slices = [part.tobytes() for part in np.split(counters, _COUNTER_SLICES)]
         yield pa.record_batch({"slice": np.arange(_COUNTER_SLICES), "counts": slices})
 
     def add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
         sums: dict[int, np.ndarray] = {}
         for number, counts in rows:
-            sums[number] = sums.get(number, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+            sums[number] = sums.get(number, 0) + np.frombuffer(counts, np.int64)
         return ((number, counts.tobytes()) for number, counts in sums.items())
 
     schema = "slice bigint, counts binary"
     counters = np.zeros((_COUNTER_SLICES, N_COUNTERS // _COUNTER_SLICES), np.int64)
-    by_slice = texts.select("text").mapInArrow(count, schema).repartitionById(_COUNTER_SLICES, F.expr("int(slice)"))
-    for number, counts in map_rows(by_slice, add_up, schema).collect():
+    # Summed in two steps, so that no task has to take a slice from every other.
+    partial_counts = texts.select("text").mapInArrow(count, schema).withColumn("task", F.spark_partition_id())
+    neighbours = partial_counts.repartition("slice", F.floor(F.col("task") / _TASKS_PER_SUM)).drop("task")
+    for number, counts in map_rows(map_rows(neighbours, add_up, schema).repartition("slice"), add_up, schema).collect():
         counters[number] = np.frombuffer(counts, np.int64)
     return counters.ravel() > 1.5 * counters.mean() + 16
 
@@ -188,19 +240,19 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tile_weight: int
     own = F.when(is_main, n_loose + _one_of(n_main, F.lit(0))).otherwise(_one_of(n_loose, F.lit(0)))
     others = F.sequence(F.lit(0), F.when(is_main, n_loose).otherwise(n_loose + n_main) - 1)
     paired = attach(crowded, cells.where(n_loose > 0), ["cell"], "inner").withColumn("other", F.explode(others))
-    tile = F.array("cell", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(tile.alias("tile"), "doc_id", "label")
+    return paired.select(_meeting(own, F.col("other")), "doc_id", "label")
+
+
+def _meeting(own_slice: Column, other_slice: Column) -> Column:
+    return F.array("cell", F.least(own_slice, other_slice), F.greatest(own_slice, other_slice)).alias("tile")
 
 
-def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between the labels that similarity connects within a tile: fewer than the tile has documents."""
+def _spanning_links(tree: CountTree, _: tuple[int, ...], labels: tuple[int, ...]) -> set[tuple]:
+    """Links between the labels that similarity connects: fewer than the tile has documents."""
+    merged = tree.merge_similar(np.array(labels)).tolist()
+    return {(label, root) for label, root in zip(labels, merged) if label != root}
 
-    def join(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, members in groupby(rows, itemgetter(0)):
-            _, labels, packed = zip(*members)
-            tree = CountTree([np.frombuffer(shingles, np.uint64) for shingles in packed], threshold)
-            merged = tree.merge_similar(np.array(labels)).tolist()
-            yield from {(label, root) for label, root in zip(labels, merged) if label != root}
 
-    ordered = spread_by(tiles.join(sets, "doc_id"), "tile").sortWithinPartitions("tile")
-    return map_rows(ordered.select("tile", "label", "shingles"), join, "node bigint, root bigint")
+def _all_links(tree: CountTree, doc_ids: tuple[int, ...], labels: tuple[int, ...]) -> Iterator[tuple]:
+    for one, other, jaccard in tree.similar_pairs(np.array(labels)):
+        yield max(doc_ids[one], doc_ids[other]), min(doc_ids[one], doc_ids[other]), jaccard

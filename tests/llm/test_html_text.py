@@ -31,7 +31,8 @@ LAYOUTS = {
         <div class=q3><h2>Title</h2><div class=q4>{STORY}<div class=q5>{LINKS}</div></div></div>
         <div class=q6><div><a href=/u>reader</a><p>{NOTICE}</p></div></div>""",
     "a story in sections": f"""<div>{LINKS * 3}</div><div><h1>Title</h1>
-        <div class=part><p>{FIRST}</p><p>{SECOND}</p></div><div>{LINKS}</div><div class=part><p>{THIRD}</p></div></div>""",
+        <div class=part><p>{FIRST}</p><p>{SECOND}</p></div><div>{LINKS}</div>
+        <div class=part><p>{THIRD}</p></div></div>""",
     "a table with line breaks": f"""<TABLE><TR><TD>{LINKS}<TD><B>Title</B><BR>{FIRST}<BR><BR>{SECOND}<BR><BR>{THIRD}
         <TR><TD><A HREF=/>Home</A></TABLE>""",
     "a form around the page": f"<form><div>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>",

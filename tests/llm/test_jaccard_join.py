@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 from unittest.mock import patch
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from meterline.llm.components import connected_components
 from meterline.llm.count_tree import CountTree
-from meterline.llm.jaccard_join import drop_near_duplicates, similar_groups
+from meterline.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from meterline.llm.queries import jaccard_components
 from meterline.llm.shingles import shingle_sets, signatures
 from tests.llm.corpus import components_by_all_pairs, documents, edited, random_words, sample_rows, with_odd_rows
@@ -59,7 +60,7 @@ def test_sets_right_at_the_threshold_share_a_signature(n_shared, n_left, n_right
 def test_the_tree_finds_every_link_and_verifies_few_pairs(percent):
     texts = families(seed=percent)
     tree = CountTree(shingle_sets(pa.array(texts), 3).each(), Fraction(percent, 100))
-    with patch.object(tree, "_is_similar", wraps=tree._is_similar) as verify:
+    with patch.object(tree, "_similarity", wraps=tree._similarity) as verify:
         labels = tree.merge_similar(np.arange(len(texts)))
     sets = [(number, shingles_of(text, 3)) for number, text in enumerate(texts)]
     assert dict(enumerate(labels)) == components_by_all_pairs(sets, percent)
@@ -75,6 +76,16 @@ def test_groups_equal_those_of_all_pairs_whatever_the_tile_size(spark, width, pe
     assert Counter(map(tuple, groups.collect())) == expected_groups(rows, width, percent)
 
 
+def test_pairs_hold_every_link_between_different_sets_once(spark):
+    texts, first_with = families(seed=1), {}
+    firsts = [first_with.setdefault(frozenset(shingles_of(text, 5)), number) for number, text in enumerate(texts)]
+    expected = [(number, first, 1.0) for number, first in enumerate(firsts) if number != first]
+    for one, other in combinations(first_with, 2):
+        if 5 * len(one & other) >= 4 * len(one | other):
+            expected.append((first_with[other], first_with[one], len(one & other) / len(one | other)))
+    assert sorted(similar_pairs(documents(spark, enumerate(texts)), tile_weight=4000).collect()) == sorted(expected)
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     long = " ".join(random_words(Random(1), 500_000))
     rows = [(4, f"{long} a"), (3, f"b {long}"), (1, "A b"), (1, "A b"), (2, "a  B"), (5, None), (6, ""), (None, "a b")]
