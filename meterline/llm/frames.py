@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from meterline.llm.batches import from_tuples, tuples
 from meterline.operators.partitioning import n_cores
 from meterline.session import configured
+from meterline.sources.output import Output
 from meterline.sources.workspace import materialize
 
 SCHEMAS = {
@@ -22,6 +23,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
@@ -41,10 +44,16 @@ def text_bytes(column: str = "text") -> Column:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and free the shuffle files that led to them at once."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows.select("*"))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`staged`, as a Parquet table. Short texts and lists take a quarter of the space there."""
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
+        return Output(rows.sparkSession, None).replace("rows", rows.select("*"))
+
+
 def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream the rows of each task through ``convert``, in their order. They travel in Arrow batches both ways."""
     row_type = to_arrow_type(StructType.fromDDL(schema))

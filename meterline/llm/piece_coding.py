@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from meterline.llm.batches import SHARD_BYTES, lists, offsets_of, shards, slices_by_size, sorted_distinct
 from meterline.llm.counting import Tally, most_frequent
-from meterline.llm.frames import staged
+from meterline.llm.frames import stored
 from meterline.llm.piece_lattice import segment
-from meterline.llm.piece_model import PieceModel, cut_words
+from meterline.llm.piece_model import OpenPlaces, PieceModel, cut_words
 from meterline.llm.words import Words, as_bytes, concatenated, hash_words
 from meterline.operators.joins import attach
 from meterline.operators.partitioning import n_cores
@@ -37,7 +37,9 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """The ``ids`` that SentencePiece gives each whole ``text``, with its ``doc_id`` and ``text_hash``.
+    """Each ``doc_id`` with the ``ids`` that SentencePiece gives its whole ``text``.
+
+    ``round_trip`` says whether they decode to that text again, as :func:`decoded_text` would have it.
 
     Every row gives one result row, also if it is repeated or has no id. A null or empty text has no ids. The names of
     control pieces in a text are ordinary text. Other columns are ignored.
@@ -51,10 +53,10 @@ def encode_documents(docs: DataFrame, model: PieceModel, broadcast_words: int =
 
     uses = texts.mapInArrow(partial(_rare_uses, separable, frequent), "doc_id bigint, text_hash bigint, word string")
     entry = F.struct(F.col("word").cast("binary").alias("word"), "ids")
-    rare = staged(uses.join(words, "word").groupBy(*_TEXT_KEY).agg(F.collect_set(entry).alias("rare")))
+    rare = stored(uses.join(words, "word").groupBy(*_TEXT_KEY).agg(F.collect_set(entry).alias("rare")))
     packed = texts.mapInArrow(_compress, "doc_id bigint, text_hash bigint, text binary, n_bytes bigint")
-    assemble = partial(_assemble, context.broadcast(model.definition), separable, frequent)
-    return attach(packed, rare, _TEXT_KEY).mapInArrow(assemble, "doc_id bigint, text_hash bigint, ids array<int>")
+    assemble = partial(_assemble, context.broadcast((model.definition, model.spellings())), separable, frequent)
+    return attach(packed, rare, _TEXT_KEY).mapInArrow(assemble, "doc_id bigint, ids array<int>, round_trip boolean")
 
 
 def decoded_text(ids: Column | str, model: PieceModel) -> Column:
@@ -66,19 +68,19 @@ def decoded_text(ids: Column | str, model: PieceModel) -> Column:
     spellings = model.spellings()
 
     def decode(rows: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
-        parts = slices_by_size(lengths, SHARD_BYTES // 4)
-        return pa.concat_arrays([spell(rows[part].flatten(), lengths[part]) for part in parts])
-
-    def spell(numbers: pa.Array, lengths: np.ndarray) -> pa.Array:
-        is_known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(spellings)))
-        spelt = spellings.take(pc.if_else(is_known, numbers, None))
-        texts = concatenated(spelt, offsets_of(lengths)).to_pylist()
-        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
+        parts = slices_by_size(pc.list_value_length(rows).fill_null(0).to_numpy(), SHARD_BYTES // 4)
+        texts = (text for part in parts for text in _spell(rows[part], spellings))
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 
 
+def _spell(rows: pa.Array, spellings: pa.Array) -> list[bytes]:
+    ids, lengths = rows.flatten().fill_null(-1).to_numpy(), pc.list_value_length(rows).fill_null(0).to_numpy()
+    spelt = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+    return [text.removeprefix(b" ") for text in concatenated(spelt, offsets_of(lengths)).to_pylist()]
+
+
 def _split_all_words(texts: DataFrame, model: PieceModel, separable: np.ndarray) -> DataFrame:
     """Every distinct ``word`` that fits a lattice, with its count ``n`` and its ``ids``."""
 
@@ -90,12 +92,16 @@ def _split_all_words(texts: DataFrame, model: PieceModel, separable: np.ndarray)
             yield from tally.add(words.vocabulary.filter(fits).cast(pa.string()), np.bincount(words.ids)[fits])
         yield from tally.drain()
 
-    spark = texts.sparkSession
+    def find_places(words: pa.Array) -> pa.Array:
+        return open_places.of(words)
+
+    spark, pieces = texts.sparkSession, model.table()
+    open_places = OpenPlaces(pieces)
     partial_counts = texts.mapInArrow(count, "key string, n bigint").withColumnRenamed("key", "word")
-    counts = staged(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_tasks = max(n_cores(spark), math.ceil(counts.count() / WORDS_PER_TASK))
-    pieces = spark.createDataFrame(model.table())
-    return staged(segment(counts.repartition(n_tasks, "word"), pieces, max(map(len, model.ids)), model.first_byte_id))
+    placed = counts.repartition(n_tasks, "word").withColumn("places", F.arrow_udf(find_places, "array<int>")("word"))
+    return stored(segment(placed, spark.createDataFrame(pieces), max(map(len, model.ids)), model.first_byte_id))
 
 
 def _fits_lattice(words: Words) -> np.ndarray:
@@ -124,16 +130,19 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble(
-    definition: Broadcast, separable: np.ndarray, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
+    vocabulary: Broadcast, separable: np.ndarray, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    model, decompressor = PieceModel(definition.value), zstandard.ZstdDecompressor()
+    definition, spellings = vocabulary.value
+    model, decompressor = PieceModel(definition), zstandard.ZstdDecompressor()
     for batch in batches:
         for part in slices_by_size(batch["n_bytes"].to_numpy(), SHARD_BYTES):
             shard = batch[part]
-            words = cut_words(pa.array(map(decompressor.decompress, as_bytes(shard["text"])), pa.binary()), separable)
+            texts = pa.array(map(decompressor.decompress, as_bytes(shard["text"])), pa.binary())
+            words = cut_words(texts, separable)
             pieces = _vocabulary_ids(words, frequent.value, shard["rare"].flatten(), model).take(words.ids)
             ids = lists(pieces.values, pieces.offsets.to_numpy()[words.offsets])
-            yield shard.select(_TEXT_KEY).append_column("ids", ids)
+            round_trip = pc.equal(pa.array(_spell(ids, spellings), pa.binary()), texts)
+            yield pa.record_batch({"doc_id": shard["doc_id"], "ids": ids, "round_trip": round_trip})
 
 
 def _vocabulary_ids(words: Words, frequent: tuple[pd.Index, pa.Array], rare: pa.Array, model: PieceModel) -> pa.Array:

@@ -8,58 +8,74 @@ exactly the ids that BPE gives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.piece_model import NEVER
-
-# Two neighbours don't stay apart if a piece across their border forms while both its ends are still open.
-_WOULD_MERGE = """
-exists(edges, across ->
-    across.start < edge.start AND across.end > edge.start
-    AND across.end <= edge.end AND across.start >= best[edge.start].start
-    AND best[edge.start].gaps[across.start - best[edge.start].start] > across.rank
-    AND edge.gaps[across.end - edge.start] >= across.rank)
-"""
-
 # A character that is no piece is spelt as its bytes.
 _EDGE_IDS = """
 if(edge.id IS NOT NULL, array(edge.id), transform(
     regexp_extract_all(hex(substring(word, edge.end, 1)), '..', 0), byte -> {first_byte_id} + int(conv(byte, 16, 10))))
 """
 
-# ``best[i]`` is the best path through the first i characters, with the start and the gaps of its last piece.
-_VITERBI = f"""
+# Both folds take the edges by their target, longest first. ``best[i]`` is the best path to the word's i-th place.
+_UNIGRAM_VITERBI = f"""
 aggregate(
     edges,
-    array(named_struct('score', 0D, 'start', 0, 'gaps', array(0), 'ids', CAST(array() AS array<int>))),
+    array(named_struct('score', 0D, 'ids', CAST(array() AS array<int>))),
     (best, edge) -> CASE
-        WHEN get(best, edge.end).score >= best[edge.start].score + edge.score THEN best
-        WHEN edge.start > 0 AND {_WOULD_MERGE} THEN best
-        ELSE concat(slice(best, 1, edge.end), array(named_struct(
-            'score', best[edge.start].score + edge.score,
-            'start', edge.start,
-            'gaps', edge.gaps,
-            'ids', concat(best[edge.start].ids, {_EDGE_IDS}))))
+        WHEN get(best, edge.target).score >= best[edge.source].score + edge.score THEN best
+        ELSE concat(slice(best, 1, edge.target), array(named_struct(
+            'score', best[edge.source].score + edge.score, 'ids', concat(best[edge.source].ids, {_EDGE_IDS}))))
     END,
     best -> element_at(best, -1).ids)
 """
 
+# An edge can't follow a path if a piece across their border forms while both its ends are still open. Exactly one edge
+# to each place can, so the shortest needs no test.
+_BPE_VITERBI = f"""
+aggregate(
+    edges,
+    array(named_struct('start', 0, 'gaps', array(0), 'ids', CAST(array() AS array<int>))),
+    (best, edge) -> CASE
+        WHEN size(best) > edge.target THEN best
+        WHEN edge.is_in_doubt AND exists(spanning, across ->
+            across.source < edge.source AND across.target > edge.source
+            AND get(edge.gaps, across.end - edge.start) >= across.rank
+            AND get(best[edge.source].gaps, across.start - best[edge.source].start) > across.rank) THEN best
+        ELSE concat(best, array(named_struct(
+            'start', edge.start, 'gaps', edge.gaps, 'ids', concat(best[edge.source].ids, {_EDGE_IDS}))))
+    END,
+    best -> element_at(best, -1).ids)
+"""
+
+_BYTE_SCORE = -1e4
+
 
 def segment(words: DataFrame, pieces: DataFrame, longest_piece: int, first_byte_id: int) -> DataFrame:
-    """Add the ``ids`` of each ``word``, which must be distinct, not empty, and short enough to fold in one row.
+    """Replace ``places`` by the ``ids`` of each ``word``, which must be distinct and short enough to fold in one row.
 
-    ``pieces`` has the columns of :func:`meterline.llm.piece_model.piece_table` and is as small as a vocabulary. If
-    ``words`` is partitioned by word, no edge is shuffled. Of equally good paths, the one that ends in longer pieces wins.
+    ``places`` lists where in the word a piece may start or end, from 0 to its length. ``pieces`` has the columns of
+    :func:`meterline.llm.piece_model.piece_table` and is as small as a vocabulary. If ``words`` is partitioned by word,
+    no edge is shuffled. Of equally good paths, the one that ends in longer pieces wins.
     """
-    start, end = F.col("start"), F.col("end")
-    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    spans = ends.withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 1)))
-    substrings = spans.withColumn("piece", F.substring("word", start + 1, end - start))
-    edges = substrings.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (end - start == 1))
-    # Bytes are the last resort of a unigram model, and take part in no merge.
-    score = F.coalesce("score", F.lit(-1e4)).alias("score")
-    gaps = F.coalesce("gaps", F.array_repeat(F.lit(NEVER), end - start + 1)).alias("gaps")
-    edge = F.struct("end", "start", "id", score, "rank", gaps)
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, F.expr(_VITERBI.format(first_byte_id=first_byte_id)).alias("ids"))
+    kept, source, target = words.drop("places").columns, F.col("source"), F.col("target")
+    targets = words.withColumn("target", F.explode(F.sequence(F.lit(1), F.size("places") - 1)))
+    sources = F.sequence(F.greatest(target - longest_piece, F.lit(0)), target - 1)
+    start, end = F.col("places")[source], F.col("places")[target]
+    substrings = targets.withColumn("source", F.explode(sources)).withColumns(
+        {"start": start, "end": end, "piece": F.substring("word", start + 1, end - start)}
+    )
+    edges = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR end - start = 1")
+
+    def in_order(*fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("target", "source", "end", "id", *fields))).alias("edges")
+
+    if "rank" in pieces.columns:
+        spans_a_place = target - source > 1
+        spanning = F.collect_list(F.when(spans_a_place, F.struct("source", "target", "start", "end", "rank")))
+        is_in_doubt = (spans_a_place & (source > 0)).alias("is_in_doubt")
+        fold, lattice = _BPE_VITERBI, [in_order("start", "gaps", is_in_doubt), spanning.alias("spanning")]
+    else:
+        fold, lattice = _UNIGRAM_VITERBI, [in_order(F.coalesce("score", F.lit(_BYTE_SCORE)).alias("score"))]
+    ids = F.expr(fold.format(first_byte_id=first_byte_id))
+    return edges.groupBy(*kept).agg(*lattice).select(*kept, ids.alias("ids"))

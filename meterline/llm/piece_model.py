@@ -6,14 +6,15 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from meterline.llm.batches import offsets_of
+from meterline.llm.batches import lists, offsets_of
 from meterline.llm.words import Words, as_bytes
 
 # SentencePiece's sign for a blank. Here pieces and words are spelt with the blank itself.
-BLANK_SIGN = "▁"
+BLANK_SIGN = "\u2581"
 # The rank of a merge that never happens.
 NEVER = 2**31 - 1
 
@@ -25,7 +26,7 @@ class PieceModel:
         self.definition = definition
         self.processor = processor = SentencePieceProcessor(model_proto=definition)
         self.first_byte_id = processor.piece_to_id("<0x00>")
-        probe = " Aﬁ  \t\n"
+        probe = " A\ufb01  \t\n"
         if not processor.is_byte(self.first_byte_id) or processor.normalize(probe) != _signed(f" {probe}"):
             raise ValueError("The model must have byte fallback and a dummy prefix, and must not normalize text")
 
@@ -74,18 +75,45 @@ class PieceModel:
             return True
 
 
+class OpenPlaces:
+    """Finds the places of a word at which a piece may start or end, which about halves a BPE lattice.
+
+    Two characters are sure to be merged if they merge earlier than either could be merged with its other neighbour.
+    """
+
+    def __init__(self, pieces: pa.Table):
+        direct, earliest = {}, {}
+        columns = pieces.to_pydict()
+        for piece, gaps in zip(columns["piece"], columns.get("gaps", [])):
+            for before, after, rank in zip(piece, piece[1:], gaps[1:]):
+                pair = ord(before) << 32 | ord(after)
+                earliest[pair] = min(rank, earliest.get(pair, NEVER))
+                if len(piece) == 2:
+                    direct[pair] = rank
+        self._pairs = pd.Index(list(earliest), dtype=np.int64)
+        self._earliest = np.array([*earliest.values(), NEVER])
+        self._direct = np.array([*(direct.get(pair, NEVER) for pair in earliest), NEVER])
+
+    def of(self, words: pa.Array) -> pa.Array:
+        texts = words.to_pylist()
+        starts = offsets_of(list(map(len, texts)))
+        codes = np.insert(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64), starts, -1)
+        rows = self._pairs.get_indexer(codes[:-1] << 32 | codes[1:])
+        rivals = np.minimum(np.roll(self._earliest[rows], 1), np.roll(self._earliest[rows], -1))
+        places, firsts = np.flatnonzero(self._direct[rows] >= rivals), starts + np.arange(len(starts))
+        offsets = np.searchsorted(places, firsts)
+        return lists((places - np.repeat(firsts[:-1], np.diff(offsets))).astype(np.int32), offsets)
+
+
 def piece_table(ids: dict[str, int], scores: dict[str, float], is_bpe: bool) -> pa.Table:
     """A unigram model's scores are log probabilities. A BPE model's only order its merges, so they become ranks."""
+    columns = {"piece": pa.array(ids, pa.string()), "id": pa.array(ids.values(), pa.int32())}
+    if not is_bpe:
+        return pa.table(columns | {"score": [scores[piece] for piece in ids]})
     levels = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    ranks = {piece: levels[score] if is_bpe else NEVER for piece, score in scores.items()}
-    columns = {
-        "piece": pa.array(ids, pa.string()),
-        "id": pa.array(ids.values(), pa.int32()),
-        "score": pa.array([0.0 if is_bpe else scores[piece] for piece in ids], pa.float64()),
-        "rank": pa.array([ranks[piece] for piece in ids], pa.int32()),
-        "gaps": pa.array([_gaps(piece, ranks) if is_bpe else None for piece in ids], pa.list_(pa.int32())),
-    }
-    return pa.table(columns)
+    ranks = {piece: levels[scores[piece]] for piece in ids}
+    gaps = pa.array([_gaps(piece, ranks) for piece in ids], pa.list_(pa.int32()))
+    return pa.table(columns | {"rank": pa.array(ranks.values(), pa.int32()), "gaps": gaps})
 
 
 def cut_words(texts: pa.Array, separable_bytes: np.ndarray) -> Words:

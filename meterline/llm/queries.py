@@ -15,7 +15,7 @@ from meterline.llm.html_text import main_text
 from meterline.llm.jaccard_join import similar_groups
 from meterline.llm.language_id import LanguageIdentifier
 from meterline.llm.lm_scoring import score_documents
-from meterline.llm.piece_coding import decoded_text, encode_documents
+from meterline.llm.piece_coding import encode_documents
 from meterline.llm.piece_model import PieceModel
 from meterline.llm.secret_scan import RULES, secret_spans
 from meterline.llm.spot_signatures import duplicate_classes, fingerprint, likeness, spot_signatures
@@ -79,10 +79,8 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode ``docs`` and decode them again: ``doc_id``, ``n_pieces``, ``ids`` and ``round_trip``."""
-    model = PieceModel.load(_tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE))
-    is_same = F.xxhash64(decoded_text("ids", model)) == F.col("text_hash")
-    encoded = encode_documents(docs, model)
-    return encoded.select("doc_id", _n_elements("ids").alias("n_pieces"), "ids", is_same.alias("round_trip"))
+    encoded = encode_documents(docs, PieceModel.load(_tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE)))
+    return encoded.select("doc_id", _n_elements("ids").alias("n_pieces"), "ids", "round_trip")
 
 
 def token_file_index(

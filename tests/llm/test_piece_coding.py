@@ -32,7 +32,7 @@ def hard_texts(model):
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, model, broadcast_words):
     rows = [*with_odd_rows(hard_texts(model)), (1, "another text under the same id")]
     encoded = encode_documents(documents(spark, rows), model, broadcast_words)
-    found = encoded.select("doc_id", "ids", decoded_text("ids", model)).collect()
+    found = encoded.where("round_trip").select("doc_id", "ids", decoded_text("ids", model)).collect()
     expected = Counter((doc_id, tuple(model.processor.encode(text or "")), text or "") for doc_id, text in rows)
     assert Counter((doc_id, tuple(ids), text) for doc_id, ids, text in found) == expected
 
@@ -48,7 +48,8 @@ def test_a_unigram_model_gets_the_split_with_the_best_score(spark):
 
     words = ["".join(letters) for letters in product("ab", repeat=7)]
     table = spark.createDataFrame(piece_table(ids, scores, is_bpe=False))
-    found = dict(segment(spark.createDataFrame([(word,) for word in [*words, "aéb"]], ["word"]), table, 3, 3).collect())
+    rows = [(word, list(range(len(word) + 1))) for word in [*words, "aéb"]]
+    found = dict(segment(spark.createDataFrame(rows, "word string, places array<int>"), table, 3, 3).collect())
     assert found["aéb"] == [ids["a"], 3 + 0xC3, 3 + 0xA9, ids["b"]]
     for word in words:
         pieces = [list(ids)[number - 300] for number in found[word]]
@@ -63,6 +64,11 @@ def test_odd_ids_decode_to_a_defined_text(spark, model):
     assert [text for (text,) in texts] == ["", "", "Hello", "\ufffd"]
 
 
+def test_the_sign_for_a_blank_is_the_one_character_that_does_not_come_back(spark, model):
+    [row] = encode_documents(documents(spark, [(1, "a\u2581b")]), model).collect()
+    assert (row.ids, row.round_trip) == (model.processor.encode("a b"), False)
+
+
 def test_an_empty_table(spark, model):
     assert encode_documents(documents(spark, []), model).collect() == []
 
