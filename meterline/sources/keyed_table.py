@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterline.operators.joins import attach, stack
+from meterline.operators.joins import attach, prefiltered, stack
 from meterline.sources import files
 from meterline.sources.catalog import MONTH_PARTITION
 
@@ -63,9 +63,12 @@ class KeyedTable:
         """The numbers of the updates that together make up the table, newest first."""
         return [_version_of(update) for update in self.updates]
 
-    def read(self, months: Column | None = None) -> DataFrame:
-        """The current rows; with ``months``, a condition on ``usage_month``, only those of the matching folders."""
-        rows = self._merged(self.updates)
+    def read(self, months: Column | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``months``, a condition on ``usage_month``, only those of the matching folders.
+
+        ``wanted`` lists values of key columns or of ``usage_month``. Hardly any other rows are then kept or shuffled.
+        """
+        rows = self._merged(self.updates, wanted)
         return self._visible(rows if months is None else rows.where(months))
 
     def last_written(self) -> DataFrame:
@@ -93,12 +96,13 @@ class KeyedTable:
         files.create_record(self.spark, f"{self.path}/_commits/{version:012d}", commit)
         self.version, self.updates, self.note = version, commit["updates"], commit["note"]
 
-    def _merged(self, updates: list[str]) -> DataFrame:
+    def _merged(self, updates: list[str], wanted: DataFrame | None) -> DataFrame:
         """The newest row of each key. The oldest update is by far the largest, so little of it is shuffled."""
-        oldest, newer = self._scan(updates[-1:]), updates[:-1]
+        newer = updates[:-1]
+        scans = (self._scan(part) for part in (updates[-1:], newer))
+        oldest, changes = (rows if wanted is None else prefiltered(rows, wanted, wanted.columns) for rows in scans)
         if not newer:
             return oldest
-        changes = self._scan(newer)
         in_reach = F.lit(True) if self.month is None else F.col(MONTH_PARTITION).isin(self._months_in(newer))
         return stack(
             oldest.where(~in_reach),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.amounts import total
 from meterline.functions.dates import days_to_month_end, month_index, month_of
 from meterline.operators.joins import attach, prefiltered
-from meterline.sources.catalog import METERING, DataDir
+from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
 from meterline.sources.workspace import materialize
@@ -46,8 +46,8 @@ def stream_prior_month_alerts(
         first_day = F.trunc(F.to_date("start_time"), "month")
         touched = materialize(rows.select("account", first_day.alias("first")).distinct())
         affected, needed = _months_around(touched, 0, 1), _months_around(touched, -1, 0, 1)
-        nearby = hours.read(in_months_of(needed, "month")).withColumn("month", month_of("start_time"))
-        crossings = first_crossings(materialize(prefiltered(nearby, needed, _KEY).drop("month")))
+        nearby = hours.read(in_months_of(needed, "month"), needed.withColumnRenamed("month", MONTH_PARTITION))
+        crossings = first_crossings(materialize(nearby))
         alerts.upsert(attach(affected.distinct(), crossings, _KEY), removed=F.col("crossed_at").isNull())
 
     metering = METERING.stream(spark, data_dir, cadence.source_options)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.amounts import total
 from meterline.functions.dates import month_of
-from meterline.operators.joins import attach, prefiltered
+from meterline.operators.joins import attach
 from meterline.periods import month_number
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
@@ -53,5 +53,5 @@ def stream_daily_credits(
 def _unseen(rows: DataFrame, seen: KeyedTable) -> DataFrame:
     dates = rows.agg(F.collect_set("usage_date")).first()[0]
     months = set(map(month_number, dates))
-    earlier = seen.read(F.col(MONTH_PARTITION).isin(months)).where(F.col("usage_date").isin(dates))
-    return attach(rows, prefiltered(earlier.select(*seen.key), rows, seen.key), seen.key, "left_anti")
+    earlier = seen.read(F.col(MONTH_PARTITION).isin(months), wanted=rows).where(F.col("usage_date").isin(dates))
+    return attach(rows, earlier.select(*seen.key), seen.key, "left_anti")

@@ -82,7 +82,7 @@ def merge_once(table: KeyedTable, rows: DataFrame, position: list[int], *merges:
     if not table.version:
         table.upsert(rows.groupBy(*table.key).agg(*merges), {"position": position})
     elif is_pending(table, position):
-        stored = table.read() if table.month is None else table.read(in_months_of(rows, table.month))
+        stored = table.read(None if table.month is None else in_months_of(rows, table.month), rows.select(*table.key))
         table.upsert(added_to(stored, rows, table.key, *merges), {"position": position})
 
 

@@ -16,7 +16,7 @@ from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.output import Output
 from meterline.sources.workspace import broadcast_if_small
-from meterline.streaming.runner import CATCH_UP, Cadence, run_batches
+from meterline.streaming.runner import CATCH_UP, Cadence, is_pending, run_batches
 
 SCHEMA = (
     "account string, name string, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -38,11 +38,11 @@ def stream_activity_sessions(
     table = KeyedTable(spark, path, _KEY, SCHEMA, month_of("session_end"))
 
     def merge_batch(rows: DataFrame, batch_id: int) -> None:
-        note = {"batch_id": batch_id}
+        note = {"position": [batch_id]}
         if not table.version:
             table.upsert(_joined(_stretches(rows)), note)
         # Merging adds to what is stored, so a replayed batch must not be merged again.
-        elif batch_id > table.note["batch_id"]:
+        elif is_pending(table, [batch_id]):
             first_month = rows.agg(month_of(F.min("start_time"))).first()[0]
             stored = table.read(F.col(MONTH_PARTITION) >= F.lit(first_month))
             table.upsert(session_changes(stored, rows), note, removed=F.col("n_rows").isNull())
