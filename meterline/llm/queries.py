@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.llm.chat_format import format_conversations
 from meterline.llm.decontamination import contamination
 from meterline.llm.frames import on_all_cores, read_table
 from meterline.llm.html_text import main_text
@@ -62,6 +63,11 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
+def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss is taken over."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and spans, by a model that hasn't seen the quarter marked ``held_out``."""
     docs, held_out = _documents(spark, data_dir), _fold(4) == 2
