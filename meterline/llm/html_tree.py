@@ -35,6 +35,7 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice notices pager pagination popup promo recommended related replies reply search "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -163,4 +164,5 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         return True
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
-    return not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and not in_article)
+    is_page_header = "header" in words and not in_article and words.isdisjoint(ARTICLE_WORDS)
+    return is_page_header or not words.isdisjoint(FURNITURE_WORDS)

@@ -24,7 +24,8 @@ LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>
         <p>{FIRST}<aside>{NOTICE}</aside><p>{SECOND}<form><label>Your mail</label></form><p>{THIRD}
         <section id=comments>{COMMENTS}</section></article></main><footer>{NOTICE}</footer>""",
-    "class names": f"""<div class="cookieBanner">{NOTICE * 20}</div><div class="page has-sidebar"><div><h1>Title</h1>
+    "class names": f"""<div class="cookieBanner">{NOTICE * 20}</div><div class="page has-sidebar">
+        <div id="header">Site</div><div><div class="post-header"><h1>Title</h1></div>
         <p>{FIRST}</p><div class="ad-slot">{NOTICE}</div><p>{SECOND}<span hidden>unseen</span></p><p>{THIRD}</p></div>
         <div id="sidebar"><p>{NOTICE}</p></div></div>""",
     "no hints at all": f"""<div class=q1>{LINKS}</div><div class=q2>{NOTICE}</div>
