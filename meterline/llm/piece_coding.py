@@ -100,7 +100,8 @@ def _split_all_words(texts: DataFrame, model: PieceModel, separable: np.ndarray)
     partial_counts = texts.mapInArrow(count, "key string, n bigint").withColumnRenamed("key", "word")
     counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_tasks = max(n_cores(spark), math.ceil(counts.count() / WORDS_PER_TASK))
-    placed = counts.repartition(n_tasks, "word").withColumn("places", F.arrow_udf(find_places, "array<int>")("word"))
+    # Spark forgets a partitioning behind a Python step, and would then shuffle the lattices.
+    placed = counts.withColumn("places", F.arrow_udf(find_places, "array<int>")("word")).repartition(n_tasks, "word")
     return stored(segment(placed, spark.createDataFrame(pieces), max(map(len, model.ids)), model.first_byte_id))
 
 

@@ -11,6 +11,7 @@ from meterline.llm.piece_lattice import segment
 from meterline.llm.piece_model import PieceModel, piece_table
 from meterline.llm.queries import PIECE_MODEL_FILE, document_pieces
 from tests.llm.corpus import documents, random_words, sample_rows, with_odd_rows
+from tests.support.plans import run_as_if_large
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,13 @@ def test_the_sign_for_a_blank_is_the_one_character_that_does_not_come_back(spark
     assert (row.ids, row.round_trip) == (model.processor.encode("a b"), False)
 
 
+def test_no_lattice_is_shuffled(spark, model):
+    _, plans = run_as_if_large(spark, lambda *_: encode_documents(documents(spark, [(1, "some words")]), model), "")
+    steps = plans.splitlines()
+    final, partial = (n for n, step in enumerate(steps) if "collect_list(struct(target" in step)
+    assert partial == final + 1
+
+
 def test_an_empty_table(spark, model):
     assert encode_documents(documents(spark, []), model).collect() == []
 
