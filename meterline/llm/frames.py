@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from meterline.llm.batches import from_tuples, tuples
+from meterline.llm.batches import SHARD_BYTES, from_tuples, tuples
 from meterline.operators.partitioning import n_cores
 from meterline.session import configured
 from meterline.sources.output import Output
@@ -23,6 +23,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -37,6 +38,15 @@ def on_all_cores(scan: DataFrame, row_id: str = "doc_id") -> DataFrame:
     return scan.repartition(cores, row_id) if is_small else scan
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default lets a batch grow to 64 MB, of which the executor and its workers each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SHARD_BYTES))
+
+
 def text_bytes(column: str = "text") -> Column:
     """The text in UTF-8; null is empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary").alias("text")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from meterline.llm.batches import lists, shards
 from meterline.llm.components import connected_components, with_component
 from meterline.llm.count_tree import CountTree
-from meterline.llm.frames import map_rows, staged, text_bytes
+from meterline.llm.frames import limit_batches, map_rows, staged, text_bytes
 from meterline.llm.shingles import shingle_sets, signatures
 from meterline.operators.joins import attach
 from meterline.operators.partitioning import spread_by
@@ -131,6 +131,7 @@ class _Corpus(NamedTuple):
 def _prepare(docs: DataFrame, width: int, threshold: float, tile_weight: int) -> _Corpus:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    limit_batches(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
     signed = staged(_sign(texts, width, ratio))

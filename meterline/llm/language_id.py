@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.batches import lists, offsets_of, portions, positions_in, shards, sums_between
 from meterline.llm.counting import Tally
+from meterline.llm.frames import limit_batches
 from meterline.llm.scripts import N_SCRIPTS, character_table, split_by_script
 from meterline.llm.words import Words
 
@@ -59,6 +60,7 @@ class LanguageIdentifier:
         languages = sorted(row.lang for row in rows.select("lang").distinct().limit(max_languages + 1).collect())
         if len(languages) > max_languages:
             raise ValueError(f"The column lang has more than {max_languages} values")
+        limit_batches(labelled.sparkSession)
         context = labelled.sparkSession.sparkContext
         characters = context.broadcast(character_table())
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meterline.llm import context_tree
 from meterline.llm.batches import lists, shards, sums_between, whole_groups
 from meterline.llm.counting import Tally, most_frequent
-from meterline.llm.frames import staged, text_bytes
+from meterline.llm.frames import limit_batches, staged, text_bytes
 from meterline.llm.words import as_bytes, split_words
 from meterline.operators.partitioning import spread_by
 
@@ -48,6 +48,7 @@ def score_documents(
     """
     if not context_tree.SPLIT_DEPTH <= depth <= 6:
         raise ValueError("depth must be from 2 to 6")
+    limit_batches(docs.sparkSession)
     trains = F.coalesce(is_training, F.lit(False)).alias("is_training")
     texts = docs.select(F.col("doc_id").cast("bigint"), trains, text_bytes())
     partial_counts = texts.mapInArrow(partial(_count, depth), "key bigint, n bigint, is_word boolean")

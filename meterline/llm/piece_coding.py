@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.batches import SHARD_BYTES, lists, offsets_of, shards, slices_by_size, sorted_distinct
 from meterline.llm.counting import Tally, most_frequent
-from meterline.llm.frames import stored
+from meterline.llm.frames import limit_batches, stored
 from meterline.llm.piece_lattice import segment
 from meterline.llm.piece_model import OpenPlaces, PieceModel, cut_words
 from meterline.llm.words import Words, as_bytes, concatenated, hash_words
@@ -44,6 +44,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, broadcast_words: int =
     Every row gives one result row, also if it is repeated or has no id. A null or empty text has no ids. The names of
     control pieces in a text are ordinary text. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     context, separable = docs.sparkSession.sparkContext, model.separable_bytes()
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
@@ -56,7 +57,9 @@ def encode_documents(docs: DataFrame, model: PieceModel, broadcast_words: int =
     rare = stored(uses.join(words, "word").groupBy(*_TEXT_KEY).agg(F.collect_set(entry).alias("rare")))
     packed = texts.mapInArrow(_compress, "doc_id bigint, text_hash bigint, text binary, n_bytes bigint")
     assemble = partial(_assemble, context.broadcast((model.definition, model.spellings())), separable, frequent)
-    return attach(packed, rare, _TEXT_KEY).mapInArrow(assemble, "doc_id bigint, ids array<int>, round_trip boolean")
+    # A broadcast would put both Python steps into one task, which doubles the workers that an executor keeps alive.
+    complete = attach(packed, rare.hint("merge"), _TEXT_KEY)
+    return complete.mapInArrow(assemble, "doc_id bigint, ids array<int>, round_trip boolean")
 
 
 def decoded_text(ids: Column | str, model: PieceModel) -> Column:
