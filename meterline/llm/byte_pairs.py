@@ -1,8 +1,9 @@
-"""Encoding texts with a tokenizer of the ``tokenizers`` library, which sees each distinct word of a task only once."""
+"""Encoding texts with a tokenizer of the ``tokenizers`` library, which sees a frequent word only once."""
 
 from __future__ import annotations
 
 import string
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,8 @@ class Encoder:
         words = Words.cut_where(data, _word_starts(data), starts)
         vocabulary = as_bytes(words.vocabulary)
         if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
+            # The words that were met first are the frequent ones.
+            self._cache = dict(islice(self._cache.items(), CACHED_WORDS * 3 // 4))
         missing = [word for word in vocabulary if word not in self._cache]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             self._learn(missing[first : first + _WORDS_PER_CALL])

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,14 +91,10 @@ def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and CRC-32 of its 32-bit ids."""
-
-    def checksums(rows: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in rows], pa.int64())
-
     folder = Output(spark, output_dir).path("tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, _tokenizer_file(tokenizer_dir, BYTE_PAIR_FILE))
-    checksum = F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", _n_elements("ids").alias("n_tokens"), checksum)
+    read_back = read_token_files(spark, folder)
+    return read_back.select("doc_id", "start", _n_elements("ids").alias("n_tokens"), "ids_crc32")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.batches import lists, offsets_of, shards, starts_run
 from meterline.llm.byte_pairs import Encoder
+from meterline.llm.frames import limit_batches
 from meterline.llm.seekable import TokenFile, TokenFileWriter
 from meterline.operators.partitioning import n_shuffle_tasks
 from meterline.sources import files
@@ -45,11 +48,14 @@ def write_token_files(
     texts, and rows without id come last. An empty table gives no files. Other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    limit_batches(spark)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
+    shared = spark.sparkContext.broadcast(SimpleNamespace(definition=definition, encoder=None))
     address = files.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = shared.value.encoder = shared.value.encoder or Encoder(shared.value.definition)
         end = np.array([end_id], encoder.id_type).tobytes()
         encoded = (zip(shard["doc_id"].to_pylist(), encoder.encode(shard["text"])) for shard in shards(batches))
         documents = ((doc_id, ids + end) for doc_id, ids in chain.from_iterable(encoded))
@@ -76,6 +82,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
     """Each document's ``doc_id``, its ``ids``, and ``start``, the number of ids of all documents before it.
 
+    ``ids_crc32`` is the CRC-32 of the ids as little-endian 32-bit integers, whatever width they are stored in.
+
     Given ``doc_ids``, only the files whose range holds one are opened, and only their frames are decompressed. Ids
     that aren't in the corpus give no row. A frame that fails its checksum fails the job.
     """
@@ -89,7 +97,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
 
     manifest = read_manifest(spark, folder)
     one_file_per_task = manifest.repartition(max(1, manifest.count()))
-    return one_file_per_task.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    return one_file_per_task.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>, ids_crc32 bigint")
 
 
 def _write_file(address: str, documents: Iterator[tuple[int | None, bytes]], id_bytes: int, max_tokens: int) -> dict:
@@ -118,11 +126,12 @@ def _read_file(address: str, entry: dict, wanted: np.ndarray | None) -> Iterator
         frames = np.arange(len(file)) if wanted is None else file.frames_of(wanted)
         starts = file.token_offsets[frames]
         for part in np.split(frames, np.flatnonzero(starts_run(starts // _TOKENS_PER_BATCH)))[1:]:
-            ids = [file.ids(frame) for frame in part]
+            ids = [file.ids(frame).astype("<i4") for frame in part]
             columns = {
                 "doc_id": pa.array(map(file.doc_id, part), pa.int64()),
                 "start": entry["start"] + file.token_offsets[part],
-                "ids": lists(np.concatenate(ids).astype(np.int32), offsets_of(list(map(len, ids)))),
+                "ids": lists(np.concatenate(ids), offsets_of(list(map(len, ids)))),
+                "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()),
             }
             yield pa.record_batch(columns)
 

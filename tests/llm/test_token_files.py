@@ -82,8 +82,8 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, tokenizer_
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0], row[1]))
     ids = [ids_of(text) for _, text in ordered]
     expected = list(zip((doc_id for doc_id, _ in ordered), accumulate(map(len, ids), initial=0), ids))
-    assert read_token_files(spark, folder).orderBy("start").collect() == expected
-    some = read_token_files(spark, folder, [30, 4, 4, 999]).orderBy("start").collect()
+    assert read_token_files(spark, folder).drop("ids_crc32").orderBy("start").collect() == expected
+    some = read_token_files(spark, folder, [30, 4, 4, 999]).drop("ids_crc32").orderBy("start").collect()
     assert some == [row for row in expected if row[0] in (4, 30)]
     with pytest.raises(Exception, match="already exists"):
         write_token_files(documents(spark, rows[:1]), folder, tokenizer_file)
