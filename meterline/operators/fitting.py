@@ -69,19 +69,30 @@ def segment_bounds(values: np.ndarray, min_length: int, penalty: float) -> list[
     n = len(values)
     if n < 2 * min_length or values.min() == values.max():
         return [0, n]
-    sums = np.concatenate([[0.0], np.cumsum((values - values.mean()) / values.std())])
+    places = _possible_cuts(values, min_length)
+    sums = np.concatenate([[0.0], np.cumsum((values - values.mean()) / values.std())])[places]
     cost_per_cut = penalty * math.log(n)
-    # The least cost of the first i values, leaving out their sum of squares, and where its last segment starts.
-    least, last_start = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    # The least cost of the values before each place, without their sum of squares, and where its last segment starts.
+    least, last_start = np.full(len(places), np.inf), np.zeros(len(places), int)
     least[0] = 0.0
     # Ends less than a segment apart don't depend on each other, so they are solved together.
-    for first_end in range(min_length, n + 1, min_length):
-        ends = np.arange(first_end, min(first_end + min_length, n + 1))
-        lengths = ends[:, None] - np.arange(first_end)
-        costs = least[:first_end] - (sums[ends, None] - sums[:first_end]) ** 2 / lengths
+    for ends in np.split(np.arange(len(places)), np.flatnonzero(np.diff(places // min_length)) + 1)[1:]:
+        starts = slice(ends[0])
+        lengths = places[ends, None] - places[starts]
+        costs = least[starts] - (sums[ends, None] - sums[starts]) ** 2 / lengths
         costs[lengths < min_length] = np.inf
         least[ends], last_start[ends] = costs.min(axis=1) + cost_per_cut, costs.argmin(axis=1)
-    bounds = [n]
+    bounds = [len(places) - 1]
     while bounds[-1]:
-        bounds.append(int(last_start[bounds[-1]]))
-    return bounds[::-1]
+        bounds.append(last_start[bounds[-1]])
+    return places[bounds[::-1]].tolist()
+
+
+def _possible_cuts(values: np.ndarray, min_length: int) -> np.ndarray:
+    """The places within ``min_length`` of an end of the series or of a change in its value.
+
+    Along a run of equal values the cost is concave in the place of a cut, so the best place is as near to an end of
+    the run as ``min_length`` allows. The idle years before or after a badly dated row thus add only a few places.
+    """
+    changes = np.concatenate([[0], np.flatnonzero(np.diff(values)) + 1, [len(values)]])
+    return np.unique(np.clip(changes[:, None] + np.arange(-min_length, min_length + 1), 0, len(values)))

@@ -77,6 +77,19 @@ def test_no_cutting_costs_less(runs, min_length):
     assert cutting_cost(values, bounds) == pytest.approx(least_cutting_cost(values, min_length))
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.tuples(VALUES, st.sampled_from([1, 2, 15])), min_size=2, max_size=5), st.integers(1, 4))
+def test_no_cut_deep_inside_a_run_of_equal_values_costs_less(runs, min_length):
+    values = np.array([value for value, length in runs for _ in range(length)])
+    bounds = segment_bounds(values, min_length, 3)
+    assert cutting_cost(values, bounds) == pytest.approx(least_cutting_cost(values, min_length))
+
+
+def test_millennia_of_idle_days_before_a_stray_row_are_one_period():
+    values = np.repeat([5.0, 9.0, 0.0, 0.001], [200, 200, 2_900_000, 1])
+    assert segment_bounds(values, 14, 3) == [0, 200, 400, len(values)]
+
+
 def test_database_growth_is_the_best_line(spark, data_dir):
     series = defaultdict(dict)
     for row in run_sql(statement("storage_readings"), data_dir):
