@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from meterline.llm.chat_template import ChatTemplate, Turn
 from meterline.llm.frames import map_rows
-from meterline.operators.joins import attach
+from meterline.operators.joins import stack
 
 TURNS_PER_SECTION = 1024
 PART_CHARS = 2**20
 
+_SECTION = ("conv_id", "section")
 _PARTS_SCHEMA = (
-    "conv_id bigint, section bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
-)
-_DIGESTS_SCHEMA = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    "conv_id bigint, section bigint, part bigint, is_whole boolean, "
+    "text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
+_DIGEST_FIELDS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
 def format_conversations(
@@ -33,64 +33,83 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as ``text`` with its ``loss_spans``.
 
-    An ordinary conversation gives one row. A huge one is shared among tasks in sections of ``turns_per_section`` turn
-    numbers, and each section is cut between turns into parts of about ``part_chars``. The texts of a conversation,
-    in the order of ``section`` and ``part``, add up to its whole rendering, and each has passed the round trip.
+    An ordinary conversation gives one row, marked ``is_whole``. A huge one is shared among tasks in sections of
+    ``turns_per_section`` turn numbers, and each section is cut between turns into parts of about ``part_chars``. The
+    texts of a conversation, in the order of ``section`` and ``part``, add up to its whole rendering, and each has
+    passed the round trip. The texts are shuffled once.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Repeated rows all appear. A null role or text
     is empty, and the rows without ``conv_id`` are one conversation. Other columns are ignored.
     """
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, section, is_first), members in groupby(rows, itemgetter(0, 1, 2)):
-            for number, part in enumerate(_parts((Turn(*row[3:]) for row in members), part_chars)):
-                yield conv_id, section, number, *template.render(part, begins=is_first and number == 0)
+        for (conv_id, section), members in groupby(rows, itemgetter(0, 1)):
+            first = next(members)
+            last_section = first[2]
+            opens = last_section is not None
+            section_turns = (Turn(*row[3:]) for row in (members if opens else chain([first], members)))
+            for number, (part, is_last) in enumerate(_parts(section_turns, part_chars)):
+                begins = opens and number == 0
+                is_whole = begins and is_last and section == last_section
+                yield conv_id, section, number, is_whole, *template.render(part, begins)
 
     section = F.coalesce(F.expr(f"turn div {turns_per_section:d}"), F.lit(2**63 - 1)).alias("section")
     filled = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("bigint"), section, "turn", *filled)
-    first_sections = rows.groupBy("conv_id").agg(F.min("section").alias("first_section"))
-    ordered = (
-        attach(rows, first_sections, ["conv_id"])
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "section", F.col("section") == F.col("first_section"), "role", "text")
-    )
-    return map_rows(ordered, render, _PARTS_SCHEMA)
+    # One row without text travels to the head of each conversation's first section, which saves joining the texts.
+    openings = rows.groupBy("conv_id").agg(F.min("section").alias("section"), F.max("section").alias("last_section"))
+    in_order = F.asc_nulls_last("last_section"), F.asc_nulls_last("turn"), "role", "text"
+    ordered = stack(rows, openings).repartition(*_SECTION).sortWithinPartitions(*_SECTION, *in_order)
+    return map_rows(ordered.select(*_SECTION, "last_section", "role", "text"), render, _PARTS_SCHEMA)
 
 
 def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse the result of :func:`format_conversations` and sum up each conversation, to compare it with its source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss spans. A digest takes its input in order, so the parts of
-    a conversation stream through one task, one at a time.
+    ``loss_sha256`` cover the unescaped text under the loss spans. A whole conversation is digested where it lies.
+    A digest takes its input in order, so the parts of any other stream through one task, one at a time.
     """
 
-    def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, text, loss_spans in parts:
-                turns = template.parse(text)
-                trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in loss_spans)
-                of_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-                of_loss.update(trained.encode())
-                n_turns += len(turns)
-                loss_chars += len(trained)
-                formatted_chars += len(text)
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return map_rows(ordered.select("conv_id", "text", "loss_spans"), digest, _DIGESTS_SCHEMA)
-
-
-def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[list[Turn]]:
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, is_whole, text, loss_spans in rows:
+            if is_whole:
+                yield *place, is_whole, None, None, _digest([(text, loss_spans)], template)
+            else:
+                yield *place, is_whole, text, loss_spans, None
+
+    def digest_rest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, digest), parts in groupby(rows, itemgetter(0, 1)):
+            yield conv_id, *(digest.values() if digest else _digest((part[2:] for part in parts), template))
+
+    parts = formatted.select(*_SECTION, "part", "is_whole", "text", "loss_spans")
+    reduced = map_rows(parts, digest_whole, f"{_PARTS_SCHEMA}, digest struct<{_DIGEST_FIELDS}>")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions(*_SECTION, "part")
+    remaining = ordered.select("conv_id", "digest", "text", "loss_spans")
+    return map_rows(remaining, digest_rest, f"conv_id bigint, {_DIGEST_FIELDS}")
+
+
+def _digest(parts: Iterable[tuple[str, list[dict]]], template: ChatTemplate) -> tuple:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for text, loss_spans in parts:
+        turns = template.parse(text)
+        trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in loss_spans)
+        of_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
+        of_loss.update(trained.encode())
+        n_turns += len(turns)
+        loss_chars += len(trained)
+        formatted_chars += len(text)
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+
+
+def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Runs of turns of about ``part_chars``, each with whether it is the last."""
     part, size = [], 0
     for turn in turns:
         if part and size >= part_chars:
-            yield part
+            yield part, False
             part, size = [], 0
         part.append(turn)
         size += len(turn.role) + len(turn.text) + 1
-    yield part
+    yield part, True

@@ -70,5 +70,18 @@ def test_the_parts_of_a_huge_conversation_add_up_to_its_rendering(spark):
     assert "".join(part.text for part in parts) == TEMPLATE.render(turns).text
 
 
+def test_digests_are_the_same_however_conversations_are_cut(spark):
+    numbers = {1: range(3), 2: range(40), 3: [49, 50], 4: [700, 701], 5: [None], 6: [0, None], None: range(-5, 120)}
+    rows = [(conv_id, turn, "assistant", f"reply </s> {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    cut = format_conversations(turns, turns_per_section=50, part_chars=200)
+    parts = cut.collect()
+    assert {part.conv_id for part in parts if part.is_whole} == {1, 4, 5}
+    assert sum(part.text.startswith(TEMPLATE.begin) for part in parts) == len(numbers)
+    digests = digest_conversations(cut).collect()
+    assert {row.conv_id: row.n_turns for row in digests} == {conv_id: len(of) for conv_id, of in numbers.items()}
+    assert set(digests) == set(digest_conversations(format_conversations(turns)).collect())
+
+
 def test_an_empty_table(spark):
     assert digest_conversations(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
