@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +21,8 @@ from meterline.llm.html_tree import HEADINGS, Node, parse
 PROSE = HEADINGS | {None, "p", "pre", "blockquote"}
 # The container of the first paragraph after the headline counts this many times, so long discussions don't outweigh it.
 LEAD_WEIGHT = 4
+# An article in one of these only advertises another page.
+MARGINS = frozenset({"aside", "footer", "header", "nav"})
 
 
 def main_text(html: Column | str) -> Column:
@@ -47,9 +49,11 @@ def extract(page: str) -> str:
     path = list(_outwards(core))
     threshold = min(density[node] for node in path)
     kept = set(_article_parts(path, density, threshold))
+    around_title = set(_title_path(node for node in nodes if not node.is_furniture))
     for node in nodes[1:]:
         is_link_list = node.tag not in PROSE and 2 * node.n_link_chars > node.n_chars and density[node] < threshold
-        if node.parent in kept and not node.is_furniture and not is_link_list:
+        holds_title = node in around_title and node.tag != "article"
+        if node.parent in kept and not node.is_furniture and (holds_title or not is_link_list):
             kept.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in kept)
 
@@ -64,7 +68,10 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 
 def _mark_furniture(nodes: list[Node]) -> None:
-    """Pass furniture marks down, except from wrappers that hold the headline and outweigh all unmarked text."""
+    """Pass furniture marks down, except from wrappers that hold the headline and outweigh all unmarked text.
+
+    If the marks would leave no text at all, the title of an article counts as the headline.
+    """
     wrappers: set[Node] = set()
     unmarked_chars = Counter({node: _plain_chars(node) for node in nodes if node.text})
     for node in nodes[:0:-1]:
@@ -72,11 +79,26 @@ def _mark_furniture(nodes: list[Node]) -> None:
             wrappers.update([node, node.parent])
         if not node.is_furniture:
             unmarked_chars[node.parent] += unmarked_chars[node]
+    if not unmarked_chars[nodes[0]]:
+        wrappers.update(_title_path(nodes))
     for node in nodes[1:]:
         is_wrapper = node in wrappers and node.tag != "header" and _plain_chars(node) > unmarked_chars[nodes[0]]
         node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_wrapper)
 
 
+def _title_path(nodes: Iterable[Node]) -> Iterator[Node]:
+    """The first major heading inside an article element away from the page's margins, and all that is around it."""
+    in_article, in_margin = set(), set()
+    for node in nodes:
+        if node.parent in in_article or (node.tag == "article" and node.parent not in in_margin):
+            in_article.add(node)
+            if node.tag in ("h1", "h2"):
+                return _outwards(node)
+        elif node.tag in MARGINS or node.parent in in_margin:
+            in_margin.add(node)
+    return iter(())
+
+
 def _candidates(nodes: list[Node]) -> dict[Node, int]:
     """The containers that may be the core, with their weights: those in the article with the headline, or else all."""
     headline = next((node for node in nodes if node.tag == "h1" and not node.is_furniture), nodes[0])

@@ -36,6 +36,10 @@ LAYOUTS = {
         <div class=part><p>{THIRD}</p></div></div>""",
     "a table with line breaks": f"""<TABLE><TR><TD>{LINKS}<TD><B>Title</B><BR>{FIRST}<BR><BR>{SECOND}<BR><BR>{THIRD}
         <TR><TD><A HREF=/>Home</A></TABLE>""",
+    "a linked title": f"{LINKS}<article><header><h1><a href=/x>Title</a></h1></header><div>{STORY}</div></article>",
+    "a teaser after the story": f"<div><h1>Title</h1>{STORY}<article><h2><a href=/x>Next</a></h2></article></div>",
+    "a wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><article class="comments-open">
+        <h2>Title</h2>{STORY}</article><div class=sidebar>{NOTICE}</div></div>""",
     "a form around the page": f"<form><div>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>",
 }
 
@@ -71,6 +75,8 @@ def test_odd_very_long_and_very_deep_pages(spark):
         None: "",
         "": "",
         f"<nav>{LINKS}</nav><footer>{NOTICE}</footer>": "",
+        f"<aside><article><h2>Teaser</h2><p>{NOTICE}</p></article></aside>": "",
+        f"<div id=comments>{COMMENTS}</div>": "",
         "no markup": "no markup",
         "<div>" * 50_000 + "deep": "deep",
         "<p>cut short <a" + ' x="' * 100_001: "cut short",
