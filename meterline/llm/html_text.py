@@ -119,6 +119,7 @@ def _article_parts(path: list[Node], density: dict[Node, float], threshold: floa
         yield article
         return
     yield path[0]
+    yield from _title_beside(path[0])
     for node, parent in zip(path, path[1:]):
         if node.tag == "main":
             return
@@ -133,6 +134,21 @@ def _article_parts(path: list[Node], density: dict[Node, float], threshold: floa
                 yield sibling
 
 
+def _title_beside(core: Node) -> Iterator[Node]:
+    """For a core that starts without a heading: the one just before it in their container, even if it is a link."""
+    if core.parent and core.parent.parent and not _opening_heading(core):
+        place = core.parent.children.index(core)
+        if place and (heading := _opening_heading(core.parent.children[place - 1])):
+            if heading.tag == "h1" or heading.parent is core.parent:
+                yield heading
+
+
+def _opening_heading(node: Node | None) -> Node | None:
+    while node and node.tag not in HEADINGS:
+        node = next((child for child in node.children if child.n_chars and not child.is_furniture), None)
+    return node if node and not node.is_furniture else None
+
+
 def _is_headline(node: Node) -> bool:
     is_heading = node.tag == "h1" or (node.tag in ("header", "hgroup", *HEADINGS) and node.parent.parent is not None)
     return is_heading and not node.n_link_chars

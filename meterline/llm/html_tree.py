@@ -35,6 +35,11 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice notices pager pagination popup promo recommended related replies reply search "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those of them that can also be the subject of a section, as in "Related work" or "Side effects".
+SUBJECT_WORDS = frozenset(
+    "alert banner consent cookie cookies copyright dialog foot menu modal navigation recommended related search "
+    "sharing side social widget".split()
+)
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
@@ -100,6 +105,8 @@ class _Builder:
         self.n_open: Counter[str] = Counter()
         self.line: list[str] = []
         self.n_link_chars = self.n_links = 0
+        # Blocks that only their id marks as furniture, with its words, until their first line of text is known.
+        self.in_doubt: list[tuple[Node, list[str]]] = []
 
     def add_text(self, raw: str) -> None:
         if not self.is_muted:
@@ -112,6 +119,7 @@ class _Builder:
         if text := " ".join("".join(self.line).split()):
             counts = len(text), min(self.n_link_chars, len(text)), self.n_links, self.n_links
             self._append(Node(None, self.block, "", False, text, *counts))
+            self._clear_anchors(text)
         self.line, self.n_link_chars, self.n_links = [], 0, 0
 
     def open(self, tag: str, attribute_text: str) -> None:
@@ -120,7 +128,9 @@ class _Builder:
         if tag in VOID or (tag not in BLOCKS and tag != "a" and attribute_text.endswith("/")):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        is_furniture = _is_furniture(tag, attributes, self.n_open["article"] + self.n_open["main"] > 0)
+        in_article = self.n_open["article"] + self.n_open["main"] > 0
+        is_furniture = _is_furniture(tag, attributes, in_article)
+        may_be_anchor = is_furniture and _may_be_anchor(tag, attributes, in_article)
         if tag in BLOCKS:
             self.end_line()
             while self.block.tag == "p" or self.block.tag in ENDED_BY.get(tag, ()):
@@ -129,8 +139,12 @@ class _Builder:
         self.n_open[tag] += 1
         if tag in BLOCKS:
             self.block = self._append(Node(tag, self.block, attributes.get("class", ""), is_furniture))
+            if may_be_anchor:
+                self.in_doubt.append((self.block, _words(attributes["id"])))
         elif is_furniture:
-            self.is_muted = True
+            # In a listing, a name such as comment only colours the code.
+            is_content = self.n_open["pre"] or self.n_open["code"] or (may_be_anchor and self.block.tag in HEADINGS)
+            self.is_muted |= not is_content or _is_never_text(tag, attributes)
         elif tag == "a" and "href" in attributes:
             self.in_link = True
             self.n_links += 1
@@ -148,6 +162,14 @@ class _Builder:
                 self.end_line()
                 self.block = block
 
+    def _clear_anchors(self, first_line: str) -> None:
+        """An id that spells the heading under it is there to be linked to, and says nothing about the layout."""
+        if self.in_doubt and self.block.tag in HEADINGS:
+            heading = _words(first_line)
+            for node, words in self.in_doubt:
+                node.is_furniture = words != heading
+        self.in_doubt.clear()
+
     def _append(self, node: Node) -> Node:
         node.parent.children.append(node)
         self.nodes.append(node)
@@ -156,13 +178,24 @@ class _Builder:
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """A header belongs to the page's furniture unless it heads the article itself."""
-    if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
-        return True
     if not attributes:
-        return False
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return True
+        return tag in FURNITURE_TAGS or (tag == "header" and not in_article)
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
-    is_page_header = "header" in words and not in_article and words.isdisjoint(ARTICLE_WORDS)
-    return is_page_header or not words.isdisjoint(FURNITURE_WORDS)
+    words = set(_words(_STATE_NAME.sub("", names)))
+    is_page_header = (tag == "header" or "header" in words) and not in_article and words.isdisjoint(ARTICLE_WORDS)
+    return is_page_header or _is_never_text(tag, attributes) or not words.isdisjoint(FURNITURE_WORDS)
+
+
+def _is_never_text(tag: str, attributes: dict[str, str]) -> bool:
+    return tag in FURNITURE_TAGS or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+
+
+def _may_be_anchor(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether nothing but the id speaks against an element, and that id could as well name a section's subject."""
+    words = set(_words(attributes.get("id", "")))
+    hints = words & FURNITURE_WORDS
+    return hints < words and hints <= SUBJECT_WORDS and not _is_furniture(tag, attributes | {"id": ""}, in_article)
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]

@@ -40,6 +40,11 @@ LAYOUTS = {
     "a teaser after the story": f"<div><h1>Title</h1>{STORY}<article><h2><a href=/x>Next</a></h2></article></div>",
     "a wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><article class="comments-open">
         <h2>Title</h2>{STORY}</article><div class=sidebar>{NOTICE}</div></div>""",
+    "a linked title without an article": f"{LINKS}<div><h2><a href=/x>Title</a></h2><div>{STORY}</div></div>",
+    "a title in a box of its own": f"{LINKS}<div><div><h1><a href=/x>Title</a></h1></div><div>{STORY}</div></div>",
+    "a linked logo": f"<div><h1><a href=/>Site</a></h1><div><h2>Title</h2>{STORY}</div>{LINKS}</div>",
+    "a header element of the post": f"""<header class=top><h1>Site</h1></header>{LINKS}
+        <div><header class=entry-header><h1>Title</h1></header><div class=entry-content>{STORY}</div></div>""",
     "a form around the page": f"<form><div>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>",
 }
 
@@ -49,6 +54,39 @@ def test_only_the_article_is_left(layout):
     assert extract(LAYOUTS[layout]).split("\n") == ["Title", FIRST, SECOND, THIRD]
 
 
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section id={anchor}><h2>{heading}</h2><p>{text}</p></section>",
+        "<h2 id={anchor}>{heading}</h2><p>{text}</p>",
+        "<h2><span id={anchor}>{heading}</span></h2><p>{text}</p>",
+    ],
+)
+@pytest.mark.parametrize(("anchor", "heading"), [("related-work", "2. Related work"), ("Side_effects", "Side effects")])
+def test_an_id_that_spells_its_heading_marks_no_furniture(section, anchor, heading):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p>{section.format(anchor=anchor, heading=heading, text=SECOND)}"
+    assert extract(page).split("\n") == ["Title", FIRST, heading, SECOND]
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div id=reader-comments><h2>Reader comments</h2>",
+        "<div id=related><h2>Related</h2>",
+        "<div id=side-box><h2>Offers</h2>",
+        "<div id=social-media class=widget><h2>Social media</h2>",
+    ],
+)
+def test_furniture_with_a_heading_is_still_furniture(opening):
+    page = f"<article><h1>Title</h1>{STORY}{opening}<p>{NOTICE}</p></div></article>"
+    assert extract(page).split("\n") == ["Title", FIRST, SECOND, THIRD]
+
+
+def test_comments_in_a_listing_are_part_of_the_article():
+    listing = '<pre><button>Copy</button><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    assert extract(f"<article><p>{FIRST}</p>{listing}</article>").split("\n") == [FIRST, "x = 1 # one"]
+
+
 def test_markup_is_removed_and_references_are_decoded_once():
     page = """<title>No</title><script>var p = "<p>no</p>";</script><article><!-- <p>no</p> --><h2>A&amp;amp;B</h2>
         <p title="a > b">un<b>bro</b>ken,\n\t <a href=/>linked</a> &lt;p&gt; &#233; 1 < 2<style>p{}</style>
