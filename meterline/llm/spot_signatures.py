@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components, with_component
-from meterline.llm.frames import staged
+from meterline.llm.frames import staged, stored
 from meterline.operators.joins import attach
+from meterline.operators.partitioning import spread_by
+from meterline.sources.workspace import broadcast_if_small
 
 # Articles, copulas, and the most common prepositions and conjunctions of English, German, French and Spanish.
 COMMON_WORDS = frozenset(
@@ -27,7 +29,10 @@ COMMON_WORDS = frozenset(
 )
 CHAIN_WORDS = 3
 THRESHOLD = 0.8
+SLICE_SIZE = 1024
 
+_BLOCK = ("signature", "partition")
+_ROUNDING = 1e-9
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -76,49 +81,57 @@ def likeness(one: Column | str, other: Column | str, at_least: float = 0.0) -> C
     return F.when(larger == 0, 1.0).when(smaller / larger < at_least, 0.0).otherwise(jaccard)
 
 
-def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Each row's ``doc_id``, ``n_signatures``, and ``class_id``: the least id that likeness connects it with.
 
     No pair with a :func:`likeness` of ``threshold`` or more is missed. Sets are partitioned by length so that partners
     lie in the same or the next partition, and within a partition only sets that share one of their rarest signatures
     are compared. Each is first compared with the leader of its block, which joins a large group of near copies in
-    linear time. After that, only sets of different classes meet.
+    linear time. After that, only sets of different classes meet, in tiles of about ``slice_size`` sets a side.
 
     A text without signatures is a class of its own. Rows that share an id are in one class, and a row without id has a
     null ``class_id``. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    signed = docs.select(F.col("doc_id").cast("bigint"), spot_signatures("text").alias("signatures"))
-    signed = staged(signed.withColumn("digest", F.sha2(fingerprint("signatures"), 256)))
-    linkable = signed.where("doc_id IS NOT NULL AND size(signatures) > 0")
-    originals = staged(linkable.groupBy("digest").agg(F.min("doc_id").alias("original")))
-    with_original = linkable.join(originals, "digest")
-    sets = staged(with_original.where("doc_id = original").select("doc_id", "digest", "signatures").distinct())
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        others = sets.select(F.col("doc_id").alias("other"), F.col("signatures").alias("other_signatures"))
-        both = pairs.where("doc_id != other").distinct().join(sets, "doc_id").join(others, "other")
-        return both.where(likeness("signatures", "other_signatures", threshold) >= threshold).select("doc_id", "other")
-
-    block = ["signature", "partition"]
-    postings = staged(_postings(sets, Fraction(threshold).limit_denominator(10**6)))
-    leaders = postings.groupBy(*block).agg(F.min("doc_id").alias("other"))
-    to_leaders = verified(attach(postings, leaders, block, "inner").select("doc_id", "other"))
-    classes = connected_components(with_original.select("doc_id", "original").union(to_leaders))
-
-    labelled = staged(with_component(postings, classes, "label"))
-    class_sizes = labelled.groupBy(*block, "label").count()
-    largest = class_sizes.groupBy(*block).agg(F.max(F.struct("count", "label")).label.alias("main"))
-    loose = attach(labelled, largest, block, "inner").where("label != main")
-    others = labelled.select(*block, F.struct("doc_id", "label", "size", "rest").alias("other"))
-    shared = F.least("rest", "other.rest")
-    may_reach = shared / (F.col("size") + F.col("other.size") - shared) >= threshold
-    pairs = staged(loose).join(others, block).where((F.col("label") != F.col("other.label")) & may_reach)
-    further_links = verified(pairs.select("doc_id", F.col("other.doc_id").alias("other")))
+
+    def links(compared: DataFrame) -> DataFrame:
+        return compared.where(F.col("likeness") >= threshold).select("doc_id", "other_id")
+
+    signed = _signed(docs)
+    linkable = signed.where("doc_id IS NOT NULL AND size > 0")
+    copies = staged(_copies(linkable))
+    originals = linkable.join(broadcast_if_small(copies.select("row")), "row", "left_anti")
+    postings = staged(_postings(originals, Fraction(threshold).limit_denominator(10**6)))
+
+    blocks = postings.groupBy(*_BLOCK).agg(F.min("row").alias("other"), F.count("*").alias("n"))
+    led = staged(attach(postings, blocks.where("n > 1").drop("n"), _BLOCK, "inner"))
+    sets = staged(linkable.drop("digest").join(broadcast_if_small(led.select("row").distinct()), "row", "left_semi"))
+    to_leaders = staged(_compared(led, sets))
+    classes = connected_components(copies.select("doc_id", "other_id").union(links(to_leaders)))
+
+    labelled = staged(with_component(led.join(to_leaders, ["row", "other"]), classes, "label"))
+    further_links = links(_compared(_open_pairs(labelled, threshold, slice_size), sets, threshold))
     classes = connected_components(classes.union(further_links))
-    sizes = signed.select("doc_id", F.size("signatures").cast("bigint").alias("n_signatures"))
-    return with_component(sizes, classes, "class_id")
+    return with_component(signed.select("doc_id", F.col("size").alias("n_signatures")), classes, "class_id")
+
+
+def _signed(docs: DataFrame) -> DataFrame:
+    """Each row's signatures with their ``size`` and ``digest``, stored under a ``row`` number of its own."""
+    signed = docs.select(F.col("doc_id").cast("bigint"), spot_signatures("text").alias("signatures"))
+    described = {
+        "row": F.monotonically_increasing_id(),
+        "size": F.size("signatures").cast("bigint"),
+        "digest": F.unhex(F.sha2(F.col("signatures").cast("string"), 256)),
+    }
+    return stored(signed.withColumns(described))
+
+
+def _copies(signed: DataFrame) -> DataFrame:
+    """Every ``row`` that repeats a set, with its ``doc_id`` and, as ``other_id``, that of the first to have it."""
+    firsts = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    later = attach(signed, firsts, ["digest"], "inner").where("row != first.row")
+    return later.select("row", "doc_id", F.col("first.doc_id").alias("other_id"))
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -128,17 +141,58 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     common with another set, they share no more than that, so a signature with too small a rest needs no posting.
     """
     size = F.col("size")
-    uses = sets.select("doc_id", "digest", F.size("signatures").cast("bigint").alias("size"), F.explode("signatures"))
-    uses = uses.withColumnRenamed("col", "signature")
+    uses = sets.select("row", "size", F.explode("signatures").alias("signature"))
     shared = staged(uses.groupBy("signature").count().where("count > 1"))
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "signature")), asc=False).signature
-    per_set = uses.join(shared, "signature").groupBy("doc_id", "digest", "size").agg(commonest_first.alias("shared"))
-    ranked = per_set.select("doc_id", "size", F.posexplode("shared").alias("place", "signature"))
+    per_set = attach(uses, shared, ["signature"], "inner").groupBy("row", "size").agg(commonest_first.alias("shared"))
+    ranked = per_set.select("row", "size", F.posexplode("shared").alias("place", "signature"))
     rarest = ranked.withColumn("rest", F.col("place") + 1).where(F.col("rest") / size >= float(threshold))
     # Each partition spans at least a factor of 1 / threshold, so the longest partner is at most one partition up.
     longest_partner = F.floor(size * threshold.denominator / threshold.numerator)
     own, highest = (F.floor(F.log(max(1.25, float(1 / threshold)), length)) for length in (size, longest_partner))
-    return rarest.select("doc_id", "size", "rest", "signature", F.explode(F.sequence(own, highest)).alias("partition"))
+    return rarest.select("row", "size", "rest", "signature", F.explode(F.sequence(own, highest)).alias("partition"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, at_least: float = 0.0) -> DataFrame:
+    """Each distinct pair of ``row`` and ``other``, with their ``doc_id``, ``other_id`` and ``likeness``."""
+    others = sets.select("row", "doc_id", "signatures").toDF("other", "other_id", "other_signatures")
+    own = attach(pairs.select("row", "other").distinct(), sets, ["row"], "inner")
+    similarity = likeness("signatures", "other_signatures", at_least).alias("likeness")
+    return attach(own, others, ["other"], "inner").select("row", "other", "doc_id", "other_id", similarity)
+
+
+def _open_pairs(labelled: DataFrame, threshold: float, slice_size: int) -> DataFrame:
+    """The pairs of a block that lie in different classes and that two bounds on their likeness can't rule out.
+
+    Each slice of the sets outside the block's largest class meets each slice of the block. Jaccard distance obeys the
+    triangle inequality, so partners differ by at most 1 - ``threshold`` in their likeness to the block's leader.
+    """
+
+    def own_slice(n_slices: str) -> Column:
+        return F.pmod(F.xxhash64("row"), n_slices)
+
+    def every_slice(n_slices: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n_slices) - 1))
+
+    class_sizes = labelled.groupBy(*_BLOCK, "label").count()
+    blocks = class_sizes.groupBy(*_BLOCK).agg(
+        F.max(F.struct("count", "label")).label.alias("main"),
+        F.ceil(F.sum("count") / slice_size).alias("n_all"),
+        F.ceil((F.sum("count") - F.max("count")) / slice_size).alias("n_loose"),
+    )
+    members = staged(attach(labelled, blocks.where("n_loose > 0"), _BLOCK, "inner"))
+    is_main, tile = F.col("label") == F.col("main"), [*_BLOCK, "loose_slice", "slice"]
+    entry = F.struct("row", "label", "size", "rest", "likeness", is_main.alias("is_main"))
+    loose = members.where(~is_main).select(*_BLOCK, own_slice("n_loose"), every_slice("n_all"), entry)
+    partners = members.select(*_BLOCK, every_slice("n_loose"), own_slice("n_all"), entry)
+    met = spread_by(loose.toDF(*tile, "one"), *tile).join(spread_by(partners.toDF(*tile, "two"), *tile), tile)
+
+    one, two = F.col("one"), F.col("two")
+    shared = F.least(one.rest, two.rest)
+    is_open = (one.label != two.label) & (two.is_main | (one.row < two.row))
+    may_overlap = shared / (one.size + two.size - shared) >= threshold
+    may_be_near = F.abs(one.likeness - two.likeness) <= 1 - threshold + _ROUNDING
+    return met.where(is_open & may_overlap & may_be_near).select(one.row.alias("row"), two.row.alias("other"))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.llm.queries import compare_fingerprints, fingerprint_classes
-from meterline.llm.spot_signatures import COMMON_WORDS, duplicate_classes, likeness, spot_signatures
+from meterline.llm.spot_signatures import COMMON_WORDS, SLICE_SIZE, duplicate_classes, likeness, spot_signatures
 from tests.llm.corpus import components_by_all_pairs, documents, edited, random_words, sample_rows, with_odd_rows
 from tests.support.plans import final_plan
 
@@ -26,9 +26,9 @@ def chains_of(text, chain_words=3, distance=1):
     return {(anchor, *content[first + distance - 1 :: distance][:chain_words]) for anchor, first in starts}
 
 
-def expected_classes(rows):
+def expected_classes(rows, percent=80):
     sets = [(doc_id, chains_of(text)) for doc_id, text in rows]
-    labels = components_by_all_pairs(sets, 80)
+    labels = components_by_all_pairs(sets, percent)
     return Counter((doc_id, len(chains), labels[doc_id]) for doc_id, chains in sets)
 
 
@@ -62,7 +62,8 @@ def test_fingerprints_tell_edits_from_other_texts_without_python(spark):
     assert not re.search("Python|Pandas|Arrow", final_plan(compared))
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize(("percent", "slice_size"), [(80, SLICE_SIZE), (80, 4), (55, 7)])
+def test_classes_equal_those_of_all_pairs(spark, percent, slice_size):
     random, texts = Random(2), []
     for n_words, n_copies in ((3, 3), (30, 10), (100, 60), (400, 10)):
         original = prose(random, n_words)
@@ -71,7 +72,8 @@ def test_classes_equal_those_of_all_pairs(spark):
     random.shuffle(texts)
     rows = with_odd_rows([" ".join(words) for words in texts])
     rows.append((7, rows[8][1]))
-    assert Counter(map(tuple, duplicate_classes(documents(spark, rows)).collect())) == expected_classes(rows)
+    classes = duplicate_classes(documents(spark, rows), percent / 100, slice_size)
+    assert Counter(map(tuple, classes.collect())) == expected_classes(rows, percent)
 
 
 def test_an_empty_table(spark):
