@@ -21,9 +21,14 @@ from meterline.llm.html_tree import HEADINGS, Node, parse
 PROSE = HEADINGS | {None, "p", "pre", "blockquote"}
 # The container of the first paragraph after the headline counts this many times, so long discussions don't outweigh it.
 LEAD_WEIGHT = 4
+# A line of this many unlinked characters is a paragraph, whatever element it is in.
+PARAGRAPH_CHARS = 160
 # An article in one of these only advertises another page.
 MARGINS = frozenset({"aside", "footer", "header", "nav"})
 
+# Looking only so far below each node on the core's path keeps the work linear in a page's depth.
+_LEVELS_LOOKED_AT = 6
+
 
 def main_text(html: Column | str) -> Column:
     """The article in ``html``: its blocks in page order, one per line, with white space collapsed.
@@ -107,12 +112,17 @@ def _candidates(nodes: list[Node]) -> dict[Node, int]:
     for node in nodes:
         if node.parent in weights and node.tag not in PROSE and not node.is_furniture:
             weights[node] = 1
-    following = (node for node in nodes[nodes.index(headline) :] if node.tag == "p" and node.parent in weights)
+    following = (node for node in nodes[nodes.index(headline) :] if node.parent in weights and _is_paragraph(node))
     if headline.parent and (lead := next(following, None)):
         weights[lead.parent] = LEAD_WEIGHT
     return weights
 
 
+def _is_paragraph(node: Node) -> bool:
+    is_one_line = node.tag is None or (node.tag == "div" and len(node.children) == 1 and node.children[0].tag is None)
+    return not node.is_furniture and (node.tag == "p" or (is_one_line and _plain_chars(node) >= PARAGRAPH_CHARS))
+
+
 def _article_parts(path: list[Node], density: dict[Node, float], threshold: float) -> Iterator[Node]:
     """The core, and beside its path to the body the headings and dense blocks that continue it."""
     if article := next((node for node in path if node.tag == "article"), None):
@@ -123,17 +133,28 @@ def _article_parts(path: list[Node], density: dict[Node, float], threshold: floa
     for node, parent in zip(path, path[1:]):
         if node.tag == "main":
             return
-        is_before = True
+        is_before, build = True, _build(node)
+        # Without a class to go by, nothing continues a child of the body or a wrapper around headline and core.
+        is_part = node.names or (parent.parent and (node is path[0] or not _opens_with_headline(node)))
         for sibling in parent.children:
             is_before &= sibling is not node
             if sibling is node or sibling.is_furniture:
                 continue
-            is_alike = sibling.tag == node.tag and sibling.names == node.names and (node.names or parent.parent)
+            is_alike = is_part and _build(sibling) == build
             continues = (is_alike or (sibling.tag in PROSE and parent.parent)) and density[sibling] >= threshold
             if continues or (is_before and _is_headline(sibling)):
                 yield sibling
 
 
+def _build(node: Node) -> list[str | None]:
+    """What parts of one article have in common: tag and class, and for a bare div the tags above most of its text."""
+    build, is_bare = [node.tag, node.names], node.tag == "div" and not node.names
+    while is_bare and node.children and len(build) < _LEVELS_LOOKED_AT:
+        node = max(node.children, key=_plain_chars)
+        build.append("p" if node.tag in PROSE - {None} else node.tag)
+    return build
+
+
 def _title_beside(core: Node) -> Iterator[Node]:
     """For a core that starts without a heading: the one just before it in their container, even if it is a link."""
     if core.parent and core.parent.parent and not _opening_heading(core):
@@ -144,9 +165,18 @@ def _title_beside(core: Node) -> Iterator[Node]:
 
 
 def _opening_heading(node: Node | None) -> Node | None:
-    while node and node.tag not in HEADINGS:
+    for _ in range(_LEVELS_LOOKED_AT):
+        if not node or node.is_furniture:
+            break
+        if node.tag in HEADINGS:
+            return node
         node = next((child for child in node.children if child.n_chars and not child.is_furniture), None)
-    return node if node and not node.is_furniture else None
+    return None
+
+
+def _opens_with_headline(node: Node) -> bool:
+    heading = _opening_heading(node)
+    return heading is not None and heading.tag == "h1"
 
 
 def _is_headline(node: Node) -> bool:

@@ -16,6 +16,7 @@ FIRST, SECOND, THIRD = (f"Paragraph {number} tells of" + " many things" * 15 + "
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(6)) + "</ul>"
 NOTICE = "This site keeps small files on your device to learn how it is used."
 COMMENTS = "".join(f"<article><a href=/u>reader</a><p>{'I have an opinion. ' * 30}</p></article>" for _ in range(5))
+REPLIES = "<h3>Replies</h3>" + f"<div><a href=/u>reader</a><p>{NOTICE * 3}</p></div>" * 4
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 SOUP = ["<a href=/>", *'</a> <p> </p> <nav> <h1> <li> <b> </b> <div> </div> < > <!-- & " x'.split()]
 
@@ -45,6 +46,13 @@ LAYOUTS = {
     "a linked logo": f"<div><h1><a href=/>Site</a></h1><div><h2>Title</h2>{STORY}</div>{LINKS}</div>",
     "a header element of the post": f"""<header class=top><h1>Site</h1></header>{LINKS}
         <div><header class=entry-header><h1>Title</h1></header><div class=entry-content>{STORY}</div></div>""",
+    "bare replies beside the story": f"<div>{LINKS * 3}<div><h1>Title</h1>{STORY}</div><div>{REPLIES}</div></div>",
+    "bare replies built like the story": f"""<div>{LINKS * 3}<div><h1>Title</h1><div>{STORY}</div></div>
+        <div>{REPLIES}</div></div>""",
+    "a story in bare parts": f"""<div>{LINKS * 3}<div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+        <div><p>{THIRD}</p></div></div>""",
+    "paragraphs as divs": f"""{LINKS}<div class=q1><h1>Title</h1>{STORY.replace("p>", "div>")}</div>
+        <div class=q2><p>{NOTICE * 4}</p></div>""",
     "a form around the page": f"<form><div>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>",
 }
 
