@@ -29,6 +29,8 @@ CONTEXT_BYTES = 4
 BROADCAST_KEYS = 2**20
 # Added to the count of every token in the unigram baseline.
 PSEUDO_COUNT = 0.1
+# Every byte of a shard turns into several 64-bit numbers, so shards are smaller here than in other operators.
+SHARD_BYTES = 2**19
 
 
 def score_documents(
@@ -87,7 +89,7 @@ def _count(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         return (batch.append_column("is_word", pa.repeat(is_word, len(batch))) for batch in counted)
 
     of_words, of_grams = Tally(), Tally()
-    for shard in shards(batches):
+    for shard in shards(batches, SHARD_BYTES):
         is_training = shard["is_training"].to_numpy(zero_copy_only=False)
         words = split_words(shard["text"].filter(is_training))
         yield from marked(True, of_words.add(words.hashes().view(np.int64), np.bincount(words.ids)))
@@ -155,7 +157,7 @@ def _sum_frequent(
     frequent_words: Broadcast, frequent_grams: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     (word_index, word_values), (gram_index, gram_values) = frequent_words.value, frequent_grams.value
-    for shard in shards(batches):
+    for shard in shards(batches, SHARD_BYTES):
         words = split_words(shard["text"])
         hashes = words.hashes().view(np.int64)
         grams, gram_offsets = _grams(shard["text"], depth)
