@@ -1,7 +1,8 @@
 """Document fingerprints by spot signatures (Theobald, Siddharth and Paepcke, SIGIR 2008), in Spark's own functions.
 
 A signature is a common word, the anchor, with a chain of the content words that follow it. Common words are dense in
-prose and rare in menus and adverts, so the set of signatures describes a document's running text.
+prose and rare in menus and adverts, so the set of signatures describes a document's running text. Where anchors
+run out, as in a list, a table or another language, the words are chained without one.
 """
 
 from __future__ import annotations
@@ -42,25 +43,32 @@ def spot_signatures(
     """The sorted, distinct 64-bit hashes of the signatures of the whole ``text``.
 
     Words are runs of letters and digits in lower case. A chain takes every ``distance``-th content word after its
-    anchor, and is shorter where the text ends. The start of the text is an anchor too. In a text without any of the
-    ``anchors``, such as one in another language, a chain starts at every word. A null or wordless text has none.
+    anchor, and is shorter where the text ends. The start of the text is an anchor too. A chain also starts at every
+    content word with none of the ``anchors`` among the ``chain_words * distance`` words before it, so no stretch of the
+    text is left out, and a stray anchor changes only the signatures around it. A null or wordless text has none.
     """
+    reach = chain_words * distance
 
     def is_anchor(word: Column) -> Column:
         return word.isin(sorted(anchors))
 
-    def chains(words: Column, content: Column, places: Column) -> Column:
+    def chains(words: Column, content_places: Column, anchor_places: Column) -> Column:
         def chain(anchor: Column, first: Column) -> Column:
-            return F.xxhash64(anchor, *(F.get(content, first + distance * n - 1) for n in range(1, chain_words + 1)))
+            places = (F.get(content_places, first + (distance * n - 1)) for n in range(1, chain_words + 1))
+            return F.xxhash64(anchor, *(F.get(words, place) for place in places))
+
+        def unanchored(place: Column, number: Column) -> Column:
+            is_out_of_reach = (place == number) | (F.get(content_places, number - reach) == place - reach)
+            return F.when((number == 0) | is_out_of_reach, chain(F.lit(""), number))
 
         # As many content words lie before an anchor as its place exceeds its number.
-        anchored = F.transform(places, lambda place, number: chain(words[place], place - number))
-        starts = F.when(F.size(places) > 0, F.slice(content, 1, 1)).otherwise(content)
-        return F.concat(anchored, F.transform(starts, lambda _, place: chain(F.lit(""), place)))
+        anchored = F.transform(anchor_places, lambda place, number: chain(words[place], place - number))
+        return F.concat(anchored, F.array_compact(F.transform(content_places, unanchored)))
 
     def of_words(words: Column) -> Column:
-        places = F.array_compact(F.transform(words, lambda word, place: F.when(is_anchor(word), place)))
-        return _let(F.filter(words, lambda word: ~is_anchor(word)), lambda content: chains(words, content, places))
+        anchor_places = F.array_compact(F.transform(words, lambda word, place: F.when(is_anchor(word), place)))
+        content_places = F.array_compact(F.transform(words, lambda word, place: F.when(~is_anchor(word), place)))
+        return _let(content_places, lambda places: chains(words, places, anchor_places))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(_let(words, of_words)))

@@ -16,12 +16,13 @@ from tests.support.plans import final_plan
 def chains_of(text, chain_words=3, distance=1):
     words = re.findall(r"[^\W_]+", (text or "").lower().replace("\u0307", ""))
     content = [word for word in words if word not in COMMON_WORDS]
-    starts = [("", place) for place in range(len(content) if content == words else min(len(content), 1))]
-    n_before = 0
-    for word in words:
+    starts, n_before = [], 0
+    for place, word in enumerate(words):
         if word in COMMON_WORDS:
             starts.append((word, n_before))
         else:
+            if not n_before or COMMON_WORDS.isdisjoint(words[max(place - chain_words * distance, 0) : place]):
+                starts.append(("", n_before))
             n_before += 1
     return {(anchor, *content[first + distance - 1 :: distance][:chain_words]) for anchor, first in starts}
 
@@ -62,6 +63,27 @@ def test_fingerprints_tell_edits_from_other_texts_without_python(spark):
     assert not re.search("Python|Pandas|Arrow", final_plan(compared))
 
 
+def likenesses(spark, pairs):
+    compared = likeness(spot_signatures("one"), spot_signatures("other"))
+    return [row[0] for row in spark.createDataFrame(pairs, ["one", "other"]).select(compared).collect()]
+
+
+def test_a_line_of_boilerplate_neither_hides_a_list_nor_joins_two(spark):
+    line = "This is the index of our site"
+    one, other = (" ".join(random_words(Random(seed), 200)) for seed in (1, 2))
+    texts = [one, f"{one}\n{line}", f"{line}\n{one}", f"{line}\n{other}"]
+    with_footer, with_header, same_header = likenesses(spark, [(one, texts[1]), (one, texts[2]), (texts[2], texts[3])])
+    assert with_footer > 0.9 and with_header > 0.9 and same_header < 0.05
+    classes = duplicate_classes(documents(spark, enumerate(texts)))
+    assert {row.doc_id: row.class_id for row in classes.collect()} == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
+def test_every_word_counts_however_far_it_is_from_an_anchor(spark):
+    words = [word for gap in range(8, -1, -1) for word in (*(f"w{gap}x{n}" for n in range(gap)), "the")]
+    changed = (" ".join([*words[:place], "new", *words[place + 1 :]]) for place in range(len(words)))
+    assert all(0.7 < value < 1 for value in likenesses(spark, [(" ".join(words), text) for text in changed]))
+
+
 @pytest.mark.parametrize(("percent", "slice_size"), [(80, SLICE_SIZE), (80, 4), (55, 7)])
 def test_classes_equal_those_of_all_pairs(spark, percent, slice_size):
     random, texts = Random(2), []
