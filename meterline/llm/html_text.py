@@ -19,8 +19,10 @@ from meterline.llm.html_tree import HEADINGS, Node, parse
 
 # Blocks that hold running text themselves. None stands for text that lies directly in a container.
 PROSE = HEADINGS | {None, "p", "pre", "blockquote"}
-# The container of the first paragraph after the headline counts this many times, so long discussions don't outweigh it.
+# The container of the first paragraph after a headline counts this many times, so long discussions don't outweigh it.
 LEAD_WEIGHT = 4
+# An article element counts this many times: as the core if it has a title, and as a further part beside another.
+ARTICLE_WEIGHT = 2
 # A line of this many unlinked characters is a paragraph, whatever element it is in.
 PARAGRAPH_CHARS = 160
 # An article in one of these only advertises another page.
@@ -105,16 +107,20 @@ def _title_path(nodes: Iterable[Node]) -> Iterator[Node]:
 
 
 def _candidates(nodes: list[Node]) -> dict[Node, int]:
-    """The containers that may be the core, with their weights: those in the article with the headline, or else all."""
-    headline = next((node for node in nodes if node.tag == "h1" and not node.is_furniture), nodes[0])
-    scope = next((node for node in _outwards(headline) if node.tag in ("article", "main")), nodes[0])
-    weights = {scope: 1}
-    for node in nodes:
-        if node.parent in weights and node.tag not in PROSE and not node.is_furniture:
-            weights[node] = 1
-    following = (node for node in nodes[nodes.index(headline) :] if node.parent in weights and _is_paragraph(node))
-    if headline.parent and (lead := next(following, None)):
-        weights[lead.parent] = LEAD_WEIGHT
+    """Every container of the body that isn't furniture, with its weight in the choice of the core."""
+    content = [node for node in nodes[1:] if not node.is_furniture]
+    article_of: dict[Node, Node | None] = {nodes[0]: None}
+    for node in content:
+        article_of[node] = node if node.tag == "article" else article_of[node.parent]
+    titled = {article_of[node] for node in content if node.tag in ("h1", "h2")} - {None}
+    weights, is_lead_due = {nodes[0]: 1}, False
+    for node in content:
+        if node.parent in weights and node.tag not in PROSE:
+            weights[node] = ARTICLE_WEIGHT if article_of[node] in titled else 1
+        if node.tag == "h1":
+            is_lead_due = True
+        elif is_lead_due and node.parent in weights and _is_paragraph(node):
+            weights[node.parent], is_lead_due = LEAD_WEIGHT, False
     return weights
 
 
@@ -124,10 +130,10 @@ def _is_paragraph(node: Node) -> bool:
 
 
 def _article_parts(path: list[Node], density: dict[Node, float], threshold: float) -> Iterator[Node]:
-    """The core, and beside its path to the body the headings and dense blocks that continue it."""
+    """The core or its article element, and beside the path to the body the headings and blocks that continue it."""
     if article := next((node for node in path if node.tag == "article"), None):
-        yield article
-        return
+        path = path[path.index(article) :]
+    has_title = _opening_heading(article) is not None
     yield path[0]
     yield from _title_beside(path[0])
     for node, parent in zip(path, path[1:]):
@@ -142,7 +148,11 @@ def _article_parts(path: list[Node], density: dict[Node, float], threshold: floa
                 continue
             is_alike = is_part and _build(sibling) == build
             continues = (is_alike or (sibling.tag in PROSE and parent.parent)) and density[sibling] >= threshold
-            if continues or (is_before and _is_headline(sibling)):
+            if node.tag == sibling.tag == "article":
+                # One with a class or title of its own may be a teaser, so it is held against its neighbour.
+                stands_apart = sibling.names != node.names or (has_title and _opening_heading(sibling))
+                continues = ARTICLE_WEIGHT * density[sibling] >= (density[node] if stands_apart else threshold)
+            if continues or (is_before and not has_title and _is_headline(sibling)):
                 yield sibling
 
 

@@ -18,6 +18,7 @@ NOTICE = "This site keeps small files on your device to learn how it is used."
 COMMENTS = "".join(f"<article><a href=/u>reader</a><p>{'I have an opinion. ' * 30}</p></article>" for _ in range(5))
 REPLIES = "<h3>Replies</h3>" + f"<div><a href=/u>reader</a><p>{NOTICE * 3}</p></div>" * 4
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+TEASER = f"<article><h1>Elsewhere</h1><p>{NOTICE}</p></article>"
 SOUP = ["<a href=/>", *'</a> <p> </p> <nav> <h1> <li> <b> </b> <div> </div> < > <!-- & " x'.split()]
 
 LAYOUTS = {
@@ -53,6 +54,12 @@ LAYOUTS = {
         <div><p>{THIRD}</p></div></div>""",
     "paragraphs as divs": f"""{LINKS}<div class=q1><h1>Title</h1>{STORY.replace("p>", "div>")}</div>
         <div class=q2><p>{NOTICE * 4}</p></div>""",
+    "a teaser with the only headline": f"{LINKS}{TEASER}<div><h2>Title</h2>{STORY}</div>",
+    "a teaser beside the article": f"{LINKS}<main>{TEASER}<article><h1>Title</h1>{STORY}</article></main>",
+    "a long teaser in the main element": f"""<main><article><h1>Elsewhere</h1><p>{NOTICE * 4}</p></article></main>
+        <div><h1>Title</h1>{STORY}</div>""",
+    "a story in sibling articles": f"""{LINKS}<article><h1>Title</h1><p>{FIRST}</p></article>
+        <article><p>{SECOND}</p></article><article><p>{THIRD}</p></article>{TEASER}""",
     "a form around the page": f"<form><div>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>",
 }
 
