@@ -16,6 +16,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import zstandard
 
@@ -29,8 +30,10 @@ UNICODE_ESCAPE = (
     "|[\\x00\u00ad\u200b-\u200d\u2060\ufeff]|(?P<wide>[\uff01-\uff5e])"
 )
 # The shortest secret takes 14 bytes with its key, which are 19 characters of base64 or 28 hexadecimal digits.
-BASE64_RUN = "[A-Za-z0-9+/_-]{19,}"
-HEX_RUN = "(?:[0-9A-Fa-f]{2}){14,}"
+BASE64_DIGIT = "[A-Za-z0-9+/_-]"
+BASE64_RUN = BASE64_DIGIT + "{19,}"
+HEX_RUN = "[0-9A-Fa-f]{28,}"
+LINE_BREAK = r"[ \t]*(?:\r\n?|\n)[ \t]*"
 # The first bytes of compressed streams.
 MAGIC_NUMBERS = {
     "gzip": r"\x1f\x8b\x08",
@@ -40,11 +43,20 @@ MAGIC_NUMBERS = {
     "xz": r"\xfd7zXZ\x00",
 }
 # A text without a match of this pattern has no inner layer.
-ENCODING_SIGNS = "|".join([URL_ESCAPE, UNICODE_ESCAPE, BASE64_RUN, *MAGIC_NUMBERS.values()])
+ENCODING_SIGNS = "|".join(
+    [URL_ESCAPE, UNICODE_ESCAPE, f"(?:{BASE64_DIGIT}(?:{LINE_BREAK})?){{19}}", *MAGIC_NUMBERS.values()]
+)
 
 _COMPRESSED = re.compile("|".join(MAGIC_NUMBERS.values()))
 _WORTH_A_LOOK = re.compile("|".join([r"(?:[\t\n\r -~]\x00?){14}", *MAGIC_NUMBERS.values()]))
-_BASE64_LINE_BREAK = r"\n(?<=[A-Za-z0-9+/]{60}\n)|\r\n(?<=[A-Za-z0-9+/]{60}\r\n)"
+_WRAPPED_RUN = re.compile(f"(?<!{BASE64_DIGIT}){BASE64_DIGIT}++(?:{LINE_BREAK}{BASE64_DIGIT}++)+")
+# Where a secret in plain sight goes on in the next line: after a full line, or if that line is one run and no word.
+# At other breaks, joining would redact the ordinary text that follows a secret.
+_BREAK_IN_VALUE = (
+    r"\n(?<=[A-Za-z0-9+/]{60}\n)(?![ \t])|\r\n(?<=[A-Za-z0-9+/]{60}\r\n)(?![ \t])"
+    rf"|(?:\n(?<={BASE64_DIGIT}{{19}}\n)|\r\n(?<={BASE64_DIGIT}{{19}}\r\n))[ \t]*+"
+    rf"""(?![A-Z]?[a-z]++(?:\s|\Z)|-++(?:\s|\Z))(?={BASE64_DIGIT}++=*+(?:["'][,;]?)?[ \t]*+(?:[\r\n]|\Z))"""
+)
 _UNICODE_SIGN = "[\\\\%&\\x00\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
 _FEED_BYTES = 256
 
@@ -65,7 +77,7 @@ class Layer:
         return start, end
 
     def encodings(self) -> list[str]:
-        return [layer.encoding for layer in self._outwards()][::-1]
+        return [layer.encoding for layer in self._outwards() if layer.encoding][::-1]
 
     def _outwards(self) -> Iterator[Layer]:
         layer = self
@@ -79,9 +91,10 @@ def unwrap(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     yield from _substituted(layer, "url", URL_ESCAPE, lambda match: chr(int(match[0][1:], 16)))
     if re.search(_UNICODE_SIGN, layer.text):
         yield from _substituted(layer, "unicode", UNICODE_ESCAPE, _unescaped)
-    yield from _substituted(layer, "lines", _BASE64_LINE_BREAK, lambda match: "")
-    for run in re.finditer(BASE64_RUN, layer.text):
-        yield from (inner for inner in _digits_decoded(layer, run) if _WORTH_A_LOOK.search(inner.text))
+    yield from _substituted(layer, "lines", _BREAK_IN_VALUE, lambda match: "")
+    for source in chain([layer], _joined_runs(layer)):
+        for run in re.finditer(BASE64_RUN, source.text):
+            yield from (inner for inner in _digits_decoded(source, run) if _WORTH_A_LOOK.search(inner.text))
     for magic in _COMPRESSED.finditer(layer.text):
         yield from _unpacked(layer, magic, allowance())
 
@@ -119,15 +132,23 @@ def _unescaped(match: re.Match) -> str:
     return chr(min(int(match[match.lastindex], 10 if match.lastgroup == "decimal" else 16), sys.maxunicode))
 
 
+def _joined_runs(layer: Layer) -> Iterator[Layer]:
+    """Each run of digits that spans several lines, of any width and indentation, as one line to be decoded."""
+    for run in _WRAPPED_RUN.finditer(layer.text):
+        lines = Layer(run[0], layer, None, partial(_digits_span, run.start(), 8))
+        yield from _substituted(lines, "lines", LINE_BREAK, lambda match: "")
+
+
 def _digits_decoded(layer: Layer, run: re.Match) -> Iterator[Layer]:
-    """A run read as base64, in all four alignments since other characters may lead it, and as hexadecimal."""
+    """A run read as base64 and as hexadecimal, in every alignment since other characters may lead it."""
     for skipped in range(4):
         digits = run[0][skipped:]
         data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
         yield Layer(data.decode("latin-1"), layer, "base64", partial(_digits_span, run.start() + skipped, 6))
     for digits in re.finditer(HEX_RUN, run[0]):
-        in_parent = partial(_digits_span, run.start() + digits.start(), 4)
-        yield Layer(bytes.fromhex(digits[0]).decode("latin-1"), layer, "hex", in_parent)
+        for first in (digits.start(), digits.start() + 1):
+            data = bytes.fromhex(run[0][first : digits.end() - (digits.end() - first) % 2])
+            yield Layer(data.decode("latin-1"), layer, "hex", partial(_digits_span, run.start() + first, 4))
 
 
 def _digits_span(first: int, bits: int, start: int, end: int) -> Span:

@@ -87,6 +87,30 @@ def test_a_span_covers_just_the_encoded_secret(before, secret, after, encodings)
     assert scan(before + secret + after) == [("assign", len(before), len(before + secret), encodings)]
 
 
+def in_lines(data, width, line_break):
+    return line_break.join(data[start : start + width].decode() for start in range(0, len(data), width))
+
+
+@pytest.mark.parametrize("name", ["base64", "url-safe base64", "hex", "gzip"])
+@pytest.mark.parametrize(("width", "line_break"), [(40, "\n"), (7, "\n"), (64, "\n"), (64, "\n    "), (64, " \r\n\t")])
+def test_wrapping_in_lines_hides_no_part_of_a_secret(name, width, line_break):
+    data = WRAPPERS[name](b"???>>>" * 4 + b" " + SECRET)
+    [(_, start, end, _)] = (finding for finding in scan(data.decode()) if finding.kind == "assign")
+    text = f"see here{line_break}{in_lines(data, width, line_break)}{line_break}and so on"
+    covered = ["".join(text[found.start : found.end].split()) for found in scan(text) if found.kind == "assign"]
+    assert data[start:end].decode() in covered
+
+
+def test_wrapped_secrets_are_redacted_but_not_the_line_after_them(spark):
+    redacted = {
+        in_lines(base64.b64encode(b"token=madeup123"), 8, "\n  "): "dG9rZW49\n  [REDACTED]",
+        "token: " + in_lines(b"made_UP-0" * 10, 40, "\n  ") + "\n  name: x": "token: [REDACTED]\n  name: x",
+        f"token={'made-up-' * 4}\nThanks": "token=[REDACTED]\nThanks",
+        "token: not\navailable": "token: not\navailable",
+    }
+    assert dict(documents(spark, enumerate(redacted)).select("text", without_secrets("text")).collect()) == redacted
+
+
 def test_harmless_encoded_text_is_clean():
     for wrap in (wrap for name, wrap in WRAPPERS.items() if name != "hex"):
         assert scan(wrap(b"nothing but an ordinary sentence").decode()) == []
