@@ -26,6 +26,8 @@ from meterline.llm.words import Words
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 MIN_SCORE = 0.25
+# A text is in a known language only if at least this share of its letters lies in words that fit their language.
+MIN_FIT = 0.25
 MAX_LANGUAGES = 256
 
 LONGEST_GRAM = 4
@@ -34,6 +36,10 @@ GRAM_BITS = 17
 SMOOTHING = 0.01
 # A language is a candidate for the scripts that make up at least this share of its letters.
 MIN_SCRIPT_SHARE = 0.01
+# A word fits if its n-grams' mean log probability is at most so many standard deviations below that in training.
+FIT_DEVIATIONS = 0.5
+# So many letters of a text need not fit: a name or a few borrowed words are too little to rule its language out.
+STRAY_LETTERS = 24
 
 RESULT_TYPE = "struct<lang: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
 
@@ -80,27 +86,30 @@ class LanguageIdentifier:
         learned = np.flatnonzero(counts.any(axis=1))
         return cls([languages[number] for number in learned], characters, context.broadcast(_weigh(counts[learned])))
 
-    def identify(self, text: Column | str, switch_penalty: float = SWITCH_PENALTY) -> Column:
+    def identify(self, text: Column | str, switch_penalty: float = SWITCH_PENALTY, min_fit: float = 0.0) -> Column:
         """A struct of the text's ``spans``, in code points with the end excluded, its main ``lang``, and a ``score``.
 
         The main language is the one whose spans hold the most letters, on ties the first in sort order. The score,
         from 0 to 1, is its share of the letters times its posterior probability on them. Letters of a script that no
         language is known to use count for none. A null text, a text without letters, and any text if nothing was
         learned, give ``und`` with the score 0.
+
+        The posterior only ranks the learned languages. With ``min_fit``, a text also scores 0 unless that share of its
+        letters, ``STRAY_LETTERS`` aside, is in words about as probable under their language as its training text was.
         """
         languages, characters, weights = self.languages, self.characters, self.weights
 
         def identify_all(texts: pa.Array) -> pa.Array:
             texts = texts.fill_null("") if languages else pa.repeat("", len(texts))
-            model = (languages or [UNDETERMINED], characters.value, *weights.value, switch_penalty)
+            model = (languages or [UNDETERMINED], characters.value, *weights.value, switch_penalty, min_fit)
             parts = portions(texts, 12 * 2**20 // max(4, len(languages)))
             return pa.concat_arrays([_identify(texts[part].to_pylist(), *model) for part in parts])
 
         return F.arrow_udf(identify_all, RESULT_TYPE)(F.make_valid_utf8(text))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows of ``docs``, with all columns and repeats, whose ``text`` scores above ``min_score``."""
-        return docs.where(self.identify(docs["text"]).score > min_score)
+    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT) -> DataFrame:
+        """The rows of ``docs``, with all columns and repeats, whose ``text`` fits and scores above ``min_score``."""
+        return docs.where(self.identify(docs["text"], min_fit=min_fit).score > min_score)
 
 
 def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -169,8 +178,11 @@ def _count_features(texts: list[str], characters: dict[str, np.ndarray]) -> np.n
     return np.concatenate([of_grams[:_N_GRAMS], of_scripts]).astype(np.int64)
 
 
-def _weigh(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's log probability per language, with a last row of zeros, and each script's candidate languages."""
+def _weigh(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram's log probability per language, with a last row of zeros, and each script's candidate languages.
+
+    Last come the floors: for each language, the least mean log probability of the n-grams of a word that fits it.
+    """
     if not len(counts):
         counts = np.ones((1, _N_FEATURES), np.float32)
     of_grams, of_scripts = counts[:, :_N_GRAMS].T, counts[:, _N_GRAMS:].T
@@ -179,7 +191,9 @@ def _weigh(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # The n-grams of all lengths say much the same about a word, so together they count once.
     log_probabilities = np.log((1 - SMOOTHING) * shares + SMOOTHING * common) / LONGEST_GRAM
     candidates = of_scripts > MIN_SCRIPT_SHARE * of_scripts.sum(axis=0)
-    return np.ascontiguousarray(np.pad(log_probabilities, ((0, 1), (0, 0)))), candidates
+    usual = (shares * log_probabilities).sum(axis=0)
+    floors = usual - FIT_DEVIATIONS * np.sqrt((shares * (log_probabilities - usual) ** 2).sum(axis=0))
+    return np.ascontiguousarray(np.pad(log_probabilities, ((0, 1), (0, 0)))), candidates, floors
 
 
 def _identify(
@@ -188,15 +202,17 @@ def _identify(
     characters: dict[str, np.ndarray],
     log_probabilities: np.ndarray,
     candidates: np.ndarray,
+    floors: np.ndarray,
     penalty: float,
+    min_fit: float,
 ) -> pa.Array:
     words, starts, ends = split_by_script(texts, characters["script"])
     spellings = _Spellings(words, characters)
     allowed = candidates[spellings.scripts]
     is_known = allowed.any(axis=1)
     evidence = sum(log_probabilities.take(grams, axis=0) for grams in spellings.grams())
-    scores = np.where(allowed, np.add.reduceat(evidence, spellings.starts), np.finfo(np.float32).min)
-    scores = np.maximum(scores - scores.max(axis=1, keepdims=True), _RULED_OUT).take(words.ids, axis=0)
+    likelihoods = np.where(allowed, np.add.reduceat(evidence, spellings.starts), np.finfo(np.float32).min)
+    scores = np.maximum(likelihoods - likelihoods.max(axis=1, keepdims=True), _RULED_OUT).take(words.ids, axis=0)
 
     firsts, labels = best_spans(scores, words.offsets, penalty)
     bounds, owners = np.append(firsts, len(scores)), words.text_at(firsts)
@@ -207,6 +223,11 @@ def _identify(
     np.add.at(support, owners[is_main], np.add.reduceat(scores, firsts, dtype=np.float64)[is_main])
     posterior = np.exp(support[np.arange(len(texts)), main] - np.logaddexp.reduce(support, axis=1))
     all_letters = sums_between(spellings.n_letters[words.ids], words.offsets)
+    if min_fit:
+        n_grams = np.add.reduceat(sum(grams < _N_GRAMS for grams in spellings.grams()), spellings.starts)
+        fits = (likelihoods >= n_grams[:, None] * floors)[words.ids, np.repeat(labels, np.diff(bounds))]
+        fitting_letters = sums_between(spellings.n_letters[words.ids] * fits, words.offsets)
+        posterior *= fitting_letters >= min_fit * (all_letters - STRAY_LETTERS)
 
     names = pa.array(languages)
     span_fields = [starts[firsts], ends[bounds[1:] - 1], names.take(labels)]

@@ -2,6 +2,8 @@
 
 import zlib
 from itertools import product
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -84,6 +86,20 @@ def test_only_identified_documents_are_kept(spark, model):
     assert (kept.columns, [row.doc_id for row in kept.collect()]) == (docs.columns, [1, 1, None])
 
 
+def test_unlearned_languages_and_noise_are_dropped_even_under_a_known_label(spark, sample_dir):
+    # Finnish, Polish and random letters, all made up for the test.
+    random = Random(1)
+    unknown = [
+        "Eilen satoi koko päivän, joten jäimme kotiin lukemaan kirjoja ja juomaan kuumaa kahvia",
+        "Wczoraj przez cały dzień padał deszcz, więc zostaliśmy w domu i czytaliśmy książki",
+        " ".join("".join(random.choices(ascii_lowercase, k=random.randrange(2, 10))) for _ in range(60)),
+    ]
+    prose = [row for row in sample_rows(sample_dir, "documents", "lang", "text") if row[1].count(". ") > 2]
+    docs = labelled(spark, [*prose, *(("en", text) for text in unknown)])
+    kept = LanguageIdentifier.train(docs).keep_identified(docs)
+    assert [tuple(row) for row in kept.select("lang", "text").collect()] == prose
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     untrained = LanguageIdentifier.train(labelled(spark, []))
     assert identified(spark, untrained, ["some words"]) == [("und", 0, [])]
