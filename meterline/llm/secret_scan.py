@@ -43,18 +43,21 @@ class Finding(NamedTuple):
     encodings: list[str]
 
 
-def secret_spans(text: Column | str, max_decoded_chars: int = MAX_DECODED_CHARS) -> Column:
+def secret_spans(text: Column | str, max_decoded_chars: int = MAX_DECODED_CHARS, with_keys: bool = False) -> Column:
     """The secrets in ``text``, ordered by start, kind and end. A null or empty text has none.
 
     ``start`` and ``end`` count code points of the text, the end excluded. ``encodings`` names the layers around the
     secret from the outside in, and is empty for a secret in plain sight. Texts of any length are searched whole. If
     the layers of one text outgrow it by ``max_decoded_chars``, as those of a decompression bomb do, what is still
     wrapped is reported with the kind ``opaque``, so it never passes as clean.
+
+    The span of an assignment is its value, or with ``with_keys`` the whole match from the key on.
     """
 
     def find(texts: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.list_(pa.string())}
-        return pa.array([found for _, found in _scan_all(texts, max_decoded_chars)], pa.list_(pa.struct(fields)))
+        scanned = _scan_all(texts, max_decoded_chars, with_keys)
+        return pa.array([found for _, found in scanned], pa.list_(pa.struct(fields)))
 
     return F.arrow_udf(find, SPANS_TYPE)(F.make_valid_utf8(text))
 
@@ -71,7 +74,7 @@ def without_secrets(
     return F.arrow_udf(redact, "string")(F.make_valid_utf8(text))
 
 
-def scan(text: str, max_decoded_chars: int = MAX_DECODED_CHARS) -> list[Finding]:
+def scan(text: str, max_decoded_chars: int = MAX_DECODED_CHARS, with_keys: bool = False) -> list[Finding]:
     """Work through the layers of one text. Of equal spans, the one with the fewest encodings is kept."""
     found: dict[tuple[str, int, int], Layer] = {}
     worklist, seen = deque([Layer(text)]), set()
@@ -81,7 +84,7 @@ def scan(text: str, max_decoded_chars: int = MAX_DECODED_CHARS) -> list[Finding]
         for kind, pattern, shortest in _SEARCHES:
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= shortest:
-                    found.setdefault((kind, *layer.in_original(*match.span(1))), layer)
+                    found.setdefault((kind, *layer.in_original(*match.span(0 if with_keys else 1))), layer)
         for inner in unwrap(layer, lambda: allowance):
             origin = inner.in_original(0, len(inner.text))
             # The same content from the same place: a cycle, or two decodings applied in the other order.
@@ -98,12 +101,14 @@ def scan(text: str, max_decoded_chars: int = MAX_DECODED_CHARS) -> list[Finding]
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 
 
-def _scan_all(texts: pa.Array, max_decoded_chars: int) -> Iterator[tuple[str | None, list[Finding]]]:
+def _scan_all(
+    texts: pa.Array, max_decoded_chars: int, with_keys: bool = False
+) -> Iterator[tuple[str | None, list[Finding]]]:
     """One pass of Arrow's automaton clears the texts in which no rule and no decoder can match."""
     suspects = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
     for value, is_suspect in zip(texts, suspects):
         text = value.as_py()
-        yield text, scan(text, max_decoded_chars) if is_suspect else []
+        yield text, scan(text, max_decoded_chars, with_keys) if is_suspect else []
 
 
 def _replace(text: str, findings: list[Finding], replacement: str) -> str:

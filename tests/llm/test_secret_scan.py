@@ -46,11 +46,11 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     """The rules applied directly, with too short matches dropped afterwards."""
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
-    found = [(kind, *m.span(1)) for kind, pattern, n in rules for m in re.finditer(pattern, text) if len(m[1]) >= n]
+    found = [(kind, *m.span(group)) for kind, pattern, n in rules for m in re.finditer(pattern, text) if len(m[1]) >= n]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -145,11 +145,23 @@ def test_columns_find_and_redact_in_odd_and_very_long_texts(spark):
     assert documents(spark, []).select(secret_spans("text")).collect() == []
 
 
+def test_the_report_lists_an_assignment_from_its_key_on(spark, tmp_path):
+    listed = {
+        None: "",
+        "token=short": "",
+        f"😀 API_KEY' : '{ACCESS_KEY}'": "assign:2:34,access:14:34",
+        f"my_token={'0f' * 16}": "assign:3:41,hex:9:41",
+    }
+    documents(spark, enumerate(listed)).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_secrets(spark, str(tmp_path)).orderBy("doc_id").select("base_sha256", "spans").collect()
+    assert rows == [(hashlib.sha256(spans.encode()).hexdigest(), spans) for spans in listed.values()]
+
+
 def test_the_report_on_the_sample_tables(spark, sample_dir):
     rows = document_secrets(spark, sample_dir).orderBy("doc_id").collect()
     assert any(row.spans for row in rows)
     for row, (text,) in zip(rows, sample_rows(sample_dir, "documents", "text"), strict=True):
-        spans = plain_spans(text)
+        spans = plain_spans(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
