@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.session import is_one_process
+from meterline.session import configured, is_one_process
 
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
+# The most compressed bytes that one of the small tasks reads from files, and from shuffle partitions merged into one.
+# The bytes charged for opening a file shrink in step, so that small files still share a task.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.files.openCostInBytes": 2**19,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+}
+_SHUFFLE_TASKS_PER_SCAN_TASK = 2
+
 
 def n_cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -34,3 +47,25 @@ def for_parsing(scan: DataFrame, row_id: str) -> DataFrame:
     """
     is_large = scan.rdd.getNumPartitions() > n_cores(scan.sparkSession)
     return scan if is_large else spread_by(scan, row_id)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, *scans: DataFrame) -> Iterator[int]:
+    """Let the work run inside the block take more tasks as its input grows, not larger ones.
+
+    Usage rows take about twenty times their stored size while they are sorted or grouped, so Spark's usual portions
+    fill gigabytes. Shuffles get a number of tasks in proportion to ``scans``, which is also yielded. Sizes that
+    the session has set below :data:`TASK_BYTES` stay in force.
+    """
+    sizes = {name: str(min(most, _in_bytes(spark.conf.get(name)))) for name, most in TASK_BYTES.items()}
+    with configured(spark, sizes):
+        n_scan_tasks = sum(scan.rdd.getNumPartitions() for scan in scans)
+        n_tasks = max(n_shuffle_tasks(spark), _SHUFFLE_TASKS_PER_SCAN_TASK * n_scan_tasks)
+        with configured(spark, {SHUFFLE_TASKS_SETTING: str(n_tasks)} if scans else {}):
+            yield n_tasks
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``128m`` or ``1GB``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterline.functions.amounts import CREDITS, credit_total, gigabytes, money_total, quotient, total
+from meterline.functions.amounts import CREDITS, MONEY, credit_total, gigabytes, quotient, total
 from meterline.functions.dates import is_workday
 from meterline.operators.fitting import steady_segments
 from meterline.operators.joins import attach, stack
-from meterline.operators.partitioning import spread_by
+from meterline.operators.partitioning import small_tasks, spread_by
 from meterline.operators.series import daily_credits, daily_sizes, fill_with_zeros, in_date_order, lower_median
 from meterline.sources.catalog import BILLING, METERING, STORAGE, DataDir
 from meterline.sources.workspace import materialize
@@ -136,18 +136,24 @@ def _label_clusters(profiles: DataFrame, n_clusters: int) -> DataFrame:
 
 
 def _daily_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Per account and date with any rows. No metering means no credits, but no storage or billing means unknown."""
+    """Per account and date with any rows. No metering means no credits, but no storage or billing means unknown.
+
+    The rows are spread by account over tasks of bounded size, so windows within an account need no further shuffle.
+    """
     day = ("account", "usage_date")
+    metering, storage, billing = (source.read(spark, data_dir) for source in (METERING, STORAGE, BILLING))
     sources = stack(
-        daily_credits(METERING.read(spark, data_dir), "account"),
-        daily_sizes(STORAGE.read(spark, data_dir)).select(*day, "bytes"),
-        BILLING.read(spark, data_dir).groupBy(*day).agg(money_total().alias("billed")),
+        metering.select(*day, F.col("credits_used").alias("credits")),
+        daily_sizes(storage).select(*day, "bytes"),
+        billing.select(*day, F.zeroifnull("usage_in_currency").alias("billed")),
     )
-    return sources.groupBy(*day).agg(
+    days = sources.groupBy(*day).agg(
         credit_total("credits").alias("credits"),
         gigabytes(F.sum("bytes")).alias("storage_gb"),
-        F.sum("billed").alias("billed"),
+        F.sum("billed").cast(MONEY).alias("billed"),
     )
+    with small_tasks(spark, metering, storage, billing) as n_tasks:
+        return materialize(days).repartition(n_tasks, "account")
 
 
 def _mahalanobis(a: Column, b: Column, c: Column, group: WindowSpec) -> Column:
