@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.functions.amounts import CREDITS, total
 from meterline.operators import exports
 from meterline.operators.joins import stack
-from meterline.operators.partitioning import for_parsing
+from meterline.operators.partitioning import for_parsing, small_tasks
 from meterline.operators.restatements import restated
 from meterline.sources.catalog import (
     BILLING,
@@ -42,11 +42,12 @@ def load_metering_exports(spark: SparkSession, data_dir: DataDir, output_dir: st
     their file, raw text and fault. Lines that are already stored are skipped. Returns the content of both tables.
     """
     output = Output(spark, output_dir)
-    lines = exported_lines(spark, data_dir)
-    for table in (LOADED_EXPORTS, QUARANTINE):
-        lines = output.not_stored(table, lines, ["line_id"])
-    # Not cached: appending to a table makes Spark recompute every cache that reads it.
-    parsed = materialize(exports.parse_lines(lines))
+    with small_tasks(spark, EXPORTS.read(spark, data_dir)):
+        lines = exported_lines(spark, data_dir)
+        for table in (LOADED_EXPORTS, QUARANTINE):
+            lines = output.not_stored(table, lines, ["line_id"])
+        # Not cached: appending to a table makes Spark recompute every cache that reads it.
+        parsed = materialize(exports.parse_lines(lines))
 
     is_accepted = F.col("status") == exports.ACCEPTED
     accepted = by_month(parsed.where(is_accepted).select("line_id", *exports.FIELDS), "start_time")
@@ -68,9 +69,10 @@ def merge_metering_exports(
     """
     output = Output(spark, output_dir)
     output.check_apart(MERGED_METERING, data_dir, METERING, EXPORTS)
-    parsed = exports.parse_lines(exported_lines(spark, data_dir))
-    merged = exports.merge_into(METERING.read(spark, data_dir), parsed, loaded_at)
-    stored = output.replace_by_month(MERGED_METERING, merged, "start_time")
+    history = METERING.read(spark, data_dir)
+    with small_tasks(spark, history, EXPORTS.read(spark, data_dir)):
+        parsed = exports.parse_lines(exported_lines(spark, data_dir))
+        stored = output.replace_by_month(MERGED_METERING, exports.merge_into(history, parsed, loaded_at), "start_time")
     return stored.groupBy("account", F.col("start_time").cast("date").alias("usage_date")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("replaced")).alias("n_updated"),
@@ -86,8 +88,10 @@ def merge_billing_restatements(spark: SparkSession, data_dir: DataDir, output_di
     """
     output = Output(spark, output_dir)
     output.check_apart(RESTATED_BILLING, data_dir, BILLING, RESTATEMENTS)
-    merged = restated(BILLING.read(spark, data_dir), RESTATEMENTS.read(spark, data_dir))
-    return output.replace_by_month(RESTATED_BILLING, merged, "usage_date").select(*CHARGE_TYPES, "change_id")
+    billing, changes = BILLING.read(spark, data_dir), RESTATEMENTS.read(spark, data_dir)
+    with small_tasks(spark, billing, changes):
+        stored = output.replace_by_month(RESTATED_BILLING, restated(billing, changes), "usage_date")
+    return stored.select(*CHARGE_TYPES, "change_id")
 
 
 def metering_latest_rows(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +101,9 @@ def metering_latest_rows(spark: SparkSession, data_dir: DataDir, output_dir: str
     """
     output = Output(spark, output_dir)
     output.check_apart(CLEANED_METERING, data_dir, METERING)
-    return output.replace_by_month(CLEANED_METERING, latest_readings(METERING.read(spark, data_dir)), "start_time")
+    history = METERING.read(spark, data_dir)
+    with small_tasks(spark, history):
+        return output.replace_by_month(CLEANED_METERING, latest_readings(history), "start_time")
 
 
 def latest_readings(metering: DataFrame) -> DataFrame:

@@ -47,3 +47,16 @@ def test_small_tasks_follow_the_input_keep_smaller_sizes_and_restore_the_session
 
 def test_days_are_scored_in_many_tasks(spark, many_files):
     assert largest_share(JOBS["usage_anomaly_scores"](spark, many_files), F.spark_partition_id()) < 0.5
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("merge_metering_exports", "metering_merged"),
+        ("merge_billing_restatements", "billing_restated"),
+        ("metering_latest_rows", "metering_cleaned"),
+    ],
+)
+def test_a_new_version_of_a_source_is_sorted_in_many_tasks(spark, many_files, out, name, table):
+    JOBS[name](spark, many_files, output_dir=out)
+    assert largest_file_share(spark, f"{out}/{table}") < 0.5
