@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import added_to
-from meterline.operators.partitioning import SHUFFLE_TASKS_SETTING, n_shuffle_tasks
+from meterline.operators.partitioning import SHUFFLE_TASKS_SETTING, n_shuffle_tasks, small_tasks
 from meterline.session import configured
 from meterline.sources.catalog import MONTH_PARTITION
 from meterline.sources.keyed_table import KeyedTable
@@ -53,14 +53,22 @@ def run_batches(stream: DataFrame, path: str, cadence: Cadence, apply: Callable[
     """Call ``apply`` with the new or changed rows and the id of each batch, saving progress under ``path``.
 
     After a stop Spark replays the unfinished batch under the same id, so ``apply`` must be safe to repeat.
+    One batch may be a whole history, so it is read and shuffled in as many small tasks as its size calls for.
     """
+    spark = stream.sparkSession
+
+    def apply_in_small_tasks(rows: DataFrame, batch_id: int) -> None:
+        # A batch belongs to the stream's own copy of the session, and the stored tables to the original.
+        with small_tasks(rows.sparkSession, rows), small_tasks(spark, rows):
+            apply(rows, batch_id)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/_progress")
-    with configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
-        query = writer.trigger(**cadence.trigger).foreachBatch(apply).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with small_tasks(spark), configured(spark, _stream_settings(spark)):
+        query = writer.trigger(**cadence.trigger).foreachBatch(apply_in_small_tasks).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def keep_current(updates: DataFrame, path: str, key: Sequence[str], cadence: Cadence) -> DataFrame:

@@ -60,3 +60,14 @@ def test_days_are_scored_in_many_tasks(spark, many_files):
 def test_a_new_version_of_a_source_is_sorted_in_many_tasks(spark, many_files, out, name, table):
     JOBS[name](spark, many_files, output_dir=out)
     assert largest_file_share(spark, f"{out}/{table}") < 0.5
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_sliding_burn", "sliding_burn"),
+    ],
+)
+def test_a_large_batch_is_grouped_in_many_tasks(spark, many_files, out, name, table):
+    JOBS[name](spark, many_files, output_dir=out)
+    assert largest_file_share(spark, f"{out}/{table}") < 0.5
