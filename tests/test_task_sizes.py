@@ -68,6 +68,7 @@ def test_a_new_version_of_a_source_is_sorted_in_many_tasks(spark, many_files, ou
         ("stream_sliding_burn", "sliding_burn"),
         ("stream_restated_spend", "charges"),
         ("stream_prior_month_alerts", "hourly_credits"),
+        ("stream_daily_credits", "seen_rows"),
     ],
 )
 def test_a_large_batch_is_grouped_in_many_tasks(spark, many_files, out, name, table):
