@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import string
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from meterline.llm.batches import offsets_of
-from meterline.llm.words import WHITE_SPACE, Words, as_bytes
+from meterline.llm.words import WHITE_SPACE, Words, as_bytes, concatenated
 
 CACHED_WORDS = 2**19
 _WORDS_PER_CALL = 256
@@ -38,21 +39,33 @@ class Encoder:
             return [self._ids(text.decode()).tobytes() for text in encoded]
         data, starts = b"".join(encoded), offsets_of(list(map(len, encoded)))
         words = Words.cut_where(data, _word_starts(data), starts)
-        vocabulary = as_bytes(words.vocabulary)
         if len(self._cache) > CACHED_WORDS:
             # The words that were met first are the frequent ones.
             self._cache = dict(islice(self._cache.items(), CACHED_WORDS * 3 // 4))
-        missing = [word for word in vocabulary if word not in self._cache]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            self._learn(missing[first : first + _WORDS_PER_CALL])
-        packed = pa.array([self._cache[word] for word in vocabulary], pa.large_binary())
+        packed = pa.array(list(map(self._cache.get, as_bytes(words.vocabulary))), pa.large_binary())
+        if packed.null_count:
+            is_new = packed.is_null()
+            packed = pc.replace_with_mask(packed, is_new, self._learn(words.vocabulary.filter(is_new)))
         return words.joined(packed).to_pylist()
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids([word.decode() for word in words])
-        firsts = np.searchsorted(offsets_of(self._n_bytes[ids]), offsets_of(list(map(len, words))))
-        packed, cuts = ids.tobytes(), (firsts * ids.itemsize).tolist()
-        self._cache.update((word, packed[start:end]) for word, start, end in zip(words, cuts, cuts[1:]))
+    def _learn(self, vocabulary: pa.Array) -> pa.Array:
+        """Cache and return the packed ids of each word.
+
+        Each text has a fixed cost in the tokenizer, so words are run together wherever it is sure to part them again.
+        """
+        words = as_bytes(vocabulary)
+        data, starts = b"".join(words), offsets_of(pc.binary_length(vocabulary).to_numpy())
+        inner = starts[1:-1]
+        breaks = inner[~_word_starts(data)[inner]]
+        parts = []
+        for start, end in pairwise([*starts[:-1:_WORDS_PER_CALL].tolist(), len(data)]):
+            cuts = breaks[slice(*np.searchsorted(breaks, [start + 1, end]))].tolist()
+            parts.append(self._ids([data[first:last].decode() for first, last in pairwise([start, *cuts, end])]))
+        ids = np.concatenate(parts)
+        firsts = np.searchsorted(offsets_of(self._n_bytes[ids]), starts)
+        packed = concatenated(pa.array(ids).view(pa.binary(ids.itemsize)), firsts)
+        self._cache.update(zip(words, as_bytes(packed)))
+        return packed
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoding,) = self.tokenizer.encode_batch_fast([text], isinstance(text, list), add_special_tokens=False)

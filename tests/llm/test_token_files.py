@@ -5,6 +5,7 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,15 @@ def test_encoding_word_by_word_changes_no_id(encoder, texts):
     assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
+def test_new_words_reach_the_tokenizer_in_few_texts_and_known_ones_not_at_all(tokenizer_file, ids_of):
+    encoder, text = Encoder(Path(tokenizer_file).read_text(encoding="utf-8")), " ".join(f"w{n}" for n in range(2000))
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    for _ in range(2):
+        [ids] = encoder.encode(pa.array([text]))
+        assert [*np.frombuffer(ids, encoder.id_type), 0] == ids_of(text)
+        assert sum(len(call.args[0][0]) for call in encoder.tokenizer.encode_batch_fast.call_args_list) == 8
+
+
 def test_a_plain_decoder_reads_all_ids_in_a_row():
     content = zstandard.ZstdDecompressor().stream_reader(small_file(), read_across_frames=True).read()
     assert np.frombuffer(content, "<u4").tolist() == [3, 70_000, 5, 70_000, 8, 70_000]
