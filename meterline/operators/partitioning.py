@@ -65,6 +65,14 @@ def small_tasks(spark: SparkSession, *scans: DataFrame) -> Iterator[int]:
             yield n_tasks
 
 
+@contextmanager
+def enough_tasks(spark: SparkSession, scan: DataFrame) -> Iterator[None]:
+    """Raise the number of shuffle tasks inside the block if it is too low for ``scan``. It is never lowered."""
+    n_needed = _SHUFFLE_TASKS_PER_SCAN_TASK * scan.rdd.getNumPartitions()
+    with configured(spark, {SHUFFLE_TASKS_SETTING: str(max(int(spark.conf.get(SHUFFLE_TASKS_SETTING)), n_needed))}):
+        yield
+
+
 def _in_bytes(size: str) -> int:
     """A size as Spark's settings spell it, such as ``128m`` or ``1GB``."""
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.operators.joins import attach, prefiltered, stack
+from meterline.operators.partitioning import enough_tasks
 from meterline.sources import files
 from meterline.sources.catalog import MONTH_PARTITION
 
@@ -75,6 +77,10 @@ class KeyedTable:
         """The rows of the last update, together with those of any earlier updates that it took in."""
         return self._visible(self._scan(self.updates[:1]))
 
+    def sized_shuffles(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """A block in which ``spark`` shuffles in enough tasks for the stored rows, which a few new ones can draw in."""
+        return enough_tasks(spark, self._scan(self.updates)) if self.updates else nullcontext()
+
     def upsert(self, rows: DataFrame, note: dict[str, Any] | None = None, removed: Column | None = None) -> None:
         """Publish ``rows``, at most one per key, as the current ones. Where ``removed`` holds, the key leaves."""
         version = self.version + 1
@@ -90,7 +96,8 @@ class KeyedTable:
         ).withColumns(partitions)
         if folded:
             changes = self._newest(stack(changes, self._scan(folded)))
-        changes.drop(_UPDATE).write.parquet(self._folder(update), partitionBy=list(partitions) or None)
+        with self.sized_shuffles(changes.sparkSession):
+            changes.drop(_UPDATE).write.parquet(self._folder(update), partitionBy=list(partitions) or None)
 
         commit = {"key": self.key, "schema": self.schema.toDDL(), "updates": [update, *kept], "note": note or {}}
         files.create_record(self.spark, f"{self.path}/_commits/{version:012d}", commit)

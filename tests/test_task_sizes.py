@@ -1,15 +1,21 @@
 """Growing input must give more tasks, not larger ones, even in a session that would put it all into one."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterline.jobs import JOBS
 from meterline.operators.partitioning import SHUFFLE_TASKS_SETTING, small_tasks
 from meterline.session import configured
+from meterline.statements import statement
+from meterline.streaming.runner import Cadence
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import AS_IF_LARGE
-from tests.support.tables import charge, metering, write_tables
+from tests.support.tables import change, charge, metering, write_tables
 
 ONE_TASK = AS_IF_LARGE | {SHUFFLE_TASKS_SETTING: "1", "spark.sql.files.minPartitionNum": "1"}
+ONE_FILE_A_TASK = {"spark.sql.files.maxPartitionBytes": "512k"}
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +80,14 @@ def test_a_new_version_of_a_source_is_sorted_in_many_tasks(spark, many_files, ou
 def test_a_large_batch_is_grouped_in_many_tasks(spark, many_files, out, name, table):
     JOBS[name](spark, many_files, output_dir=out)
     assert largest_file_share(spark, f"{out}/{table}") < 0.5
+
+
+def test_a_small_batch_folds_a_large_history_in_many_tasks(spark, many_files, tables, out):
+    job, data_dir = JOBS["stream_restated_spend"], shutil.copytree(many_files, tables(), dirs_exist_ok=True)
+    job(spark, data_dir, output_dir=out)
+    for number in range(7):
+        tables(change(number, charge("2024-03-10", 5, account=f"AB{number:06d}")))
+    with configured(spark, ONE_FILE_A_TASK):
+        result = job(spark, data_dir, output_dir=out, cadence=Cadence(max_files_per_batch=1))
+    assert_same_rows(result, run_sql(statement("stream_restated_spend"), data_dir))
+    assert largest_file_share(spark, f"{out}/charges/update={8:012d}-*/*=*") < 0.25
