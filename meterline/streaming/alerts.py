@@ -47,8 +47,10 @@ def stream_prior_month_alerts(
         touched = materialize(rows.select("account", first_day.alias("first")).distinct())
         affected, needed = _months_around(touched, 0, 1), _months_around(touched, -1, 0, 1)
         nearby = hours.read(in_months_of(needed, "month"), needed.withColumnRenamed("month", MONTH_PARTITION))
-        crossings = first_crossings(materialize(nearby))
-        alerts.upsert(attach(affected.distinct(), crossings, _KEY), removed=F.col("crossed_at").isNull())
+        # One row for each account is enough to bring back three months of all stored hours.
+        with hours.sized_shuffles(spark), hours.sized_shuffles(rows.sparkSession):
+            crossings = first_crossings(materialize(nearby))
+            alerts.upsert(attach(affected.distinct(), crossings, _KEY), removed=F.col("crossed_at").isNull())
 
     metering = METERING.stream(spark, data_dir, cadence.source_options)
     run_batches(metering.select(*_HOUR, F.col("credits_used").alias("credits")), alerts.path, cadence, check_batch)

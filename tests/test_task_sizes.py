@@ -1,6 +1,7 @@
 """Growing input must give more tasks, not larger ones, even in a session that would put it all into one."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from meterline.jobs import JOBS
 from meterline.operators.partitioning import SHUFFLE_TASKS_SETTING, small_tasks
 from meterline.session import configured
+from meterline.sources.workspace import materialize
 from meterline.statements import statement
+from meterline.streaming import alerts
 from meterline.streaming.runner import Cadence
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import AS_IF_LARGE
@@ -91,3 +94,21 @@ def test_a_small_batch_folds_a_large_history_in_many_tasks(spark, many_files, ta
         result = job(spark, data_dir, output_dir=out, cadence=Cadence(max_files_per_batch=1))
     assert_same_rows(result, run_sql(statement("stream_restated_spend"), data_dir))
     assert largest_file_share(spark, f"{out}/charges/update={8:012d}-*/*=*") < 0.25
+
+
+def test_a_small_batch_checks_many_stored_hours_again_in_many_tasks(spark, many_files, tables, out):
+    shares = []
+
+    def measured(rows):
+        stored = materialize(rows)
+        if "prior_month" in stored.columns:
+            shares.append(largest_share(stored, F.spark_partition_id()))
+        return stored
+
+    data_dir = shutil.copytree(many_files, tables(), dirs_exist_ok=True)
+    alerts.stream_prior_month_alerts(spark, data_dir, out)
+    tables(*(metering("2024-02-10", 0.5, account=f"AB{number:06d}") for number in range(96)))
+    with configured(spark, ONE_FILE_A_TASK), patch.object(alerts, "materialize", measured):
+        result = alerts.stream_prior_month_alerts(spark, data_dir, out)
+    assert_same_rows(result, run_sql(statement("stream_prior_month_alerts"), data_dir))
+    assert max(shares) < 0.25
