@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.sources.workspace import materialize
+
 # The bitmap of a prefilter has at most this many words of 64 bits, however many keys it stands for.
 FILTER_WORDS = 2**20
 
@@ -40,13 +42,38 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Keys need one type on both sides.
     """
     hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return rows.join(F.broadcast(_bitmap(wanted, hashed)), _is_set(hashed), "left_semi")
+
+
+def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same as ``rows.distinct()`` for any ``keys``, with three reads but far less shuffling if few keys repeat.
+
+    Only the keys' hashes are counted. A row whose hash occurs once has no copy and stays where it is. The others,
+    picked by a bitmap as in :func:`prefiltered`, are compared in all their columns.
+    """
+    hashed = F.xxhash64(*keys)
+    repeated = rows.groupBy(hashed.alias("_hash")).count().where(F.col("count") > 1)
+    bitmap = F.broadcast(materialize(_bitmap(repeated, F.col("_hash"))))
+    single, doubtful = (rows.join(bitmap, _is_set(hashed), how) for how in ("left_anti", "left_semi"))
+    return stack(single, doubtful.distinct())
 
 
 def added_to(stored: DataFrame, new: DataFrame, keys: Sequence[str], *merges: Column) -> DataFrame:
     """One row per key in ``new``, which the aggregates ``merges`` combine from its new and its ``stored`` rows."""
     both = stack(stored, new.withColumn("_is_new", F.lit(True))).groupBy(*keys)
     return both.agg(*merges, F.max("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def _bitmap(rows: DataFrame, hashed: Column) -> DataFrame:
+    word, bit = _word_and_bit(hashed)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def _is_set(hashed: Column) -> Column:
+    word, bit = _word_and_bit(hashed)
+    return (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+
+
+def _word_and_bit(hashed: Column) -> tuple[Column, Column]:
+    word = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS)
+    return word, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))

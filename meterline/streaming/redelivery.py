@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.amounts import total
 from meterline.functions.dates import month_of
-from meterline.operators.joins import attach
+from meterline.operators.joins import attach, without_repeats
 from meterline.periods import month_number
 from meterline.sources.catalog import METERING, MONTH_PARTITION, DataDir
 from meterline.sources.keyed_table import KeyedTable
@@ -21,6 +21,8 @@ from meterline.streaming.runner import CATCH_UP, Cadence, is_pending, merge_once
 SCHEMA = "account string, usage_date date, n_rows bigint, credits decimal(38,4), last_start_time timestamp_ntz"
 
 _DAY = ("account", "usage_date")
+# Columns that seldom differ where the others are equal, and so aren't worth hashing.
+_DERIVED = ("usage_date", "credits_used")
 
 
 def stream_daily_credits(
@@ -39,7 +41,7 @@ def stream_daily_credits(
 
     def add_batch(rows: DataFrame, batch_id: int) -> None:
         if is_pending(seen, [batch_id]):
-            new = (_unseen(rows, seen) if seen.version else rows).distinct().sortWithinPartitions(month, "usage_date")
+            new = _unseen(rows, seen).sortWithinPartitions(month, "usage_date")
             seen.upsert(new.withColumn("batch", F.lit(batch_id)), {"position": [batch_id]})
         added = seen.last_written().where(F.col("batch") == batch_id).withColumn("n_rows", F.lit(1))
         added = added.withColumnsRenamed({"credits_used": "credits", "start_time": "last_start_time"})
@@ -51,7 +53,11 @@ def stream_daily_credits(
 
 
 def _unseen(rows: DataFrame, seen: KeyedTable) -> DataFrame:
+    """One of each of the ``rows`` that no earlier batch brought."""
+    distinct = without_repeats(rows, rows.drop(*_DERIVED).columns)
+    if not seen.version:
+        return distinct
     dates = rows.agg(F.collect_set("usage_date")).first()[0]
     months = set(map(month_number, dates))
     earlier = seen.read(F.col(MONTH_PARTITION).isin(months), wanted=rows).where(F.col("usage_date").isin(dates))
-    return attach(rows, earlier.select(*seen.key), seen.key, "left_anti")
+    return attach(distinct, earlier.select(*seen.key), seen.key, "left_anti")

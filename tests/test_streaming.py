@@ -5,8 +5,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.jobs import JOBS
+from meterline.operators import joins
+from meterline.session import configured
 from meterline.sources import files
 from meterline.sources.keyed_table import KeyedTable
 from meterline.statements import statement
@@ -19,6 +22,7 @@ from meterline.streaming.totals import stream_account_report
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.faults import stopped_at, unreadable
+from tests.support.plans import AS_IF_LARGE
 from tests.support.tables import change, charge, metering
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -59,6 +63,25 @@ def test_a_row_delivered_again_in_a_later_run_counts_once(spark, tables, out):
     assert (day["n_rows"], day["credits"]) == (2, 3)
 
 
+def test_rows_delivered_once_are_stored_without_being_shuffled(spark, tables, out):
+    hours = [metering(f"2024-03-01 {hour:02d}:00", 1) for hour in range(24)]
+    with configured(spark, AS_IF_LARGE):
+        [day] = rows_of(stream_daily_credits(spark, tables(*hours, hours[0]), out))
+    assert (day["n_rows"], day["credits"]) == (24, 24)
+    per_file = spark.read.parquet(f"{out}/seen_rows").groupBy(F.input_file_name()).count()
+    assert sorted(row["count"] for row in per_file.collect()) == [1, 23]
+
+
+def test_different_rows_that_share_a_hash_or_its_bit_all_count(spark, tables, out, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    rows = [metering("2024-03-01", 1, entity_id=number) for number in range(200)]
+    # Spark's hashes skip nulls, so these two rows have the same one.
+    alike = [metering("2024-03-01", 1, name=name, service_type=kind) for name, kind in (("X", None), (None, "X"))]
+    tables(*rows, *alike, metering("2024-03-01", 1, entity_id=199, credits_used=8))
+    [day] = rows_of(stream_daily_credits(spark, tables(*rows[:40]), out))
+    assert (day["n_rows"], day["credits"]) == (203, 210)
+
+
 def test_a_file_is_taken_in_however_old_its_date(spark, tables, out):
     stream_daily_credits(spark, tables(metering("2024-03-01", 1)), out)
     data_dir = tables(metering("2024-03-02", 1))
